@@ -58,10 +58,11 @@ def monthly_rollup(scored: DataFrame, locations: DataFrame, calendar: DataFrame)
     regions = locations.select(
         "location_id", *(or_unknown(name).alias(name) for name in ("climate_zone", "country"))
     )
+    keys = ["month_start", "climate_zone", "country"]
     level = F.get(F.lit(["country", "zone", "month"]), F.bit_count(F.grouping_id()))
     totals = (
         months.join(regions, "location_id")
-        .rollup("month_start", "climate_zone", "country")
+        .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
             F.count("*").alias("locations"),
             F.sum("hours").alias("hours"),

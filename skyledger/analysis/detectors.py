@@ -29,6 +29,7 @@ def extreme_wet_days(hours: DataFrame) -> DataFrame:
         hours.where(F.col("precipitation_mm") > 0)
         .groupBy(DAY_KEY)
         .agg(F.round(F.sum("precipitation_mm"), 6).alias("total_mm"))
+        .where(F.col("total_mm") > 0)
         .withColumn("totals", F.collect_list("total_mm").over(recent))
         .where(wet_days >= MIN_COMPARABLES)
         .select(

@@ -1,28 +1,21 @@
 """What the queries compute, restated as plain DuckDB SQL for the tests to compare them with.
 
-Each statement is a file ``sql/<name>.sql`` beside the code that it describes. A statement may read
-the input tables, and other statements that it names in a line ``-- uses: one, other``. The SQL is
-written to be obviously right rather than fast, and no job runs it.
+Each statement is a file ``sql/<name>.sql`` beside the code that it describes. It reads the input
+tables by name, and ``{{other}}`` stands for another statement as a subquery. The SQL is written to
+be obviously right rather than fast, and no job runs it.
 """
 
 import re
-from graphlib import TopologicalSorter
 from pathlib import Path
 
 
 def statements(*more_folders: Path) -> dict[str, str]:
-    """Every statement by name, made self-contained by putting those that it uses in front."""
+    """Every statement by name, with its subqueries filled in."""
     folders = (Path(__file__).parent, *more_folders)
     files = (file for folder in folders for file in folder.glob("*/sql/*.sql"))
     texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
 
-    def uses(name: str) -> dict[str, list[str]]:
-        direct = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", texts[name], re.M)))
-        return {name: direct} | {key: value for used in direct for key, value in uses(used).items()}
+    def expand(name: str) -> str:
+        return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expand(match[1])})", texts[name])
 
-    def complete(name: str) -> str:
-        in_order = TopologicalSorter(uses(name)).static_order()
-        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in in_order)
-        return f"WITH {parts}\nSELECT * FROM {name}"
-
-    return {name: complete(name) for name in sorted(texts)}
+    return {name: expand(name) for name in sorted(texts)}
