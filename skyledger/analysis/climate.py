@@ -9,7 +9,7 @@ from skyledger.functions.numbers import snap_zero
 from skyledger.measures import SCORED_VARIABLES
 from skyledger.models.anomalies import flag_count
 from skyledger.models.dimensions import with_zone
-from skyledger.models.summary import quantities
+from skyledger.models.summary import figure
 from skyledger.quality.rules import plausible
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
@@ -26,7 +26,7 @@ def local_days(scored: DataFrame, locations: DataFrame) -> DataFrame:
         .withColumn("local_date", F.to_date(to_local("hour_ts_utc", "zone")))
         .groupBy("location_id", "local_date", "zone")
         .agg(
-            *quantities("temp_c_min", "temp_c_max", "temp_c_avg", "precipitation_mm_sum"),
+            *map(figure, ("temp_c_min", "temp_c_max", "temp_c_avg", "precipitation_mm_sum")),
             F.count("*").alias("hours_observed"),
             hours_in_local_day("local_date", "zone").alias("hours_expected"),
             F.sum(flag_count()).alias("anomaly_count"),

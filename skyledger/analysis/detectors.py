@@ -1,13 +1,12 @@
 """Baselines for the cases that the trailing z-score serves badly: rain and earlier outliers."""
 
-from functools import partial
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import TOLERANCE, snap_zero
-from skyledger.models.anomalies import BASELINE_DAYS, MIN_COMPARABLES, Z_THRESHOLD
-from skyledger.operators import kernels
+from skyledger.functions.numbers import snap_zero
+from skyledger.models.anomalies import BASELINE_DAYS, MIN_COMPARABLES, MIN_SCORE
+from skyledger.operators.kernels import clip_outliers
 from skyledger.schemas import DAY_KEY
 
 WET_DAY_PERCENTILE = 95
@@ -48,11 +47,11 @@ def outlier_free_baselines(hours: DataFrame) -> DataFrame:
     A sample holds one value per day, so it is gathered once and clipped in memory instead of
     being shuffled again for every pass.
     """
-    clip = F.arrow_udf(
-        partial(kernels.clip_outliers, bound=Z_THRESHOLD - TOLERANCE),
-        "count long, rounds int, mean double, deviation double",
-        F.ArrowUDFType.SCALAR,
-    )
+
+    @F.arrow_udf("count long, rounds int, mean double, deviation double")
+    def clip(samples: pa.Array) -> pa.Array:
+        return clip_outliers(samples, MIN_SCORE)
+
     key = ["location_id", "hour_of_day"]
     return (
         hours.withColumn("hour_of_day", F.hour("hour_ts_utc"))

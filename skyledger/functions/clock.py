@@ -5,6 +5,7 @@ Observed hours are UTC wall clocks (``timestamp_ntz``); ingestion times are inst
 """
 
 import zoneinfo
+from collections.abc import Iterable
 from datetime import date
 from functools import cache
 
@@ -58,6 +59,12 @@ def hours_between(earlier: ColumnLike, later: ColumnLike) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_HOUR
 
 
+def is_one_of(day: str, days: Iterable[date]) -> Column:
+    """Whether a date column, or a SQL expression for a date, is among some days."""
+    listed = ", ".join(f"DATE '{one.isoformat()}'" for one in sorted(days))
+    return F.expr(f"{day} IN ({listed})" if listed else "FALSE")
+
+
 def week_start(day: ColumnLike) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

@@ -26,13 +26,13 @@ def request_manifest(spark: SparkSession, data_dir: str, today: date = DEFAULT_T
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored response as retryable, permanently failed or ready to validate."""
-    return triage_responses(Dataset(spark, data_dir).responses.read())
+    return triage_responses(Dataset(spark, data_dir).responses.read_spread())
 
 
 def payload_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON response is accepted, or else the first rule that it breaks."""
     data = Dataset(spark, data_dir)
-    return validate_payloads(data.responses.read(), data.runs.read())
+    return validate_payloads(data.responses.read_spread(), data.runs.read())
 
 
 def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import SECONDS_PER_HOUR
+from skyledger.functions.clock import SECONDS_PER_HOUR, epoch_seconds
 from skyledger.functions.numbers import snap_zero
 from skyledger.measures import VALID_RANGES
-from skyledger.models.anomalies import MIN_COMPARABLES, comparables
-from skyledger.operators.series import with_clock
+from skyledger.models.anomalies import MIN_COMPARABLES, score_hours
 from skyledger.quality.rules import plausible
 from skyledger.schemas import HOUR_KEY
 from skyledger.session import materialize
@@ -40,29 +39,26 @@ def predict_temperatures(hours: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _examples(hours: DataFrame) -> DataFrame:
-    timeline = Window.partitionBy("location_id").orderBy("epoch_second")
+    timeline = Window.partitionBy("location_id").orderBy("second")
 
     def earlier_departure(from_hours: int, to_hours: int) -> Column:
         span = timeline.rangeBetween(-from_hours * SECONDS_PER_HOUR, -to_hours * SECONDS_PER_HOUR)
         return F.coalesce(F.avg("departure").over(span), F.lit(0.0))
 
+    values = ["temperature_c", "usable"]
+    readings = hours.withColumn("usable", plausible("temperature_c"))
     mid_range = F.lit(sum(VALID_RANGES["temperature_c"]) / 2)
-    baselines = {
-        "comparables": F.count("temperature_c").over(comparables()),
-        "baseline_mean": snap_zero(F.avg("temperature_c").over(comparables())),
-        "normal": F.coalesce(F.avg("usable").over(comparables()), mid_range),
-    }
     return (
-        with_clock(hours.repartition("location_id"), "hour_ts_utc")
-        .withColumn("usable", plausible("temperature_c"))
-        .withColumns(baselines)
+        score_hours(readings, ["date_utc"], values)
+        .where(F.isnotnull("usable") & (F.col("temperature_c_count") >= MIN_COMPARABLES))
+        .withColumn("normal", F.coalesce("usable_mean", mid_range))
+        .withColumn("second", epoch_seconds("hour_ts_utc"))
         .withColumn("departure", F.col("usable") - F.col("normal"))
-        .where(F.isnotnull("usable") & (F.col("comparables") >= MIN_COMPARABLES))
         .select(
             *HOUR_KEY,
             "date_utc",
             "temperature_c",
-            "baseline_mean",
+            snap_zero("temperature_c_mean").alias("baseline_mean"),
             "normal",
             "departure",
             *(earlier_departure(*span).alias(name) for name, span in _LOOKBACKS.items()),

@@ -18,7 +18,7 @@ def fit_wind_speeds(hours: DataFrame) -> DataFrame:
 
     Calm hours are left out. Speeds are counted first, so the solver sees each distinct one once.
     """
-    fit = F.arrow_udf(kernels.fit_weibull, "shape double, scale double", F.ArrowUDFType.SCALAR)
+    fit = F.arrow_udf(kernels.fit_weibull, "shape double, scale double")
     shape, scale = F.col("fit.shape"), F.col("fit.scale")
     return (
         hours.select("location_id", plausible("wind_speed_kmh").alias("speed"))

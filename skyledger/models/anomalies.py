@@ -4,62 +4,52 @@ Comparing like hours takes the daily cycle out of the baseline. A score never lo
 backfilled day and a day scored live get the same flags.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import TOLERANCE, finite, snap_zero, z_score
+from skyledger.functions.numbers import TOLERANCE, snap_zero, z_score
 from skyledger.measures import SCORED_VARIABLES
-from skyledger.operators.reshape import stack
-from skyledger.operators.series import same_hour_history, with_clock
+from skyledger.operators.baselines import with_baselines
 from skyledger.schemas import HOUR_KEY
 
 BASELINE_DAYS = 30
 MIN_COMPARABLES = 14
 Z_THRESHOLD = 3.0
 
+# A score of exactly the threshold must count, on whichever side of it rounding has left it.
+MIN_SCORE = Z_THRESHOLD - TOLERANCE
 
-def comparables(*series: str) -> WindowSpec:
-    """The window of a reading's comparables; ``series`` tells apart versions of a history."""
-    return same_hour_history(["location_id", *series], BASELINE_DAYS)
 
+def score_hours(
+    hours: DataFrame, keep: Sequence[str] = (), variables: Sequence[str] = SCORED_VARIABLES
+) -> DataFrame:
+    """Each hour's variables with their baselines' ``_count``, ``_mean`` and ``_std``, and ``_z``.
 
-def score_hours(hours: DataFrame, *series: str) -> DataFrame:
-    """Add each scored variable's ``_count``, ``_mean`` and ``_std`` of comparables, and its ``_z``.
-
-    ``hours`` has one row per location and hour. All variables share one sort and one window, and
-    the result stays partitioned by location, so grouping it by location and anything else needs
-    no further shuffle.
+    ``hours`` has one row per location and hour. The columns in ``keep`` are carried along. All
+    variables share one shuffle, and are only unpivoted afterwards, if at all.
     """
-    history = comparables(*series)
-    statistics = {"count": F.count, "mean": F.avg, "std": F.stddev_samp}
-    baselines = {
-        f"{name}_{suffix}": statistic(name).over(history)
-        for name in SCORED_VARIABLES
-        for suffix, statistic in statistics.items()
-    }
-    scores = {
-        f"{name}_z": finite(z_score(name, f"{name}_mean", f"{name}_std"))
-        for name in SCORED_VARIABLES
-    }
-    clocked = with_clock(hours.repartition("location_id"), "hour_ts_utc")
-    return clocked.withColumns(baselines).withColumns(scores)
+    needed = hours.selectExpr(*dict.fromkeys([*HOUR_KEY, *variables, *keep]))
+    baselines = with_baselines(needed, ["location_id"], "hour_ts_utc", variables, BASELINE_DAYS)
+    return baselines.withColumns(
+        {f"{name}_z": z_score(name, f"{name}_mean", f"{name}_std") for name in variables}
+    )
 
 
-def is_extreme(score: Column) -> Column:
-    return F.abs(score) >= Z_THRESHOLD - TOLERANCE
+def _flag_rule(count: str, score: str) -> str:
+    return f"({count} >= {MIN_COMPARABLES} AND abs({score}) >= {MIN_SCORE}D) IS TRUE"
 
 
 def is_flagged(variable: str) -> Column:
     """Whether a scored hour is flagged for that variable; never null."""
-    enough = F.col(f"{variable}_count") >= MIN_COMPARABLES
-    return F.coalesce(enough & is_extreme(F.col(f"{variable}_z")), F.lit(False))
+    return F.expr(_flag_rule(f"{variable}_count", f"{variable}_z"))
 
 
 def flag_count() -> Column:
     """How many variables of a scored hour are flagged."""
-    return sum(is_flagged(name).cast("long") for name in SCORED_VARIABLES)
+    rules = (_flag_rule(f"{name}_count", f"{name}_z") for name in SCORED_VARIABLES)
+    return F.expr(" + ".join(f"int({rule})" for rule in rules))
 
 
 def scored_readings(scored: DataFrame, **extras: Callable[[str], Column]) -> DataFrame:
@@ -67,19 +57,27 @@ def scored_readings(scored: DataFrame, **extras: Callable[[str], Column]) -> Dat
 
     Each of ``extras`` adds a column, given as a function of the variable's name.
     """
-    readings = {
-        name: {
-            "observed_value": F.col(name),
-            "baseline_mean": snap_zero(f"{name}_mean"),
-            "baseline_std": F.col(f"{name}_std"),
-            "comparable_obs_count": F.col(f"{name}_count"),
-            "z_score": snap_zero(f"{name}_z"),
-            **{column: extra(name) for column, extra in extras.items()},
-        }
-        for name in SCORED_VARIABLES
-    }
-    stacked = scored.select(*HOUR_KEY, stack("variable", readings))
-    return stacked.where(F.isnotnull("observed_value"))
+
+    def reading(name: str) -> Column:
+        fields = F.expr(
+            f"""struct(
+                '{name}' AS variable,
+                {name} AS observed_value,
+                {name}_mean AS baseline_mean,
+                {name}_std AS baseline_std,
+                {name}_count AS comparable_obs_count,
+                {name}_z AS z_score
+            )"""
+        )
+        for column, extra in extras.items():
+            fields = fields.withField(column, extra(name))
+        return fields
+
+    return (
+        scored.select(*HOUR_KEY, F.inline(F.array(*map(reading, SCORED_VARIABLES))))
+        .where("observed_value IS NOT NULL")
+        .withColumns({name: snap_zero(name) for name in ("baseline_mean", "z_score")})
+    )
 
 
 def flagged_readings(scored: DataFrame, **extras: Callable[[str], Column]) -> DataFrame:
@@ -87,9 +85,8 @@ def flagged_readings(scored: DataFrame, **extras: Callable[[str], Column]) -> Da
 
     A constant baseline has no deviation and so never flags, however large the jump.
     """
-    enough = F.col("comparable_obs_count") >= MIN_COMPARABLES
     readings = scored_readings(scored.where(flag_count() > 0), **extras)
-    return readings.where(enough & is_extreme(F.col("z_score")))
+    return readings.where(_flag_rule("comparable_obs_count", "z_score"))
 
 
 def find_anomalies(hours: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """All models as lazy DataFrames over a raw table, for questions that need no warehouse."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from skyledger.days import DEFAULT_TODAY
 from skyledger.models.anomalies import flagged_readings, score_hours
 from skyledger.models.dimensions import date_dimension, location_dimension
 from skyledger.models.staging import stage_observations
-from skyledger.models.summary import summarize_scored_days
+from skyledger.models.summary import FIGURES, score_and_summarize
 from skyledger.sources.dataset import Dataset
 
 
@@ -38,12 +39,12 @@ class Models:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return score_hours(self.hours)
+        return score_hours(self.hours, keep=["date_utc"])
 
     @cached_property
     def flags(self) -> DataFrame:
         return flagged_readings(self.scored)
 
-    @cached_property
-    def summary(self) -> DataFrame:
-        return summarize_scored_days(self.scored, self.locations, self.calendar)
+    def summary(self, figures: Sequence[str] = tuple(FIGURES)) -> DataFrame:
+        """The daily summary, or just its keys, its counts and some ``figures``."""
+        return score_and_summarize(self.hours, self.locations, self.calendar, figures)

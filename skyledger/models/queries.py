@@ -47,5 +47,5 @@ def daily_weather_summary(
 ) -> DataFrame:
     """The summary mart: each location's day in figures, with its number of flags."""
     mart = Warehouse.scratch(spark).summary
-    mart.overwrite(Models.read(spark, data_dir, today).summary)
+    mart.overwrite(Models.read(spark, data_dir, today).summary())
     return mart.read()

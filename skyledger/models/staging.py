@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import midnight
+from skyledger.functions.clock import is_one_of, midnight
 from skyledger.functions.geo import is_daylight
 from skyledger.functions.numbers import finite
 from skyledger.measures import MEASURES, WEATHER_CODE
@@ -34,7 +34,7 @@ def stage_observations(raw: DataFrame, cities: DataFrame, keep: Sequence[str] =
         "hour_ts_utc",
         F.to_date("hour_ts_utc").alias("date_utc"),
         is_daylight("latitude", "longitude", "hour_ts_utc").alias("is_day"),
-        *(name if name == WEATHER_CODE else finite(raw).alias(name) for raw, name, _ in MEASURES),
+        *(name if name == WEATHER_CODE else finite(was).alias(name) for was, name, _ in MEASURES),
         "ingested_at_utc",
         *keep,
     )
@@ -51,10 +51,7 @@ def hours_between_dates(raw: DataFrame, first: date, last: date) -> DataFrame:
 
 def hours_on_dates(raw: DataFrame, dates: Collection[date]) -> DataFrame:
     """Like ``hours_between_dates`` for any set of dates."""
-    if not dates:
-        return raw.limit(0)
-    in_span = hours_between_dates(raw, min(dates), max(dates))
-    return in_span.where(F.to_date("hour_ts_utc").isin(*dates))
+    return raw.where(is_one_of("date(hour_ts_utc)", dates))
 
 
 def hour_dates(raw: DataFrame) -> set[date]:

@@ -1,15 +1,23 @@
 """The daily summary mart: one row per location and UTC day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import snap_zero
-from skyledger.models.anomalies import flag_count
+from skyledger.models.anomalies import flag_count, score_hours
 from skyledger.schemas import DAY_KEY
 
-# Each daily quantity: how it is aggregated, and from which hourly measure.
-_QUANTITIES = {
+
+def most_frequent(measure: str) -> Column:
+    """An aggregate: the most frequent non-null value, the smallest on ties."""
+    return F.mode(measure, deterministic=True)
+
+
+# Each daily figure: how it is aggregated, and from which hourly measure.
+FIGURES = {
     "temp_c_min": (F.min, "temperature_c"),
     "temp_c_max": (F.max, "temperature_c"),
     "temp_c_avg": (F.avg, "temperature_c"),
@@ -17,6 +25,7 @@ _QUANTITIES = {
     "precipitation_mm_sum": (F.sum, "precipitation_mm"),
     "wind_kmh_avg": (F.avg, "wind_speed_kmh"),
     "wind_kmh_max": (F.max, "wind_speed_kmh"),
+    "dominant_wind_direction_deg": (most_frequent, "wind_direction_deg"),
     "pressure_msl_hpa_min": (F.min, "pressure_msl_hpa"),
     "pressure_msl_hpa_avg": (F.avg, "pressure_msl_hpa"),
     "pressure_msl_hpa_max": (F.max, "pressure_msl_hpa"),
@@ -24,31 +33,21 @@ _QUANTITIES = {
     "humidity_pct_avg": (F.avg, "relative_humidity_pct"),
     "humidity_pct_max": (F.max, "relative_humidity_pct"),
     "cloud_cover_pct_avg": (F.avg, "cloud_cover_pct"),
+    "dominant_weather_code": (most_frequent, "weather_code"),
 }
 
 
-def quantities(*names: str) -> list[Column]:
-    """Aggregates of hourly facts, defined and named as in the summary."""
-    chosen = {name: _QUANTITIES[name] for name in names}
-    return [snap_zero(how(measure)).alias(name) for name, (how, measure) in chosen.items()]
-
-
-def dominant(measure: str) -> Column:
-    """An aggregate: the most frequent non-null value, the smallest on ties."""
-    return F.mode(measure, deterministic=True).alias(f"dominant_{measure}")
+def figure(name: str) -> Column:
+    """One of ``FIGURES`` as an aggregate of hourly facts; null if the measure has no values."""
+    how, measure = FIGURES[name]
+    return (how(measure) if how is most_frequent else snap_zero(how(measure))).alias(name)
 
 
 def _roll_up(
-    hours: DataFrame, locations: DataFrame, calendar: DataFrame, *extras: Column
+    hours: DataFrame, locations: DataFrame, calendar: DataFrame, *aggregates: Column
 ) -> DataFrame:
-    days = hours.groupBy(DAY_KEY).agg(
-        *quantities(*_QUANTITIES),
-        dominant("wind_direction_deg"),
-        dominant("weather_code"),
-        F.count("*").alias("hours_observed"),
-        *extras,
-    )
-    dates = calendar.select(F.col("date_day").alias("date_utc"))
+    days = hours.groupBy(DAY_KEY).agg(F.count("*").alias("hours_observed"), *aggregates)
+    dates = calendar.selectExpr("date_day AS date_utc")
     return days.join(dates, "date_utc", "left_semi").join(locations, "location_id", "left_semi")
 
 
@@ -62,14 +61,27 @@ def summarize_days(
     hours: DataFrame, flags: DataFrame, locations: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """The summary of stored facts and flags, for the locations and days in the dimensions."""
-    days = _roll_up(hours, locations, calendar).join(daily_flag_counts(flags), DAY_KEY, "left")
-    return days.fillna(0, ["anomaly_count"]).selectExpr(*schemas.SUMMARY.names)
+    return (
+        _roll_up(hours, locations, calendar, *map(figure, FIGURES))
+        .join(daily_flag_counts(flags), DAY_KEY, "left")
+        .fillna(0, ["anomaly_count"])
+        .selectExpr(*schemas.SUMMARY.names)
+    )
 
 
-def summarize_scored_days(
-    scored: DataFrame, locations: DataFrame, calendar: DataFrame, **extras: Column
+def score_and_summarize(
+    hours: DataFrame,
+    locations: DataFrame,
+    calendar: DataFrame,
+    figures: Sequence[str] = tuple(FIGURES),
+    **extras: Column,
 ) -> DataFrame:
-    """The same summary straight from scored hours, in one pass, with any ``extras`` aggregates."""
-    aggregates = {"anomaly_count": F.sum(flag_count()), **extras}
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return _roll_up(scored, locations, calendar, *named).selectExpr(*schemas.SUMMARY.names, *extras)
+    """The same summary in one pass over the hours, without stored flags.
+
+    It can be cut down to some ``figures``, and extended by ``extras`` aggregates of scored hours.
+    """
+    scored = score_hours(hours, keep=["date_utc", *(FIGURES[name][1] for name in figures)])
+    more = {"anomaly_count": F.sum(flag_count()), **extras}
+    aggregates = [*map(figure, figures), *(value.alias(name) for name, value in more.items())]
+    days = _roll_up(scored, locations, calendar, *aggregates)
+    return days.selectExpr(*DAY_KEY, *figures, "hours_observed", *more)

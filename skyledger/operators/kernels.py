@@ -1,4 +1,4 @@
-"""The three loops that SQL can't express, as NumPy over Arrow batches that Spark has grouped."""
+"""The inner loops that run as NumPy, over Arrow data that Spark has partitioned and grouped."""
 
 import sys
 
@@ -10,6 +10,45 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def trailing_statistics(
+    times: pa.ChunkedArray, columns: list[pa.ChunkedArray], days: int
+) -> list[pa.Array]:
+    """For each column, every row's count, mean and deviation of same-hour predecessors."""
+    seconds = times.to_numpy().astype("datetime64[s]").astype(np.int64)
+    # Laid far apart on one axis, the 24 hours of the day can't reach into each other.
+    axis = seconds + (seconds // 3600 % 24 << 40)
+    order = np.argsort(axis)
+    position = np.argsort(order)
+    oldest = np.searchsorted(axis[order], axis[order] - days * 86400)[position]
+
+    results = []
+    for column in columns:
+        values = column.to_numpy()[order]
+        present = ~np.isnan(values)
+        seen = np.cumsum(present) - present
+        results += _range_statistics(values[present], seen[oldest], seen[position])
+    return results
+
+
+def _range_statistics(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    """The count, mean and sample deviation of each short range ``values[start:end]``.
+
+    Each range is measured from its own first value. That avoids cancellation, gives equal values a
+    deviation of exactly 0, and lets shorter ranges be padded by repeating that value.
+    """
+    values, count = np.append(values, 0.0), ends - starts
+    origin = values[starts]
+    total, squares = np.zeros(len(count)), np.zeros(len(count))
+    with np.errstate(all="ignore"):
+        for back in range(1, count.max()):
+            offset = values[np.maximum(ends - back, starts)] - origin
+            total += offset
+            squares += offset * offset
+        mean = origin + total / count
+        deviation = np.sqrt((squares - total * total / count) / (count - 1))
+    return [pa.array(count), pa.array(mean, mask=count < 1), pa.array(deviation, mask=count < 2)]
+
+
 def label_components(links: pa.Table) -> pa.Table:
     """Label each node of the ``source``-``target`` links with the smallest node it can reach."""
     ends = np.concatenate([links["source"].to_numpy(), links["target"].to_numpy()])
@@ -31,7 +70,7 @@ def _flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), owner, np.cumsum(sizes) - sizes
 
 
-def clip_outliers(samples: pa.Array, bound: float) -> pa.StructArray:
+def clip_outliers(samples: pa.Array, bound: float) -> pa.Array:
     """From each sample, remove values ``bound`` or more deviations out until none is left."""
     values, owner, _ = _flatten(samples)
     rounds = np.zeros(len(samples), np.int32)
@@ -51,7 +90,7 @@ def clip_outliers(samples: pa.Array, bound: float) -> pa.StructArray:
         values, owner = values[~far], owner[~far]
 
 
-def fit_weibull(samples: pa.Array, frequencies: pa.Array) -> pa.StructArray:
+def fit_weibull(samples: pa.Array, frequencies: pa.Array) -> pa.Array:
     """The maximum-likelihood ``shape`` and ``scale`` of each sample of positive values.
 
     The likelihood's slope falls steadily with the shape, so bisection is sure to find its zero.

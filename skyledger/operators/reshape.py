@@ -23,11 +23,12 @@ def stack(label: str, groups: Mapping[str, Mapping[str, Column]]) -> Column:
 
     This is ``DataFrame.unpivot`` for several value columns at once.
     """
-    records = [
-        F.struct(F.lit(group).alias(label), *(value.alias(name) for name, value in values.items()))
-        for group, values in groups.items()
-    ]
-    return F.inline(F.array(*records))
+
+    def record(group: str) -> Column:
+        fields = {label: F.lit(group), **groups[group]}
+        return F.named_struct(*(part for name in fields for part in (F.lit(name), fields[name])))
+
+    return F.inline(F.array(*map(record, groups)))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

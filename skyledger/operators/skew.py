@@ -10,14 +10,15 @@ from skyledger.session import shuffle_partitions
 # The column that leads an answer back to the rows which asked for it.
 TICKET = "_ticket"
 
-# The most rows of keys and counts that are worth sending to every executor.
-BROADCAST_ROWS = 500_000
+# The most that is worth sending to every executor.
+BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 2**20
 
 
 def _pin_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame | None:
-    """Narrow rows computed once and marked for broadcast; None if there are more than ``limit``."""
+    """Narrow rows computed once and marked for broadcast; None if they prove too many."""
     head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
+    if head.num_rows > limit or head.nbytes > BROADCAST_BYTES:
         return None
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
@@ -47,10 +48,10 @@ def salted_lookup(
     all partitions, and a rare key isn't multiplied. Null keys count as equal.
 
     ``answer`` must keep the column ``TICKET``, and may give any number of rows for a key. The
-    result has ``row_id`` and the answer's other columns.
+    result has the rows' columns other than the keys, and then the answer's.
     """
     salt = F.pmod(F.xxhash64(row_id), F.lit(shuffle_partitions(rows.sparkSession)))
-    tickets = rows.select(row_id, F.struct(*keys, salt.alias("_salt")).alias(TICKET))
+    tickets = rows.withColumn(TICKET, F.struct(*keys, salt.alias("_salt"))).drop(*keys)
     questions = tickets.select(TICKET).distinct()
     answers = answer(questions.select(TICKET, *(f"{TICKET}.{key}" for key in keys)))
     return tickets.join(answers, TICKET).drop(TICKET)

@@ -15,7 +15,7 @@ from skyledger.session import local_table
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.warehouse import Warehouse
 
-_PROGRESS = schemas.schema(partition_date=schemas.DATE, status=schemas.STRING)
+_PROGRESS = schemas.schema(launch=schemas.INT, partition_date=schemas.DATE, status=schemas.STRING)
 _COMPLETE = ("ok", "kept")
 
 
@@ -51,15 +51,17 @@ def backfill(
     """Ingest days in date order up to the first that fails; if none does, build the models.
 
     All days are judged in one Spark job. Their order only decides how many are then stored.
-    Progress is kept per range, and with ``resume`` the days that the last launch over this range
+    Progress is logged per range, and with ``resume`` the days that the last launch over this range
     completed are not done again.
     """
     days = sorted(days)
     if not days:
         return Backfill({}, models_built=False)
     progress = warehouse.table(f"ops/backfills/{days[0]}_{days[-1]}", _PROGRESS)
-    earlier = progress.read_if_present().collect() if resume else []
-    kept = {day for day, status in earlier if status in _COMPLETE}
+    log = progress.read_if_present().collect()
+    previous = max((entry.launch for entry in log), default=0)
+    done = {day for launch, day, status in log if launch == previous and status in _COMPLETE}
+    kept = done.intersection(days) if resume else set()
     pending = [day for day in days if day not in kept]
 
     judged = judge(warehouse, responses, runs, pending)
@@ -71,7 +73,8 @@ def backfill(
     statuses = dict.fromkeys(days, "not_run")
     for status, its_days in (("kept", kept), ("ok", loaded), ("failed", failed)):
         statuses |= dict.fromkeys(its_days, status)
-    progress.overwrite(local_table(warehouse.spark, statuses.items(), _PROGRESS))
+    entries = [(previous + 1, day, status) for day, status in statuses.items()]
+    progress.append(local_table(warehouse.spark, entries, _PROGRESS).coalesce(1))
     if not failed:
         build_models(warehouse, today)
     return Backfill(statuses, models_built=not failed)

@@ -1,5 +1,6 @@
 """Building the six models in dependency order, with or without their data checks."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from skyledger import schemas
 from skyledger.days import HISTORY_START
 from skyledger.models import Model
 from skyledger.models.dimensions import date_dimension, location_dimension
-from skyledger.plans.fact import merge_window
+from skyledger.plans.fact import merge_changes
 from skyledger.plans.marts import build_anomalies, build_marts, build_summary
 from skyledger.quality.suites import check_models
 from skyledger.session import concurrently, local_table, materialize
@@ -60,12 +61,18 @@ def build_models(warehouse: Warehouse, today: date) -> None:
     """Merge all of staging into the fact and rewrite the dimensions and marts, unchecked."""
     concurrently(
         warehouse.spark,
-        lambda: merge_window(warehouse),
+        lambda: merge_changes(warehouse),
         lambda: build_dimensions(warehouse, today),
     )
     build_marts(warehouse)
 
 
+def check_warehouse(warehouse: Warehouse, models: Iterable[Model] = Model) -> DataFrame:
+    """Run the checks of some stored models without rebuilding them, and record the results."""
+    warehouse.check_results.overwrite(check_models(warehouse.model, models))
+    return warehouse.check_results.read()
+
+
 def build_and_check(warehouse: Warehouse, today: date, severity: str = "error") -> list[ModelResult]:
     """Build each model and run its checks before anything that reads it.
 

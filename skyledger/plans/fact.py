@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.days import history_days
+from skyledger.functions.clock import is_one_of
 from skyledger.models.staging import (
     hour_dates,
     hours_between_dates,
@@ -40,9 +41,29 @@ def merge_window(
 
 
 def merge_dates(warehouse: Warehouse, dates: Collection[date]) -> None:
-    """Like ``merge_window`` for any set of dates."""
-    raw = hours_on_dates(warehouse.raw.read(), dates)
-    warehouse.fact.upsert(stage_observations(raw, warehouse.cities()), HOUR_KEY, dates)
+    """Like ``merge_window`` for any set of dates, reading only the raw files that hold them."""
+    hours = stage_observations(warehouse.raw.read_hours(dates), warehouse.cities())
+    warehouse.fact.upsert(hours, HOUR_KEY, dates)
+
+
+def merge_changes(warehouse: Warehouse) -> None:
+    """Merge all of staging into the fact, but rewrite only the dates on which the two differ."""
+    if not warehouse.fact.days():
+        merge_window(warehouse)
+        return
+    staged, stored = concurrently(
+        warehouse.spark,
+        lambda: _checksums(warehouse.staging()),
+        lambda: _checksums(warehouse.fact.read()),
+    )
+    merge_dates(warehouse, [day for day in staged if staged[day] != stored.get(day)])
+
+
+def _checksums(hours: DataFrame) -> dict[date, int]:
+    """A hash of each date's rows that doesn't depend on their order."""
+    # The hash skips nulls, so it is also told where they are.
+    row = F.xxhash64(*hours.columns, *map(F.isnull, hours.columns))
+    return dict(hours.groupBy("date_utc").agg(F.bit_xor(row)).collect())
 
 
 def load_through_gate(warehouse: Warehouse, today: date) -> DataFrame:
@@ -57,7 +78,7 @@ def load_through_gate(warehouse: Warehouse, today: date) -> DataFrame:
     hours, raw_days = concurrently(
         spark,
         lambda: materialize(stage_observations(hours_on_dates(raw, due), cities), "hours"),
-        lambda: materialize(raw_days.where(F.col("date_utc").isin(due)), "days"),
+        lambda: materialize(raw_days.where(is_one_of("date_utc", due)), "days"),
     )
     warehouse.gate_violations.overwrite(_violations(hours, raw_days))
 
@@ -78,7 +99,7 @@ def load_through_gate(warehouse: Warehouse, today: date) -> DataFrame:
     def rows_per_date(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("date_utc").agg(F.count("*").alias(name))
 
-    held = hours.where(~F.col("date_utc").isin(passed))
+    held = hours.where(~is_one_of("date_utc", passed))
     return (
         local_table(spark, decided, verdicts.schema)
         .join(rows_per_date(warehouse.fact.read_days(passed), "rows_published"), "date_utc", "left")

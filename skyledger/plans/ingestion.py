@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.clock import is_one_of
 from skyledger.ingest.payloads import hourly_rows
 from skyledger.ingest.runs import RunStatus, answer_requests, judge_runs
 from skyledger.operators.skew import broadcast_if_small
@@ -44,7 +45,7 @@ class JudgedRuns:
 
     def of_days(self, days: Collection[date]) -> "JudgedRuns":
         reports = [report for report in self.reports if report.partition_date in days]
-        return JudgedRuns(reports, self.requests.where(F.col("partition_date").isin(list(days))))
+        return JudgedRuns(reports, self.requests.where(is_one_of("partition_date", days)))
 
 
 def published_days(reports: list[RunReport]) -> set[date]:
@@ -78,7 +79,7 @@ def judge(
     if not city_count:
         raise ValueError("the city list is empty, so no run could be complete")
     if days is not None:
-        runs = runs.where(F.col("partition_date").isin(list(days)))
+        runs = runs.where(is_one_of("partition_date", days))
     requests = materialize(answer_requests(responses, runs), "requests")
     reports = [RunReport(*row) for row in judge_runs(requests, runs, city_count).collect()]
     return JudgedRuns(sorted(reports, key=lambda run: (run.partition_date, run.run_id)), requests)

@@ -4,9 +4,9 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.days import widen
+from skyledger.functions.clock import is_one_of
 from skyledger.models.anomalies import BASELINE_DAYS, find_anomalies
 from skyledger.models.staging import hour_dates, hours_on_dates, stage_observations
 from skyledger.models.summary import summarize_days
@@ -30,21 +30,20 @@ def build_marts(warehouse: Warehouse) -> None:
     build_summary(warehouse)
 
 
-def rescore(fact: DayTable, changed: Collection[date]) -> tuple[set[date], DataFrame]:
-    """The dates whose flags a change to some fact dates can alter, and their flags now.
+def influence(fact: DayTable, changed: Collection[date]) -> tuple[set[date], DataFrame]:
+    """The dates whose flags a change to some fact dates can alter, and the hours that score them.
 
     A changed hour is a comparable for the thirty days after it, and scoring those reads thirty
     days back. The rest of history isn't read.
     """
-    influenced = widen(changed, after=BASELINE_DAYS) & {*fact.days(), *changed}
-    flags = find_anomalies(fact.read_days(widen(influenced, before=BASELINE_DAYS)))
-    return influenced, hours_on_dates(flags, influenced)
+    dates = widen(changed, after=BASELINE_DAYS) & {*fact.days(), *changed}
+    return dates, fact.read_days(widen(dates, before=BASELINE_DAYS))
 
 
 def refresh_marts(warehouse: Warehouse, changed: Collection[date]) -> None:
     """Update the marts after some fact dates changed, with the same result as ``build_marts``."""
-    days, flags = rescore(warehouse.fact, changed)
-    warehouse.anomalies.replace_days(flags, days)
+    days, history = influence(warehouse.fact, changed)
+    warehouse.anomalies.replace_days(find_anomalies(history), days)
     hours, flags = warehouse.fact.read_days(days), warehouse.anomalies.read_days(days)
     warehouse.summary.replace_days(_summarize(warehouse, hours, flags), days)
 
@@ -63,9 +62,9 @@ def restate_days(landing: LandingZone, warehouse: Warehouse, days: Collection[da
         return
     incoming = landing.read(latest.values())
     changed = hour_dates(warehouse.raw.read_days(latest).unionByName(incoming))
-    kept = warehouse.raw.read().where(~F.col("partition_date").isin(*latest))
-    restated = hours_on_dates(kept.unionByName(incoming), changed)
-    warehouse.fact.replace_days(stage_observations(restated, warehouse.cities()), changed)
+    kept = warehouse.raw.read_hours(changed).where(~is_one_of("partition_date", latest))
+    hours = stage_observations(kept.unionByName(incoming), warehouse.cities())
+    warehouse.fact.replace_days(hours, changed)
     refresh_marts(warehouse, changed)
     warehouse.raw.replace_days(incoming, latest)
 

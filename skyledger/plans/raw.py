@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import is_one_of
 from skyledger.quality.raw import hour_span
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.warehouse import Warehouse
@@ -44,5 +45,5 @@ def city_day_extents(raw: DataFrame, replaced: Collection[date]) -> DataFrame:
     return raw.groupBy("partition_date", "city_id").agg(
         *hour_span(),
         F.max("ingested_at_utc").alias("last_ingested_at"),
-        F.col("partition_date").isin(list(replaced)).alias("replaced"),
+        is_one_of("partition_date", replaced).alias("replaced"),
     )

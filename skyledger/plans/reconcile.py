@@ -9,7 +9,7 @@ from skyledger.days import RECONCILIATION_DAYS, trailing_days
 from skyledger.plans.build import build_dimensions
 from skyledger.plans.fact import merge_dates
 from skyledger.plans.ingestion import ingest, published_days
-from skyledger.plans.marts import build_marts
+from skyledger.plans.marts import build_marts, refresh_marts
 from skyledger.session import concurrently
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.warehouse import Warehouse
@@ -27,10 +27,12 @@ def reconcile(
     runs: DataFrame,
     today: date,
     window_days: int = RECONCILIATION_DAYS,
+    incremental: bool = False,
 ) -> Reconciliation:
     """Restate the days ending yesterday, merge them into the fact and rebuild both marts.
 
-    A day without a published run keeps its state and doesn't stop the others.
+    A day without a published run keeps its state and doesn't stop the others. If the marts were
+    up to date before, ``incremental`` gets the same result from the last weeks of the fact alone.
     """
     window = trailing_days(today, window_days)
     restated = published_days(ingest(landing, warehouse, responses, runs, window))
@@ -39,5 +41,8 @@ def reconcile(
         lambda: merge_dates(warehouse, restated),
         lambda: build_dimensions(warehouse, today),
     )
-    build_marts(warehouse)
+    if incremental:
+        refresh_marts(warehouse, restated)
+    else:
+        build_marts(warehouse)
     return Reconciliation(sorted(restated), sorted(set(window) - restated))

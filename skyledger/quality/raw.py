@@ -62,14 +62,16 @@ def partition_checks(raw: DataFrame, cities: DataFrame, today: date) -> DataFram
 
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """City-hours with several rows. One ``versions`` means plain copies, more a revision."""
-    # Copies collapse first, so the distinct counts run over versions and not over rows.
-    versions = raw.groupBy(*RAW_KEY, "ingested_at_utc", "partition_date").count()
+    # Rows of one fetch are copies. They collapse first, and the days in a set are few.
+    versions = raw.groupBy(*RAW_KEY, "ingested_at_utc").agg(
+        F.count("*").alias("copies"), F.max("partition_date").alias("partition_date")
+    )
     return (
         versions.groupBy(RAW_KEY)
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count_distinct("ingested_at_utc").alias("versions"),
-            F.count_distinct("partition_date").alias("partition_days"),
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("versions"),
+            F.size(F.collect_set("partition_date")).cast("long").alias("partition_days"),
             F.min("ingested_at_utc").alias("first_ingested_at"),
             F.max("ingested_at_utc").alias("last_ingested_at"),
         )

@@ -11,7 +11,7 @@ from skyledger import schemas
 from skyledger.days import HOURS_PER_DAY
 from skyledger.measures import SCORED_VARIABLES, VALID_RANGES, VALID_WEATHER_CODES, WEATHER_CODE
 from skyledger.models import Model
-from skyledger.models.anomalies import MIN_COMPARABLES, is_extreme
+from skyledger.models.anomalies import MIN_COMPARABLES, MIN_SCORE
 from skyledger.operators.checks import (
     Check,
     RowCheck,
@@ -80,7 +80,7 @@ def checks_of(model: Model, read: Reader) -> list[Check]:
                 *map(not_null, schemas.ANOMALY.names),
                 accepted("variable", SCORED_VARIABLES),
                 in_range("comparable_obs_count", MIN_COMPARABLES),
-                holds("z_score", is_extreme(F.col("z_score"))),
+                holds("z_score", F.abs("z_score") >= MIN_SCORE),
                 exists_in(HOUR_KEY, read(Model.FACT).select(HOUR_KEY), "hours_in_fact"),
             ]
         case Model.SUMMARY:
@@ -94,10 +94,7 @@ def checks_of(model: Model, read: Reader) -> list[Check]:
 
 
 def check_models(read: Reader, models: Iterable[Model] = Model) -> DataFrame:
-    """Run every check of some models, whatever fails: one row per ``model`` and ``check_name``.
-
-    Pass ``Warehouse.model`` as ``read`` to check a warehouse without rebuilding it.
-    """
+    """Run every check of some models, whatever fails: one row per ``model`` and ``check_name``."""
     results = (
         run_checks(read(model), checks_of(model, read)).select(
             F.lit(model.value).alias("model"), "*"

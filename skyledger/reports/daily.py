@@ -19,21 +19,16 @@ from skyledger.functions.labels import (
 from skyledger.functions.numbers import number_text, signed_text
 from skyledger.models.anomalies import flag_count
 from skyledger.models.dimensions import with_zone
-from skyledger.models.summary import summarize_scored_days
+from skyledger.models.summary import score_and_summarize
 from skyledger.operators.skew import TICKET, salted_lookup
 from skyledger.reports.overview import latest_dates
 from skyledger.schemas import DAY_KEY, HOUR_KEY
 
-_ANSWER_HEADING = ("location_id", "city_name", "country", "timezone", "date_utc")
+# The summary's figures that a request is answered with.
+ANSWER_FIGURES = ("temp_c_min", "temp_c_max", "precipitation_mm_sum")
 
-# The summary's columns that a request is answered with.
-ANSWER_FIGURES = (
-    "temp_c_min",
-    "temp_c_max",
-    "precipitation_mm_sum",
-    "hours_observed",
-    "anomaly_count",
-)
+_HEADING = ("location_id", "city_name", "country", "timezone", "date_utc")
+_ANSWER = (*_HEADING, *ANSWER_FIGURES, "hours_observed", "anomaly_count")
 
 
 def location_day(rows: DataFrame, location_id: str, day: date) -> DataFrame:
@@ -42,26 +37,25 @@ def location_day(rows: DataFrame, location_id: str, day: date) -> DataFrame:
     return rows.where((F.col("location_id") == location_id) & (dated == day))
 
 
-def daily_report(scored: DataFrame, locations: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_report(hours: DataFrame, locations: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each summary row with its labels and the chart's series, one element per observed hour."""
     point = F.struct(
         "hour_ts_utc",
         "temperature_c",
         "apparent_temperature_c",
-        F.when(flag_count() > 0, F.col("hour_of_day")).alias("flag_hour"),
-    )
-    days = summarize_scored_days(
-        scored, locations, calendar, chart=F.sort_array(F.collect_list(point))
+        F.when(flag_count() > 0, F.hour("hour_ts_utc")).alias("flag_hour"),
     )
-    hours = F.col("chart.hour_ts_utc")
+    chart = F.sort_array(F.collect_list(point))
+    days = score_and_summarize(hours, locations, calendar, chart=chart)
+    times = F.col("chart.hour_ts_utc")
     return days.join(with_zone(locations), "location_id").select(
         *schemas.SUMMARY.names,
         "city_name",
         "timezone",
         weather_label("dominant_weather_code").alias("weather_label"),
         compass_point("dominant_wind_direction_deg").alias("dominant_wind"),
-        F.transform(hours, time_text).alias("utc_labels"),
-        F.transform(hours, lambda hour: time_text(to_local(hour, "zone"))).alias("local_labels"),
+        F.transform(times, time_text).alias("utc_labels"),
+        F.transform(times, lambda hour: time_text(to_local(hour, "zone"))).alias("local_labels"),
         F.col("chart.temperature_c").alias("temperatures"),
         F.col("chart.apparent_temperature_c").alias("apparent_temperatures"),
         F.array_distinct(F.array_compact("chart.flag_hour")).alias("flag_hours"),
@@ -135,7 +129,7 @@ def answer_daily(requests: DataFrame, summary: DataFrame, locations: DataFrame)
             .withColumn("date_utc", F.coalesce("chosen", "latest_date", "today"))
             .join(summary, DAY_KEY, "left")
             .withColumn("status", status)
-            .select(TICKET, "status", *map(if_found, _ANSWER_HEADING + ANSWER_FIGURES))
+            .select(TICKET, "status", *map(if_found, _ANSWER))
         )
 
     return salted_lookup(asked, "request_id", ["location_id", "chosen", "today"], answer)

@@ -13,7 +13,7 @@ from skyledger.functions.labels import direction, is_weak_detector, variable_lab
 from skyledger.measures import SCORED_VARIABLES
 from skyledger.models.dimensions import with_zone
 from skyledger.operators.ranking import top_per_group
-from skyledger.operators.skew import TICKET, salted_lookup
+from skyledger.operators.skew import salted_lookup
 from skyledger.schemas import FLAG_KEY
 
 PAGE_SIZE = 500
@@ -96,8 +96,7 @@ def answer_explorer(requests: DataFrame, flags: DataFrame, limit: int = PAGE_SIZ
     stretch of positions in it. Daily counts give that stretch, and only the positions that are
     shown are looked up. So the work grows with the flags plus the rows returned.
     """
-    asked = _parse_requests(requests)
-    listed = _list_members(flags).join(asked.select("list").distinct(), "list", "left_semi")
+    listed = _list_members(flags)
     newer_days = Window.partitionBy("list").orderBy(F.desc("day"))
     days = (
         listed.groupBy("list", "day")
@@ -112,20 +111,19 @@ def answer_explorer(requests: DataFrame, flags: DataFrame, limit: int = PAGE_SIZ
     )
     histories = days.groupBy("list").agg(F.collect_list(F.struct("day", "count")).alias("days"))
 
-    def locate(questions: DataFrame) -> DataFrame:
-        first, last = F.col("first"), F.col("last")
-        total = _flags_on(lambda day: day.between(first, last))
-        return questions.join(histories, "list", "left").select(
-            TICKET,
-            "list",
-            F.when(F.isnotnull("list"), total).alias("total"),
-            _flags_on(lambda day: day > last).alias("skipped"),
-        )
+    def with_history(lists: DataFrame) -> DataFrame:
+        return lists.join(histories, "list", "left")
 
+    first, last = F.col("first"), F.col("last")
+    stretches = salted_lookup(_parse_requests(requests), "request_id", ["list"], with_history).select(
+        "request_id",
+        "list",
+        F.when(F.isnotnull("list"), _flags_on(lambda day: day.between(first, last))).alias("total"),
+        _flags_on(lambda day: day > last).alias("skipped"),
+    )
     shown = F.least(F.coalesce("total", F.lit(0)), F.lit(limit)).cast("int")
     return (
-        salted_lookup(asked, "request_id", ["list", "first", "last"], locate)
-        .withColumn("row_no", F.explode(F.sequence(F.least(shown, F.lit(1)), shown)))
+        stretches.withColumn("row_no", F.explode(F.sequence(F.least(shown, F.lit(1)), shown)))
         .withColumn("position", _position())
         .join(positioned, ["list", "position"], "left")
         .select(

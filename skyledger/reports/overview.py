@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.labels import weather_group, weather_label
 from skyledger.operators.ranking import first_per_key
 
+# The summary's figures that the overview shows.
+OVERVIEW_FIGURES = ("temp_c_min", "temp_c_max", "temp_c_avg", "dominant_weather_code")
+
 
 def location_list(locations: DataFrame, location_id: str | None = None) -> DataFrame:
     """The locations to choose from, by id; or just the one with ``location_id``, if it exists."""

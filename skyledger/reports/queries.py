@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.days import DEFAULT_TODAY
 from skyledger.models.derived import Models
 from skyledger.reports import daily, explorer, month_grid, overview
-from skyledger.schemas import DAY_KEY
 from skyledger.session import materialize
 from skyledger.sources.dataset import Dataset
 
@@ -15,7 +14,7 @@ from skyledger.sources.dataset import Dataset
 def report_overview(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Each location's newest day with temperatures, weather label and flag count."""
     models = Models.read(spark, data_dir, today)
-    return overview.overview(models.summary, models.locations)
+    return overview.overview(models.summary(overview.OVERVIEW_FIGURES), models.locations)
 
 
 def weather_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def weather_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_daily(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Every location's days: summary figures, labels and the hourly chart series."""
     models = Models.read(spark, data_dir, today)
-    return daily.daily_report(models.scored, models.locations, models.calendar)
+    return daily.daily_report(models.hours, models.locations, models.calendar)
 
 
 def report_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def report_explorer(
 def report_calendar(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Every location's months as whole weeks, with flag counts and heat classes."""
     models = Models.read(spark, data_dir, today)
-    return month_grid.month_grids(models.summary, models.locations, today)
+    return month_grid.month_grids(models.summary([]), models.locations, today)
 
 
 def answer_daily_requests(
@@ -63,7 +62,7 @@ def answer_daily_requests(
 ) -> DataFrame:
     """The answer to every logged request for a daily report."""
     models = Models.read(spark, data_dir, today)
-    summary = materialize(models.summary.select(*DAY_KEY, *daily.ANSWER_FIGURES), "summary")
+    summary = materialize(models.summary(daily.ANSWER_FIGURES), "summary")
     return daily.answer_daily(Dataset(spark, data_dir).requests.read(), summary, models.locations)
 
 
@@ -78,6 +77,6 @@ def answer_calendar_requests(
 ) -> DataFrame:
     """The answer to every logged calendar request."""
     models = Models.read(spark, data_dir, today)
-    counts = materialize(models.summary.select(*DAY_KEY, "anomaly_count"), "summary")
+    counts = materialize(models.summary([]), "summary")
     requests = Dataset(spark, data_dir).requests.read()
     return month_grid.answer_calendar(requests, counts, models.locations)

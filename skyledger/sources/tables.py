@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.functions.clock import is_one_of
 from skyledger.operators.ranking import first_per_key
 from skyledger.session import local_table
 from skyledger.sources.files import FileStore
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 class Difference(NamedTuple):
     """A column that a batch has ``added``, ``removed`` or ``retyped``."""
@@ -60,6 +63,12 @@ class Source:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_spread(self) -> DataFrame:
+        """Like ``read``, for heavy work per row: a table of few row groups is dealt to all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        few = self._files.size(self.path) < cores * _ROW_GROUP_BYTES
+        return self.read().repartition(cores) if few else self.read()
+
     def read_if_present(self) -> DataFrame:
         """The table's rows; none if it was never written."""
         return self.read() if self.exists() else self._no_rows()
@@ -82,31 +91,27 @@ class Table(Source):
     def overwrite(self, rows: DataFrame) -> None:
         self._conform(rows).write.mode("overwrite").parquet(self.path)
 
+    def append(self, rows: DataFrame) -> None:
+        self._conform(rows).write.mode("append").parquet(self.path)
+
     def append_new(self, rows: DataFrame, keys: list[str]) -> None:
         """Append the rows whose key isn't stored yet, so that a retry adds nothing twice."""
-        new = rows.join(self.read_if_present(), keys, "left_anti")
-        self._conform(new).write.mode("append").parquet(self.path)
+        self.append(rows.join(self.read_if_present(), keys, "left_anti"))
 
 
 class DayTable(Source):
     """A table with one folder per day, in which days are replaced or merged one by one.
 
-    The day is the column ``day``. A table without such a column names the wall clock that it is
-    derived from in ``day_of``.
+    The folders go by the column ``day``. A table of hours that has no ``date_utc`` gets one in its
+    files, unseen by ``read``: Spark can skip folders and row groups by a date, but not by a
+    timestamp without time zone.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        day: str,
-        day_of: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
         super().__init__(spark, path, schema)
         self.day = day
-        self._day_of = day_of
-        self._layout = schemas.schema(schema, **{day: schemas.DATE}) if day_of else schema
+        self._adds_date = "hour_ts_utc" in schema.names and "date_utc" not in schema.names
+        self._layout = schemas.schema(schema, date_utc=schemas.DATE) if self._adds_date else schema
         self._merges = f"{path}/_merges"
 
     def create(self) -> None:
@@ -128,6 +133,11 @@ class DayTable(Source):
         reader = self.spark.read.schema(self._layout).option("basePath", self.path)
         return self._project(reader.parquet(*folders))
 
+    def read_hours(self, dates: Collection[date]) -> DataFrame:
+        """The rows whose hour falls on one of ``dates``, whichever day they are filed under."""
+        rows = self.spark.read.schema(self._layout).parquet(self.path)
+        return self._project(rows.where(is_one_of("date_utc", dates)))
+
     def row_counts(self, days: Collection[date]) -> dict[date, int]:
         """How many rows each of some days has, 0 if it isn't stored."""
         dated = self._dated(self.read_days(days), self.schema)
@@ -139,7 +149,8 @@ class DayTable(Source):
         if newest is None:
             return self.schema
         found = self.spark.read.parquet(self._file_of(newest)).schema
-        return found if self._day_of else schemas.schema(found, **{self.day: schemas.DATE})
+        fields = schemas.schema(found, **{self.day: schemas.DATE})
+        return StructType([f for f in fields if not (self._adds_date and f.name == "date_utc")])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -155,7 +166,7 @@ class DayTable(Source):
         if not days:
             return
         old_files = {day: self._file_of(day) for day in self._stored(days)}
-        self._write(self._dated(rows, self.schema).where(F.col(self.day).isin(*days)), "dynamic")
+        self._write(self._dated(rows, self.schema).where(is_one_of(self.day, days)), "dynamic")
         # A dynamic overwrite skips a day that gets no rows, which shows in its files being left.
         for day, old_file in old_files.items():
             if old_file and self._files.exists(old_file):
@@ -183,7 +194,7 @@ class DayTable(Source):
             days = [day for (day,) in batch.select(self.day).distinct().collect()]
         if not days:
             return
-        batch = batch.where(F.col(self.day).isin(*days))
+        batch = batch.where(is_one_of(self.day, days))
         if not self._stored(days):
             self._write(batch, "dynamic")
             return
@@ -211,7 +222,7 @@ class DayTable(Source):
 
     def _dated(self, rows: DataFrame, schema: StructType) -> DataFrame:
         rows = self._conform(rows, schema)
-        return rows.withColumn(self.day, F.to_date(self._day_of)) if self._day_of else rows
+        return rows.withColumn("date_utc", F.to_date("hour_ts_utc")) if self._adds_date else rows
 
     def _stored(self, days: Collection[date]) -> list[date]:
         return [day for day in sorted(set(days)) if self._files.exists(self._folder(day))]

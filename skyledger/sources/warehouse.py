@@ -41,9 +41,7 @@ class Warehouse:
         self.dim_location = self.table("core/dim_location", schemas.DIM_LOCATION)
         self.dim_date = self.table("core/dim_date", schemas.DIM_DATE)
         self.fact = self.day_table("core/fct_hourly_weather", schemas.FACT, "date_utc")
-        self.anomalies = self.day_table(
-            "marts/weather_anomalies", schemas.ANOMALY, "date_utc", day_of="hour_ts_utc"
-        )
+        self.anomalies = self.day_table("marts/weather_anomalies", schemas.ANOMALY, "date_utc")
         self.summary = self.day_table("marts/daily_weather_summary", schemas.SUMMARY, "date_utc")
         self.refused_city_files = self.table("ops/refused_city_files", schemas.REFUSED_CITY_FILE)
         self.run_reports = self.day_table("ops/run_reports", schemas.RUN_REPORT, "partition_date")
@@ -68,10 +66,8 @@ class Warehouse:
     def table(self, name: str, schema: StructType) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema)
 
-    def day_table(
-        self, name: str, schema: StructType, day: str, day_of: str | None = None
-    ) -> DayTable:
-        return DayTable(self.spark, f"{self.folder}/{name}", schema, day, day_of)
+    def day_table(self, name: str, schema: StructType, day: str) -> DayTable:
+        return DayTable(self.spark, f"{self.folder}/{name}", schema, day)
 
     def batch_log(self, name: str, schema: StructType, day: str | None = None) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema, day)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.clock import is_one_of
+from skyledger.models.anomalies import find_anomalies
 from skyledger.models.staging import hour_dates, hours_on_dates, stage_observations
-from skyledger.models.summary import quantities
+from skyledger.models.summary import figure
 from skyledger.operators.ranking import first_per_key
-from skyledger.plans.marts import rescore
+from skyledger.plans.marts import influence
 from skyledger.schemas import DAY_KEY, FLAG_KEY, HOUR_KEY
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feeds import catch_up
@@ -32,9 +34,9 @@ class FactStream:
         dates = hour_dates(batch)
         hours = stage_observations(batch, self.warehouse.cities())
         self.warehouse.fact.upsert(hours, HOUR_KEY, dates, version="ingested_at_utc")
-        self.follow(dates, batch_no)
+        self.follow(batch, dates, batch_no)
 
-    def follow(self, dates: set[date], batch_no: int) -> None:
+    def follow(self, batch: DataFrame, dates: set[date], batch_no: int) -> None:
         """Update whatever is derived from the fact's changed dates."""
 
 
@@ -53,9 +55,9 @@ class DailyRollupStream(FactStream):
         layout = schemas.schema(**{name: schemas.SUMMARY[name].dataType for name in columns})
         self.days = warehouse.day_table("marts/daily_rollup", layout, "date_utc")
 
-    def follow(self, dates: set[date], batch_no: int) -> None:
+    def follow(self, batch: DataFrame, dates: set[date], batch_no: int) -> None:
         hours = self.warehouse.fact.read_days(dates)
-        figures = [F.count("*").alias("hours_observed"), *quantities(*_DAILY_FIGURES)]
+        figures = [F.count("*").alias("hours_observed"), *map(figure, _DAILY_FIGURES)]
         self.days.replace_days(hours.groupBy(DAY_KEY).agg(*figures), dates)
 
 
@@ -69,27 +71,41 @@ class AnomalyStream(FactStream):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        layout = schemas.schema(schemas.ANOMALY, change=schemas.STRING)
-        self.log = warehouse.batch_log("marts/flag_changes", layout)
-
-    def standing_flags(self, before_batch: int | None = None) -> DataFrame:
-        """The flags that replaying the log leaves standing."""
-        latest = first_per_key(self.log.read_before(before_batch), FLAG_KEY, [F.desc("batch_no")])
-        return latest.where(F.col("change") != "withdrawn").selectExpr(*schemas.ANOMALY.names)
-
-    def follow(self, dates: set[date], batch_no: int) -> None:
-        influenced, flags = rescore(self.warehouse.fact, dates)
-        standing = hours_on_dates(self.standing_flags(batch_no), influenced)
-        score = F.struct(*(name for name in schemas.ANOMALY.names if name not in FLAG_KEY))
-        change = (
-            F.when(F.isnull("old"), "raised")
-            .when(F.isnull("new"), "withdrawn")
-            .when(F.col("old") != F.col("new"), "rescored")
+        layout = schemas.schema(schemas.ANOMALY, change=schemas.STRING, date_utc=schemas.DATE)
+        self.log = warehouse.batch_log("marts/flag_changes", layout, "date_utc")
+
+    def standing_flags(self) -> DataFrame:
+        return replay_changes(self.log.read_before(None))
+
+    def follow(self, batch: DataFrame, dates: set[date], batch_no: int) -> None:
+        touched = batch.select(F.col("city_id").alias("location_id")).distinct()
+        influenced, history = influence(self.warehouse.fact, dates)
+        logged = self.log.read_before(batch_no).where(is_one_of("date_utc", influenced))
+        changes = flag_differences(
+            replay_changes(logged).join(touched, "location_id", "left_semi"),
+            hours_on_dates(find_anomalies(history.join(touched, "location_id")), influenced),
         )
-        changes = (
-            standing.select(*FLAG_KEY, score.alias("old"))
-            .join(flags.select(*FLAG_KEY, score.alias("new")), FLAG_KEY, "full")
-            .select(*FLAG_KEY, F.coalesce("new", "old").alias("score"), change.alias("change"))
-            .where(F.isnotnull("change"))
-        )
-        self.log.write(changes.select(*FLAG_KEY, "score.*", "change"), batch_no)
+        self.log.write(changes.withColumn("date_utc", F.to_date("hour_ts_utc")), batch_no)
+
+
+def flag_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``change`` entries that turn one set of flags into another."""
+    score = F.struct(*(name for name in schemas.ANOMALY.names if name not in FLAG_KEY))
+    change = (
+        F.when(F.isnull("old"), "raised")
+        .when(F.isnull("new"), "withdrawn")
+        .when(F.col("old") != F.col("new"), "rescored")
+    )
+    return (
+        old.select(*FLAG_KEY, score.alias("old"))
+        .join(new.select(*FLAG_KEY, score.alias("new")), FLAG_KEY, "full")
+        .select(*FLAG_KEY, F.coalesce("new", "old").alias("score"), change.alias("change"))
+        .where(F.isnotnull("change"))
+        .select(*FLAG_KEY, "score.*", "change")
+    )
+
+
+def replay_changes(log: DataFrame) -> DataFrame:
+    """The flags that a log of changes leaves standing."""
+    latest = first_per_key(log, FLAG_KEY, [F.desc("batch_no")])
+    return latest.where(F.col("change") != "withdrawn").selectExpr(*schemas.ANOMALY.names)

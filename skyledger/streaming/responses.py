@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_instant, utc_date
+from skyledger.functions.clock import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    floor_instant,
+    is_one_of,
+    utc_date,
+)
 from skyledger.ingest.payloads import hourly_rows, rejection_reason, with_city_days, with_verdict
 from skyledger.ingest.triage import HTTP_THROTTLED, MAX_ATTEMPTS, distinct_responses, is_transient
 from skyledger.operators.reshape import stack
@@ -70,7 +76,7 @@ class ResponseRouter:
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         routes = self.routes.read_before(batch_no)
-        seen = routes.where(F.col("received_on").isin(_received_days(batch)))
+        seen = routes.where(is_one_of("received_on", _received_days(batch)))
         new = distinct_responses(batch).join(seen, "response_id", "left_anti")
         routed = materialize(self._route(new), "responses")
 
