@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT location_id, variable, CASE
         WHEN comparable_obs_count < 14 THEN 'thin'
         WHEN baseline_std = 0 THEN 'constant'
@@ -27,5 +27,5 @@ FROM (
             AS variable
     FROM cities LEFT JOIN weather_observations USING (city_id)
     GROUP BY city_id
-) LEFT JOIN judged USING (location_id, variable)
+) LEFT JOIN assessed USING (location_id, variable)
 GROUP BY location_id, variable, size

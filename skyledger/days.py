@@ -11,7 +11,7 @@ HISTORY_START = date(2026, 7, 1)
 # The archive revises a day for about a week, so each day is fetched on this many mornings.
 RECONCILIATION_DAYS = 8
 
-# Nothing reads the wall clock. Jobs are told what today is, and the queries default to this day.
+# Jobs are told what today is, so that they can be repeated. The named queries default to this day.
 DEFAULT_TODAY = date(2026, 9, 14)
 
 

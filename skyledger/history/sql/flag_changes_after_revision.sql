@@ -3,7 +3,7 @@ WITH sides AS (
     UNION ALL
     SELECT TRUE, * FROM (WITH hours AS {{refreshed_hours}} FROM {{scores_of_hours}})
 ),
-judged AS (SELECT *, comparable_obs_count >= 14 AND abs(z_score) >= 3 - 1e-9 AS flagged FROM sides)
+assessed AS (SELECT *, comparable_obs_count >= 14 AND abs(z_score) >= 3 - 1e-9 AS flagged FROM sides)
 SELECT
     location_id,
     hour_ts_utc,
@@ -18,6 +18,6 @@ SELECT
         WHEN value_before <> value_after THEN 'value_revised'
         ELSE 'baseline_revised'
     END AS cause
-FROM judged
+FROM assessed
 GROUP BY location_id, hour_ts_utc, variable
 HAVING count(*) FILTER (flagged) = 1

@@ -142,7 +142,7 @@ def validate_payloads(responses: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def with_city_days(judged: DataFrame) -> DataFrame:
+def with_city_days(assessed: DataFrame) -> DataFrame:
     """Replace ``elements`` by ``city_days``: one typed record per city, null if not accepted.
 
     The city is the one requested at the element's position. The coordinates in the answer are
@@ -158,7 +158,7 @@ def with_city_days(judged: DataFrame) -> DataFrame:
         )
 
     city_days = F.when(F.col("accepted"), F.zip_with("city_ids", "elements", city_day))
-    return with_computed(judged, "city_days", city_days).drop("elements")
+    return with_computed(assessed, "city_days", city_days).drop("elements")
 
 
 def hourly_rows(decoded: DataFrame, *keep: str) -> DataFrame:
@@ -176,5 +176,5 @@ def hourly_rows(decoded: DataFrame, *keep: str) -> DataFrame:
 
 def decode_payloads(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """The raw rows of every accepted response of a known run, with its ``response_id``."""
-    judged = with_verdict(distinct_responses(responses).join(runs, "run_id"))
-    return hourly_rows(with_city_days(judged), "response_id")
+    assessed = with_verdict(distinct_responses(responses).join(runs, "run_id"))
+    return hourly_rows(with_city_days(assessed), "response_id")

@@ -1,4 +1,4 @@
-"""Judging ingestion runs. A run fetches one day in several requests, and stands or falls whole."""
+"""Assessing ingestion runs. A run fetches one day in several requests, and stands or falls whole."""
 
 from enum import StrEnum
 
@@ -37,9 +37,9 @@ def answer_requests(responses: DataFrame, runs: DataFrame) -> DataFrame:
         {"answered": answered, "body": F.when(answered, F.col("body"))}
     )
     order = [F.desc("answered"), "attempt", "response_id"]
-    judged = with_verdict(first_per_key(candidates, ["run_id", "batch_id"], order))
+    assessed = with_verdict(first_per_key(candidates, ["run_id", "batch_id"], order))
     rejected = F.col("answered") & ~F.col("accepted")
-    return with_city_days(judged).select(
+    return with_city_days(assessed).select(
         "run_id",
         "partition_date",
         "run_started_at",
@@ -52,7 +52,7 @@ def answer_requests(responses: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def judge_runs(requests: DataFrame, runs: DataFrame, city_count: int) -> DataFrame:
+def assess_runs(requests: DataFrame, runs: DataFrame, city_count: int) -> DataFrame:
     """The run report: each run's status, and for one that lands its size, nulls and snapshot.
 
     One rejected answer makes a run invalid, and one unanswered request exhausted. Any other run

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from skyledger import schemas
 from skyledger.days import HISTORY_START, day_range, trailing_days
 from skyledger.plans.build import build_models
-from skyledger.plans.ingestion import judge, land, publish, published_days
+from skyledger.plans.ingestion import assess, land, publish, published_days
 from skyledger.session import local_table
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.warehouse import Warehouse
@@ -50,7 +50,7 @@ def backfill(
 ) -> Backfill:
     """Ingest days in date order up to the first that fails; if none does, build the models.
 
-    All days are judged in one Spark job. Their order only decides how many are then stored.
+    All days are assessed in one Spark job. Their order only decides how many are then stored.
     Progress is logged per range, and with ``resume`` the days that the last launch over this range
     completed are not done again.
     """
@@ -64,9 +64,9 @@ def backfill(
     kept = done.intersection(days) if resume else set()
     pending = [day for day in days if day not in kept]
 
-    judged = judge(warehouse, responses, runs, pending)
-    attempted = pending[: len(_leading(pending, published_days(judged.reports))) + 1]
-    loaded = _leading(pending, published_days(land(landing, warehouse, judged.of_days(attempted))))
+    assessed = assess(warehouse, responses, runs, pending)
+    attempted = pending[: len(_leading(pending, published_days(assessed.reports))) + 1]
+    loaded = _leading(pending, published_days(land(landing, warehouse, assessed.of_days(attempted))))
     publish(landing, warehouse, loaded)
     failed = pending[len(loaded) :][:1]
 

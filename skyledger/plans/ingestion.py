@@ -1,4 +1,4 @@
-"""Ingestion: stored responses are judged by run, landed as snapshots and published to raw."""
+"""Ingestion: stored responses are assessed by run, landed as snapshots and published to raw."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.clock import is_one_of
 from skyledger.ingest.payloads import hourly_rows
-from skyledger.ingest.runs import RunStatus, answer_requests, judge_runs
+from skyledger.ingest.runs import RunStatus, answer_requests, assess_runs
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.session import concurrently, local_table, materialize
 from skyledger.sources.landing import LandingZone, Snapshot
@@ -37,15 +37,15 @@ class RunReport(NamedTuple):
 
 
 @dataclass(frozen=True)
-class JudgedRuns:
+class AssessedRuns:
     """Runs whose fate is known, with their decoded requests. Nothing has been stored yet."""
 
     reports: list[RunReport]
     requests: DataFrame
 
-    def of_days(self, days: Collection[date]) -> "JudgedRuns":
+    def of_days(self, days: Collection[date]) -> "AssessedRuns":
         reports = [report for report in self.reports if report.partition_date in days]
-        return JudgedRuns(reports, self.requests.where(is_one_of("partition_date", days)))
+        return AssessedRuns(reports, self.requests.where(is_one_of("partition_date", days)))
 
 
 def published_days(reports: list[RunReport]) -> set[date]:
@@ -63,17 +63,17 @@ def ingest(
 
     A failed run affects no other, and a day without a published run keeps its raw rows.
     """
-    reports = land(landing, warehouse, judge(warehouse, responses, runs, days))
+    reports = land(landing, warehouse, assess(warehouse, responses, runs, days))
     publish(landing, warehouse, published_days(reports))
     return reports
 
 
-def judge(
+def assess(
     warehouse: Warehouse,
     responses: DataFrame,
     runs: DataFrame,
     days: Collection[date] | None = None,
-) -> JudgedRuns:
+) -> AssessedRuns:
     """Validate, decode and check all runs in one pass, parsing each body once."""
     city_count = warehouse.cities().count()
     if not city_count:
@@ -81,20 +81,20 @@ def judge(
     if days is not None:
         runs = runs.where(is_one_of("partition_date", days))
     requests = materialize(answer_requests(responses, runs), "requests")
-    reports = [RunReport(*row) for row in judge_runs(requests, runs, city_count).collect()]
-    return JudgedRuns(sorted(reports, key=lambda run: (run.partition_date, run.run_id)), requests)
+    reports = [RunReport(*row) for row in assess_runs(requests, runs, city_count).collect()]
+    return AssessedRuns(sorted(reports, key=lambda run: (run.partition_date, run.run_id)), requests)
 
 
-def land(landing: LandingZone, warehouse: Warehouse, judged: JudgedRuns) -> list[RunReport]:
+def land(landing: LandingZone, warehouse: Warehouse, assessed: AssessedRuns) -> list[RunReport]:
     """Land the snapshots, blocked ones too, and store the reports and the rejected responses."""
     spark = warehouse.spark
     # Should two runs ever share a path, it goes to one of them, and rather to a published one.
-    by_precedence = sorted(judged.reports, key=lambda run: (run.published, run.run_id))
+    by_precedence = sorted(assessed.reports, key=lambda run: (run.published, run.run_id))
     owners = {run.snapshot: run for run in by_precedence if run.snapshot_path}
     paths = local_table(spark, owners.values(), schemas.RUN_REPORT).select("run_id", "snapshot_path")
-    rows = hourly_rows(judged.requests.join(broadcast_if_small(paths), "run_id"), "snapshot_path")
+    rows = hourly_rows(assessed.requests.join(broadcast_if_small(paths), "run_id"), "snapshot_path")
     offers = {snapshot: run.rows_landed for snapshot, run in owners.items()}
-    rejected = judged.requests.where(F.isnotnull("reason")).select(schemas.REJECTED_RESPONSE.names)
+    rejected = assessed.requests.where(F.isnotnull("reason")).select(schemas.REJECTED_RESPONSE.names)
     receipts, _ = concurrently(
         spark,
         lambda: landing.land(rows, offers),
@@ -104,7 +104,7 @@ def land(landing: LandingZone, warehouse: Warehouse, judged: JudgedRuns) -> list
     refused = {receipt.snapshot for receipt in receipts if receipt.outcome == "refused"}
     reports = [
         run._replace(status=RunStatus.REFUSED.value) if run.snapshot in refused else run
-        for run in judged.reports
+        for run in assessed.reports
     ]
     days = {run.partition_date for run in reports}
     warehouse.run_reports.upsert(local_table(spark, reports, schemas.RUN_REPORT), ["run_id"], days)

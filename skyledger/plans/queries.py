@@ -68,8 +68,8 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report after judging and landing every run."""
     data = Dataset(spark, data_dir)
     box = Sandbox(data)
-    judged = ingestion.judge(box.warehouse, data.responses.read(), data.runs.read())
-    ingestion.land(box.landing, box.warehouse, judged)
+    assessed = ingestion.assess(box.warehouse, data.responses.read(), data.runs.read())
+    ingestion.land(box.landing, box.warehouse, assessed)
     return box.warehouse.run_reports.read()
 
 

@@ -17,6 +17,10 @@ class FileStore:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as an absolute URI."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -112,7 +112,7 @@ class LandingZone:
         return sorted(snapshot for snapshot in found if snapshot.committed)
 
     def latest(self, days: Iterable[date] | None = None) -> dict[date, Snapshot]:
-        """Each day's latest snapshot, judged by its name and never by its rows."""
+        """Each day's latest snapshot, chosen by its name and never by its rows."""
         return {snapshot.day: snapshot for snapshot in self.snapshots(days)}
 
     def read(self, snapshots: Collection[Snapshot]) -> DataFrame:

@@ -73,6 +73,19 @@ class Source:
         """The table's rows; none if it was never written."""
         return self.read() if self.exists() else self._no_rows()
 
+    def register(self, name: str) -> None:
+        """Enter the table in the session's catalog as an external table, if it isn't there yet."""
+        self._create_external(name, self.schema)
+        self.spark.catalog.refreshTable(name)
+
+    def _create_external(self, name: str, schema: StructType, partitioning: str = "") -> None:
+        columns = schema.toDDL()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} "
+            "LOCATION :path",
+            {"path": self._files.qualified(self.path)},
+        )
+
     def _project(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
 
@@ -143,6 +156,11 @@ class DayTable(Source):
         dated = self._dated(self.read_days(days), self.schema)
         return dict.fromkeys(sorted(days), 0) | dict(dated.groupBy(self.day).count().collect())
 
+    def register(self, name: str) -> None:
+        visible = self.schema if self.day in self.schema.names else self._layout
+        self._create_external(name, visible, f"PARTITIONED BY ({self.day})")
+        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+
     def stored_schema(self) -> StructType:
         """The columns of the newest stored file; the declared ones while there is none."""
         newest = next((day for day in reversed(self.days()) if self._file_of(day)), None)

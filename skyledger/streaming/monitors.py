@@ -19,13 +19,13 @@ from skyledger.streaming.feeds import catch_up
 
 
 def _monitor(
-    warehouse: Warehouse, name: str, totals: DataFrame, judge: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, name: str, totals: DataFrame, assess: Callable[[DataFrame], DataFrame]
 ) -> Table:
-    """Keep ``ops/<name>`` equal to the judgement of a streaming aggregate's current totals."""
-    before_any_row = judge(local_table(warehouse.spark, [], totals.schema))
+    """Keep ``ops/<name>`` equal to the assessment of a streaming aggregate's current totals."""
+    before_any_row = assess(local_table(warehouse.spark, [], totals.schema))
     table = warehouse.table(f"ops/{name}", before_any_row.schema)
     checkpoint = warehouse.checkpoint(name)
-    catch_up(totals, lambda current, _: table.overwrite(judge(current)), checkpoint, "complete")
+    catch_up(totals, lambda current, _: table.overwrite(assess(current)), checkpoint, "complete")
     if not table.exists():
         table.overwrite(before_any_row)
     return table
@@ -39,10 +39,10 @@ def monitor_snapshots(warehouse: Warehouse, landed_stream: DataFrame) -> Table:
         .agg(*hour_span(), null_counts(RAW_NAMES).alias("null_counts"))
     )
 
-    def judge(snapshots: DataFrame) -> DataFrame:
+    def assess(snapshots: DataFrame) -> DataFrame:
         return snapshots.withColumns(day_verdicts(rows_per_day(warehouse.cities())))
 
-    return _monitor(warehouse, "snapshot_checks", totals, judge)
+    return _monitor(warehouse, "snapshot_checks", totals, assess)
 
 
 def monitor_freshness(warehouse: Warehouse, raw_stream: DataFrame, as_of: datetime) -> Table:
@@ -56,8 +56,8 @@ def monitor_freshness(warehouse: Warehouse, raw_stream: DataFrame, as_of: dateti
         .agg(F.max("ingested_at_utc").alias("last_load"), F.max("hour_ts_utc").alias("last_hour"))
     )
 
-    def judge(loads: DataFrame) -> DataFrame:
+    def assess(loads: DataFrame) -> DataFrame:
         listed = warehouse.cities().select("city_id").join(loads, "city_id", "left")
         return with_freshness(listed.withColumnRenamed("city_id", "location_id"), F.lit(as_of))
 
-    return _monitor(warehouse, f"freshness_at_{int(as_of.timestamp())}", totals, judge)
+    return _monitor(warehouse, f"freshness_at_{int(as_of.timestamp())}", totals, assess)

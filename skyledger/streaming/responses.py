@@ -59,7 +59,7 @@ def _received_days(responses: DataFrame) -> list[date]:
 class ResponseRouter:
     """Sends each response, once, to the ``decoded`` rows, the ``retry`` queue or ``quarantine``.
 
-    A response is judged alone, whatever becomes of its run. Copies share their time of receipt,
+    A response is assessed alone, whatever becomes of its run. Copies share their time of receipt,
     so a batch looks for earlier ones only among the routes of its own days.
     """
 
@@ -104,7 +104,7 @@ class ResponseRouter:
         return routes.join(written, "response_id", "left").fillna(0, ["rows_written"])
 
     def _route(self, responses: DataFrame) -> DataFrame:
-        judged = with_city_days(with_verdict(responses.join(self.runs, "run_id", "left")))
+        assessed = with_city_days(with_verdict(responses.join(self.runs, "run_id", "left")))
         exhausted = F.when(F.col("attempt") >= MAX_ATTEMPTS, "exhausted")
         reason = (
             F.when(F.isnull("partition_date"), "unknown_run")
@@ -116,7 +116,7 @@ class ResponseRouter:
             .when(is_transient(), "retry")
             .otherwise("decoded")
         )
-        return judged.withColumn("reason", reason).withColumns(
+        return assessed.withColumn("reason", reason).withColumns(
             {"destination": destination, "received_on": utc_date("received_at")}
         )
 
