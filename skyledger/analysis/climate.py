@@ -66,10 +66,10 @@ def monthly_rollup(scored: DataFrame, locations: DataFrame, calendar: DataFrame)
         .agg(
             F.count("*").alias("locations"),
             F.sum("hours").alias("hours"),
-            snap_zero(F.min("coldest")).alias("temp_c_min"),
-            snap_zero(F.try_divide(F.sum("degrees"), F.sum("temperatures"))).alias("temp_c_avg"),
-            snap_zero(F.max("warmest")).alias("temp_c_max"),
-            snap_zero(F.sum("rain")).alias("precipitation_mm_sum"),
+            snap_zero("min(coldest)").alias("temp_c_min"),
+            snap_zero("try_divide(sum(degrees), sum(temperatures))").alias("temp_c_avg"),
+            snap_zero("max(warmest)").alias("temp_c_max"),
+            snap_zero("sum(rain)").alias("precipitation_mm_sum"),
             F.sum("flags").alias("anomaly_count"),
             level.alias("level"),
         )
@@ -80,22 +80,16 @@ def monthly_rollup(scored: DataFrame, locations: DataFrame, calendar: DataFrame)
 
 def day_and_night(hours: DataFrame) -> DataFrame:
     """Each location's weeks split into daylight and night: hours, temperature and rain."""
-
-    def by_day(measure: str) -> Column:
-        return F.when(F.col("is_day"), F.col(measure))
-
-    def by_night(measure: str) -> Column:
-        return F.when(~F.col("is_day"), F.col(measure))
-
-    day_temp, night_temp = F.avg(by_day("temperature_c")), F.avg(by_night("temperature_c"))
+    by_day, by_night = "FILTER (WHERE is_day)", "FILTER (WHERE NOT is_day)"
+    temperature, rain = "avg(temperature_c)", "sum(precipitation_mm)"
     return hours.groupBy("location_id", week_start("date_utc").alias("week_start")).agg(
-        F.count_if("is_day").alias("day_hours"),
-        F.count_if(~F.col("is_day")).alias("night_hours"),
-        snap_zero(day_temp).alias("day_temp_c"),
-        snap_zero(night_temp).alias("night_temp_c"),
-        snap_zero(day_temp - night_temp).alias("temp_contrast_c"),
-        snap_zero(F.sum(by_day("precipitation_mm"))).alias("day_precipitation_mm"),
-        snap_zero(F.sum(by_night("precipitation_mm"))).alias("night_precipitation_mm"),
+        F.expr(f"count(*) {by_day}").alias("day_hours"),
+        F.expr(f"count(*) {by_night}").alias("night_hours"),
+        snap_zero(f"{temperature} {by_day}").alias("day_temp_c"),
+        snap_zero(f"{temperature} {by_night}").alias("night_temp_c"),
+        snap_zero(f"{temperature} {by_day} - {temperature} {by_night}").alias("temp_contrast_c"),
+        snap_zero(f"{rain} {by_day}").alias("day_precipitation_mm"),
+        snap_zero(f"{rain} {by_night}").alias("night_precipitation_mm"),
     )
 
 

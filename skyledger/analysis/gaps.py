@@ -1,8 +1,8 @@
 """Finding the hours that need repair: those that are missing and those of a stuck sensor."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.days import HISTORY_START, HOURS_PER_DAY
@@ -13,6 +13,7 @@ from skyledger.functions.clock import (
     epoch_seconds,
     from_epoch_hours,
 )
+from skyledger.models.staging import hours_between_dates
 from skyledger.operators.reshape import stack
 from skyledger.operators.series import gaps_between, with_run_ids
 from skyledger.schemas import HOUR_KEY
@@ -33,14 +34,12 @@ def missing_hours(
     before the shuffle, and only incomplete days are expanded again.
     """
     first, end = (HOURS_PER_DAY * (day - EPOCH).days for day in (start, today))
-    step = F.col("step")
-    hour_of_day = F.pmod(step, F.lit(HOURS_PER_DAY)).cast("int")
+    day_start = HOURS_PER_DAY * F.unix_date(F.to_date("hour_ts_utc")).cast("long")
     masks = (
-        raw.where(epoch_seconds("hour_ts_utc") % SECONDS_PER_HOUR == 0)
-        .select("city_id", epoch_hours("hour_ts_utc").alias("step"))
-        .groupBy("city_id", (step - hour_of_day).alias("day_start"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of_day)).alias("mask"))
-        .where(F.col("day_start").between(first, end - 1))
+        hours_between_dates(raw, start, today - timedelta(1))
+        .select("city_id", day_start.alias("day_start"), epoch_seconds("hour_ts_utc").alias("second"))
+        .groupBy("city_id", "day_start")
+        .agg(F.bit_or(_hour_bit()).alias("mask"))
         .join(cities, "city_id", "left_semi")
     )
     complete = F.col("mask") == _FULL_DAY
@@ -63,6 +62,12 @@ def missing_hours(
     )
 
 
+def _hour_bit() -> Column:
+    """The bit of a row's hour of day, or no bit if its ``second`` isn't a whole hour."""
+    hour = F.col("second") / SECONDS_PER_HOUR - F.col("day_start")
+    return F.call_function("shiftleft", (hour == F.floor(hour)).cast("int"), hour.cast("int"))
+
+
 def stuck_runs(hours: DataFrame, min_hours: int = STUCK_AFTER_HOURS) -> DataFrame:
     """Stretches of consecutive hours in which a restless measure repeats one value exactly.
 

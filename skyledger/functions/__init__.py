@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
+# A column's name or a SQL expression. The formulas that nearly every plan repeats for each measure
+# take these, since Spark parses one string far faster than it builds a column call by call.
+Sql = str
+
 
 def as_column(column: ColumnLike) -> Column:
     """The column itself, or the column of that name."""

@@ -3,23 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions import ColumnLike, as_column
+from skyledger.functions import ColumnLike, Sql, as_column
 
 EARTH_RADIUS_KM = 6371.0
 AXIAL_TILT = 23.44
 
 
-def is_daylight(latitude: ColumnLike, longitude: ColumnLike, utc_clock: ColumnLike) -> Column:
+def is_daylight(latitude: Sql, longitude: Sql, utc_clock: Sql) -> Column:
     """Whether the sun is above the horizon by mean solar time; false for NaN coordinates."""
-    year_angle = F.radians(360 * (F.dayofyear(utc_clock) + 10) / 365)
-    declination = F.radians(-AXIAL_TILT * F.cos(year_angle))
-    hours_past_noon = F.hour(utc_clock) + F.minute(utc_clock) / 60 - 12
-    hour_angle = F.radians(15 * hours_past_noon + as_column(longitude))
-    north = F.radians(latitude)
-    height = F.sin(north) * F.sin(declination) + (
-        F.cos(north) * F.cos(declination) * F.cos(hour_angle)
-    )
-    return F.nanvl(height, F.lit(0.0)) > 0
+    north = f"radians({latitude})"
+    tilt = f"radians(-{AXIAL_TILT}D * cos(radians(360 * (dayofyear({utc_clock}) + 10) / 365)))"
+    turn = f"radians(15 * (hour({utc_clock}) + minute({utc_clock}) / 60 - 12) + {longitude})"
+    height = f"sin({north}) * sin({tilt}) + cos({north}) * cos({tilt}) * cos({turn})"
+    return F.expr(f"nanvl({height}, 0) > 0")
 
 
 def on_globe(latitude: ColumnLike, longitude: ColumnLike) -> Column:

@@ -1,11 +1,9 @@
 """Cleaning, parsing and printing floating-point numbers."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions import ColumnLike, as_column
+from skyledger.functions import ColumnLike, Sql, as_column
 
 # Differences this small come from floating-point arithmetic, not from the weather.
 TOLERANCE = 1e-9
@@ -17,24 +15,19 @@ PLAIN_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 _ALL_DECIMALS = "0.0" + "#" * 340
 
 
-def is_finite(value: ColumnLike) -> Column:
-    """False for NaN and infinities, null for null."""
-    return F.abs(value) < math.inf
-
-
-def finite(value: ColumnLike) -> Column:
+def finite(value: Sql) -> Column:
     """The value, with NaN and infinities as null."""
-    return F.when(is_finite(value), as_column(value))
+    return F.expr(f"if(abs(double({value})) < double('inf'), {value}, NULL)")
 
 
-def snap_zero(value: ColumnLike) -> Column:
+def snap_zero(value: Sql) -> Column:
     """The value, with the residue that cancelling terms leave behind given as exactly 0."""
-    return F.when(F.abs(value) <= TOLERANCE, 0.0).otherwise(as_column(value))
+    return F.expr(f"if(abs(double({value})) <= {TOLERANCE}D, 0, {value})")
 
 
-def z_score(value: ColumnLike, mean: ColumnLike, deviation: ColumnLike) -> Column:
+def z_score(value: Sql, mean: Sql, deviation: Sql) -> Column:
     """How many deviations a value lies from the mean; null if the deviation is null or 0."""
-    return F.try_divide(as_column(value) - as_column(mean), finite(deviation))
+    return F.try_divide(F.expr(f"({value}) - ({mean})"), finite(deviation))
 
 
 def parse_decimal(text: ColumnLike) -> Column:

@@ -90,8 +90,7 @@ def convergence(landed: DataFrame) -> DataFrame:
     """How often and how far each measure still changes, by the age of the day when re-fetched."""
 
     def movement(name: str) -> Column:
-        before, after = (finite(F.col(name + side).cast("double")) for side in ("_before", "_after"))
-        change = F.abs(after - before)
+        change = F.abs(finite(f"{name}_after").cast("double") - finite(f"{name}_before"))
         size = F.lit(None).cast("double") if name == WEATHER_CODE else change
         return F.struct(
             F.count(change).alias("pairs"),

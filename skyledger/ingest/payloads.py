@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.days import HOURS_PER_DAY
-from skyledger.functions.clock import midnight, parse_minute
+from skyledger.functions.clock import parse_minute
 from skyledger.functions.numbers import PLAIN_DECIMAL
 from skyledger.ingest.triage import distinct_responses, with_outcome
-from skyledger.measures import MEASURES, RAW_NAMES
+from skyledger.measures import MEASURES, RAW_NAMES, WEATHER_CODE
 from skyledger.operators.reshape import with_computed
 
 
@@ -53,6 +53,14 @@ def _matches(value: Column, pattern: str) -> Column:
     return F.to_json(value).rlike(rf"\A{pattern}\z")
 
 
+def _has_a_value_per_hour(values: Column) -> Column:
+    last, beyond = (
+        F.try_variant_get(values, f"$[{index}]", "variant")
+        for index in (HOURS_PER_DAY - 1, HOURS_PER_DAY)
+    )
+    return last.isNotNull() & beyond.isNull()
+
+
 def _first_broken(rules: dict[Rule, Column]) -> Column:
     """The first rule whose condition isn't true. Later conditions aren't evaluated."""
     return F.coalesce(*(F.when(~kept.eqNullSafe(True), rule.value) for rule, kept in rules.items()))
@@ -73,9 +81,7 @@ def _element_fault(element: Column, day_hours: Column) -> Column:
             Rule.HAS_24_TIMES: (times == day_hours)
             | ((F.size(times) == HOURS_PER_DAY) & all_times_real),
             Rule.TIMES_COVER_THE_DAY: times == day_hours,
-            Rule.HAS_24_VALUES: F.forall(
-                series, lambda values: F.size(values.try_cast("array<double>")) == HOURS_PER_DAY
-            ),
+            Rule.HAS_24_VALUES: F.forall(series, _has_a_value_per_hour),
             Rule.COORDINATES_ARE_NUMERIC: _matches(element["latitude"], _NUMERIC)
             & _matches(element["longitude"], _NUMERIC),
             Rule.VALUES_ARE_NUMERIC: F.forall(
@@ -148,30 +154,31 @@ def with_city_days(assessed: DataFrame) -> DataFrame:
     The city is the one requested at the element's position. The coordinates in the answer are
     those of a grid cell, and never identify it.
     """
-
-    def city_day(city_id: Column, element: Column) -> Column:
-        return F.struct(
-            city_id.alias("city_id"),
-            element["latitude"].try_cast("double").alias("latitude"),
-            element["longitude"].try_cast("double").alias("longitude"),
-            *(element["hourly"][name].try_cast("array<double>").alias(name) for name in RAW_NAMES),
-        )
-
-    city_days = F.when(F.col("accepted"), F.zip_with("city_ids", "elements", city_day))
+    series = (f"try_cast(element.hourly.{name} AS array<double>) AS {name}" for name in RAW_NAMES)
+    city_days = F.expr(
+        f"""CASE WHEN accepted THEN zip_with(city_ids, elements, (city, element) -> struct(
+            city AS city_id,
+            try_cast(element.latitude AS double) AS latitude,
+            try_cast(element.longitude AS double) AS longitude,
+            {", ".join(series)}
+        )) END"""
+    )
     return with_computed(assessed, "city_days", city_days).drop("elements")
 
 
 def hourly_rows(decoded: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns and one raw row per city and hour of each response's ``city_days``."""
-    provenance = [*keep, "partition_date", "run_started_at", "source_url"]
-    per_hour = decoded.select(*provenance, F.inline("city_days")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))).alias("hour")
+    computed = {
+        "hour_ts_utc": "timestampadd(HOUR, hour, cast(partition_date AS timestamp_ntz))",
+        "ingested_at_utc": "run_started_at",
+        **{name: f"{name}[hour]" for name in RAW_NAMES},
+        WEATHER_CODE: f"try_cast({WEATHER_CODE}[hour] AS int)",
+    }
+    return (
+        decoded.selectExpr("*", "inline(city_days)")
+        .selectExpr("*", f"explode(sequence(0, {HOURS_PER_DAY - 1})) AS hour")
+        .selectExpr(*keep, *(f"{computed.get(name, name)} AS {name}" for name in schemas.RAW.names))
     )
-    hour = F.col("hour")
-    columns = {name: F.get(name, hour).try_cast(schemas.RAW[name].dataType) for name in RAW_NAMES}
-    columns["hour_ts_utc"] = F.timestamp_add("HOUR", hour, midnight(F.col("partition_date")))
-    columns["ingested_at_utc"] = F.col("run_started_at")
-    return per_hour.withColumns(columns).selectExpr(*keep, *schemas.RAW.names)
 
 
 def decode_payloads(responses: DataFrame, runs: DataFrame) -> DataFrame:

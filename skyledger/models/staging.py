@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import is_one_of, midnight
 from skyledger.functions.geo import is_daylight
 from skyledger.functions.numbers import finite
-from skyledger.measures import MEASURES, WEATHER_CODE
+from skyledger.measures import MEASURES
 from skyledger.operators.ranking import first_per_key
-from skyledger.schemas import RAW_KEY
+from skyledger.schemas import FACT, RAW_KEY
 
 
 def stage_observations(raw: DataFrame, cities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -29,15 +29,13 @@ def stage_observations(raw: DataFrame, cities: DataFrame, keep: Sequence[str] =
     located = newest.drop("latitude", "longitude").join(
         cities.select("city_id", "latitude", "longitude"), "city_id"
     )
-    return located.select(
-        F.col("city_id").alias("location_id"),
-        "hour_ts_utc",
-        F.to_date("hour_ts_utc").alias("date_utc"),
-        is_daylight("latitude", "longitude", "hour_ts_utc").alias("is_day"),
-        *(name if name == WEATHER_CODE else finite(was).alias(name) for was, name, _ in MEASURES),
-        "ingested_at_utc",
-        *keep,
-    )
+    derived = {
+        "date_utc": F.to_date("hour_ts_utc"),
+        "is_day": is_daylight("latitude", "longitude", "hour_ts_utc"),
+        **{measure.name: finite(measure.raw_name) for measure in MEASURES},
+    }
+    named = located.withColumnRenamed("city_id", "location_id").withColumns(derived)
+    return named.selectExpr(*FACT.names, *keep)
 
 
 def hours_between_dates(raw: DataFrame, first: date, last: date) -> DataFrame:

@@ -10,37 +10,34 @@ from skyledger.functions.numbers import snap_zero
 from skyledger.models.anomalies import flag_count, score_hours
 from skyledger.schemas import DAY_KEY
 
-
-def most_frequent(measure: str) -> Column:
-    """An aggregate: the most frequent non-null value, the smallest on ties."""
-    return F.mode(measure, deterministic=True)
-
+# The most frequent non-null value, the smallest on ties.
+_DOMINANT = "mode({}, true)"
 
 # Each daily figure: how it is aggregated, and from which hourly measure.
 FIGURES = {
-    "temp_c_min": (F.min, "temperature_c"),
-    "temp_c_max": (F.max, "temperature_c"),
-    "temp_c_avg": (F.avg, "temperature_c"),
-    "apparent_c_avg": (F.avg, "apparent_temperature_c"),
-    "precipitation_mm_sum": (F.sum, "precipitation_mm"),
-    "wind_kmh_avg": (F.avg, "wind_speed_kmh"),
-    "wind_kmh_max": (F.max, "wind_speed_kmh"),
-    "dominant_wind_direction_deg": (most_frequent, "wind_direction_deg"),
-    "pressure_msl_hpa_min": (F.min, "pressure_msl_hpa"),
-    "pressure_msl_hpa_avg": (F.avg, "pressure_msl_hpa"),
-    "pressure_msl_hpa_max": (F.max, "pressure_msl_hpa"),
-    "humidity_pct_min": (F.min, "relative_humidity_pct"),
-    "humidity_pct_avg": (F.avg, "relative_humidity_pct"),
-    "humidity_pct_max": (F.max, "relative_humidity_pct"),
-    "cloud_cover_pct_avg": (F.avg, "cloud_cover_pct"),
-    "dominant_weather_code": (most_frequent, "weather_code"),
+    "temp_c_min": ("min({})", "temperature_c"),
+    "temp_c_max": ("max({})", "temperature_c"),
+    "temp_c_avg": ("avg({})", "temperature_c"),
+    "apparent_c_avg": ("avg({})", "apparent_temperature_c"),
+    "precipitation_mm_sum": ("sum({})", "precipitation_mm"),
+    "wind_kmh_avg": ("avg({})", "wind_speed_kmh"),
+    "wind_kmh_max": ("max({})", "wind_speed_kmh"),
+    "dominant_wind_direction_deg": (_DOMINANT, "wind_direction_deg"),
+    "pressure_msl_hpa_min": ("min({})", "pressure_msl_hpa"),
+    "pressure_msl_hpa_avg": ("avg({})", "pressure_msl_hpa"),
+    "pressure_msl_hpa_max": ("max({})", "pressure_msl_hpa"),
+    "humidity_pct_min": ("min({})", "relative_humidity_pct"),
+    "humidity_pct_avg": ("avg({})", "relative_humidity_pct"),
+    "humidity_pct_max": ("max({})", "relative_humidity_pct"),
+    "cloud_cover_pct_avg": ("avg({})", "cloud_cover_pct"),
+    "dominant_weather_code": (_DOMINANT, "weather_code"),
 }
 
 
 def figure(name: str) -> Column:
     """One of ``FIGURES`` as an aggregate of hourly facts; null if the measure has no values."""
     how, measure = FIGURES[name]
-    return (how(measure) if how is most_frequent else snap_zero(how(measure))).alias(name)
+    return snap_zero(how.format(measure)).alias(name)
 
 
 def _roll_up(

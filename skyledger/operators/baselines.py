@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger import schemas
@@ -34,10 +33,9 @@ def with_baselines(
     row, which takes about three times as long as handing each stretch of a series to NumPy. All
     columns make that trip, so select those that are needed first.
     """
-    day = F.unix_date(F.to_date(time))
+    own, last = (f"floor((unix_date(date({time})) + {n}) / {stretch_days})" for n in (0, days))
     # A row near the end of its own stretch is also a comparable in the next one.
-    own, last = (F.floor(reach / stretch_days) for reach in (day, day + days))
-    spread = rows.withColumn("_stretch", F.explode(F.sequence(own, last)))
+    spread = rows.selectExpr("*", f"explode(sequence({own}, {last})) AS _stretch")
     added = {f"{name}_{suffix}": kind for name in values for suffix, kind in _STATISTICS.items()}
     result = schemas.schema(rows.schema, **added)
     arrow_schema = to_arrow_schema(result)
@@ -48,5 +46,5 @@ def with_baselines(
         scored = pa.table([*stretch.select(carried).columns, *found], schema=arrow_schema)
         return scored.filter(stretch["_own"])
 
-    groups = spread.withColumn("_own", F.col("_stretch") == own).groupBy(*keys, "_stretch")
+    groups = spread.selectExpr("*", f"_stretch = {own} AS _own").groupBy(*keys, "_stretch")
     return groups.applyInArrow(score, result)

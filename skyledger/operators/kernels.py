@@ -13,40 +13,60 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def trailing_statistics(
     times: pa.ChunkedArray, columns: list[pa.ChunkedArray], days: int
 ) -> list[pa.Array]:
-    """For each column, every row's count, mean and deviation of same-hour predecessors."""
+    """For each column, every row's count, mean and deviation of same-hour predecessors.
+
+    Time is cut into blocks as long as the frame, so every frame is the tail of one block plus the
+    head of the next. Both are running statistics, and a row costs the same however long its frame.
+    Nothing is ever subtracted out, so a wild value can't spoil the frames that don't hold it.
+    """
+    span = days * 86400
     seconds = times.to_numpy().astype("datetime64[s]").astype(np.int64)
     # Laid far apart on one axis, the 24 hours of the day can't reach into each other.
     axis = seconds + (seconds // 3600 % 24 << 40)
     order = np.argsort(axis)
-    position = np.argsort(order)
-    oldest = np.searchsorted(axis[order], axis[order] - days * 86400)[position]
-
-    results = []
-    for column in columns:
-        values = column.to_numpy()[order]
-        present = ~np.isnan(values)
-        seen = np.cumsum(present) - present
-        results += _range_statistics(values[present], seen[oldest], seen[position])
-    return results
+    axis, own = axis[order], np.argsort(order)
+    oldest = np.searchsorted(axis, axis - span)[own]
 
+    # A block is one column of the grid, with an empty slot at either end.
+    _, starts, block = np.unique(axis // span, return_index=True, return_inverse=True)
+    slot = np.arange(len(axis)) - starts[block] + 1
+    grid = np.full((len(columns), slot.max() + 2, len(starts)), np.nan)
+    grid[:, slot[own], block[own]] = [column.to_numpy() for column in columns]
+    tail_slots = np.where(block[oldest] == block[own], 0, slot.max() + 1 - slot[oldest])
 
-def _range_statistics(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
-    """The count, mean and sample deviation of each short range ``values[start:end]``.
-
-    Each range is measured from its own first value. That avoids cancellation, gives equal values a
-    deviation of exactly 0, and lets shorter ranges be padded by repeating that value.
-    """
-    values, count = np.append(values, 0.0), ends - starts
-    origin = values[starts]
-    total, squares = np.zeros(len(count)), np.zeros(len(count))
     with np.errstate(all="ignore"):
-        for back in range(1, count.max()):
-            offset = values[np.maximum(ends - back, starts)] - origin
-            total += offset
-            squares += offset * offset
-        mean = origin + total / count
-        deviation = np.sqrt((squares - total * total / count) / (count - 1))
-    return [pa.array(count), pa.array(mean, mask=count < 1), pa.array(deviation, mask=count < 2)]
+        head_count, head_mean, head_squares = _running_moments(grid, slot[own] - 1, block[own])
+        tail_count, tail_mean, tail_squares = _running_moments(grid[:, ::-1], tail_slots, block[oldest])
+        count = head_count + tail_count
+        gap = np.where(head_count * tail_count > 0, tail_mean - head_mean, 0)
+        pull = gap * tail_count / count
+        mean = np.where(head_count > 0, head_mean + pull, tail_mean)
+        deviation = np.sqrt((head_squares + tail_squares + gap * pull * head_count) / (count - 1))
+    return [
+        array
+        for n, centre, spread in zip(count.astype(np.int64), mean, deviation, strict=True)
+        for array in (pa.array(n), pa.array(centre, mask=n < 1), pa.array(spread, mask=n < 2))
+    ]
+
+
+def _running_moments(
+    grid: np.ndarray, slots: np.ndarray, blocks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The count, mean and sum of squared deviations of each given block, up to the given slot.
+
+    A block is measured from its first value, which avoids cancellation and gives equal values a
+    deviation of exactly 0.
+    """
+    present = ~np.isnan(grid)
+    origin = np.take_along_axis(grid, present.argmax(axis=1, keepdims=True), axis=1)
+    offsets = np.where(present, grid - origin, 0)
+    cells = slots * grid.shape[2] + blocks
+    count, total, squares = (
+        terms.cumsum(axis=1, dtype=float).reshape(len(grid), -1).take(cells, axis=1)
+        for terms in (present, offsets, offsets * offsets)
+    )
+    shift = total / np.maximum(count, 1)
+    return count, origin[:, 0].take(blocks, axis=1) + shift, squares - total * shift
 
 
 def label_components(links: pa.Table) -> pa.Table:

@@ -13,26 +13,30 @@ TICKET = "_ticket"
 # The most that is worth sending to every executor.
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
+FILTER_WORDS = 2**20
 
 
-def _pin_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame | None:
-    """Narrow rows computed once and marked for broadcast; None if they prove too many."""
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """A narrow join side, computed once and broadcast if it proves small, and shuffled if not."""
     head = rows.limit(limit + 1).toArrow()
     if head.num_rows > limit or head.nbytes > BROADCAST_BYTES:
-        return None
+        return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """A join side that is broadcast up to ``limit`` rows, and shuffled like any other beyond."""
-    pinned = _pin_if_small(rows, limit)
-    return rows if pinned is None else pinned
-
+def prefilter(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """Drop most of the rows that match none of ``keys``, without a shuffle; keep all that do.
 
-def prefilter(rows: DataFrame, keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Drop rows that a later join with ``keys`` would drop, if that takes no shuffle."""
-    pinned = _pin_if_small(keys, limit)
-    return rows if pinned is None else rows.join(pinned, keys.columns, "left_semi")
+    This is a Bloom filter of at most ``words`` 64-bit words, so what is broadcast is bounded
+    however many keys there are. More keys only let more rows through to the exact step after it.
+    """
+    fingerprint = F.xxhash64(*keys.columns)
+    word = F.pmod(fingerprint, F.lit(words))
+    bit = F.shiftrightunsigned(fingerprint, 58).cast("int")
+    one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    masks = keys.groupBy(word.alias("_word")).agg(F.bit_or(one_bit).alias("_mask"))
+    may_match = (word == F.col("_word")) & (F.bit_get("_mask", bit) == 1)
+    return rows.join(F.broadcast(masks), may_match, "left_semi")
 
 
 def salted_lookup(

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.days import HISTORY_START, HOURS_PER_DAY
 from skyledger.functions.geo import great_circle_km
-from skyledger.functions.numbers import is_finite
+from skyledger.functions.numbers import finite
 from skyledger.functions.sketches import distinct_sketch, estimate
 from skyledger.measures import RAW_NAMES
 from skyledger.operators.reshape import date_spine
+from skyledger.operators.skew import prefilter
 from skyledger.schemas import RAW_KEY
+from skyledger.session import materialize
 
 
 def hour_span() -> list[Column]:
@@ -62,16 +64,15 @@ def partition_checks(raw: DataFrame, cities: DataFrame, today: date) -> DataFram
 
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """City-hours with several rows. One ``versions`` means plain copies, more a revision."""
-    # Rows of one fetch are copies. They collapse first, and the days in a set are few.
-    versions = raw.groupBy(*RAW_KEY, "ingested_at_utc").agg(
-        F.count("*").alias("copies"), F.max("partition_date").alias("partition_date")
-    )
+    repeated = raw.groupBy(RAW_KEY).count().where("count > 1").select(RAW_KEY)
+    # Distinct counts are costly, so the keys that occur once are mostly dropped before them.
     return (
-        versions.groupBy(RAW_KEY)
+        prefilter(raw, materialize(repeated, "keys"))
+        .groupBy(RAW_KEY)
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.size(F.collect_set("partition_date")).cast("long").alias("partition_days"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("ingested_at_utc").alias("versions"),
+            F.count_distinct("partition_date").alias("partition_days"),
             F.min("ingested_at_utc").alias("first_ingested_at"),
             F.max("ingested_at_utc").alias("last_ingested_at"),
         )
@@ -132,7 +133,7 @@ def missing_value_profile(raw: DataFrame) -> DataFrame:
     counts = {
         name: F.struct(
             F.count_if(F.isnull(name)).alias("null_values"),
-            F.count_if(~is_finite(F.col(name).cast("double"))).alias("non_finite_values"),
+            (F.count(name) - F.count(finite(name))).alias("non_finite_values"),
         ).alias(name)
         for name in RAW_NAMES
     }

@@ -16,6 +16,10 @@ from skyledger.sources.files import FileStore
 DEFAULT_SETTINGS = {
     # Weather rows compress so well that a megabyte of shuffle data is seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # A city list too large to broadcast is still hashed per partition, so hours needn't be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Splitting a skewed join is worth an extra shuffle after it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A year of day folders is listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # JSON allows an object to repeat a member; the last one counts.

@@ -30,7 +30,8 @@ def replay(source: Source, arrival: str, batches: int = REPLAY_BATCHES) -> DataF
     spark, rows = source.spark, source.read()
     if len(rows.inputFiles()) < batches:
         source = Source(spark, f"{scratch_folder(spark, 'feed')}/rows", source.schema)
-        rows.repartitionByRange(batches, arrival).write.parquet(source.path)
+        files = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
+        rows.repartitionByRange(files, arrival).write.parquet(source.path)
     return watch(source, math.ceil(len(source.read().inputFiles()) / batches))
 
 

@@ -95,11 +95,15 @@ def test_salted_lookup_asks_for_a_hot_key_once_per_salt(spark):
 
 
 def test_only_a_side_within_its_limit_is_broadcast(spark):
-    keys, rows = spark.range(5), spark.range(10)
+    keys = spark.range(5)
     assert broadcast_if_small(keys, limit=4) is keys
     assert rows_of(broadcast_if_small(keys, limit=5)) == rows_of(keys)
-    assert prefilter(rows, keys, limit=4) is rows
-    assert rows_of(prefilter(rows, keys, limit=5)) == rows_of(keys)
+
+
+def test_a_prefilter_keeps_every_match_however_full_it_is(spark):
+    keys, rows = spark.range(0, 10_000, 20), spark.range(10_000)
+    assert keys.subtract(prefilter(rows, keys, words=4)).isEmpty()
+    assert rows_of(prefilter(rows, keys)) == rows_of(keys)
 
 
 def test_each_kind_of_check_counts_its_violations(spark):
