@@ -1,13 +1,12 @@
 """The weather summed up in other ways than by UTC day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hours_in_local_day, to_local, week_start
 from skyledger.functions.labels import COMPASS_POINTS, compass_sector, or_unknown
 from skyledger.functions.numbers import snap_zero
 from skyledger.measures import SCORED_VARIABLES
-from skyledger.models.anomalies import flag_count
 from skyledger.models.dimensions import with_zone
 from skyledger.models.summary import figure
 from skyledger.quality.rules import plausible
@@ -18,24 +17,26 @@ QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 QUANTILE_ACCURACY = 4000
 
 
-def local_days(scored: DataFrame, locations: DataFrame) -> DataFrame:
+def local_days(counted_hours: DataFrame, locations: DataFrame) -> DataFrame:
     """Daily figures by each location's own calendar. Locations without a known zone are absent."""
     zones = with_zone(locations).select("location_id", "zone").dropna()
     return (
-        scored.join(zones, "location_id")
+        counted_hours.join(zones, "location_id")
         .withColumn("local_date", F.to_date(to_local("hour_ts_utc", "zone")))
         .groupBy("location_id", "local_date", "zone")
         .agg(
             *map(figure, ("temp_c_min", "temp_c_max", "temp_c_avg", "precipitation_mm_sum")),
             F.count("*").alias("hours_observed"),
             hours_in_local_day("local_date", "zone").alias("hours_expected"),
-            F.sum(flag_count()).alias("anomaly_count"),
+            F.sum("flag_count").alias("anomaly_count"),
         )
         .drop("zone")
     )
 
 
-def monthly_rollup(scored: DataFrame, locations: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_rollup(
+    counted_hours: DataFrame, locations: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """Monthly figures by climate zone and country, with subtotals per zone and per month.
 
     Hours are first summed per location and month. The subtotals then multiply only those rows, and
@@ -43,7 +44,7 @@ def monthly_rollup(scored: DataFrame, locations: DataFrame, calendar: DataFrame)
     """
     dates = calendar.select(F.col("date_day").alias("date_utc"))
     months = (
-        scored.join(dates, "date_utc", "left_semi")
+        counted_hours.join(dates, "date_utc", "left_semi")
         .groupBy("location_id", F.trunc("date_utc", "month").alias("month_start"))
         .agg(
             F.count("*").alias("hours"),
@@ -52,7 +53,7 @@ def monthly_rollup(scored: DataFrame, locations: DataFrame, calendar: DataFrame)
             F.sum("temperature_c").alias("degrees"),
             F.count("temperature_c").alias("temperatures"),
             F.sum("precipitation_mm").alias("rain"),
-            F.sum(flag_count()).alias("flags"),
+            F.sum("flag_count").alias("flags"),
         )
     )
     regions = locations.select(

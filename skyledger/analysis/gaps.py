@@ -37,7 +37,7 @@ def missing_hours(
     day_start = HOURS_PER_DAY * F.unix_date(F.to_date("hour_ts_utc")).cast("long")
     masks = (
         hours_between_dates(raw, start, today - timedelta(1))
-        .select("city_id", day_start.alias("day_start"), epoch_seconds("hour_ts_utc").alias("second"))
+        .withColumns({"day_start": day_start, "second": epoch_seconds("hour_ts_utc")})
         .groupBy("city_id", "day_start")
         .agg(F.bit_or(_hour_bit()).alias("mask"))
         .join(cities, "city_id", "left_semi")
@@ -53,7 +53,7 @@ def missing_hours(
         (span_start + F.when(complete, HOURS_PER_DAY - 1).otherwise(0)).alias("last_step"),
     )
     # A span just past the end closes each city's last gap, also for a city without any row.
-    closers = cities.select("city_id", F.lit(end).alias("first_step"), F.lit(end).alias("last_step"))
+    closers = cities.selectExpr("city_id", f"{end} AS first_step", f"{end} AS last_step")
     return gaps_between(spans.unionByName(closers), ["city_id"], first).select(
         F.col("city_id").alias("location_id"),
         from_epoch_hours("first_step").alias("gap_start"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analysis import climate, detectors, flags, gaps, spatial
 from skyledger.days import DEFAULT_TODAY
+from skyledger.measures import SCORED_VARIABLES
 from skyledger.models.derived import Models
 from skyledger.session import materialize
 
@@ -24,7 +25,7 @@ def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather by each city's own calendar day."""
     models = Models.read(spark, data_dir)
-    return climate.local_days(models.scored, models.locations)
+    return climate.local_days(models.counted_hours(SCORED_VARIABLES), models.locations)
 
 
 def monthly_climate_rollup(
@@ -32,7 +33,8 @@ def monthly_climate_rollup(
 ) -> DataFrame:
     """The weather by month, climate zone and country, with subtotals."""
     models = Models.read(spark, data_dir, today)
-    return climate.monthly_rollup(models.scored, models.locations, models.calendar)
+    hours = models.counted_hours(SCORED_VARIABLES)
+    return climate.monthly_rollup(hours, models.locations, models.calendar)
 
 
 def day_night_contrast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,10 @@ _ROWS = 180 // CELL_DEGREES + 3
 _LANES = 2 * len(SCORED_VARIABLES)
 
 
+def _variable_no() -> Column:
+    return (F.array_position(F.lit(list(SCORED_VARIABLES)), F.col("variable")) - 1).cast("int")
+
+
 def confirm_by_neighbours(
     scored: DataFrame,
     locations: DataFrame,
@@ -45,7 +49,7 @@ def confirm_by_neighbours(
     signals = materialize(scored.select(*HOUR_KEY, *map(signal, SCORED_VARIABLES)), "signals")
     flags = signals.unpivot(HOUR_KEY, list(SCORED_VARIABLES), "variable", "sign").where("sign != 0")
     nearest = nearest_neighbours(locations, "location_id", count, radius_km)
-    theirs = F.coalesce(*(F.when(F.col("variable") == name, F.col(name)) for name in SCORED_VARIABLES))
+    theirs = F.get(F.array(*SCORED_VARIABLES), _variable_no())
     verdict = (
         F.when(F.col("agreeing") > 0, "confirmed")
         .when(F.col("reporting") > 0, "isolated")
@@ -77,7 +81,7 @@ def _node(hours: int = 0, rows: int = 0, columns: int = 0) -> Column:
 
 
 def _link_cells(cells: DataFrame, first_step: int) -> DataFrame:
-    """Link each flagged cell-hour to those it touches. Looking forward only finds each link once."""
+    """Link each flagged cell-hour to those it touches, once, by only looking forward."""
     forward = [offset for offset in product((0, 1), (-1, 0, 1), (-1, 0, 1)) if offset > (0, 0, 0)]
     step = F.col("step") - first_step
     touched = [
@@ -85,7 +89,10 @@ def _link_cells(cells: DataFrame, first_step: int) -> DataFrame:
         for offset in forward
     ]
     return cells.select(
-        "lane", F.col("node").alias("source"), step.alias("source_step"), F.inline(F.array(*touched))
+        "lane",
+        F.col("node").alias("source"),
+        step.alias("source_step"),
+        F.inline(F.array(*touched)),
     ).join(cells.select(F.col("node").alias("target")), "target", "left_semi")
 
 
@@ -100,8 +107,7 @@ def regional_events(flags: DataFrame, locations: DataFrame) -> DataFrame:
         (F.floor(F.col("latitude") / CELL_DEGREES) + _ROWS // 2).alias("row"),
         F.pmod(F.floor(F.col("longitude") / CELL_DEGREES), F.lit(_COLUMNS)).alias("column"),
     )
-    variable_no = F.array_position(F.lit(list(SCORED_VARIABLES)), F.col("variable")) - 1
-    lane = 2 * variable_no + (F.col("z_score") > 0).cast("int")
+    lane = 2 * _variable_no() + (F.col("z_score") > 0).cast("int")
     placed = materialize(
         flags.select(*FLAG_KEY, "z_score")
         .join(cells_of, "location_id")

@@ -28,6 +28,7 @@ FROM flags
 LEFT JOIN nearest USING (location_id)
 LEFT JOIN {{readings_of_hours}} AS readings (neighbour, hour_ts_utc, variable, their_value)
     USING (neighbour, hour_ts_utc, variable)
-LEFT JOIN (SELECT location_id AS neighbour, hour_ts_utc, variable, z_score AS their_score FROM flags)
+LEFT JOIN (SELECT location_id, hour_ts_utc, variable, z_score FROM flags)
+    AS their_flags (neighbour, hour_ts_utc, variable, their_score)
     USING (neighbour, hour_ts_utc, variable)
 GROUP BY location_id, hour_ts_utc, variable

@@ -6,6 +6,7 @@ launched it can raise an alert.
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime
@@ -193,6 +194,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             _add_options(command, job)
     options = vars(parser.parse_args(arguments))
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     spark = apply_default_settings(SparkSession.builder.appName("skyledger").getOrCreate())
     for name in options.keys() & _FOLDERS.keys():
         options[name] = _FOLDERS[name](spark, options[name])

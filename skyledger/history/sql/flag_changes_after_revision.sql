@@ -3,7 +3,9 @@ WITH sides AS (
     UNION ALL
     SELECT TRUE, * FROM (WITH hours AS {{refreshed_hours}} FROM {{scores_of_hours}})
 ),
-assessed AS (SELECT *, comparable_obs_count >= 14 AND abs(z_score) >= 3 - 1e-9 AS flagged FROM sides)
+assessed AS (
+    SELECT *, comparable_obs_count >= 14 AND abs(z_score) >= 3 - 1e-9 AS flagged FROM sides
+)
 SELECT
     location_id,
     hour_ts_utc,

@@ -51,7 +51,7 @@ def parse_city_files(files: DataFrame) -> DataFrame:
 
 
 def scan_city_files(files: DataFrame) -> DataFrame:
-    """One row per record, numbered from 1; a failed file gives one row, number 0, with its error."""
+    """One row per record, numbered from 1; a failed file gives row number 0, with its error."""
     usable = F.when(F.isnull("error"), F.col("records"))
     return (
         parse_city_files(files)

@@ -1,4 +1,4 @@
-"""Assessing ingestion runs. A run fetches one day in several requests, and stands or falls whole."""
+"""Assessing runs. A run fetches one day in several requests, and stands or falls whole."""
 
 from enum import StrEnum
 

@@ -62,7 +62,7 @@ def fit_daily_cycles(hours: DataFrame) -> DataFrame:
             snap_zero("slope_time").alias("trend_c_per_day"),
             snap_zero("slope_cos").alias("cos_c"),
             snap_zero("slope_sin").alias("sin_c"),
-            snap_zero(F.hypot("slope_cos", "slope_sin")).alias("amplitude_c"),
+            snap_zero("hypot(slope_cos, slope_sin)").alias("amplitude_c"),
             snap_zero("rmse").alias("rmse_c"),
         )
     )

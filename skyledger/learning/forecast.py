@@ -29,10 +29,13 @@ def predict_temperatures(hours: DataFrame, cutoff: date) -> DataFrame:
     training = examples.where(F.col("date_utc") < cutoff)
     predicted = F.col("normal")
     if not training.isEmpty():
+        features = array_to_vector(F.array(*_LOOKBACKS))
         regression = LinearRegression(labelCol="departure", solver="normal", regParam=1e-6)
-        model = regression.fit(training.withColumn("features", array_to_vector(F.array(*_LOOKBACKS))))
-        weights = zip(model.coefficients.tolist(), _LOOKBACKS, strict=True)
-        predicted += model.intercept + sum(weight * F.col(name) for weight, name in weights)
+        model = regression.fit(training.withColumn("features", features))
+        # The last bits of a weight depend on the order in which tasks finished, so they are cut.
+        intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+        terms = (weight * F.col(name) for weight, name in zip(weights, _LOOKBACKS, strict=True))
+        predicted += intercept + sum(terms)
     return examples.where(F.col("date_utc") >= cutoff).select(
         *HOUR_KEY, "temperature_c", "baseline_mean", predicted.alias("predicted_c")
     )

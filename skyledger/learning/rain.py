@@ -46,7 +46,7 @@ def fit_rain_tails(hours: DataFrame, locations: DataFrame) -> DataFrame:
         .withColumn("high", F.log1p(F.col("greatest") / F.col("least")))
     )
     for _ in range(_PASSES):
-        zones = _narrow(broadcast_if_small(zones), excesses.select("climate_zone", "excess", "hours"))
+        zones = _narrow(broadcast_if_small(zones), excesses["climate_zone", "excess", "hours"])
 
     shape, scale = F.col("shape"), F.col("scale_mm")
     chance = F.least(EXTREME_PROBABILITY * F.col("wet_hours") / F.col("excess_count"), F.lit(1.0))

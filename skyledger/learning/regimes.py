@@ -84,7 +84,7 @@ def classify_zones(hours: DataFrame, cities: DataFrame) -> DataFrame:
         .when(F.col("list_position") % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    labels = cities.select(F.col("city_id").alias("location_id"), split.alias("split"), "climate_zone")
+    labels = cities.select(F.expr("city_id AS location_id"), split.alias("split"), "climate_zone")
     described = materialize(climate_features(hours).join(labels, "location_id"), "features")
     vectors = _with_point(described, ZONE_FEATURES).withColumn("features", array_to_vector("point"))
     train = vectors.where(F.col("split") == "train")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import TOLERANCE, snap_zero, z_score
-from skyledger.measures import SCORED_VARIABLES
+from skyledger.measures import SCORED_VARIABLES, STAGED_NAMES
 from skyledger.operators.baselines import with_baselines
 from skyledger.schemas import HOUR_KEY
 
@@ -46,7 +46,7 @@ def is_flagged(variable: str) -> Column:
     return F.expr(_flag_rule(f"{variable}_count", f"{variable}_z"))
 
 
-def flag_count() -> Column:
+def _flag_count() -> Column:
     """How many variables of a scored hour are flagged."""
     rules = (_flag_rule(f"{name}_count", f"{name}_z") for name in SCORED_VARIABLES)
     return F.expr(" + ".join(f"int({rule})" for rule in rules))
@@ -85,10 +85,23 @@ def flagged_readings(scored: DataFrame, **extras: Callable[[str], Column]) -> Da
 
     A constant baseline has no deviation and so never flags, however large the jump.
     """
-    readings = scored_readings(scored.where(flag_count() > 0), **extras)
+    readings = scored_readings(scored.where(_flag_count() > 0), **extras)
     return readings.where(_flag_rule("comparable_obs_count", "z_score"))
 
 
 def find_anomalies(hours: DataFrame) -> DataFrame:
     """The anomaly mart of some hourly facts."""
     return flagged_readings(score_hours(hours))
+
+
+def with_flag_counts(hours: DataFrame, keep: Sequence[str] = STAGED_NAMES) -> DataFrame:
+    """Each hour with its date, the measures in ``keep`` and its ``flag_count``, by scoring it."""
+    columns = [*HOUR_KEY, "date_utc", *dict.fromkeys(keep)]
+    counted = score_hours(hours, columns).withColumn("flag_count", _flag_count())
+    return counted.selectExpr(*columns, "flag_count")
+
+
+def with_stored_flag_counts(hours: DataFrame, flags: DataFrame) -> DataFrame:
+    """Like ``with_flag_counts`` from the anomaly mart, so that a few hours need no history."""
+    counts = flags.groupBy(HOUR_KEY).agg(F.count("*").alias("flag_count"))
+    return hours.join(counts, HOUR_KEY, "left").fillna(0, ["flag_count"])

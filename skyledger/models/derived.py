@@ -7,10 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.days import DEFAULT_TODAY
-from skyledger.models.anomalies import flagged_readings, score_hours
+from skyledger.measures import STAGED_NAMES
+from skyledger.models.anomalies import flagged_readings, score_hours, with_flag_counts
 from skyledger.models.dimensions import date_dimension, location_dimension
 from skyledger.models.staging import stage_observations
-from skyledger.models.summary import FIGURES, score_and_summarize
+from skyledger.models.summary import FIGURES, summarize_counted_hours
 from skyledger.sources.dataset import Dataset
 
 
@@ -39,12 +40,17 @@ class Models:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return score_hours(self.hours, keep=["date_utc"])
+        return score_hours(self.hours)
 
     @cached_property
     def flags(self) -> DataFrame:
         return flagged_readings(self.scored)
 
+    def counted_hours(self, measures: Sequence[str] = STAGED_NAMES) -> DataFrame:
+        """Some measures of each hour, with its ``flag_count``."""
+        return with_flag_counts(self.hours, measures)
+
     def summary(self, figures: Sequence[str] = tuple(FIGURES)) -> DataFrame:
         """The daily summary, or just its keys, its counts and some ``figures``."""
-        return score_and_summarize(self.hours, self.locations, self.calendar, figures)
+        hours = self.counted_hours([FIGURES[name].measure for name in figures])
+        return summarize_counted_hours(hours, self.locations, self.calendar, figures)

@@ -1,43 +1,50 @@
 """The daily summary mart: one row per location and UTC day."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import snap_zero
-from skyledger.models.anomalies import flag_count, score_hours
 from skyledger.schemas import DAY_KEY
 
 # The most frequent non-null value, the smallest on ties.
 _DOMINANT = "mode({}, true)"
 
-# Each daily figure: how it is aggregated, and from which hourly measure.
+
+class Figure(NamedTuple):
+    """How a daily figure is aggregated in SQL, and from which hourly measure."""
+
+    aggregate: str
+    measure: str
+
+
 FIGURES = {
-    "temp_c_min": ("min({})", "temperature_c"),
-    "temp_c_max": ("max({})", "temperature_c"),
-    "temp_c_avg": ("avg({})", "temperature_c"),
-    "apparent_c_avg": ("avg({})", "apparent_temperature_c"),
-    "precipitation_mm_sum": ("sum({})", "precipitation_mm"),
-    "wind_kmh_avg": ("avg({})", "wind_speed_kmh"),
-    "wind_kmh_max": ("max({})", "wind_speed_kmh"),
-    "dominant_wind_direction_deg": (_DOMINANT, "wind_direction_deg"),
-    "pressure_msl_hpa_min": ("min({})", "pressure_msl_hpa"),
-    "pressure_msl_hpa_avg": ("avg({})", "pressure_msl_hpa"),
-    "pressure_msl_hpa_max": ("max({})", "pressure_msl_hpa"),
-    "humidity_pct_min": ("min({})", "relative_humidity_pct"),
-    "humidity_pct_avg": ("avg({})", "relative_humidity_pct"),
-    "humidity_pct_max": ("max({})", "relative_humidity_pct"),
-    "cloud_cover_pct_avg": ("avg({})", "cloud_cover_pct"),
-    "dominant_weather_code": (_DOMINANT, "weather_code"),
+    "temp_c_min": Figure("min({})", "temperature_c"),
+    "temp_c_max": Figure("max({})", "temperature_c"),
+    "temp_c_avg": Figure("avg({})", "temperature_c"),
+    "apparent_c_avg": Figure("avg({})", "apparent_temperature_c"),
+    "precipitation_mm_sum": Figure("sum({})", "precipitation_mm"),
+    "wind_kmh_avg": Figure("avg({})", "wind_speed_kmh"),
+    "wind_kmh_max": Figure("max({})", "wind_speed_kmh"),
+    "dominant_wind_direction_deg": Figure(_DOMINANT, "wind_direction_deg"),
+    "pressure_msl_hpa_min": Figure("min({})", "pressure_msl_hpa"),
+    "pressure_msl_hpa_avg": Figure("avg({})", "pressure_msl_hpa"),
+    "pressure_msl_hpa_max": Figure("max({})", "pressure_msl_hpa"),
+    "humidity_pct_min": Figure("min({})", "relative_humidity_pct"),
+    "humidity_pct_avg": Figure("avg({})", "relative_humidity_pct"),
+    "humidity_pct_max": Figure("max({})", "relative_humidity_pct"),
+    "cloud_cover_pct_avg": Figure("avg({})", "cloud_cover_pct"),
+    "dominant_weather_code": Figure(_DOMINANT, "weather_code"),
 }
 
 
 def figure(name: str) -> Column:
     """One of ``FIGURES`` as an aggregate of hourly facts; null if the measure has no values."""
-    how, measure = FIGURES[name]
-    return snap_zero(how.format(measure)).alias(name)
+    aggregate, measure = FIGURES[name]
+    return snap_zero(aggregate.format(measure)).alias(name)
 
 
 def _roll_up(
@@ -66,19 +73,18 @@ def summarize_days(
     )
 
 
-def score_and_summarize(
+def summarize_counted_hours(
     hours: DataFrame,
     locations: DataFrame,
     calendar: DataFrame,
     figures: Sequence[str] = tuple(FIGURES),
     **extras: Column,
 ) -> DataFrame:
-    """The same summary in one pass over the hours, without stored flags.
+    """The same summary in one aggregate, from hours that carry their ``flag_count``.
 
-    It can be cut down to some ``figures``, and extended by ``extras`` aggregates of scored hours.
+    It can be cut down to some ``figures``, and extended by further aggregates.
     """
-    scored = score_hours(hours, keep=["date_utc", *(FIGURES[name][1] for name in figures)])
-    more = {"anomaly_count": F.sum(flag_count()), **extras}
+    more = {"anomaly_count": F.sum("flag_count"), **extras}
     aggregates = [*map(figure, figures), *(value.alias(name) for name, value in more.items())]
-    days = _roll_up(scored, locations, calendar, *aggregates)
+    days = _roll_up(hours, locations, calendar, *aggregates)
     return days.selectExpr(*DAY_KEY, *figures, "hours_observed", *more)

@@ -9,6 +9,9 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Counts, means and sums of squared deviations.
+Moments = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def trailing_statistics(
     times: pa.ChunkedArray, columns: list[pa.ChunkedArray], days: int
@@ -32,16 +35,13 @@ def trailing_statistics(
     slot = np.arange(len(axis)) - starts[block] + 1
     grid = np.full((len(columns), slot.max() + 2, len(starts)), np.nan)
     grid[:, slot[own], block[own]] = [column.to_numpy() for column in columns]
-    tail_slots = np.where(block[oldest] == block[own], 0, slot.max() + 1 - slot[oldest])
+    from_the_end = np.where(block[oldest] == block[own], 0, slot.max() + 1 - slot[oldest])
 
     with np.errstate(all="ignore"):
-        head_count, head_mean, head_squares = _running_moments(grid, slot[own] - 1, block[own])
-        tail_count, tail_mean, tail_squares = _running_moments(grid[:, ::-1], tail_slots, block[oldest])
-        count = head_count + tail_count
-        gap = np.where(head_count * tail_count > 0, tail_mean - head_mean, 0)
-        pull = gap * tail_count / count
-        mean = np.where(head_count > 0, head_mean + pull, tail_mean)
-        deviation = np.sqrt((head_squares + tail_squares + gap * pull * head_count) / (count - 1))
+        head = _running_moments(grid, slot[own] - 1, block[own])
+        tail = _running_moments(grid[:, ::-1], from_the_end, block[oldest])
+        count, mean, squares = _pooled(head, tail)
+        deviation = np.sqrt(squares / (count - 1))
     return [
         array
         for n, centre, spread in zip(count.astype(np.int64), mean, deviation, strict=True)
@@ -49,10 +49,18 @@ def trailing_statistics(
     ]
 
 
-def _running_moments(
-    grid: np.ndarray, slots: np.ndarray, blocks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The count, mean and sum of squared deviations of each given block, up to the given slot.
+def _pooled(one: Moments, other: Moments) -> Moments:
+    """The moments of two samples together, after Chan, Golub and LeVeque. Either may be empty."""
+    (size, mean, squares), (other_size, other_mean, other_squares) = one, other
+    count = size + other_size
+    gap = np.where(size * other_size > 0, other_mean - mean, 0)
+    pull = gap * other_size / count
+    between = gap * pull * size
+    return count, np.where(size > 0, mean + pull, other_mean), squares + other_squares + between
+
+
+def _running_moments(grid: np.ndarray, slots: np.ndarray, blocks: np.ndarray) -> Moments:
+    """The moments of each given block, up to the given slot.
 
     A block is measured from its first value, which avoids cancellation and gives equal values a
     deviation of exactly 0.

@@ -20,7 +20,7 @@ _COMPLETE = ("ok", "kept")
 
 
 class Backfill(NamedTuple):
-    """Each day is ``ok``, ``kept`` from an earlier launch, ``failed``, or ``not_run`` after that."""
+    """A day is ``ok``, ``kept`` from an earlier launch, ``failed``, or ``not_run`` after that."""
 
     statuses: dict[date, str]
     models_built: bool
@@ -29,7 +29,7 @@ class Backfill(NamedTuple):
 def choose_days(
     today: date, first: date | None = None, last: date | None = None, count: int | None = None
 ) -> list[date]:
-    """The days from ``first`` to ``last``, or the last ``count``, less any before history starts."""
+    """The days of history from ``first`` to ``last``, or the last ``count`` before today."""
     if count is not None and first is None and last is None:
         return trailing_days(today, count)
     if count is not None or first is None or last is None:
@@ -66,7 +66,8 @@ def backfill(
 
     assessed = assess(warehouse, responses, runs, pending)
     attempted = pending[: len(_leading(pending, published_days(assessed.reports))) + 1]
-    loaded = _leading(pending, published_days(land(landing, warehouse, assessed.of_days(attempted))))
+    reports = land(landing, warehouse, assessed.of_days(attempted))
+    loaded = _leading(pending, published_days(reports))
     publish(landing, warehouse, loaded)
     failed = pending[len(loaded) :][:1]
 

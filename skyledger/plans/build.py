@@ -1,5 +1,6 @@
 """Building the six models in dependency order, with or without their data checks."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
@@ -17,6 +18,8 @@ from skyledger.quality.suites import check_models
 from skyledger.session import concurrently, local_table, materialize
 from skyledger.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 SEVERITIES = ("error", "warn")
 
 # Each model with the models that it reads. Those of one step don't depend on one another.
@@ -73,7 +76,9 @@ def check_warehouse(warehouse: Warehouse, models: Iterable[Model] = Model) -> Da
     return warehouse.check_results.read()
 
 
-def build_and_check(warehouse: Warehouse, today: date, severity: str = "error") -> list[ModelResult]:
+def build_and_check(
+    warehouse: Warehouse, today: date, severity: str = "error"
+) -> list[ModelResult]:
     """Build each model and run its checks before anything that reads it.
 
     Under ``error``, a model with violations fails and everything downstream is skipped and left
@@ -102,9 +107,11 @@ def build_and_check(warehouse: Warehouse, today: date, severity: str = "error")
             return ModelResult(model.value, "skipped"), []
         builders[model]()
         outcomes = check_models(read, [model]).collect()
-        failed = sum(not check.passed for check in outcomes)
+        failed = [check for check in outcomes if not check.passed]
+        for check in failed:
+            logger.warning("%s fails %s: %d violations", model, check.check_name, check.violations)
         status = "passed" if not failed else "failed" if severity == "error" else "warned"
-        return ModelResult(model.value, status, outcomes[0].rows_checked, failed), outcomes
+        return ModelResult(model.value, status, outcomes[0].rows_checked, len(failed)), outcomes
 
     for step in _STEPS:
         built = concurrently(warehouse.spark, *(partial(build, *entry) for entry in step.items()))

@@ -36,14 +36,17 @@ def merge_window(
     They come from the raw table unless other ``raw`` rows are given. A staged row replaces the
     stored one whole; stored hours that aren't staged survive.
     """
-    raw = hours_between_dates(warehouse.raw.read() if raw is None else raw, start, end)
+    if raw is None:
+        raw = warehouse.raw.read_hours(F.col("date_utc").between(start, end))
+    else:
+        raw = hours_between_dates(raw, start, end)
     warehouse.fact.upsert(stage_observations(raw, warehouse.cities()), HOUR_KEY, hour_dates(raw))
 
 
 def merge_dates(warehouse: Warehouse, dates: Collection[date]) -> None:
-    """Like ``merge_window`` for any set of dates, reading only the raw files that hold them."""
-    hours = stage_observations(warehouse.raw.read_hours(dates), warehouse.cities())
-    warehouse.fact.upsert(hours, HOUR_KEY, dates)
+    """Like ``merge_window`` for any set of dates."""
+    raw = warehouse.raw.read_hours(is_one_of("date_utc", dates))
+    warehouse.fact.upsert(stage_observations(raw, warehouse.cities()), HOUR_KEY, dates)
 
 
 def merge_changes(warehouse: Warehouse) -> None:

@@ -1,5 +1,6 @@
 """Ingestion: stored responses are assessed by run, landed as snapshots and published to raw."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +18,8 @@ from skyledger.session import concurrently, local_table, materialize
 from skyledger.sources.landing import LandingZone, Snapshot
 from skyledger.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class RunReport(NamedTuple):
     run_id: str
@@ -91,10 +94,10 @@ def land(landing: LandingZone, warehouse: Warehouse, assessed: AssessedRuns) ->
     # Should two runs ever share a path, it goes to one of them, and rather to a published one.
     by_precedence = sorted(assessed.reports, key=lambda run: (run.published, run.run_id))
     owners = {run.snapshot: run for run in by_precedence if run.snapshot_path}
-    paths = local_table(spark, owners.values(), schemas.RUN_REPORT).select("run_id", "snapshot_path")
+    paths = local_table(spark, owners.values(), schemas.RUN_REPORT)["run_id", "snapshot_path"]
     rows = hourly_rows(assessed.requests.join(broadcast_if_small(paths), "run_id"), "snapshot_path")
     offers = {snapshot: run.rows_landed for snapshot, run in owners.items()}
-    rejected = assessed.requests.where(F.isnotnull("reason")).select(schemas.REJECTED_RESPONSE.names)
+    rejected = assessed.requests.where("reason IS NOT NULL").select(schemas.REJECTED_RESPONSE.names)
     receipts, _ = concurrently(
         spark,
         lambda: landing.land(rows, offers),
@@ -106,6 +109,9 @@ def land(landing: LandingZone, warehouse: Warehouse, assessed: AssessedRuns) ->
         run._replace(status=RunStatus.REFUSED.value) if run.snapshot in refused else run
         for run in assessed.reports
     ]
+    for run in reports:
+        level = logging.INFO if run.published else logging.WARNING
+        logger.log(level, "run %s for %s: %s", run.run_id, run.partition_date, run.status)
     days = {run.partition_date for run in reports}
     warehouse.run_reports.upsert(local_table(spark, reports, schemas.RUN_REPORT), ["run_id"], days)
     return reports

@@ -1,5 +1,6 @@
 """Keeping both marts in step with the fact: in full, or only as far as a change can reach."""
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrame
 from skyledger.days import widen
 from skyledger.functions.clock import is_one_of
 from skyledger.models.anomalies import BASELINE_DAYS, find_anomalies
-from skyledger.models.staging import hour_dates, hours_on_dates, stage_observations
+from skyledger.models.staging import hour_dates, stage_observations
 from skyledger.models.summary import summarize_days
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.tables import DayTable
 from skyledger.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def build_anomalies(warehouse: Warehouse) -> None:
     warehouse.anomalies.overwrite(find_anomalies(warehouse.fact.read()))
@@ -62,11 +65,13 @@ def restate_days(landing: LandingZone, warehouse: Warehouse, days: Collection[da
         return
     incoming = landing.read(latest.values())
     changed = hour_dates(warehouse.raw.read_days(latest).unionByName(incoming))
-    kept = warehouse.raw.read_hours(changed).where(~is_one_of("partition_date", latest))
+    stored = warehouse.raw.read_hours(is_one_of("date_utc", changed))
+    kept = stored.where(~is_one_of("partition_date", latest))
     hours = stage_observations(kept.unionByName(incoming), warehouse.cities())
     warehouse.fact.replace_days(hours, changed)
     refresh_marts(warehouse, changed)
     warehouse.raw.replace_days(incoming, latest)
+    logger.info("restated %s", ", ".join(map(str, latest)))
 
 
 def _summarize(warehouse: Warehouse, hours: DataFrame, flags: DataFrame) -> DataFrame:

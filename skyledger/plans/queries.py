@@ -185,8 +185,7 @@ def incremental_mart_refresh(
 
 def _recovered(spark: SparkSession, data_dir: str, today: date) -> Sandbox:
     data = Dataset(spark, data_dir)
-    box = Sandbox(data)
-    box.warehouse = Warehouse.scratch(spark)
+    box = Sandbox(data, blank=True)
     box.load_landing()
     recover(box.landing, box.warehouse, data.cities.read(), today)
     return box

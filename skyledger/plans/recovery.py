@@ -18,7 +18,7 @@ from skyledger.sources.warehouse import Warehouse
 def recover(
     landing: LandingZone, warehouse: Warehouse, cities: DataFrame, today: date
 ) -> list[ModelResult]:
-    """Restore every layer from the snapshots and the city list. Checks are recorded, not enforced."""
+    """Restore every layer from the snapshots and the city list. Failed checks only warn."""
     concurrently(
         warehouse.spark,
         lambda: warehouse.seed.overwrite(cities.select(schemas.CITY.names)),

@@ -12,12 +12,15 @@ from skyledger.sources.warehouse import Warehouse
 
 
 class Sandbox:
-    """An empty landing zone and warehouse in scratch space, to run jobs on a dataset's tables."""
+    """An empty landing zone and warehouse in scratch space, to run jobs on a dataset's tables.
 
-    def __init__(self, data: Dataset):
+    The warehouse reads the dataset's city list in place, unless it is to be wholly ``blank``.
+    """
+
+    def __init__(self, data: Dataset, blank: bool = False):
         self.data = data
         self.landing = LandingZone(data.spark, scratch_folder(data.spark, "landing"))
-        self.warehouse = Warehouse.scratch(data.spark, seed=data.cities)
+        self.warehouse = Warehouse.scratch(data.spark, seed=None if blank else data.cities)
 
     def load_landing(self) -> None:
         self.landing.land(self.data.landed.read())

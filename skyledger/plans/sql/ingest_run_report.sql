@@ -1,6 +1,10 @@
 WITH answers AS {{request_answers}},
 sent AS (
-    SELECT run_id, count(*) AS asked, count(response_id) AS answered, count(*) FILTER (accepted) AS good
+    SELECT
+        run_id,
+        count(*) AS asked,
+        count(response_id) AS answered,
+        count(*) FILTER (accepted) AS good
     FROM answers LEFT JOIN {{payload_validate}} USING (response_id)
     GROUP BY run_id
 ),

@@ -29,7 +29,7 @@ def plausible(measure: str) -> Column:
 def implausible_values(hours: DataFrame) -> DataFrame:
     """One row per staged value that is ``too_low``, ``too_high`` or a code ``not_accepted``."""
     problems = {
-        name: F.when(F.col(name) < low, "too_low").when(in_range(name, low, high).broken, "too_high")
+        name: F.when(F.col(name) < low, "too_low").when(F.col(name) > F.lit(high), "too_high")
         for name, (low, high) in VALID_RANGES.items()
     }
     unknown_code = accepted(WEATHER_CODE, VALID_WEATHER_CODES).broken

@@ -26,7 +26,8 @@ offences (offended) AS (
     UNION ALL
     SELECT 'null_rate' FROM {{check_null_rate}}
     UNION ALL
-    SELECT 'relationship:date_utc' FROM hours WHERE date_utc NOT BETWEEN '2026-07-01' AND '2026-09-20'
+    SELECT 'relationship:date_utc' FROM hours
+    WHERE date_utc NOT BETWEEN '2026-07-01' AND '2026-09-20'
     UNION ALL
     SELECT 'range:latitude' FROM cities WHERE abs(latitude) > 90
     UNION ALL

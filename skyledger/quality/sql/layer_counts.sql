@@ -2,7 +2,8 @@ WITH snapshots AS (FROM landed_rows WHERE snapshot_path LIKE '%.parquet'),
 days AS (
     SELECT
         due AS date_utc,
-        (SELECT count(DISTINCT snapshot_path) FROM snapshots WHERE partition_date = due) AS snapshots,
+        (SELECT count(DISTINCT snapshot_path) FROM snapshots WHERE partition_date = due)
+            AS snapshots,
         (SELECT count(*) FROM weather_observations WHERE partition_date = due) AS raw_rows,
         (SELECT count(*) FROM {{stg_hourly_observations}} WHERE date_utc = due) AS fact_rows,
         (SELECT count(*) FROM {{daily_weather_summary}} WHERE date_utc = due) AS summary_rows,

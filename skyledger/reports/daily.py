@@ -17,9 +17,8 @@ from skyledger.functions.labels import (
     weather_label,
 )
 from skyledger.functions.numbers import number_text, signed_text
-from skyledger.models.anomalies import flag_count
 from skyledger.models.dimensions import with_zone
-from skyledger.models.summary import score_and_summarize
+from skyledger.models.summary import summarize_counted_hours
 from skyledger.operators.skew import TICKET, salted_lookup
 from skyledger.reports.overview import latest_dates
 from skyledger.schemas import DAY_KEY, HOUR_KEY
@@ -38,15 +37,18 @@ def location_day(rows: DataFrame, location_id: str, day: date) -> DataFrame:
 
 
 def daily_report(hours: DataFrame, locations: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each summary row with its labels and the chart's series, one element per observed hour."""
+    """Each summary row with its labels and the chart's series, one element per observed hour.
+
+    ``hours`` carry their ``flag_count``.
+    """
     point = F.struct(
         "hour_ts_utc",
         "temperature_c",
         "apparent_temperature_c",
-        F.when(flag_count() > 0, F.hour("hour_ts_utc")).alias("flag_hour"),
+        F.when(F.col("flag_count") > 0, F.hour("hour_ts_utc")).alias("flag_hour"),
     )
     chart = F.sort_array(F.collect_list(point))
-    days = score_and_summarize(hours, locations, calendar, chart=chart)
+    days = summarize_counted_hours(hours, locations, calendar, chart=chart)
     times = F.col("chart.hour_ts_utc")
     return days.join(with_zone(locations), "location_id").select(
         *schemas.SUMMARY.names,

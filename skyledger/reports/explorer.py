@@ -115,7 +115,8 @@ def answer_explorer(requests: DataFrame, flags: DataFrame, limit: int = PAGE_SIZ
         return lists.join(histories, "list", "left")
 
     first, last = F.col("first"), F.col("last")
-    stretches = salted_lookup(_parse_requests(requests), "request_id", ["list"], with_history).select(
+    asked = _parse_requests(requests)
+    stretches = salted_lookup(asked, "request_id", ["list"], with_history).select(
         "request_id",
         "list",
         F.when(F.isnotnull("list"), _flags_on(lambda day: day.between(first, last))).alias("total"),

@@ -25,7 +25,7 @@ def weather_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_daily(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Every location's days: summary figures, labels and the hourly chart series."""
     models = Models.read(spark, data_dir, today)
-    return daily.daily_report(models.hours, models.locations, models.calendar)
+    return daily.daily_report(models.counted_hours(), models.locations, models.calendar)
 
 
 def report_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:

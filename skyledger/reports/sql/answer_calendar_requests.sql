@@ -1,6 +1,10 @@
 WITH summary AS {{daily_weather_summary}},
 located AS (
-    SELECT request_id, report_month, today, coalesce(city_id, (SELECT min(city_id) FROM cities)) AS shown
+    SELECT
+        request_id,
+        report_month,
+        today,
+        coalesce(city_id, (SELECT min(city_id) FROM cities)) AS shown
     FROM {{dated_requests}} LEFT JOIN cities ON city_id = location_id
     WHERE regexp_full_match(report_month, '\d{4}-(0?[1-9]|1[012])') IS NOT FALSE
 ),

@@ -4,7 +4,7 @@ WITH parsed AS (
         *,
         timezone('UTC', requested_at)::DATE AS today,
         [report_date, date_from, date_to] AS texts,
-        [if(try_cast(t AS DATE)::TEXT = t AND len(t) = 10, try_cast(t AS DATE), NULL) FOR t IN texts]
+        [if(t SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(t AS DATE), NULL) FOR t IN texts]
             AS dates
     FROM report_requests
 )

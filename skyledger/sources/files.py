@@ -27,10 +27,16 @@ class FileStore:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, less the hidden ones; empty if it doesn't exist."""
-        if not self.exists(folder):
-            return []
-        found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(self._visible_names(folder))
+
+    def any_name(self, folder: str) -> str | None:
+        """One of the ``names``, without fetching the rest."""
+        return next(self._visible_names(folder), None)
+
+    def _visible_names(self, folder: str) -> Iterator[str]:
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+        found = (entry.getPath().getName() for entry in entries)
+        return (name for name in found if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
         if not self._system.mkdirs(self._path(folder)):

@@ -67,6 +67,17 @@ def run_snapshot_path() -> Column:
     )
 
 
+def scanned_snapshot_path() -> Column:
+    """The ``snapshot_path`` of a row that is being read from the landing zone's files."""
+    stored_at = F.regexp_extract(
+        "_metadata.file_path", r"/(year=\d+/month=\d+/day=\d+/[^/]+)(?:/[^/]+)?\z", 1
+    )
+    name = F.substring_index(stored_at, "/", -1)
+    # The file's URI encodes the already encoded name once more.
+    unescaped = F.url_decode(F.url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1))))
+    return F.when(name.startswith(_ESCAPED), unescaped).otherwise(stored_at).alias("snapshot_path")
+
+
 def snapshot_sizes(rows: DataFrame) -> dict[Snapshot, int]:
     """The number of rows under each ``partition_date`` and ``snapshot_path``."""
     sizes = rows.groupBy(SNAPSHOT_KEY).count().collect()
@@ -126,14 +137,7 @@ class LandingZone:
         """Like ``read``, with each row's ``snapshot_path`` in front."""
         if not snapshots:
             return local_table(self.spark, [], schemas.LANDED)
-        stored_at = F.regexp_extract(
-            "_metadata.file_path", r"/(year=\d+/month=\d+/day=\d+/[^/]+)(?:/[^/]+)?\z", 1
-        )
-        name = F.substring_index(stored_at, "/", -1)
-        # The file's URI encodes the already encoded name once more.
-        unescaped = F.url_decode(F.url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1))))
-        path = F.when(name.startswith(_ESCAPED), unescaped).otherwise(stored_at)
-        return self.read(snapshots).select(path.alias("snapshot_path"), "*")
+        return self.read(snapshots).select(scanned_snapshot_path(), "*")
 
     def land(self, rows: DataFrame, offers: Mapping[Snapshot, int] | None = None) -> list[Receipt]:
         """Store raw rows under their ``snapshot_path``, never changing a stored snapshot.
@@ -153,7 +157,7 @@ class LandingZone:
                 return "written"
             return "reused" if sizes.get(snapshot, 0) == offers[snapshot] else "refused"
 
-        return [Receipt(snapshot, outcome(snapshot), offers[snapshot]) for snapshot in sorted(offers)]
+        return [Receipt(offer, outcome(offer), size) for offer, size in sorted(offers.items())]
 
     def _write(self, rows: DataFrame, snapshots: list[Snapshot]) -> None:
         """Write all snapshots in one job, then move each one into place."""

@@ -5,7 +5,7 @@ from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,11 +64,15 @@ class Source:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read_spread(self) -> DataFrame:
-        """Like ``read``, for heavy work per row: a table of few row groups is dealt to all cores."""
+        """Like ``read``, for heavy work per row: a few row groups are dealt out to all cores."""
         cores = self.spark.sparkContext.defaultParallelism
         few = self._files.size(self.path) < cores * _ROW_GROUP_BYTES
         return self.read().repartition(cores) if few else self.read()
 
+    def read_hours(self, on_dates: Column) -> DataFrame:
+        """The rows whose hour's ``date_utc`` meets a condition, wherever they are filed."""
+        return self._keep_hours(self.read(), on_dates)
+
     def read_if_present(self) -> DataFrame:
         """The table's rows; none if it was never written."""
         return self.read() if self.exists() else self._no_rows()
@@ -86,6 +90,9 @@ class Source:
             {"path": self._files.qualified(self.path)},
         )
 
+    def _keep_hours(self, rows: DataFrame, on_dates: Column) -> DataFrame:
+        return self._project(rows.withColumn("date_utc", F.to_date("hour_ts_utc")).where(on_dates))
+
     def _project(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
 
@@ -146,10 +153,10 @@ class DayTable(Source):
         reader = self.spark.read.schema(self._layout).option("basePath", self.path)
         return self._project(reader.parquet(*folders))
 
-    def read_hours(self, dates: Collection[date]) -> DataFrame:
-        """The rows whose hour falls on one of ``dates``, whichever day they are filed under."""
+    def read_hours(self, on_dates: Column) -> DataFrame:
         rows = self.spark.read.schema(self._layout).parquet(self.path)
-        return self._project(rows.where(is_one_of("date_utc", dates)))
+        # Files from another writer may lack the date, so those go by their hours alone.
+        return self._keep_hours(rows.where(on_dates | F.isnull("date_utc")), on_dates)
 
     def row_counts(self, days: Collection[date]) -> dict[date, int]:
         """How many rows each of some days has, 0 if it isn't stored."""
@@ -249,8 +256,8 @@ class DayTable(Source):
         return f"{self.path}/{self.day}={day.isoformat()}"
 
     def _file_of(self, day: date) -> str | None:
-        names = self._files.names(self._folder(day))
-        return f"{self._folder(day)}/{names[0]}" if names else None
+        name = self._files.any_name(self._folder(day))
+        return name and f"{self._folder(day)}/{name}"
 
 
 class BatchLog(Source):

@@ -126,8 +126,8 @@ class Warehouse:
 
         Call it again after a job has added days.
         """
-        stored = (self.raw, self.dim_location, self.dim_date, self.fact, self.anomalies, self.summary)
-        for table in stored:
+        dimensions = (self.dim_location, self.dim_date)
+        for table in (self.raw, *dimensions, self.fact, self.anomalies, self.summary):
             layer, _, name = table.path.removeprefix(f"{self.folder}/").partition("/")
             if table.path.startswith(f"{self.folder}/") and table.exists():
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")

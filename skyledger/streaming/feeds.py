@@ -35,7 +35,9 @@ def replay(source: Source, arrival: str, batches: int = REPLAY_BATCHES) -> DataF
     return watch(source, math.ceil(len(source.read().inputFiles()) / batches))
 
 
-def catch_up(stream: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append") -> None:
+def catch_up(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append"
+) -> None:
     """Handle all that has arrived since ``checkpoint`` was last used, batch by batch, and stop."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()

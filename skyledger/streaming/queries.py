@@ -54,7 +54,8 @@ def stream_location_freshness(
 ) -> DataFrame:
     """Each location's last load, and whether it is stale or silent."""
     data = Dataset(spark, data_dir)
-    return monitor_freshness(Warehouse.over(data), replay(data.raw, "ingested_at_utc"), as_of).read()
+    arrivals = replay(data.raw, "ingested_at_utc")
+    return monitor_freshness(Warehouse.over(data), arrivals, as_of).read()
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from skyledger import schemas
 from skyledger.plans.marts import restate_days
-from skyledger.sources.landing import LandingZone
+from skyledger.sources.landing import LandingZone, scanned_snapshot_path, snapshot_sizes
 from skyledger.sources.tables import Source
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feeds import catch_up, watch
@@ -15,12 +15,15 @@ def follow_landing_zone(
 ) -> None:
     """Restate the day of every snapshot that has landed since the last call.
 
-    An arrival only says which day to look at. The day is then restated from its latest whole
-    snapshot, so it doesn't matter if an older one comes late or if one is split over batches.
+    An arrival only says where to look. If it is its day's latest snapshot, that is read whole, so
+    it doesn't matter if its files are split over batches. An older snapshot changes nothing.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        restate_days(landing, warehouse, [day for (day,) in batch.distinct().collect()])
+        arrived = snapshot_sizes(batch).keys()
+        latest = landing.latest(snapshot.day for snapshot in arrived)
+        restate_days(landing, warehouse, [day for day in latest if latest[day] in arrived])
 
-    arrivals = watch(Source(landing.spark, landing.pattern, schemas.RAW), files_per_batch)
-    catch_up(arrivals.select("partition_date"), handle, warehouse.checkpoint("refresh"))
+    rows = watch(Source(landing.spark, landing.pattern, schemas.RAW), files_per_batch)
+    arrivals = rows.select("partition_date", scanned_snapshot_path())
+    catch_up(arrivals, handle, warehouse.checkpoint("refresh"))

@@ -10,8 +10,7 @@ WITH routes AS (
 )
 SELECT
     response_id,
-    CASE WHEN fault IS NOT NULL THEN 'quarantine' WHEN outcome = 'json' THEN 'decoded' ELSE 'retry' END
-        AS destination,
+    if(fault IS NOT NULL, 'quarantine', if(outcome = 'json', 'decoded', 'retry')) AS destination,
     fault AS reason,
     count(hour_ts_utc) AS rows_written
 FROM routes LEFT JOIN {{payload_decode}} USING (response_id)

@@ -49,7 +49,8 @@ def test_a_missing_hour_ends_a_stuck_run():
         for no in range(20, 44)
         if no != 32
     ]
-    assert rows_of(stuck_runs(staged(rows))) == [("ash", "wind_speed_kmh", at(0, 20), at(1, 7), 12, 9)]
+    runs = rows_of(stuck_runs(staged(rows)))
+    assert runs == [("ash", "wind_speed_kmh", at(0, 20), at(1, 7), 12, 9.0)]
 
 
 def test_episodes_end_at_a_gap_or_a_turn_but_not_at_midnight():

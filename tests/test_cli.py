@@ -19,7 +19,7 @@ def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path, capsys):
     assert run("reconcile", "warehouse landing data", "--today=2026-07-03") == 1
     assert capsys.readouterr().out == "restated\t2026-07-01\nfailed\t2026-07-02\n"
 
-    statement = """SELECT hours_observed, (SELECT count(*) FROM raw.weather_observations) AS raw_rows
+    statement = """SELECT hours_observed, (SELECT count(*) FROM raw.weather_observations) AS size
         FROM marts.daily_weather_summary JOIN core.dim_location USING (location_id)
         WHERE date_utc = '2026-07-01'"""
     assert run("sql", "warehouse output", f"--statement={statement}") == 0

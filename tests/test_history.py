@@ -93,7 +93,10 @@ def test_each_change_of_a_flag_gets_its_cause():
         [row for name, sides in before_and_after.items() for row in noon_series(name, sides[side])]
         for side in (0, 1)
     )
-    files = {snapshot_path(n): [r for r in after if r["partition_date"] == day(n)] for n in (14, 15)}
+    files = {
+        snapshot_path(no): [row for row in after if row["partition_date"] == day(no)]
+        for no in (14, 15)
+    }
     changes = flag_changes(Restatement(raw(before), landed(files)), cities(*before_and_after))
     assert rows_of(changes, "location_id", "cause", "change_type") == [
         ("baseline_revised", "baseline_revised", "appeared"),
@@ -118,6 +121,7 @@ def test_planted_causes_are_told_apart():
         for name, value in final.items()
         if name != "weather_event"
     ]
-    causes = flag_causes(Restatement(rows, landed({snapshot_path(100): refetched})), cities(*series))
+    restatement = Restatement(rows, landed({snapshot_path(100): refetched}))
+    causes = flag_causes(restatement, cities(*series))
     found = rows_of(causes, "location_id", "cause", "settled")
     assert found == [(name, name, name != "weather_event") for name in sorted(series)]

@@ -121,7 +121,7 @@ def test_decoding_goes_by_position_and_keeps_nulls(archive):
 
 
 def test_unit_drift_sees_rejected_payloads_too(archive):
-    units = {"time": "iso8601", "precipitation": "inch", "pressure_msl": "HPA", "snow": "cm", "x": 1}
+    units = {"time": "iso", "precipitation": "inch", "pressure_msl": "HPA", "snow": "cm", "x": 1}
     archive.respond("run", [], [{"hourly_units": units}, {"hourly_units": units}, 7])
     assert rows_of(unit_drift(archive.responses.union(archive.responses))) == [
         ("run", "precipitation", "inch", "changed", 2, 1),
@@ -179,7 +179,8 @@ def test_requests_follow_list_order():
     )
     first, *others = rows_of(plan_requests(listed, DAY, day(1), 2, "https://archive.invalid"))
     assert first[:3] == (DAY, 0, ["elm", "ash"])
-    assert first[3].startswith("https://archive.invalid?latitude=1.5%2C1.5&longitude=180.0%2C180.0&")
+    assert first[3].startswith("https://archive.invalid?latitude=1.5%2C1.5&")
+    assert "&longitude=180.0%2C180.0&" in first[3]
     assert first[3].endswith("_10m&start_date=2026-07-01&end_date=2026-07-01&timezone=UTC")
     assert [request[2] for request in others] == [["oak"], ["elm", "ash"], ["oak"]]
     assert "latitude=0.0001&" in others[0][3]

@@ -193,7 +193,8 @@ def test_twenty_days_with_one_outlier_that_a_revision_takes_back(landing, wareho
         temperatures = [55 if (no, hour) == (19, 14) else hour + no % 3 for hour in range(24)]
         archive.good_run(f"run{no}", fetched, names, instant(20), temperature_2m=temperatures)
     backfill(landing, warehouse, archive.responses, archive.runs, days, today)
-    assert rows_of(warehouse.anomalies.read(), *schemas.HOUR_KEY) == [(n, at(19, 14)) for n in names]
+    flagged = rows_of(warehouse.anomalies.read(), *schemas.HOUR_KEY)
+    assert flagged == [(name, at(19, 14)) for name in names]
     assert rows_of(check_warehouse(warehouse), "passed") == [(True,)] * 52
 
     morning = Archive()

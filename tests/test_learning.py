@@ -59,7 +59,8 @@ def test_the_wind_fit_is_a_peak_of_the_likelihood():
         "steady": 290 + dice.random(400),
     }
     unfit = {"stuck": [5.0, 6.0] * 200, "short": series["steady"][:335]}
-    fits = {row[0]: row for row in fit_wind_speeds(hourly("wind_speed_10m", series | unfit)).collect()}
+    hours = hourly("wind_speed_10m", series | unfit)
+    fits = {row.location_id: row for row in fit_wind_speeds(hours).collect()}
     assert fits.keys() == series.keys()
     assert (fits["usual"].shape, fits["usual"].scale_kmh) == pytest.approx((2, 15), rel=0.05)
     for name, fit in fits.items():
@@ -117,7 +118,8 @@ def test_no_other_rain_tail_is_likelier():
 
 def test_with_few_distinct_climates_each_is_its_own_cluster():
     series = {"ash": [1, 2], "twin": [1, 2], "elm": [5, 9], "one hour": [3], "faulty": [99, 99]}
-    found = rows_of(cluster_locations(hourly("temperature_2m", series)), "location_id", "cluster_id")
+    hours = hourly("temperature_2m", series)
+    found = rows_of(cluster_locations(hours), "location_id", "cluster_id")
     assert found == [("ash", 0), ("elm", 1), ("twin", 0)]
 
 

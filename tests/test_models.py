@@ -72,7 +72,8 @@ def test_which_readings_are_flagged():
 
 
 def test_an_outlier_stays_in_later_baselines_and_other_hours_stay_out():
-    rows = [*noon_series("ash", [*CALM, 50.0, 14.0]), reading("ash", at(16, 13), temperature_2m=99.0)]
+    other_hour = reading("ash", at(16, 13), temperature_2m=99.0)
+    rows = [*noon_series("ash", [*CALM, 50.0, 14.0]), other_hour]
     assert rows_of(find_anomalies(staged(rows)), "hour_ts_utc", "z_score") == [(at(15, 12), 40.0)]
 
 

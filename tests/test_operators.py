@@ -134,7 +134,7 @@ def test_nearest_neighbours_equal_comparing_all_pairs(spark, settings):
     dice = random.Random(3)
     sites = [(dice.gauss(50, 1e-4), dice.gauss(10, 1e-4)) for _ in range(80)]
     sites += [(dice.uniform(40, 60), dice.uniform(0, 20)) for _ in range(120)]
-    sites += [(dice.uniform(-2, 2), dice.choice([-1, 1]) * dice.uniform(178, 180)) for _ in range(20)]
+    sites += [(dice.uniform(-2, 2), side * dice.uniform(178, 180)) for side in (-1, 1) * 10]
     sites += [(dice.uniform(88, 90), dice.uniform(-180, 180)) for _ in range(20)]
     sites += [(45.0, 5.0)] * 30 + [(-60.0, 0.0), (-90.0, 0.0), (-90.0, 77.0)]
     points = {f"p{no:03}": site for no, site in enumerate(sites)}
@@ -142,7 +142,8 @@ def test_nearest_neighbours_equal_comparing_all_pairs(spark, settings):
     rows = [(name, *site) for name, site in points.items()] + off_globe
 
     def by_all_pairs(name):
-        others = ((round(distance_km(points[name], site), 6), other) for other, site in points.items())
+        here = points[name]
+        others = ((round(distance_km(here, site), 6), other) for other, site in points.items())
         return [other for km, other in sorted(others) if km <= 300 and other != name][:3]
 
     frame = local_table(spark, rows, schema(name=STRING, latitude=DOUBLE, longitude=DOUBLE))

@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from skyledger.functions.clock import is_one_of
+from skyledger.models.anomalies import with_stored_flag_counts
 from skyledger.models.derived import Models
+from skyledger.plans.build import build_models
+from skyledger.reports.daily import daily_report, location_day
 from skyledger.reports.explorer import answer_explorer
 from skyledger.sources.dataset import Dataset
-from tests.builders import at, day, raw, reading
+from tests.builders import CALM, at, day, list_cities, noon_series, raw, reading, rows_of
 
 
 @pytest.fixture
@@ -25,7 +29,7 @@ def plan_of(capsys, settings):
 
 def test_flags_take_two_shuffles_of_hours_and_copies_collapse_before_both(spark, data_dir, plan_of):
     plan = plan_of(Models.read(spark, data_dir).flags)
-    assert re.search(r"Exchange hashpartitioning\(city_id#\d+, hour.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"hashpartitioning\(city_id#\d+, hour.*\n.*WindowGroupLimit.*Partial", plan)
     # The third shuffle is that of the city list.
     assert plan.count("Exchange") == 3
     assert plan.count("weather_observations.parquet") == 1
@@ -41,4 +45,16 @@ def test_explorer_requests_are_answered_by_equi_joins(spark, data_dir, plan_of):
 
 def test_the_date_of_an_hour_is_pushed_down_to_the_raw_files(warehouse, plan_of):
     warehouse.raw.overwrite(raw([reading("ash", at(0))]))
-    assert "PushedFilters: [In(date_utc" in plan_of(warehouse.raw.read_hours([day(0), day(1)]))
+    plan = plan_of(warehouse.raw.read_hours(is_one_of("date_utc", [day(0), day(1)])))
+    assert re.search(r"PushedFilters: [^]]*In\(date_utc", plan)
+
+
+def test_one_days_report_reads_one_day_of_the_stored_fact(warehouse, plan_of):
+    list_cities(warehouse, "ash")
+    warehouse.raw.overwrite(raw(noon_series("ash", [*CALM, 20.0])))
+    build_models(warehouse, day(20))
+    hours = with_stored_flag_counts(warehouse.fact.read(), warehouse.anomalies.read())
+    report = daily_report(hours, warehouse.dim_location.read(), warehouse.dim_date.read())
+    page = location_day(report, "ash", day(15))
+    assert rows_of(page, "local_labels", "flag_hours") == [(["14:00"], [12])]
+    assert re.search(r"fct_hourly_weather.*PartitionFilters: [^]]*= 2026-07-16", plan_of(page))

@@ -68,7 +68,7 @@ def test_missing_short_and_overflowing_days_fail():
 
 def test_freshness_turns_at_36_and_48_hours():
     loads = raw(reading("ash", at(0), ingested_at_utc=instant(0, hour)) for hour in (1, 50.5))
-    statuses = [status for _, status in rows_of(freshness_history(loads, day(3)), "as_of", "status")]
+    statuses = [hour.status for hour in freshness_history(loads, day(3)).sort("as_of").collect()]
     assert statuses == ["fail"] + ["pass"] * 36 + ["warn"] * 12 + ["fail"] * 2 + ["pass"] * 22
 
 

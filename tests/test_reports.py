@@ -79,7 +79,7 @@ def test_notes_are_in_variable_order_and_local_time(some_flags, locations):
         (FlagFilter(date_from=day(49)), [], 0),
     ],
 )
-def test_the_explorer_filters_but_counts_beyond_its_page(some_flags, locations, wanted, scores, total):
+def test_the_explorer_counts_beyond_its_page(some_flags, locations, wanted, scores, total):
     page = explore(some_flags, locations, wanted, limit=2)
     found = rows_of(page, "row_no", "z_score", "total", "first_flag_date", "last_flag_date")
     assert found == [(no, z, total, day(40), day(48)) for no, z in enumerate(scores, start=1)]
@@ -94,7 +94,7 @@ def test_the_explorer_rejects_unknown_choices(unknown):
 def test_explorer_answers_equal_filtering_for_each_request():
     dice = random.Random(5)
     keys = {
-        (dice.choice("abc"), at(dice.randrange(8), dice.randrange(3)), dice.choice(SCORED_VARIABLES))
+        (dice.choice("abc"), at(0, dice.randrange(0, 192, 8)), dice.choice(SCORED_VARIABLES))
         for _ in range(200)
     }
     mart = [flag(name, hour, dice.choice([-4.0, 4.0]), variable) for name, hour, variable in keys]
@@ -148,7 +148,8 @@ def test_a_month_is_whole_weeks_without_counts_for_the_future(summary, locations
     grids = month_grids(summary, locations, today=day(47))
     august = grids.where("location_id = 'ash' AND report_month = '2026-08'")
     cells = rows_of(august, "cell_date", "week_no", "day_of_week", "in_month")
-    assert (cells[0], cells[-1]) == ((date(2026, 7, 27), 1, 1, False), (date(2026, 9, 6), 6, 7, False))
+    assert cells[0] == (date(2026, 7, 27), 1, 1, False)
+    assert cells[-1] == (date(2026, 9, 6), 6, 7, False)
     shaded = august.where("heat_class != 'nodata'")
     assert rows_of(shaded, "cell_date", "is_today", "heat_class") == [(day(47), True, "c0")]
 

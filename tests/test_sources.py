@@ -109,11 +109,14 @@ def test_a_failed_replacement_leaves_the_day_as_it_was(warehouse):
     assert rows_of(warehouse.raw.read(), "city_id") == [("ash",)]
 
 
-def test_hours_are_found_under_whichever_day_they_are_filed(warehouse):
-    rows = [reading("ash", at(0)), reading("elm", at(0), partition_date=day(9)), reading("oak", at(9))]
-    warehouse.raw.overwrite(raw(rows))
-    assert warehouse.raw.read().columns == schemas.RAW.names
-    assert rows_of(warehouse.raw.read_hours([day(0)]), "city_id") == [("ash",), ("elm",)]
+def test_hours_are_found_wherever_and_by_whomever_they_were_filed(warehouse):
+    misfiled = reading("elm", at(0), partition_date=day(9))
+    warehouse.raw.overwrite(raw([misfiled, reading("oak", at(9))]))
+    other_writer = raw([reading("ash", at(0)), reading("yew", at(1))]).write.mode("append")
+    other_writer.partitionBy("partition_date").parquet(warehouse.raw.path)
+    found = warehouse.raw.read_hours(F.col("date_utc") == day(0))
+    assert found.columns == schemas.RAW.names
+    assert rows_of(found, "city_id") == [("ash",), ("elm",)]
 
 
 def test_a_snapshot_is_written_once(landing):
@@ -187,7 +190,8 @@ def test_the_city_list_survives_csv(spark, tmp_path):
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    assert Path(scratch_folder(spark, "test")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert Path(scratch_folder(spark, "test")).parent == shared
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
