@@ -1,7 +1,7 @@
 """The command line: ``python -m skyledger <job> ...``, or this file under ``spark-submit``.
 
 Each job prints its report and exits with 1 if a day, model or check failed, so that whatever
-launched it can raise an alert.
+launched it can raise an alert. It exits with 2 if it refuses what it was asked to do.
 """
 
 import argparse
@@ -20,6 +20,7 @@ from skyledger.session import apply_default_settings
 from skyledger.sources.city_list import read_city_list
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.landing import LandingZone
+from skyledger.sources.sql_access import register_tables
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.refresh import follow_landing_zone
 
@@ -161,7 +162,7 @@ class Jobs:
 
     def sql(self, warehouse: Warehouse, statement: str, output: str | None = None) -> bool:
         """Run SQL over the warehouse's tables."""
-        warehouse.register_tables()
+        register_tables(warehouse)
         return _deliver(self.spark.sql(statement), output)
 
     def query(self, name: str, data: Dataset, output: str | None = None) -> bool:
@@ -186,6 +187,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="skyledger", description="Hourly weather on Spark.")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in vars(Jobs).items():
         if not name.startswith("_"):
@@ -196,10 +198,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    spark = apply_default_settings(SparkSession.builder.appName("skyledger").getOrCreate())
+    builder = SparkSession.builder.appName("skyledger")
+    spark = builder.config("spark.ui.enabled", options.pop("ui")).getOrCreate()
+    apply_default_settings(spark)
     for name in options.keys() & _FOLDERS.keys():
         options[name] = _FOLDERS[name](spark, options[name])
-    return 0 if options.pop("job")(Jobs(spark), **options) else 1
+    try:
+        return 0 if options.pop("job")(Jobs(spark), **options) else 1
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.exit(2, f"skyledger: {refusal}\n")
 
 
 if __name__ == "__main__":

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
@@ -74,7 +74,7 @@ def cluster_locations(hours: DataFrame, clusters: int = REGIMES) -> DataFrame:
 
 
 def classify_zones(hours: DataFrame, cities: DataFrame) -> DataFrame:
-    """Predict every observed city's climate zone by Gaussian naive Bayes over its features.
+    """Predict every observed city's climate zone by logistic regression over its features.
 
     Only the labels of the ``train`` split are learned from. ``test`` cities show how well that
     works, and ``unlabelled`` ones get a proposal.
@@ -93,6 +93,7 @@ def classify_zones(hours: DataFrame, cities: DataFrame) -> DataFrame:
     if len(indexer.labels) < 2:
         only = F.lit(next(iter(indexer.labels), None)).cast("string")
         return described.select(*labels.columns, only.alias("predicted_zone"))
-    model = NaiveBayes(modelType="gaussian").fit(indexer.transform(train))
+    regression = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4)
+    model = regression.fit(indexer.transform(train))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_zone", labels=indexer.labels)
     return naming.transform(model.transform(vectors)).select(*labels.columns, "predicted_zone")

@@ -27,7 +27,9 @@ def nearest_neighbours(points: DataFrame, id_column: str, count: int, max_km: fl
     They are listed nearest first, and ties go to the smaller id. Points that aren't on the globe
     are left out on both sides.
     """
-    placed = points.where(on_globe(*_SITE)).select(id_column, *_SITE)
+    # All longitudes of a pole are one site.
+    meridian = F.when(F.abs("latitude") == 90, 0.0).otherwise(F.col("longitude")).alias("longitude")
+    placed = points.where(on_globe(*_SITE)).select(id_column, "latitude", meridian)
     # Points at one site share a search, which finds one more point than needed: the asker.
     wanted = count + 1
     candidates = top_per_group(placed.toDF("candidate", *_SITE), _SITE, ["candidate"], wanted, "no")

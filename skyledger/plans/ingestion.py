@@ -129,6 +129,6 @@ def publish(landing: LandingZone, warehouse: Warehouse, days: Collection[date])
         .groupBy("partition_date")
         .agg(F.max("snapshot_path"))
     )
-    snapshots = [Snapshot(*row) for row in latest.collect()]
+    snapshots = {day: Snapshot(day, path) for day, path in latest.collect()}
     warehouse.raw.create()
-    warehouse.raw.replace_days(landing.read(snapshots), [snapshot.day for snapshot in snapshots])
+    warehouse.raw.replace_days(landing.read(snapshots.values()), snapshots, by_day=True)

@@ -70,7 +70,7 @@ def restate_days(landing: LandingZone, warehouse: Warehouse, days: Collection[da
     hours = stage_observations(kept.unionByName(incoming), warehouse.cities())
     warehouse.fact.replace_days(hours, changed)
     refresh_marts(warehouse, changed)
-    warehouse.raw.replace_days(incoming, latest)
+    warehouse.raw.replace_days(incoming, latest, by_day=True)
     logger.info("restated %s", ", ".join(map(str, latest)))
 
 

@@ -29,7 +29,7 @@ def derive_days(
     if missing := sorted(set(days) - latest.keys()):
         raise FileNotFoundError(f"no snapshot has landed for {', '.join(map(str, missing))}")
     warehouse.raw.create()
-    warehouse.raw.replace_days(landing.read(latest.values()), days)
+    warehouse.raw.replace_days(landing.read(latest.values()), days, by_day=True)
     return warehouse.raw.row_counts(days)
 
 

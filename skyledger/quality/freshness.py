@@ -29,6 +29,7 @@ def freshness_history(raw: DataFrame, today: date, start: date = HISTORY_START)
         F.max("ingested_at_utc").alias("load")
     )
     hours = raw.sparkSession.range(first, last + 1, numPartitions=1).toDF("hour")
+    # This window is not partitioned, but it holds just the hours of the range.
     history = hours.join(loads, "hour", "left").select(
         F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("as_of"),
         F.max("load").over(Window.orderBy("hour")).alias("last_load"),

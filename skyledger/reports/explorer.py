@@ -68,6 +68,7 @@ def explore(
     matching = wanted.apply(flags)
     day = F.to_date("hour_ts_utc")
     span = F.struct(F.min(day).alias("first_flag_date"), F.max(day).alias("last_flag_date"))
+    # The page is cut before it is numbered, so the one window holds at most `limit` rows.
     page = matching.orderBy(_newest_first()).limit(limit)
     return (
         page.withColumn("row_no", F.row_number().over(Window.orderBy(_newest_first())))

@@ -77,19 +77,6 @@ class Source:
         """The table's rows; none if it was never written."""
         return self.read() if self.exists() else self._no_rows()
 
-    def register(self, name: str) -> None:
-        """Enter the table in the session's catalog as an external table, if it isn't there yet."""
-        self._create_external(name, self.schema)
-        self.spark.catalog.refreshTable(name)
-
-    def _create_external(self, name: str, schema: StructType, partitioning: str = "") -> None:
-        columns = schema.toDDL()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} "
-            "LOCATION :path",
-            {"path": self._files.qualified(self.path)},
-        )
-
     def _keep_hours(self, rows: DataFrame, on_dates: Column) -> DataFrame:
         return self._project(rows.withColumn("date_utc", F.to_date("hour_ts_utc")).where(on_dates))
 
@@ -140,7 +127,8 @@ class DayTable(Source):
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
-        return [date.fromisoformat(name.partition("=")[2]) for name in self._files.names(self.path)]
+        names = (name.partition("=") for name in self._files.names(self.path))
+        return [date.fromisoformat(value) for column, _, value in names if column == self.day]
 
     def read(self) -> DataFrame:
         return self._project(self.spark.read.schema(self._layout).parquet(self.path))
@@ -163,11 +151,6 @@ class DayTable(Source):
         dated = self._dated(self.read_days(days), self.schema)
         return dict.fromkeys(sorted(days), 0) | dict(dated.groupBy(self.day).count().collect())
 
-    def register(self, name: str) -> None:
-        visible = self.schema if self.day in self.schema.names else self._layout
-        self._create_external(name, visible, f"PARTITIONED BY ({self.day})")
-        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-
     def stored_schema(self) -> StructType:
         """The columns of the newest stored file; the declared ones while there is none."""
         newest = next((day for day in reversed(self.days()) if self._file_of(day)), None)
@@ -181,17 +164,19 @@ class DayTable(Source):
         """Replace the whole table."""
         self._write(self._dated(rows, self.schema), "static")
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date], by_day: bool = False) -> None:
         """Make ``days`` hold exactly their share of ``rows``, which may be none.
 
         Other days aren't touched. Spark swaps the new files in only after all tasks have
-        succeeded, so a failed job leaves every day as it was.
+        succeeded, so a failed job leaves every day as it was. Rows that are read from files already
+        laid out ``by_day`` are copied without a shuffle.
         """
         self._finish_merges()
         if not days:
             return
         old_files = {day: self._file_of(day) for day in self._stored(days)}
-        self._write(self._dated(rows, self.schema).where(is_one_of(self.day, days)), "dynamic")
+        rows = self._dated(rows, self.schema).where(is_one_of(self.day, days))
+        self._write(rows, "dynamic", by_day)
         # A dynamic overwrite skips a day that gets no rows, which shows in its files being left.
         for day, old_file in old_files.items():
             if old_file and self._files.exists(old_file):
@@ -242,8 +227,8 @@ class DayTable(Source):
         self._write(self.spark.read.schema(self._layout).parquet(f"{folder}/rows"), "dynamic")
         self._files.move(f"{folder}/_PENDING", f"{folder}/_DONE")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        _write_folders(rows, self.path, [self.day], mode)
+    def _write(self, rows: DataFrame, mode: str, by_day: bool = False) -> None:
+        _write_folders(rows if by_day else _rebalanced(rows, self.day), self.path, [self.day], mode)
 
     def _dated(self, rows: DataFrame, schema: StructType) -> DataFrame:
         rows = self._conform(rows, schema)
@@ -283,10 +268,14 @@ class BatchLog(Source):
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         numbered = self._conform(rows).withColumn("batch_no", F.lit(batch_no))
-        _write_folders(numbered, self.path, self._folders, "dynamic")
+        _write_folders(_rebalanced(numbered, *self._folders), self.path, self._folders, "dynamic")
+
+
+def _rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows arranged so that a small folder gets one file, and a large one many tasks."""
+    return rows.hint("rebalance", *columns)
 
 
 def _write_folders(rows: DataFrame, path: str, columns: list[str], mode: str) -> None:
-    # Rebalancing gives a small folder one file, and splits a large one over many tasks.
-    writer = rows.hint("rebalance", *columns).write.partitionBy(columns)
-    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
+    writer = rows.write.partitionBy(columns).mode("overwrite")
+    writer.option("partitionOverwriteMode", mode).parquet(path)

@@ -120,15 +120,3 @@ class Warehouse:
         view = f"{layer}__{name}"
         self.read(layer, name).createOrReplaceTempView(view)
         return self.spark.table(view)
-
-    def register_tables(self) -> None:
-        """Make the stored tables available to SQL as ``<layer>.<name>``, where they lie.
-
-        Call it again after a job has added days.
-        """
-        dimensions = (self.dim_location, self.dim_date)
-        for table in (self.raw, *dimensions, self.fact, self.anomalies, self.summary):
-            layer, _, name = table.path.removeprefix(f"{self.folder}/").partition("/")
-            if table.path.startswith(f"{self.folder}/") and table.exists():
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-                table.register(f"{layer}.{name}")

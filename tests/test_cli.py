@@ -25,11 +25,25 @@ def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path, capsys):
     assert run("sql", "warehouse output", f"--statement={statement}") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [(24, 24)]
 
+    elsewhere = f"--warehouse={tmp_path / 'other'}"
+    assert run("bootstrap", "cities", elsewhere) == 0
+    with pytest.raises(SystemExit, match="2"):
+        run("sql", "", elsewhere, f"--statement={statement}")
+    assert "already stands for" in capsys.readouterr().err
+
     assert run("query", "data", "--name=response_triage") == 0
     assert "|json " in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [[], ["build"], ["query", "--name=nonsense", "--data=."]])
-def test_incomplete_commands_are_usage_errors(arguments):
+@pytest.mark.parametrize(
+    "command",
+    [
+        "",
+        "build",
+        "query --name=nonsense --data=.",
+        "backfill --warehouse=. --landing=. --data=. --first=2026-08-02 --last=2026-08-01",
+    ],
+)
+def test_impossible_commands_are_refused(command):
     with pytest.raises(SystemExit, match="2"):
-        main(arguments)
+        main(command.split())

@@ -13,6 +13,7 @@ from skyledger.learning.wind import fit_wind_speeds
 from skyledger.models.derived import Models
 from skyledger.models.dimensions import location_dimension
 from skyledger.session import materialize
+from tests.brute_force import best_pareto_likelihood, pareto_likelihood
 from tests.builders import CALM, at, cities, city, day, noon_series, reading, rows_of, staged
 
 
@@ -72,25 +73,6 @@ def test_the_wind_fit_is_a_peak_of_the_likelihood():
         assert math.exp(-((fit.threshold_kmh / fit.scale_kmh) ** fit.shape)) == pytest.approx(0.001)
 
 
-def pareto_likelihood(excesses: np.ndarray, shape: float, scale: float) -> float:
-    stretched = shape * excesses / scale
-    if stretched.min() <= -1:
-        return -math.inf
-    return -math.log(scale) - (1 + 1 / shape) * np.log1p(stretched).mean()
-
-
-def best_pareto_likelihood(excesses: np.ndarray) -> float:
-    """Try many shapes, each with its best scale found by bisection."""
-    shapes = np.linspace(-0.5, 1, 3000)
-    low, high = np.maximum(-shapes * excesses.max(), 0), np.full(3000, 2 * excesses.max())
-    for _ in range(50):
-        scales = (low + high) / 2
-        pull = (excesses / (scales[:, None] + shapes[:, None] * excesses)).mean(axis=1)
-        too_small = (1 + shapes) * pull > 1
-        low, high = np.where(too_small, scales, low), np.where(too_small, high, scales)
-    return max(pareto_likelihood(excesses, *fit) for fit in zip(shapes, scales, strict=True))
-
-
 def test_no_other_rain_tail_is_likelier():
     dice = np.random.default_rng(10)
     series = {
