@@ -1,3 +1,8 @@
 """A Spark warehouse for hourly weather observations that arrive late and get revised."""
 
+import logging
+
 __version__ = "0.1.0"
+
+# The jobs log what they do, and the application decides whether that is shown.
+logging.getLogger(__name__).addHandler(logging.NullHandler())

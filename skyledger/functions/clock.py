@@ -6,7 +6,7 @@ Observed hours are UTC wall clocks (``timestamp_ntz``); ingestion times are inst
 
 import zoneinfo
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 from functools import cache
 
 from pyspark.sql import Column
@@ -43,6 +43,13 @@ def from_epoch_hours(hours: ColumnLike) -> Column:
     return F.timestamp_add("HOUR", hours, midnight(EPOCH))
 
 
+def instant_of(moment: datetime) -> Column:
+    """A moment as a constant. One without a zone would be read in this machine's, so is refused."""
+    if moment.tzinfo is None:
+        raise ValueError(f"the moment {moment} needs a time zone")
+    return F.lit(moment)
+
+
 def utc_date(instant: ColumnLike) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

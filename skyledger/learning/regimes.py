@@ -93,7 +93,7 @@ def classify_zones(hours: DataFrame, cities: DataFrame) -> DataFrame:
     if len(indexer.labels) < 2:
         only = F.lit(next(iter(indexer.labels), None)).cast("string")
         return described.select(*labels.columns, only.alias("predicted_zone"))
-    regression = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4)
+    regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20)
     model = regression.fit(indexer.transform(train))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_zone", labels=indexer.labels)
     return naming.transform(model.transform(vectors)).select(*labels.columns, "predicted_zone")

@@ -1,8 +1,9 @@
 """Session settings, shared scratch space, and running independent Spark actions side by side."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -40,17 +41,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that all executors can reach, removed when the application ends.
+def _scratch_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, which only a local session may leave unset.
 
-    It lies in ``spark.checkpoint.dir``. Only a local session may leave that unset, since a
-    machine's temporary folder is neither shared nor safe from the loss of an executor.
+    A machine's temporary folder is neither shared nor safe from the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = f"file://{tempfile.gettempdir()}"
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return root or f"file://{tempfile.gettempdir()}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that all executors can reach, removed when the application ends."""
+    root = _scratch_root(spark)
     return FileStore(spark, root).session_folder(root, f"skyledger-{label}-")
 
 
@@ -60,10 +64,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the result survives the loss of executors and tells the optimizer its true
     size, so later joins broadcast it only while it is small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed after the block, as a stream's batches need."""
+    root = _scratch_root(rows.sparkSession)
+    with FileStore(rows.sparkSession, root).work_folder(root) as folder:
+        yield _written_to(rows, folder)
+
+
+def _written_to(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

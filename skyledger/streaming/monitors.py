@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import instant_of
 from skyledger.measures import RAW_NAMES
 from skyledger.operators.reshape import null_counts
 from skyledger.quality.freshness import with_freshness
@@ -50,14 +51,15 @@ def monitor_freshness(warehouse: Warehouse, raw_stream: DataFrame, as_of: dateti
 
     Rows ingested later are ignored, so each moment has its own table and checkpoint.
     """
+    moment = instant_of(as_of)
     totals = (
-        raw_stream.where(F.col("ingested_at_utc") <= as_of)
+        raw_stream.where(F.col("ingested_at_utc") <= moment)
         .groupBy("city_id")
         .agg(F.max("ingested_at_utc").alias("last_load"), F.max("hour_ts_utc").alias("last_hour"))
     )
 
     def assess(loads: DataFrame) -> DataFrame:
         listed = warehouse.cities().select("city_id").join(loads, "city_id", "left")
-        return with_freshness(listed.withColumnRenamed("city_id", "location_id"), F.lit(as_of))
+        return with_freshness(listed.withColumnRenamed("city_id", "location_id"), moment)
 
     return _monitor(warehouse, f"freshness_at_{int(as_of.timestamp())}", totals, assess)

@@ -19,7 +19,7 @@ from skyledger.ingest.payloads import hourly_rows, rejection_reason, with_city_d
 from skyledger.ingest.triage import HTTP_THROTTLED, MAX_ATTEMPTS, distinct_responses, is_transient
 from skyledger.operators.reshape import stack
 from skyledger.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, INT, LONG, STRING, schema
-from skyledger.session import concurrently, materialize
+from skyledger.session import concurrently, materialized
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feeds import catch_up
 
@@ -78,8 +78,16 @@ class ResponseRouter:
         routes = self.routes.read_before(batch_no)
         seen = routes.where(is_one_of("received_on", _received_days(batch)))
         new = distinct_responses(batch).join(seen, "response_id", "left_anti")
-        routed = materialize(self._route(new), "responses")
+        with materialized(self._route(new)) as routed:
+            self._store(routed, batch_no)
 
+    def report(self) -> DataFrame:
+        """Each response's destination and reason, and how many rows are stored for it."""
+        written = self.decoded.read().groupBy("response_id").agg(F.count("*").alias("rows_written"))
+        routes = self.routes.read().select("response_id", "destination", "reason")
+        return routes.join(written, "response_id", "left").fillna(0, ["rows_written"])
+
+    def _store(self, routed: DataFrame, batch_no: int) -> None:
         def sent_to(destination: str) -> DataFrame:
             return routed.where(F.col("destination") == destination)
 
@@ -90,19 +98,13 @@ class ResponseRouter:
             self.quarantine: sent_to("quarantine"),
         }
         concurrently(
-            batch.sparkSession,
+            routed.sparkSession,
             *(
                 partial(log.write, rows.select(log.schema.names), batch_no)
                 for log, rows in outputs.items()
             ),
         )
 
-    def report(self) -> DataFrame:
-        """Each response's destination and reason, and how many rows are stored for it."""
-        written = self.decoded.read().groupBy("response_id").agg(F.count("*").alias("rows_written"))
-        routes = self.routes.read().select("response_id", "destination", "reason")
-        return routes.join(written, "response_id", "left").fillna(0, ["rows_written"])
-
     def _route(self, responses: DataFrame) -> DataFrame:
         assessed = with_city_days(with_verdict(responses.join(self.runs, "run_id", "left")))
         exhausted = F.when(F.col("attempt") >= MAX_ATTEMPTS, "exhausted")
@@ -117,7 +119,11 @@ class ResponseRouter:
             .otherwise("decoded")
         )
         return assessed.withColumn("reason", reason).withColumns(
-            {"destination": destination, "received_on": utc_date("received_at")}
+            {
+                "destination": destination,
+                "received_on": utc_date("received_at"),
+                "body": F.when(destination != "decoded", F.col("body")),
+            }
         )
 
 

@@ -111,6 +111,8 @@ def test_each_response_is_routed_once(warehouse, deliver):
         (5, "quarantine", "unknown_run", 0),
     ]
     assert (router.retry_queue.read().count(), router.quarantine.read().count()) == (1, 4)
+    with_bodies = router.quarantine.read().where("body IS NOT NULL")
+    assert rows_of(with_bodies, "reason") == [("rule_7",), ("unknown_run",)]
 
 
 def test_a_call_counts_once_however_late_its_copy(warehouse, deliver):
