@@ -62,7 +62,7 @@ def episodes(flags: DataFrame) -> DataFrame:
 
 
 def detector_coverage(scored: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per location and variable, how many hours could not be assessed, and how the rest were."""
+    """Per location and variable, how many hours could not be scored, and how the rest fared."""
 
     def outcome(name: str) -> Column:
         return (

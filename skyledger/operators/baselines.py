@@ -30,7 +30,7 @@ def with_baselines(
     deviation of equal values is exactly 0. ``rows`` has at most one row per keys and hour.
 
     A range window gives the same result, but Spark aggregates every sliding frame afresh, row by
-    row, which takes about three times as long as handing each stretch of a series to NumPy. All
+    row, which takes more than twice as long as handing each stretch of a series to NumPy. All
     columns make that trip, so select those that are needed first.
     """
     own, last = (f"floor((unix_date(date({time})) + {n}) / {stretch_days})" for n in (0, days))

@@ -25,8 +25,9 @@ def trailing_statistics(
     span = days * 86400
     seconds = times.to_numpy().astype("datetime64[s]").astype(np.int64)
     # Laid far apart on one axis, the 24 hours of the day can't reach into each other.
-    axis = seconds + (seconds // 3600 % 24 << 40)
+    axis = seconds + (seconds // 3600 % 24) * 2**40
     order = np.argsort(axis)
+    # Each row's own place in that order, and the place of the oldest row in its frame.
     axis, own = axis[order], np.argsort(order)
     oldest = np.searchsorted(axis, axis - span)[own]
 
