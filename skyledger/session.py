@@ -68,15 +68,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed after the block, as a stream's batches need."""
     root = _scratch_root(rows.sparkSession)
     with FileStore(rows.sparkSession, root).work_folder(root) as folder:
-        yield _written_to(rows, folder)
+        yield _written_to(rows, folder, compression)
 
 
-def _written_to(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _written_to(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

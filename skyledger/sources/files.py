@@ -13,6 +13,7 @@ class FileStore:
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -52,21 +53,31 @@ class FileStore:
         self.make_folder(target.rpartition("/")[0])
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+        if source in self._own_folders:
+            self._own_folders ^= {source, target}
 
-    def _new_folder(self, parent: str, prefix: str) -> str:
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """A folder in ``parent`` that nothing else has used."""
         folder = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
         self.make_folder(folder)
+        self._own_folders.add(folder)
         return folder
 
+    def remove_if_own(self, folder: str) -> None:
+        """Remove a folder that this object made by ``new_folder``, and leave any other alone."""
+        if folder in self._own_folders:
+            self._own_folders.remove(folder)
+            self._system.delete(self._path(folder), True)
+
     def session_folder(self, parent: str, prefix: str) -> str:
         """A new folder in ``parent``, removed when the application ends."""
-        folder = self._new_folder(parent, prefix)
+        folder = self.new_folder(parent, prefix)
         self._system.deleteOnExit(self._path(folder))
         return folder
 
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
         """A new folder in ``parent``, removed if the block succeeds and kept if it fails."""
-        folder = self._new_folder(parent, "")
+        folder = self.new_folder(parent, "")
         yield folder
-        self._system.delete(self._path(folder), True)
+        self.remove_if_own(folder)
