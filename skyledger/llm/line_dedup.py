@@ -68,9 +68,11 @@ class LineIndex:
                 F.max("doc_id").alias("keeper"),
             )
         )
+        # Naming the count keeps Spark from joining before the aggregate has collapsed a hot line.
+        is_settled = (F.col("line_hash") == F.col("settled")) & (F.col("n_docs") > 0)
         for run in self.runs.live():
-            settled = self.runs.read(run).where(self._settled)
-            entries = entries.join(settled.hint("merge"), "line_hash", "left_anti")
+            settled = self.runs.read(run).where(self._settled).selectExpr("line_hash AS settled")
+            entries = entries.join(settled.hint("merge"), is_settled, "left_anti")
         return entries
 
     def add(self, lines: DataFrame, batch: int) -> None:

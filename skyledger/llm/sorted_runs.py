@@ -2,7 +2,7 @@
 
 Each batch adds a run to level 0, and ``fan_in`` runs of one level are compacted into one of the next.
 So a row is rewritten only a logarithmic number of times, and a logarithmic number of runs is live.
-All runs have the same buckets, so Spark merges and joins them without shuffling them again.
+All runs have the same buckets, so a batch is joined with them without shuffling any of them.
 
 A run appears by one rename, and its name says which batches it holds. There is no other state.
 """
@@ -11,7 +11,6 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +64,7 @@ class SortedRuns:
         return max((run.last_batch + 1 for run in self.live()), default=0)
 
     def read(self, run: Run) -> DataFrame:
+        """A run as a bucketed table."""
         with self._table_name() as table:
             self._spark.sql(
                 f"CREATE TABLE {table} ({self._schema}) USING parquet "
@@ -76,10 +76,11 @@ class SortedRuns:
 
     def merged(self, runs: list[Run] | None = None) -> DataFrame:
         """One row per key over ``runs``, by default all live ones."""
-        tables = [self.read(run) for run in runs or self.live()]
-        if not tables:
-            return self._spark.createDataFrame([], self._schema)
-        return self._merge(reduce(DataFrame.unionByName, tables)) if tables[1:] else tables[0]
+        folders = [f"{self._folder}/{run.name}" for run in runs or self.live()]
+        # Read as plain files: a union of bucketed scans claims a partitioning that it doesn't have
+        # in Spark 4.1, and an aggregate over it then leaves equal keys apart.
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return self._merge(rows) if len(folders) > 1 else rows
 
     def append(self, rows: DataFrame) -> None:
         """Add a batch with one row per key, and compact every level that is then full."""
