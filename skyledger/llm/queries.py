@@ -60,7 +60,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     scratch = scratch_folder(spark, "warc")
     warc.write_archives(read_table(spark, folder, "pages"), f"{scratch}/streams")
     warc.normalise(spark, f"{scratch}/streams", f"{scratch}/members")
-    return warc.read_pages(spark, f"{scratch}/members").drop("payload")
+    return warc.read_pages(spark, f"{scratch}/members").drop("url", "payload")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Encoding and decoding with a SentencePiece model, by streaming Viterbi.
 
 The ``sentencepiece`` library reads the model and normalizes text; ``viterbi`` finds the pieces.
-Unigram and byte-pair models without user-defined symbols give the library's own ids.
+Unigram and byte-pair models without user-defined symbols give the library's own ids, except that
+two unigram paths with exactly equal scores may be decided the other way.
 """
 
 from array import array
