@@ -1,4 +1,4 @@
-"""Connected components of any graph, by the large-star and small-star steps of Kiveris et al., 2014.
+"""Connected components of any graph, by large-star and small-star steps (Kiveris et al., 2014).
 
 Neither step adds links, and the number of passes grows only with the logarithm of a component's
 size. A node's smallest neighbour is found by a partial aggregate, never by listing its neighbours.
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _smallest(links: DataFrame, of: str) -> DataFrame:
     """Add ``smallest``: the least of the node in column ``of`` and its neighbours."""
     least = links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least"))
-    return links.join(least, of, "left").select("node", "root", F.coalesce("least", of).alias("smallest"))
+    smallest = F.coalesce("least", of).alias("smallest")
+    return links.join(least, of, "left").select("node", "root", smallest)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def wrap(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def unwrap(rows: DataFrame, text: Column | None = None) -> DataFrame:
-    """The wrapped documents, optionally with a new text. ``n_chars`` follows a text that changes."""
+    """The wrapped documents, optionally with a new text. ``n_chars`` follows a changed text."""
     if text is None:
         return rows.select("row.*")
     rows = rows.select("row", text.alias("text"))

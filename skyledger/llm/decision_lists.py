@@ -98,7 +98,9 @@ def _grow(examples: Examples, is_target: np.ndarray, rows: np.ndarray) -> list[T
     """Add the most informative test until only targets are covered, or no test helps."""
     tests = []
     while not is_target[rows].all():
-        choices = (_best_test(name, column[rows], is_target[rows]) for name, column in examples.items())
+        choices = (
+            _best_test(name, column[rows], is_target[rows]) for name, column in examples.items()
+        )
         gain, _, test = max(choices, key=lambda choice: choice[:2])
         if gain <= 0:
             break

@@ -16,7 +16,8 @@ GIVEN_NAMES = {
     "male": """
         ahmed andreas andrew antonio bob carlos charles daniel david diego françois george hans
         jacques james javier john josé joseph juan jürgen kevin klaus luis manuel matthew michael
-        miguel nicolas pablo paul peter philippe pierre richard robert stefan thomas william wolfgang
+        miguel nicolas pablo paul peter philippe pierre richard robert stefan thomas william
+        wolfgang
         александр алексей андрей дмитрий иван михаил николай сергей
         γιάννης γιώργος δημήτρης κώστας νίκος
     """.split(),
@@ -39,7 +40,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # Each kind's pattern has a group of its name. Where two match at one place, the first counts.
 _PATTERNS = (
     r"(?<![\w.%+-])(?P<email>[\w.%+-]{1,128}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})",
-    rf"""{_KEYWORD}["']? *[:=] *["']?(?P<password>[A-Za-z0-9+/_.=-]{{7,}}[A-Za-z0-9+/_=-])(?![\w.]*@)""",
+    rf"""{_KEYWORD}["']? *[:=] *["']?"""
+    r"(?P<password>[A-Za-z0-9+/_.=-]{7,}[A-Za-z0-9+/_=-])(?![\w.]{0,128}@)",
     r"(?P<access_key>AKIA[A-Z0-9]{12,})",
     r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b",
     rf"(?<!\w)(?<!\d\.)(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)",

@@ -138,7 +138,8 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
 
 
 def _with_dropped(docs: DataFrame, surplus: DataFrame) -> DataFrame:
-    return wrap(docs, doc_key()).join(surplus, "doc_key", "left").withColumn("text", F.col("row.text"))
+    joined = wrap(docs, doc_key()).join(surplus, "doc_key", "left")
+    return joined.withColumn("text", F.col("row.text"))
 
 
 def _lines() -> Column:

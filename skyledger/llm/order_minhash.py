@@ -68,7 +68,7 @@ class OrderMinHash:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of slots in which two signatures agree: 1 for equal texts, about 0 for unrelated."""
+    """The share of slots in which two signatures agree: 1 for equal texts, near 0 if unrelated."""
     agreeing = F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda same: same)
     return F.size(agreeing) / F.size(one)
 

@@ -16,10 +16,15 @@ def id_ranges(rows: DataFrame, count: int, column: str = "doc_id") -> Column:
     Only the id column is read to find the borders. Equal ids share a range, null is in the first,
     and a range may be empty.
     """
-    shares = F.from_json(F.lit(json.dumps([(n + 1) / count for n in range(count)])), "array<double>")
+    shares = _constant([(n + 1) / count for n in range(count)], "double")
     quantiles = F.percentile_approx(F.col(column).cast("long"), shares, max(10_000, 10 * count))
     borders = (rows.agg(quantiles).first()[0] or [])[:-1]
-    return count_below(F.from_json(F.lit(json.dumps(borders)), "array<long>"), F.col(column))
+    return count_below(_constant(borders, "long"), F.col(column))
+
+
+def _constant(values: list, kind: str) -> Column:
+    """An array literal, made in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
 def number_shuffled(rows: DataFrame, group: str, keys: Sequence[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Replacing personal data by surrogates that keep a text natural and its references intact.
 
-An entity has one surrogate in the whole corpus, however it is spelled, and no two entities of a kind
-share one. No surrogate is a real value found elsewhere in the corpus either, except that listed given
-names are exchanged among themselves. The checks are joins, so no table of entities is ever gathered.
+An entity has one surrogate in the whole corpus, however it is spelled, and no two entities of a
+kind share one. No surrogate is a real value found elsewhere in the corpus either, except that
+listed given names are exchanged among themselves. The checks are joins, so no table of entities is
+ever gathered.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,10 @@ from skyledger.session import materialize
 
 _ENTITY = "struct<kind string, gender string, value string>"
 _ARROW_ENTITY = pa.struct([(field, pa.string()) for field in Entity._fields])
-_ARROW_MENTIONS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "entity": _ARROW_ENTITY}))
+_ARROW_MENTIONS = pa.list_(
+    pa.struct({"start": pa.int32(), "end": pa.int32(), "entity": _ARROW_ENTITY})
+)
+_DRAWN = f"entity {_ENTITY}, surrogate string"
 _SPANS = "array<struct<start int, end int, kind string>>"
 
 
@@ -54,11 +58,11 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     real = entities.select(kind, F.col("entity.value").alias("surrogate"))
     taken, assigned = real.where("kind != 'given_name'"), None
     for attempt in count():
-        drawn = waiting.mapInArrow(partial(_draw, key, attempt), f"entity {_ENTITY}, surrogate string")
+        drawn = waiting.mapInArrow(partial(_draw, key, attempt), _DRAWN)
         winners = drawn.groupBy(kind, "surrogate").agg(F.min("entity").alias("entity"))
         winners = winners.where("surrogate != entity.value").join(taken, taken.columns, "left_anti")
         winners = materialize(winners, "surrogates")
-        assigned = assigned.union(winners) if assigned else winners
+        assigned = winners if assigned is None else assigned.union(winners)
         taken = taken.union(winners.select(taken.columns))
         waiting = materialize(waiting.join(winners, "entity", "left_anti"), "entities")
         if waiting.isEmpty():
@@ -70,8 +74,8 @@ def _replaced(docs: DataFrame, key: bytes) -> DataFrame:
     """The wrapped ``row``, its new ``text`` and the spans ``replaced``."""
     ship_package(docs.sparkSession)
     rows = wrap(docs, _mentions(F.col("text")).alias("mentions"))
-    affected = rows.where(F.size("mentions") > 0).withColumn("row_no", F.monotonically_increasing_id())
-    affected = materialize(affected, "personal")
+    affected = rows.where(F.size("mentions") > 0)
+    affected = materialize(affected.withColumn("row_no", F.monotonically_increasing_id()), "pii")
 
     mentions = affected.select("row_no", F.inline("mentions"))
     table = assign_surrogates(mentions.select("entity").distinct(), key)
@@ -91,8 +95,9 @@ def _replaced(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def _mentions(text: Column) -> Column:
+    detect = F.arrow_udf(_detect, f"array<struct<start int, end int, entity {_ENTITY}>>")
     # Marked so that Spark doesn't run it once for a filter and again for the result.
-    return F.arrow_udf(_detect, f"array<struct<start int, end int, entity {_ENTITY}>>").asNondeterministic()(text)
+    return detect.asNondeterministic()(text)
 
 
 def _detect(texts: pa.Array) -> pa.Array:
@@ -103,7 +108,9 @@ def _detect(texts: pa.Array) -> pa.Array:
 
 def _draw(key: bytes, attempt: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        drawn = [surrogate(key, Entity(**entity), attempt) for entity in batch["entity"].to_pylist()]
+        drawn = [
+            surrogate(key, Entity(**entity), attempt) for entity in batch["entity"].to_pylist()
+        ]
         yield batch.append_column("surrogate", pa.array(drawn, pa.string()))
 
 

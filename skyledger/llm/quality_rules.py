@@ -15,7 +15,9 @@ MAX_EXAMPLES = 20_000
 FEATURES = (*RATIOS, "n_words")
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DecisionList:
+def learn_rules(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DecisionList:
     """Rules that reject the documents whose ``quality`` in ``labels`` is 0 rather than 1.
 
     They are fitted on the statistics of at most ``max_examples`` labelled documents, drawn by a

@@ -1,9 +1,9 @@
 """Finding credentials, and telling live ones from examples by who else has them.
 
 Patterns propose candidates. Each candidate's hash is then counted over the whole corpus by distinct
-repositories and owners: a value that many owners hold was copied from a manual, while a random-looking
-one that a single owner holds is probably that owner's real credential. Values are hashed where they
-are found, so none is shuffled or stored. Everything is built-in Spark SQL.
+repositories and owners: a value that many owners hold was copied from a manual, while a
+random-looking one that a single owner holds is probably that owner's real credential. Values are
+hashed where they are found, so none is shuffled or stored. Everything is built-in Spark SQL.
 """
 
 from collections.abc import Callable
@@ -38,7 +38,8 @@ class Kind:
 BASE_KINDS = (
     Kind(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         lambda value: F.length(value) >= 8,
         group=2,
     ),
@@ -96,9 +97,8 @@ def scan_secrets(
         .when(owners == 1, "live")
         .otherwise("shared")
     )
-    finding = F.struct(
-        "start", "rank", "kind", "end", "value_sha256", owners, repositories, verdict.alias("verdict")
-    )
+    place = ("start", "rank", "kind", "end")
+    finding = F.struct(*place, "value_sha256", owners, repositories, verdict.alias("verdict"))
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda x: x.dropFields("rank"))
     findings = (
         spans.where((F.col("kind") != OWNED.name) | verdict.isin("live", "shared"))

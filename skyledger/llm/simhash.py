@@ -1,9 +1,9 @@
-"""Near-duplicate detection by SimHash (Charikar, 2002) with pigeonring filtering (Qin and Xiao, 2018).
+"""Near copies by SimHash (Charikar, 2002) with pigeonring filtering (Qin and Xiao, 2018).
 
 Cut two fingerprints into ``m`` segments on a ring. If they differ in at most ``d`` bits, then from
-some segment on, every chain of ``n`` consecutive segments differs in at most ``n * d / m`` bits. The
-longest chain whose budget is still 0 is the join key, and the longer chains prune the candidates
-before their full distance is taken.
+some segment on, every chain of ``n`` consecutive segments differs in at most ``n * d / m`` bits.
+The longest chain whose budget is still 0 is the join key, and the longer chains prune the
+candidates before their full distance is taken.
 
 Equal fingerprints are one node, so copies cost nothing. A bucket too crowded to be paired is linked
 just as exactly by other keys, in buckets of bounded size.
@@ -74,9 +74,11 @@ class Pigeonring:
         from_own_start = F.coalesce(
             *(F.when(F.col("bucket.start") == start, test) for start, test in enumerate(viable))
         )
-        sparse = _pairs(shared.where(~crowded), from_own_start)
-        dense = _pairs(self._by_midpoint(shared.where(crowded)), reduce(operator.or_, viable))
-        return sparse.union(dense).where(F.bit_count(difference) <= self.max_distance).distinct()
+        close = F.bit_count(difference) <= self.max_distance
+        sparse = _pairs(shared.where(~crowded), from_own_start & close)
+        from_any_start = reduce(operator.or_, viable)
+        dense = _pairs(self._by_midpoint(shared.where(crowded)), from_any_start & close)
+        return sparse.union(dense).distinct()
 
     def viable(self, difference: Column, start: int) -> Column:
         """Whether every chain from segment ``start``, short of the whole ring, keeps its budget."""
@@ -164,7 +166,9 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _pairs(members: DataFrame, condition: Column) -> DataFrame:
     """The pairs within each bucket, all of bounded size, that meet ``condition``."""
-    one, other = (members.select("bucket", F.col("simhash").alias(side)) for side in ("one", "other"))
+    one, other = (
+        members.select("bucket", F.col("simhash").alias(side)) for side in ("one", "other")
+    )
     return one.join(other, "bucket").where("one < other").where(condition).select("one", "other")
 
 

@@ -1,8 +1,8 @@
 """A growing keyed table kept as levelled runs of sorted, bucketed Parquet.
 
-Each batch adds a run to level 0, and ``fan_in`` runs of one level are compacted into one of the next.
-So a row is rewritten only a logarithmic number of times, and a logarithmic number of runs is live.
-All runs have the same buckets, so a batch is joined with them without shuffling any of them.
+Each batch adds a run to level 0, and ``fan_in`` runs of one level are compacted into one of the
+next. So a row is rewritten only a logarithmic number of times, and a logarithmic number of runs is
+live. All runs have the same buckets, so a batch is joined with them without shuffling any of them.
 
 A run appears by one rename, and its name says which batches it holds. There is no other state.
 """
@@ -107,7 +107,7 @@ class SortedRuns:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only from its catalog. The entry is external and needed only briefly."""
+        """Spark knows buckets only from its catalog. The entry is external, and short-lived."""
         table = f"sorted_run_{uuid.uuid4().hex}"
         try:
             yield table

@@ -1,4 +1,4 @@
-"""Keyed stand-ins for entities: of the same kind, gender and script, and spelled like the original."""
+"""Keyed stand-ins for entities: of the same kind, gender and script, and spelled alike."""
 
 import hmac
 import re
@@ -39,13 +39,14 @@ class _Draws:
 
 
 def surrogate(key: bytes, entity: Entity, attempt: int = 0) -> str:
-    """A stand-in for ``entity.value``. Each ``attempt`` gives another, for use after a collision."""
+    """A stand-in for ``entity.value``. Each ``attempt`` gives another, in case of a collision."""
     draws = _Draws(key, *entity, attempt)
     extra = max(0, attempt + 1 - EXACT_ATTEMPTS)
     value = entity.value + "0" * extra
     match entity.kind:
         case "given_name" | "family_name":
-            return (attempt == 0 and _listed_name(key, entity)) or _coined_name(draws, entity, extra)
+            listed = _listed_name(key, entity) if attempt == 0 else None
+            return listed or _coined_name(draws, entity, extra)
         case "email":
             address, _, top_level = entity.value.rpartition(".")
             return f"{draws.like('a' * extra + address)}.{top_level}"

@@ -49,8 +49,8 @@ def write_token_files(
     """Store rows of ``doc_id`` and ``ids``, as ``tokenize`` gives them, in an empty ``folder``.
 
     There are at most ``shards`` files, by default one per shuffle partition. Documents are coded
-    before they are shuffled into order. Null ``ids`` are stored as none; a null id comes first; rows
-    with equal ids are all stored, in the order of their codes.
+    before they are shuffled into order. Null ``ids`` are stored as none; a null id comes first;
+    rows with equal ids are all stored, in the order of their codes.
     """
     spark = tokens.sparkSession
     files = FileStore(spark, folder)
@@ -177,7 +177,8 @@ def _write_shard(
         for batch in chain([first], batches):
             payload, borders = tasks.flatten(batch["payload"])
             own, block_borders = tasks.flatten(batch["checkpoints"], "i8")
-            checkpoints.append(own + np.repeat(8 * (written + borders[:-1]), np.diff(block_borders)))
+            first_bits = 8 * (written + borders[:-1])
+            checkpoints.append(own + np.repeat(first_bits, np.diff(block_borders)))
             fields = (batch["doc_id"].fill_null(0), batch["doc_id"].is_valid(), batch["n_tokens"])
             documents.append(np.rec.fromarrays(fields, dtype=_DOCUMENT))
             written += file.write(payload)

@@ -25,7 +25,7 @@ class Lattice:
         self._prefixes = {piece[:end] for piece in scores for end in range(2, len(piece) + 1)}
 
     def segment(self, chars: Iterable[str]) -> Iterator[str]:
-        """The pieces in order, each as soon as it is final. An unknown character is its own piece."""
+        """The pieces in order, each once it is final. An unknown character is its own piece."""
         prefixes, best_step, window = self._prefixes, self._best_step, self.window
         # For each boundary since the last final one: its best path's last piece, and its score.
         steps: list[tuple[str, float]] = [("", 0.0)]

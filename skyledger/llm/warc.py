@@ -1,8 +1,8 @@
 """Web archives: writing them, making monolithic ones seekable, and reading them in parallel.
 
 An archive that was gzipped as a whole can only be read from its start, by one task. ``normalise``
-inflates it once and rewrites every record as a gzip member of its own, with a sidecar index of their
-offsets. After that any record can be fetched alone, and one file can be read by many tasks.
+inflates it once and rewrites every record as a gzip member of its own, with a sidecar index of
+their offsets. After that any record can be fetched alone, and one file can be read by many tasks.
 """
 
 import gzip
@@ -57,8 +57,9 @@ def write_archives(
     """Write a record per row of ``page_id``, ``url`` and ``html``, each file as one gzip stream.
 
     The payload is the html in UTF-8, and empty for null; a null url is ``about:blank``. Of equal
-    payloads of at least ``min_revisit_bytes``, that with the largest id is a response, and the other
-    ids revisit it. A repeated row is written again. ``folder`` must be empty. Returns the files.
+    payloads of at least ``min_revisit_bytes``, that with the largest id is a response, and the
+    other ids revisit it. A repeated row is written again. ``folder`` must be empty. Returns the
+    files.
     """
     folder = _prepare(pages.sparkSession, folder)
     pages = pages.select(
@@ -75,8 +76,8 @@ def normalise(spark: SparkSession, source: str, target: str, level: int = 6) ->
     """Rewrite each ``.warc.gz`` in ``source`` into the empty ``target``, with a member per record.
 
     Headers and blocks stay byte for byte, however the input was cut into members. Beside each file
-    goes ``<file>.idx``, with a line of JSON per record. A task holds a megabyte at a time, and fails
-    on a damaged archive rather than lose records. Returns the files.
+    goes ``<file>.idx``, with a line of JSON per record. A task holds a megabyte at a time, and
+    fails on a damaged archive rather than lose records. Returns the files.
     """
     rewrite = partial(_normalise_files, _prepare(spark, target), level)
     listed = spark.read.format("binaryFile").load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
@@ -90,7 +91,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Fetch just the records of ``index``: their WARC ``fields``, ``http_fields`` and ``payload``."""
+    """Fetch just the records of ``index``: WARC ``fields``, ``http_fields`` and ``payload``."""
     spark = index.sparkSession
     tasks.ship_package(spark)
     fetch = partial(_fetch, FileStore(spark, folder).qualified(folder))
@@ -143,7 +144,9 @@ def _prepare(spark: SparkSession, folder: str) -> str:
 def _revisits(digests: DataFrame) -> DataFrame:
     """``page`` and ``refers_to``. It is stored, so that Spark sees if it is small to broadcast."""
     originals = digests.groupBy("digest").agg(F.max("page.page_id").alias("refers_to"))
-    paired = salted_lookup(digests, "page", ["digest"], lambda asked: asked.join(originals, "digest"))
+    paired = salted_lookup(
+        digests, "page", ["digest"], lambda asked: asked.join(originals, "digest")
+    )
     copies = paired.where(~F.col("refers_to").eqNullSafe(F.col("page.page_id")))
     return materialize(copies.select("page", "refers_to").distinct(), "revisits")
 
@@ -202,7 +205,8 @@ def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for name, entries in groupby(_rows(batches), itemgetter("file")):
         with tasks.open_file(f"{folder}/{name}") as archive:
             for entry in entries:
-                record = zlib.decompress(archive.read_at(entry["length"], entry["offset"]), _GZIP_WINDOW)
+                member = archive.read_at(entry["length"], entry["offset"])
+                record = zlib.decompress(member, _GZIP_WINDOW)
                 records.append(entry | _parse(record))
                 size += len(record)
                 if size >= tasks.SLICE_BYTES:

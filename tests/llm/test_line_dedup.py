@@ -63,7 +63,9 @@ def test_runs_are_compacted_by_level_and_settled_lines_are_not_added_again(spark
     assert [index.runs.read(run).count() for run in index.runs.live()] == [5, 1]
 
     opened().add(lines, 4)
-    assert bag(opened().surplus(lines).select("doc_key.doc_id").collect()) == [(1,), (2,), (3,), (4,)]
+    assert bag(
+        opened().surplus(lines).select("doc_key.doc_id").collect()
+    ) == [(1,), (2,), (3,), (4,)]
     with pytest.raises(ValueError, match="batch 5"):
         index.add(lines, 6)
 

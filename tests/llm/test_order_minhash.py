@@ -16,12 +16,16 @@ def plain_tuples(text: str | None, sketch: OrderMinHash) -> list[list[int]]:
     for at in range(max(len(words) - sketch.k, 0) + 1):
         kmer = reduce(lambda seed, word: xxh64_intdigest(word, seed), words[at : at + sketch.k], 42)
         kmer = kmer >> 31 << 31
-        numbered.append((at, xxh64_intdigest((kmer + seen[kmer]).to_bytes(8, "little"), 42) >> 31 << 31))
+        numbered.append(
+            (at, xxh64_intdigest((kmer + seen[kmer]).to_bytes(8, "little"), 42) >> 31 << 31)
+        )
         seen[kmer] += 1
 
     def minimal(origin: int) -> list[int]:
         ranked = sorted(numbered, key=lambda kmer: (kmer[1] - origin) % 2**64) * sketch.tuple_size
-        return [(hashed + 2**63) % 2**64 - 2**63 for _, hashed in sorted(ranked[: sketch.tuple_size])]
+        return [
+            (hashed + 2**63) % 2**64 - 2**63 for _, hashed in sorted(ranked[: sketch.tuple_size])
+        ]
 
     return [minimal(2**63 + slot * 2**64 // sketch.slots) for slot in range(sketch.slots)]
 
@@ -43,7 +47,9 @@ def test_slots_hash_the_minimal_numbered_kmers_in_text_order(spark, sketch):
 def test_likeness_falls_as_edits_add_up():
     words, draw = prose(0, 2000).split(), random.Random(0)
     shares = (0, 0.02, 0.1, 0.3, 1)
-    edited = [" ".join("x" if draw.random() < share else word for word in words) for share in shares]
+    edited = [
+        " ".join("x" if draw.random() < share else word for word in words) for share in shares
+    ]
     found = likenesses(" ".join(words), edited, OrderMinHash(slots=256))
     assert found == sorted(set(found), reverse=True)
     assert (found[0], found[-1]) == (1, 0)
@@ -64,7 +70,10 @@ def test_texts_without_spaces_can_be_compared_by_character():
 
 def test_equal_texts_have_equal_fingerprints_and_null_is_empty():
     rows = [(0, None), (1, ""), (2, "a b c"), (3, "a b c"), (4, "c b a")]
-    found = [row.fingerprint for row in OrderMinHash().fingerprints(documents(rows)).sort("doc_id").collect()]
+    found = [
+        row.fingerprint
+        for row in OrderMinHash().fingerprints(documents(rows)).sort("doc_id").collect()
+    ]
     assert [found.index(text) for text in found] == [0, 0, 2, 2, 4]
     assert {len(bytes.fromhex(text)) for text in found} == {256}
     assert OrderMinHash().fingerprints(documents([])).collect() == []

@@ -50,7 +50,9 @@ def test_buckets_are_stored_by_length(spark, tmp_path):
     rows = [(1, bytes(4 * 11)), (2, None), (3, b"")]
     sequences = pack(spark.createDataFrame(rows, "doc_id long, ids binary"), 4)
     write_buckets(sequences, f"{tmp_path}/buckets")
-    assert sorted(path.name for path in tmp_path.glob("buckets/l*")) == [f"length={n}" for n in (1, 2, 4)]
+    assert sorted(path.name for path in tmp_path.glob("buckets/l*")) == [
+        f"length={n}" for n in (1, 2, 4)
+    ]
     assert spark.read.parquet(f"{tmp_path}/buckets/length=4").count() == 2
 
 

@@ -20,7 +20,9 @@ def plain_counts(text: str) -> tuple:
     lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
     phrases = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(phrases)
-    repeats = len({at + n for at, phrase in enumerate(phrases) if seen[phrase] > 1 for n in range(5)})
+    repeats = len(
+        {at + n for at, phrase in enumerate(phrases) if seen[phrase] > 1 for n in range(5)}
+    )
     symbols, failed = sum(map(text.count, "#*$%&|<>")), len(words) < 10 or 5 * repeats > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
@@ -66,7 +68,9 @@ def test_the_first_rule_that_holds_is_named(spark):
 def test_learned_rules_reject_unlabelled_junk_and_keep_clean_rows_unchanged(spark):
     clean = [(no, prose(no, 30 + no)) for no in range(100)] + [(None, prose(1)), (1, prose(1, 31))]
     docs = documents([*clean, *((no, spoiled(no)) for no in range(100, 160)), (160, None)])
-    labels = [(no, int(no < 100)) for no in range(0, 200, 2)] + [(1, None), (None, 0), (3, 0), (3, 1)]
+    labels = [(no, int(no < 100)) for no in range(0, 200, 2)] + [
+        (1, None), (None, 0), (3, 0), (3, 1)
+    ]
     rules = learn_rules(docs, local_table(spark, labels, LABEL), max_examples=70)
     assert sum(rule.covered for rule in rules.rules) <= 30
     assert bag(keep_good(docs, rules).collect()) == bag(documents(clean).collect())

@@ -40,7 +40,9 @@ def texts(duck) -> list[tuple]:
 )
 def test_query_equals_its_sql(spark, data_dir, duck, query, statement):
     expected = duck.sql(statements()[statement]).to_arrow_table()
-    assert differences(query(spark, data_dir).select(expected.column_names).toArrow(), expected) == []
+    assert differences(
+        query(spark, data_dir).select(expected.column_names).toArrow(), expected
+    ) == []
 
 
 def test_secret_spans(spark, data_dir, texts):
@@ -68,13 +70,17 @@ def test_simhash_components(spark, data_dir, texts):
 
 def test_packed_pieces(spark, data_dir, texts):
     columns = ("doc_id", "start", "length", "doc_tokens", "ids_crc32")
-    assert bag(queries.packed_pieces(spark, data_dir)[columns].collect()) == bag(plain_pieces(texts))
+    assert bag(
+        queries.packed_pieces(spark, data_dir)[columns].collect()
+    ) == bag(plain_pieces(texts))
 
 
 def test_stored_tokens(spark, data_dir, texts):
     ids = {no: plain_ids(text) for no, text in texts}
     sizes = [len(own) // 4 for own in ids.values()]
-    expected = zip(ids, accumulate([0, *sizes[:-1]]), sizes, map(zlib.crc32, ids.values()), strict=True)
+    expected = zip(
+        ids, accumulate([0, *sizes[:-1]]), sizes, map(zlib.crc32, ids.values()), strict=True
+    )
     assert bag(queries.stored_tokens(spark, data_dir).collect()) == bag(expected)
 
 
@@ -82,12 +88,16 @@ def test_learned_rules_are_right_on_held_out_labels(spark, large_data_dir):
     docs, labels = (read_table(spark, large_data_dir, name) for name in ("documents", "labels"))
     judged = judge(docs, learn_rules(docs, labels.where("doc_id % 2 = 0")))
     held_out = judged.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    kept = dict(
+        held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect()
+    )
     assert kept[1] > 0.995 and kept[0] < 0.03
 
 
 def test_no_personal_value_survives_and_other_texts_are_untouched(spark, data_dir, texts):
-    private = re.compile(r"[\w.]+@[\w.]+\w|\d{3}\) 555-\d{4}|\d+(?:\.\d+){3}|\d{16}|AKIA\w+|[0-9a-fA-F]{32,}")
+    private = re.compile(
+        r"[\w.]+@[\w.]+\w|\d{3}\) 555-\d{4}|\d+(?:\.\d+){3}|\d{16}|AKIA\w+|[0-9a-fA-F]{32,}"
+    )
     found = {row.doc_id: row.text for row in queries.pseudonymized_texts(spark, data_dir).collect()}
     for no, text in texts:
         assert not any(value in found[no] for value in private.findall(text))
@@ -113,7 +123,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (14, f"{prose(14)} jo@example.com"),
         (15, None),
     ]
-    labels = spark.createDataFrame([(no, int(no < 6)) for no in range(11)], "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [(no, int(no < 6)) for no in range(11)], "doc_id long, quality int"
+    )
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     docs = documents(rows)
     for stage in (

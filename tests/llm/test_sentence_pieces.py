@@ -70,7 +70,9 @@ def test_a_unigram_model_gives_the_librarys_ids():
 
 def test_a_byte_pair_model_gives_the_librarys_ids(model_file):
     draw, library = random.Random(2), SentencePieceProcessor(model_file=model_file)
-    texts = [library.decode(draw.choices(range(3, 32_000), k=30)).replace(" ", "") for _ in range(300)]
+    texts = [
+        library.decode(draw.choices(range(3, 32_000), k=30)).replace(" ", "") for _ in range(300)
+    ]
     texts += ["".join(draw.choices("aaeeht   -=*.\n", k=80)) for _ in range(300)]
     texts += [char * count for char in " -=a." for count in range(1, 70)]
     codec = PieceCodec(Path(model_file).read_bytes())
@@ -80,7 +82,9 @@ def test_a_byte_pair_model_gives_the_librarys_ids(model_file):
 def test_odd_documents_are_encoded_whole_and_come_back(model_file):
     rows, library = odd_rows(), SentencePieceProcessor(model_file=model_file)
     encoded = encode_pieces(documents(rows), model_file)
-    assert bag(encoded.collect()) == bag((no, library.encode(text or ""), True) for no, text in rows)
+    assert bag(encoded.collect()) == bag(
+        (no, library.encode(text or ""), True) for no, text in rows
+    )
     decoded = decode_pieces(encoded, model_file)
     assert bag(decoded.collect()) == bag((no, text or "") for no, text in rows)
 

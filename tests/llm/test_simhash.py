@@ -64,7 +64,9 @@ def test_the_fingerprint_is_the_majority_of_the_shingle_hashes(text):
 @pytest.mark.parametrize("ring", [Pigeonring(), Pigeonring(3, 5)], ids=str)
 def test_every_close_pair_has_a_viable_chain_and_the_chains_prune(spark, ring):
     def with_viable_chain(count: int) -> tuple[int, int]:
-        masks = [(signed(sum(1 << bit for bit in bits)),) for bits in combinations(range(64), count)]
+        masks = [
+            (signed(sum(1 << bit for bit in bits)),) for bits in combinations(range(64), count)
+        ]
         viable = (ring.viable(F.col("bits"), start) for start in range(ring.segments))
         table = local_table(spark, masks, schema(bits=LONG))
         return table.where(reduce(operator.or_, viable)).count(), len(masks)
@@ -75,7 +77,9 @@ def test_every_close_pair_has_a_viable_chain_and_the_chains_prune(spark, ring):
 
 
 @pytest.mark.parametrize(
-    "ring", [Pigeonring(), Pigeonring(max_bucket=4), Pigeonring(3, 6, 60), Pigeonring(1, 4, 9)], ids=str
+    "ring", [
+        Pigeonring(), Pigeonring(max_bucket=4), Pigeonring(3, 6, 60), Pigeonring(1, 4, 9)
+    ], ids=str
 )
 def test_links_are_exact_in_sparse_and_in_crowded_buckets(spark, ring):
     draw = random.Random(0)
@@ -87,17 +91,23 @@ def test_links_are_exact_in_sparse_and_in_crowded_buckets(spark, ring):
     }
     links = ring.links(local_table(spark, zip(nodes), schema(simhash=LONG)))
     pairs = combinations(sorted(nodes), 2)
-    assert bag(links.collect()) == bag(pair for pair in pairs if distance(*pair) <= ring.max_distance)
+    assert bag(links.collect()) == bag(
+        pair for pair in pairs if distance(*pair) <= ring.max_distance
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
     draw = random.Random(1)
     chain = draw.sample(range(200), 200)
-    links = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(900, 999)), (5, 5)]
+    links = [
+        *zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(900, 999)), (5, 5)
+    ]
     links += [(draw.randrange(-300, 0), draw.randrange(-300, 0)) for _ in range(170)]
     groups = groups_of({node for link in links for node in link}, links)
     found = connected_components(local_table(spark, links, schema(a=LONG, b=LONG))).collect()
-    assert bag(found) == bag((node, min(group)) for node, group in groups.items() if node > min(group))
+    assert bag(found) == bag(
+        (node, min(group)) for node, group in groups.items() if node > min(group)
+    )
 
 
 def test_documents_get_the_smallest_id_that_links_lead_to():
@@ -110,7 +120,9 @@ def test_documents_get_the_smallest_id_that_links_lead_to():
 def test_exactly_one_unchanged_row_of_each_group_stays():
     kept = [(1, prose("a")), (2, None), (2, prose("b")), (None, prose("c"))]
     copies = [*kept, (7, prose("a").upper()), (None, prose("b")), (9, "")]
-    assert bag(drop_near_duplicates(documents(kept + copies)).collect()) == bag(documents(kept).collect())
+    assert bag(
+        drop_near_duplicates(documents(kept + copies)).collect()
+    ) == bag(documents(kept).collect())
 
 
 def test_an_empty_table_has_no_groups():

@@ -13,7 +13,9 @@ from tests.llm.texts import bag, odd_rows, prose
 
 
 def stored(spark, folder, rows: list[tuple], **options) -> list:
-    write_token_files(spark.createDataFrame(rows, "doc_id long, ids binary"), str(folder), **options)
+    write_token_files(
+        spark.createDataFrame(rows, "doc_id long, ids binary"), str(folder), **options
+    )
     return read_token_files(spark, str(folder)).collect()
 
 
@@ -42,7 +44,8 @@ def test_too_tight_a_limit_is_refused():
 
 
 def test_codes_are_canonical_and_documents_start_on_a_byte():
-    data, offsets = Code(np.array([3, 1, 0, 3, 2], "u1")).encode(np.array([1, 4, 0, 3, 4]), np.array([0, 4, 5]))
+    code = Code(np.array([3, 1, 0, 3, 2], "u1"))
+    data, offsets = code.encode(np.array([1, 4, 0, 3, 4]), np.array([0, 4, 5]))
     assert "".join(f"{byte:08b}" for byte in data) == "0" "10" "110" "111" "0000000" "10" "000000"
     assert offsets.tolist() == [0, 1, 3, 6, 16, 24]
 

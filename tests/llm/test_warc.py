@@ -65,7 +65,9 @@ def test_every_record_becomes_a_member_that_its_index_line_points_to(spark, tmp_
     stream = b"".join(records)
     (tmp_path / "in").mkdir()
     (tmp_path / "in/whole.warc.gz").write_bytes(gzip.compress(stream))
-    (tmp_path / "in/cut.warc.gz").write_bytes(gzip.compress(stream[:999]) + gzip.compress(stream[999:]))
+    (tmp_path / "in/cut.warc.gz").write_bytes(
+        gzip.compress(stream[:999]) + gzip.compress(stream[999:])
+    )
     written = warc.normalise(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
 
     assert len(written) == 2
@@ -76,7 +78,9 @@ def test_every_record_becomes_a_member_that_its_index_line_points_to(spark, tmp_
         assert (gzip.decompress(members), count, size) == (stream, 21, len(members))
 
     chosen = warc.read_index(spark, f"{tmp_path}/out").where("record_type = 'warcinfo'")
-    assert [row.payload for row in warc.read_records(chosen, f"{tmp_path}/out").collect()] == [b"note"] * 2
+    assert [
+        row.payload for row in warc.read_records(chosen, f"{tmp_path}/out").collect()
+    ] == [b"note"] * 2
     with pytest.raises(FileExistsError):
         warc.normalise(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 

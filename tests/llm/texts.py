@@ -15,7 +15,9 @@ CLASHING = ("row", "doc_key", "row_no", "count", "kept", "ids", "dropped", "ment
 
 def prose(seed: object, words: int = 60) -> str:
     draw = random.Random(str(seed))
-    return " ".join("".join(draw.choices("ghiklmnoprstu", k=draw.randint(2, 8))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices("ghiklmnoprstu", k=draw.randint(2, 8))) for _ in range(words)
+    )
 
 
 ODD_TEXTS = [
@@ -40,7 +42,9 @@ def odd_rows() -> list[tuple]:
 def documents(rows: Iterable[tuple], source: str | None = "site") -> DataFrame:
     """Rows of id, text and optionally source, with ``n_chars`` and the ``CLASHING`` columns."""
     records = ((*row, source)[:3] for row in rows)
-    docs = local_table(SparkSession.active(), records, schema(doc_id=LONG, text=STRING, source=STRING))
+    docs = local_table(
+        SparkSession.active(), records, schema(doc_id=LONG, text=STRING, source=STRING)
+    )
     extras = (F.lit(name).alias(name) for name in CLASHING)
     return docs.select("*", F.length("text").cast("long").alias("n_chars"), *extras).repartition(2)
 
