@@ -9,18 +9,26 @@ from collections.abc import Iterable
 from datetime import date, datetime
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import ColumnLike, as_column
+from skyledger.functions.labels import look_up
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 MICROS_PER_HOUR = SECONDS_PER_HOUR * 10**6
 EPOCH = date(1970, 1, 1)
 
-# Entries of a time zone database that are not zones Java can convert to.
-_UNUSABLE_ZONES = {"Factory", "localtime", "ROC"}
+# Names in the time zone database that Java leaves out, with the zones that they stand for.
+_ZONE_LINKS = {
+    "EST": "America/Panama",
+    "GMT+0": "Etc/GMT",
+    "GMT-0": "Etc/GMT",
+    "HST": "Pacific/Honolulu",
+    "MST": "America/Phoenix",
+    "ROC": "Asia/Taipei",
+}
 
 
 def midnight(day: Column | date) -> Column:
@@ -92,15 +100,18 @@ def parse_minute(text: ColumnLike) -> Column:
 
 @cache
 def _zone_names() -> str:
-    return ",".join(sorted(zoneinfo.available_timezones() - _UNUSABLE_ZONES))
+    """The IANA names that the JVM, which does the converting, knows too."""
+    java = SparkSession.active()._jvm.java
+    convertible = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
+    return ",".join(sorted(zoneinfo.available_timezones().intersection(convertible)))
 
 
 def known_zone(zone: ColumnLike) -> Column:
-    """The text if it is exactly an IANA zone name, else null.
+    """The zone to convert to if the text is exactly an IANA zone name, else null.
 
     This searches the list of zones, so apply it to locations before joining them to hours.
     """
-    zone = as_column(zone)
+    zone = F.coalesce(look_up(_ZONE_LINKS, zone), zone)
     return F.when(F.array_contains(F.split(F.lit(_zone_names()), ","), zone), zone)
 
 

@@ -11,11 +11,16 @@ AXIAL_TILT = 23.44
 
 def is_daylight(latitude: Sql, longitude: Sql, utc_clock: Sql) -> Column:
     """Whether the sun is above the horizon by mean solar time; false for NaN coordinates."""
+    return F.expr(daylight_sql(latitude, longitude, utc_clock))
+
+
+def daylight_sql(latitude: Sql, longitude: Sql, utc_clock: Sql) -> Sql:
+    """``is_daylight`` as SQL text."""
     north = f"radians({latitude})"
     tilt = f"radians(-{AXIAL_TILT}D * cos(radians(360 * (dayofyear({utc_clock}) + 10) / 365)))"
     turn = f"radians(15 * (hour({utc_clock}) + minute({utc_clock}) / 60 - 12) + {longitude})"
     height = f"sin({north}) * sin({tilt}) + cos({north}) * cos({tilt}) * cos({turn})"
-    return F.expr(f"nanvl({height}, 0) > 0")
+    return f"nanvl({height}, 0) > 0"
 
 
 def on_globe(latitude: ColumnLike, longitude: ColumnLike) -> Column:

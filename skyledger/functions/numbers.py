@@ -17,7 +17,12 @@ _ALL_DECIMALS = "0.0" + "#" * 340
 
 def finite(value: Sql) -> Column:
     """The value, with NaN and infinities as null."""
-    return F.expr(f"if(abs(double({value})) < double('inf'), {value}, NULL)")
+    return F.expr(finite_sql(value))
+
+
+def finite_sql(value: Sql) -> Sql:
+    """``finite`` as SQL text."""
+    return f"if(abs(double({value})) < double('inf'), {value}, NULL)"
 
 
 def snap_zero(value: Sql) -> Column:
@@ -40,10 +45,23 @@ def _formatted(value: ColumnLike, pattern: str) -> Column:
     return F.call_function("format_number", as_column(value), F.lit(pattern))
 
 
-def number_text(value: ColumnLike, decimals: int = 1) -> Column:
+def number_text(value: Sql, decimals: int = 1) -> Column:
     """The stored binary value to a fixed number of decimals, ties to even; 'n/a' for null."""
-    pattern = "0." + "0" * decimals if decimals else "0"
-    return F.coalesce(_formatted(value, pattern), F.lit("n/a"))
+    fraction = "." + "0" * decimals if decimals else ""
+    # Java prints only the digits that identify a double, and pads larger numbers with zeros.
+    huge = F.when(F.abs(finite(value)) >= 2**53, F.concat(_whole_number(value), F.lit(fraction)))
+    return F.coalesce(huge, _formatted(F.expr(value), f"0{fraction}"), F.lit("n/a"))
+
+
+def _whole_number(value: Sql) -> Column:
+    """All digits of a large double: its leading bits, doubled repeatedly in groups of 18 digits."""
+    doublings = f"int(greatest(0, ceil(log2(abs({value}))) - 58))"
+    groups = f"array_append(array_repeat(0L, 17), bigint(abs({value}) / pow(2, {doublings})))"
+    carry = f"if(get(groups, at + 1) >= {10**18 // 2}, 1, 0)"
+    doubled = f"transform(groups, (digits, at) -> 2 * digits % {10**18} + {carry})"
+    product = f"aggregate(array_repeat(0, {doublings}), {groups}, (groups, step) -> {doubled})"
+    text = f"array_join(transform({product}, digits -> lpad(string(digits), 18, '0')), '')"
+    return F.expr(f"concat(if({value} < 0, '-', ''), trim(LEADING '0' FROM {text}))")
 
 
 def signed_text(score: ColumnLike) -> Column:

@@ -13,7 +13,7 @@ from skyledger import schemas
 from skyledger.days import HOURS_PER_DAY
 from skyledger.functions.clock import parse_minute
 from skyledger.functions.numbers import PLAIN_DECIMAL
-from skyledger.ingest.triage import distinct_responses, with_outcome
+from skyledger.ingest.triage import distinct_responses, json_text, with_outcome
 from skyledger.measures import MEASURES, RAW_NAMES, WEATHER_CODE
 from skyledger.operators.reshape import with_computed
 
@@ -45,12 +45,23 @@ _ELEMENTS = f"""array<struct<
     hourly struct<time array<string>, {_members("variant")}>
 >>"""
 
-# A JSON number, or a plain decimal written as text.
-_NUMERIC = rf'(?:-?\d[-+.\dE]*+|"{PLAIN_DECIMAL}")'
+# The types that a JSON number is parsed to, and that of null.
+_NUMBER_TYPE, _NULL_TYPE = "BIGINT|DECIMAL|DOUBLE", "VOID"
 
 
-def _matches(value: Column, pattern: str) -> Column:
-    return F.to_json(value).rlike(rf"\A{pattern}\z")
+def _is_numeric(value: Column) -> Column:
+    """A JSON number, or a plain decimal written as text."""
+    is_number = F.schema_of_variant(value).rlike(f"^(?:{_NUMBER_TYPE})")
+    return is_number | json_text(value).rlike(rf"\A{PLAIN_DECIMAL}\z")
+
+
+def _all_numeric_or_null(values: Column) -> Column:
+    """The array's own type settles the usual case. Only a mixed one is taken apart."""
+    uniform = F.schema_of_variant(values).rlike(f"^ARRAY<(?:{_NUMBER_TYPE}|{_NULL_TYPE})")
+    return uniform | F.forall(
+        values.try_cast("array<variant>"),
+        lambda value: value.isNull() | F.is_variant_null(value) | _is_numeric(value),
+    )
 
 
 def _has_a_value_per_hour(values: Column) -> Column:
@@ -82,11 +93,9 @@ def _element_fault(element: Column, day_hours: Column) -> Column:
             | ((F.size(times) == HOURS_PER_DAY) & all_times_real),
             Rule.TIMES_COVER_THE_DAY: times == day_hours,
             Rule.HAS_24_VALUES: F.forall(series, _has_a_value_per_hour),
-            Rule.COORDINATES_ARE_NUMERIC: _matches(element["latitude"], _NUMERIC)
-            & _matches(element["longitude"], _NUMERIC),
-            Rule.VALUES_ARE_NUMERIC: F.forall(
-                series, lambda values: _matches(values, rf"\[(?:(?:null|{_NUMERIC}),?)*+\]")
-            ),
+            Rule.COORDINATES_ARE_NUMERIC: _is_numeric(element["latitude"])
+            & _is_numeric(element["longitude"]),
+            Rule.VALUES_ARE_NUMERIC: F.forall(series, _all_numeric_or_null),
         }
     )
 

@@ -32,7 +32,11 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     """Add the body parsed as a variant ``document``, and the response's ``outcome``.
 
     The outcome is ``retryable``, ``http_error``, ``not_json`` or ``json``.
+
+    JSON allows an object to repeat a member, of which the last counts. Spark can be told so only
+    through a session setting, which this turns on.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value and ignores what follows. Inside an array that must
     # end with the body's own hash, anything but exactly one complete value shows.
     seal = F.xxhash64("body").cast("string")

@@ -23,8 +23,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A year of day folders is listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
-    # JSON allows an object to repeat a member; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -4,15 +4,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.session import apply_default_settings
 from skyledger.sources.tables import Source
 
 
 class Dataset:
-    """The tables that the queries read. Opening one applies the default session settings."""
+    """The tables that the queries read."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_default_settings(spark)
+        self.spark = spark
         self.folder = folder
 
         def table(name: str, schema: StructType) -> Source:

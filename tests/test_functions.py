@@ -148,3 +148,27 @@ def test_weather_codes_are_described_and_grouped(check):
 def test_heat_classes_tell_no_data_from_no_flags(check):
     cases = {None: "nodata", 0: "c0", 1: "c1", 2: "c1", 3: "c2", 6: "c3", 7: "c4"}
     check(labels.heat_class, INT, cases)
+
+
+@pytest.mark.parametrize("decimals", [0, 1])
+def test_huge_numbers_are_printed_with_all_their_digits(evaluate, decimals):
+    draw = random.Random(3)
+    values = [
+        9.969209968386869e36,
+        2.0**53 - 1,
+        2.0**53,
+        2.0**58,
+        -(2.0**59),
+        1e17,
+        1.7976931348623157e308,
+    ]
+    values += [draw.uniform(-1, 1) * 10.0**power for power in range(14, 308, 3)]
+    found = evaluate(lambda value: numbers.number_text(value, decimals), DOUBLE, values)
+    assert found == [f"{value:.{decimals}f}" for value in values]
+
+
+def test_zones_are_those_that_both_the_database_and_the_jvm_know(evaluate, monkeypatch):
+    monkeypatch.setattr(clock.zoneinfo, "available_timezones", lambda: {"Asia/Taipei", "Mars/Base"})
+    monkeypatch.setattr(clock, "_zone_names", clock._zone_names.__wrapped__)
+    found = evaluate(clock.known_zone, STRING, ["ROC", "Mars/Base", "SystemV/EST5"])
+    assert found == ["Asia/Taipei", None, None]

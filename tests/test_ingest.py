@@ -185,3 +185,22 @@ def test_requests_follow_list_order():
     assert [request[2] for request in others] == [["oak"], ["elm", "ash"], ["oak"]]
     assert "latitude=0.0001&" in others[0][3]
     assert plan_requests(listed, DAY, date(2026, 1, 1)).isEmpty()
+
+
+def test_a_json_number_is_numeric_however_large_and_a_word_never_is(archive):
+    body = json.dumps(
+        [element(DAY, cloud_cover=["value", None, "2.5", 1] * 6, precipitation=["value"] * 24)]
+    )
+    rules = {"1e400": None, "-1E+400": None, '"Infinity"': 10, "true": 10, "[1]": 10, '"1e3"': 10}
+    for value in rules:
+        archive.respond("run", ["ash"], body.replace('"value"', value))
+    found = rows_of(
+        validate_payloads(archive.responses, archive.runs), "response_id", "failed_rule"
+    )
+    assert found == list(enumerate(rules.values()))
+
+
+def test_a_repeated_member_is_json_in_a_fresh_session(spark, archive):
+    archive.respond("run", ["ash"], '{"a": 1, "a": 2}')
+    responses = spark.newSession().createDataFrame(archive.responses.toArrow())
+    assert rows_of(triage_responses(responses), "outcome") == [("json",)]
