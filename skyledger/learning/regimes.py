@@ -1,6 +1,7 @@
 """Telling kinds of climate apart by each location's observed weather."""
 
 import math
+import warnings
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,6 +21,9 @@ ZONE_FEATURES = [*REGIME_FEATURES, "pressure_mean", "cloud_mean"]
 # Every fifth labelled city is held out to test the classifier.
 TEST_EVERY = 5
 
+# A fit ends when it stops improving. This only guards against one that never does.
+MAX_ITERATIONS = 10_000
+
 _SEED = 7
 _POINTS_PER_TASK = 100_000
 
@@ -52,7 +56,14 @@ def _with_point(features: DataFrame, names: list[str]) -> DataFrame:
     return features.withColumn("point", F.array(*(F.coalesce(axis, F.lit(0.0)) for axis in scaled)))
 
 
-def cluster_locations(hours: DataFrame, clusters: int = REGIMES) -> DataFrame:
+def _warn_unless_converged(fit: str, iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        warnings.warn(f"{fit} did not converge in {limit} iterations", RuntimeWarning, stacklevel=3)
+
+
+def cluster_locations(
+    hours: DataFrame, clusters: int = REGIMES, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Each location that has all ``REGIME_FEATURES``, with its k-means ``cluster_id``."""
     features = climate_features(hours).select("location_id", *REGIME_FEATURES).dropna()
     points = _with_point(materialize(features, "features"), REGIME_FEATURES)
@@ -69,11 +80,15 @@ def cluster_locations(hours: DataFrame, clusters: int = REGIMES) -> DataFrame:
         .sortWithinPartitions("location_id")
         .withColumn("features", array_to_vector("point"))
     )
-    model = KMeans(k=clusters, seed=_SEED, maxIter=100, predictionCol="cluster_id").fit(vectors)
+    means = KMeans(k=clusters, seed=_SEED, maxIter=max_iterations, predictionCol="cluster_id")
+    model = means.fit(vectors)
+    _warn_unless_converged("k-means", model.summary.numIter, max_iterations)
     return model.transform(vectors).select(*features.columns, "cluster_id")
 
 
-def classify_zones(hours: DataFrame, cities: DataFrame) -> DataFrame:
+def classify_zones(
+    hours: DataFrame, cities: DataFrame, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Predict every observed city's climate zone by logistic regression over its features.
 
     Only the labels of the ``train`` split are learned from. ``test`` cities show how well that
@@ -93,7 +108,8 @@ def classify_zones(hours: DataFrame, cities: DataFrame) -> DataFrame:
     if len(indexer.labels) < 2:
         only = F.lit(next(iter(indexer.labels), None)).cast("string")
         return described.select(*labels.columns, only.alias("predicted_zone"))
-    regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20)
+    regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=max_iterations)
     model = regression.fit(indexer.transform(train))
+    _warn_unless_converged("the zone classifier", model.summary.totalIterations, max_iterations)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_zone", labels=indexer.labels)
     return naming.transform(model.transform(vectors)).select(*labels.columns, "predicted_zone")

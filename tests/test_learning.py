@@ -167,3 +167,10 @@ def test_a_forecast_sees_nothing_from_its_last_23_hours():
 def test_a_forecast_is_finite_with_next_to_nothing_to_learn_from(history, cutoff):
     found = predict_temperatures(staged(noon_series("ash", [*history, 20.0])), cutoff)
     assert rows_of(found.where("temperature_c = 20"), "predicted_c") == [pytest.approx((10.0,))]
+
+
+def test_a_fit_that_is_cut_short_says_so():
+    series = {"arid": [30, 40], "tundra": [0, 1]}
+    listed = cities(*(city(name, climate_zone=name) for name in series))
+    with pytest.warns(RuntimeWarning, match="did not converge in 2 iterations"):
+        classify_zones(hourly("temperature_2m", series), listed, max_iterations=2)
