@@ -3,10 +3,12 @@ from datetime import datetime
 
 import pytest
 
+from skyledger.history import queries
 from skyledger.history.lineage import flag_causes
 from skyledger.history.restatement import Restatement, flag_changes
 from skyledger.history.revisions import retention_plan, revised_hours
 from skyledger.history.snapshots import believed_hours, inventory
+from skyledger.schemas import FLAG_KEY
 from tests.builders import (
     CALM,
     at,
@@ -108,20 +110,40 @@ def test_each_change_of_a_flag_gets_its_cause():
 
 def test_planted_causes_are_told_apart():
     lively, still = [5.0, 15.0], [9.9, 10.1]
-    series = {
-        "weather_event": lively * 50 + [40.0],
-        "provisional_values": lively * 50 + [40.0],
-        "faulty_reading": lively * 50 + [-999.0],
-        "calm_baseline": lively * 35 + still * 15 + [12.0],
+    causes = {
+        "warm_spell": "weather_event",
+        "lone_spike": "isolated_spike",
+        "revised": "provisional_values",
+        "nulled": "provisional_values",
+        "dropped": "provisional_values",
+        "impossible": "faulty_reading",
+        "calm": "calm_baseline",
     }
-    rows = raw(row for name, values in series.items() for row in noon_series(name, values))
-    final = {name: values[-1] for name, values in series.items()} | {"provisional_values": 10.0}
+    series = dict.fromkeys(causes, lively * 50 + [40.0])
+    series |= {"impossible": lively * 50 + [-999.0], "calm": lively * 35 + still * 15 + [12.0]}
+    rows = [row for name, values in series.items() for row in noon_series(name, values)]
+    # The next hour is unusual too in a warm spell, though not enough to be flagged.
+    for name, last in (("warm_spell", 22.0), ("lone_spike", 10.0)):
+        values = enumerate(lively * 50 + [last])
+        rows += [reading(name, at(no, 13), temperature_2m=value) for no, value in values]
+
+    revisions = {"revised": {"temperature_2m": 10.0}, "nulled": {"temperature_2m": None}}
     refetched = [
-        reading(name, at(100, 12), temperature_2m=value, ingested_at_utc=instant(108))
-        for name, value in final.items()
-        if name != "weather_event"
+        row | {"ingested_at_utc": instant(108)} | revisions.get(row["city_id"], {})
+        for row in rows
+        if row["partition_date"] == day(100) and row["city_id"] != "dropped"
     ]
-    restatement = Restatement(rows, landed({snapshot_path(100): refetched}))
-    causes = flag_causes(restatement, cities(*series))
-    found = rows_of(causes, "location_id", "cause", "settled")
-    assert found == [(name, name, name != "weather_event") for name in sorted(series)]
+    restatement = Restatement(raw(rows), landed({snapshot_path(100): refetched}))
+    found = rows_of(flag_causes(restatement, cities(*series)), "location_id", "cause", "settled")
+    assert found == [(name, causes[name], name != "dropped") for name in sorted(series)]
+
+
+@pytest.mark.sample_data
+def test_exactly_the_vanishing_flags_are_put_down_to_provisional_values(spark, data_dir):
+    vanished = queries.flag_changes_after_revision(spark, data_dir).where(
+        "change_type = 'vanished'"
+    )
+    blamed = queries.anomaly_cause_attribution(spark, data_dir).where(
+        "cause = 'provisional_values'"
+    )
+    assert rows_of(blamed, *FLAG_KEY) == rows_of(vanished, *FLAG_KEY) != []
