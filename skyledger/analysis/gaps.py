@@ -1,4 +1,4 @@
-"""Finding the hours that need repair: those that are missing and those of a stuck sensor."""
+"""Finding the hours that are missing or come from a stuck sensor, and filling the short gaps."""
 
 from datetime import date, timedelta
 
@@ -13,15 +13,31 @@ from skyledger.functions.clock import (
     epoch_seconds,
     from_epoch_hours,
 )
+from skyledger.functions.numbers import snap_zero
+from skyledger.measures import VALID_RANGES
 from skyledger.models.staging import hours_between_dates
-from skyledger.operators.reshape import stack
-from skyledger.operators.series import gaps_between, with_run_ids
+from skyledger.operators.reshape import names_where, stack
+from skyledger.operators.series import gaps_between, interpolated, with_run_ids
+from skyledger.quality.rules import plausible
 from skyledger.schemas import HOUR_KEY
+from skyledger.session import materialize
 
 # Measures that real weather never holds still for long, unlike no rain or a clear sky.
 RESTLESS_MEASURES = ("temperature_c", "surface_pressure_hpa", "wind_speed_kmh")
 STUCK_AFTER_HOURS = 12
 
+# Measures that change gradually, unlike rain, a weather code or a direction.
+SMOOTH_MEASURES = (
+    "temperature_c",
+    "relative_humidity_pct",
+    "apparent_temperature_c",
+    "pressure_msl_hpa",
+    "surface_pressure_hpa",
+    "cloud_cover_pct",
+    "wind_speed_kmh",
+)
+MAX_FILLED_HOURS = 6
+
 _FULL_DAY = 2**HOURS_PER_DAY - 1
 
 
@@ -90,3 +106,54 @@ def stuck_runs(hours: DataFrame, min_hours: int = STUCK_AFTER_HOURS) -> DataFram
         .where(F.col("stuck_hours") >= min_hours)
         .select("location_id", "variable", "first_hour", "last_hour", "stuck_hours", "value")
     )
+
+
+def filled_series(
+    hours: DataFrame,
+    locations: DataFrame,
+    today: date,
+    start: date = HISTORY_START,
+    max_gap: int = MAX_FILLED_HOURS,
+) -> DataFrame:
+    """Every location's ``SMOOTH_MEASURES`` at every whole hour from ``start`` through yesterday.
+
+    Values that are out of range or stuck are removed. A gap of up to ``max_gap`` hours between two
+    remaining values is interpolated and named in ``filled_columns``; any other stays null.
+    ``observed`` tells whether the hour has a staged row at all.
+    """
+    hours = materialize(hours.select(*HOUR_KEY, *SMOOTH_MEASURES), "hours")
+    key = ["location_id", "step"]
+    stuck_steps = F.sequence(epoch_hours("first_hour"), epoch_hours("last_hour"))
+    stuck = (
+        stuck_runs(hours)
+        .withColumn("step", F.explode(stuck_steps))
+        .groupBy(key)
+        .agg(F.collect_set("variable").alias("stuck"))
+    )
+    whole = hours.where(epoch_seconds("hour_ts_utc") % SECONDS_PER_HOUR == 0)
+    first, end = (HOURS_PER_DAY * (day - EPOCH).days for day in (start, today))
+    steps = F.when(F.lit(first < end), F.sequence(F.lit(first).cast("long"), F.lit(end - 1)))
+
+    def usable(name: str) -> Column:
+        value = plausible(name) if name in VALID_RANGES else F.col(name)
+        return F.when(F.array_contains("stuck", name), None).otherwise(value)
+
+    fills = {
+        f"{name}_fill": interpolated(name, ["location_id"], "step", max_gap)
+        for name in SMOOTH_MEASURES
+    }
+    filled = names_where({name: F.isnotnull(f"{name}_fill") for name in sorted(SMOOTH_MEASURES)})
+    return (
+        locations.select("location_id", F.explode(steps).alias("step"))
+        .join(whole.withColumn("step", epoch_hours("hour_ts_utc")), key, "left")
+        .join(stuck, key, "left")
+        .withColumns({name: usable(name) for name in SMOOTH_MEASURES})
+        .withColumns(fills)
+        .select(
+            "location_id",
+            from_epoch_hours("step").alias("hour_ts_utc"),
+            F.isnotnull("hour_ts_utc").alias("observed"),
+            *(F.coalesce(name, snap_zero(f"{name}_fill")).alias(name) for name in SMOOTH_MEASURES),
+            filled.alias("filled_columns"),
+        )
+    )

@@ -22,6 +22,12 @@ def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.stuck_runs(Models.read(spark, data_dir).hours)
 
 
+def gap_filled_series(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """A regular hourly series per location, without faulty readings and with short gaps filled."""
+    models = Models.read(spark, data_dir)
+    return gaps.filled_series(models.hours, models.locations, today)
+
+
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather by each city's own calendar day."""
     models = Models.read(spark, data_dir)

@@ -12,6 +12,7 @@ from skyledger.measures import SCORED_VARIABLES
 from skyledger.models.anomalies import is_flagged
 from skyledger.operators.components import connected_components, relabel
 from skyledger.operators.neighbours import nearest_neighbours
+from skyledger.operators.skew import prefilter, salted_lookup
 from skyledger.schemas import FLAG_KEY, HOUR_KEY
 from skyledger.session import materialize
 
@@ -55,14 +56,14 @@ def confirm_by_neighbours(
         .when(F.col("reporting") > 0, "isolated")
         .otherwise("unchecked")
     )
+    key = ["neighbour", "hour_ts_utc"]
+    asking = flags.join(nearest, "location_id", "left")
+    asking = asking.withColumn("neighbour", F.explode_outer("neighbours")).drop("neighbours")
+    asking = materialize(asking, "neighbours")
+    wanted = prefilter(signals.withColumnRenamed("location_id", "neighbour"), asking.select(key))
+    # Cities on one spot all ask the same neighbours.
     return (
-        flags.join(nearest, "location_id", "left")
-        .withColumn("neighbour", F.explode_outer("neighbours"))
-        .join(
-            signals.withColumnRenamed("location_id", "neighbour"),
-            ["neighbour", "hour_ts_utc"],
-            "left",
-        )
+        salted_lookup(asking, "location_id", key, lambda asked: asked.join(wanted, key, "left"))
         .groupBy(FLAG_KEY)
         .agg(
             F.count("neighbour").cast("int").alias("neighbours"),
