@@ -5,13 +5,20 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.days import DEFAULT_TODAY
+from skyledger.days import DEFAULT_TODAY, widen
 from skyledger.measures import STAGED_NAMES
-from skyledger.models.anomalies import flagged_readings, score_hours, with_flag_counts
+from skyledger.models.anomalies import (
+    BASELINE_DAYS,
+    flagged_readings,
+    score_hours,
+    with_flag_counts,
+)
 from skyledger.models.dimensions import date_dimension, location_dimension
-from skyledger.models.staging import stage_observations
+from skyledger.models.staging import hours_on_dates, stage_observations
 from skyledger.models.summary import FIGURES, summarize_counted_hours
+from skyledger.session import materialize
 from skyledger.sources.dataset import Dataset
 
 
@@ -54,3 +61,23 @@ class Models:
         """The daily summary, or just its keys, its counts and some ``figures``."""
         hours = self.counted_hours([FIGURES[name].measure for name in figures])
         return summarize_counted_hours(hours, self.locations, self.calendar, figures)
+
+    def latest_summary(self, figures: Sequence[str] = tuple(FIGURES)) -> DataFrame:
+        """Each location's newest row of ``summary``, from that day and its baseline days alone."""
+        latest = (
+            self.raw.selectExpr("city_id AS location_id", "to_date(hour_ts_utc) AS date_day")
+            .join(F.broadcast(self.calendar), "date_day", "left_semi")
+            .groupBy("location_id")
+            .agg(F.max("date_day").alias("latest_date"))
+            .join(self.locations, "location_id", "left_semi")
+        )
+        latest = materialize(latest, "latest")
+        ends = [day for (day,) in latest.select("latest_date").distinct().collect()]
+        recent = (
+            stage_observations(hours_on_dates(self.raw, widen(ends, BASELINE_DAYS)), self.cities)
+            .join(latest, "location_id")
+            .where(F.datediff("latest_date", "date_utc").between(0, BASELINE_DAYS))
+        )
+        hours = with_flag_counts(recent, ["latest_date", *(FIGURES[f].measure for f in figures)])
+        hours = hours.where("date_utc = latest_date")
+        return summarize_counted_hours(hours, self.locations, self.calendar, figures)

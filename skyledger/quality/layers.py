@@ -1,6 +1,6 @@
 """Comparing the layers with one another, and a warehouse with its own earlier state."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.days import HISTORY_START, HOURS_PER_DAY
 from skyledger.functions.numbers import finite
-from skyledger.models import Model
 from skyledger.operators.reshape import date_spine
 from skyledger.quality.raw import rows_per_day
 from skyledger.schemas import SNAPSHOT_KEY
@@ -28,11 +27,12 @@ SUM_TOLERANCE = 1e-6
 
 
 def count_layers(
-    landed: DataFrame, raw: DataFrame, read: Callable[[Model], DataFrame], today: date
+    landed: DataFrame, raw: DataFrame, hours: DataFrame, cities: DataFrame, today: date
 ) -> DataFrame:
     """Each due day's size in every layer, whether it is complete, and whether raw lags behind.
 
-    ``read`` gives each model's rows.
+    ``hours`` are the staged hours with their ``flag_count``. Both dimensions hold every staged
+    location and due day, so each location-day of those is one summary row.
     """
     landing = (
         landed.where(is_committed())
@@ -44,16 +44,13 @@ def count_layers(
     derived = raw.groupBy(F.col("partition_date").alias("date_utc")).agg(
         F.count("*").alias("raw_rows"), F.max("ingested_at_utc").alias("derived")
     )
-    modelled = [
-        read(model).groupBy(F.to_date(when).alias("date_utc")).agg(F.count("*").alias(name))
-        for model, when, name in (
-            (Model.FACT, "date_utc", "fact_rows"),
-            (Model.SUMMARY, "date_utc", "summary_rows"),
-            (Model.ANOMALIES, "hour_ts_utc", "flags"),
-        )
-    ]
+    modelled = hours.groupBy("date_utc").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("location_id").alias("summary_rows"),
+        F.sum("flag_count").alias("flags"),
+    )
     days = date_spine(raw.sparkSession, HISTORY_START, today, "date_utc")
-    for layer in (landing, derived, *modelled):
+    for layer in (landing, derived, modelled):
         days = days.join(layer, "date_utc", "left")
 
     counts = ["snapshots", "raw_rows", "fact_rows", "summary_rows", "flags"]
@@ -66,7 +63,7 @@ def count_layers(
     )
     return (
         days.fillna(0, counts)
-        .withColumn("expected", rows_per_day(read(Model.DIM_LOCATION)))
+        .withColumn("expected", rows_per_day(cities))
         .select("date_utc", *counts, behind.alias("raw_behind"), complete.alias("complete"))
     )
 

@@ -108,11 +108,4 @@ def layer_counts(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
     """The morning verification: each day's counts from landing to marts, and where raw lags."""
     models = Models.read(spark, data_dir, today)
     landed = Dataset(spark, data_dir).landed.read()
-    summary = summarize_days(models.hours, models.flags, models.locations, models.calendar)
-    rows = {
-        Model.DIM_LOCATION: models.locations,
-        Model.FACT: models.hours,
-        Model.ANOMALIES: models.flags,
-        Model.SUMMARY: summary,
-    }
-    return count_layers(landed, models.raw, rows.get, today)
+    return count_layers(landed, models.raw, models.counted_hours([]), models.cities, today)

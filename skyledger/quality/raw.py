@@ -40,12 +40,12 @@ def rows_per_day(cities: DataFrame) -> Column:
     return cities.select(HOURS_PER_DAY * F.count("*")).scalar()
 
 
-def partition_checks(raw: DataFrame, cities: DataFrame, today: date) -> DataFrame:
-    """Both blocking checks for every day that is in raw or should be by today."""
+def partition_checks(raw: DataFrame, cities: DataFrame, today: date, **extras: Column) -> DataFrame:
+    """Both blocking checks, and further aggregates, for every day that is in raw or should be."""
     due = date_spine(raw.sparkSession, HISTORY_START, today, "partition_date")
     return (
         raw.groupBy("partition_date")
-        .agg(*hour_span())
+        .agg(*hour_span(), *(value.alias(name) for name, value in extras.items()))
         .join(due, "partition_date", "full")
         .fillna(0, ["row_count"])
         .withColumn("expected_rows", rows_per_day(cities))
@@ -58,6 +58,7 @@ def partition_checks(raw: DataFrame, cities: DataFrame, today: date) -> DataFram
             "first_hour",
             "last_hour",
             "bounds_ok",
+            *extras,
         )
     )
 

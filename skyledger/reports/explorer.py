@@ -13,7 +13,7 @@ from skyledger.functions.labels import direction, is_weak_detector, variable_lab
 from skyledger.measures import SCORED_VARIABLES
 from skyledger.models.dimensions import with_zone
 from skyledger.operators.ranking import top_per_group
-from skyledger.operators.skew import salted_lookup
+from skyledger.operators.skew import TICKET, salted_lookup
 from skyledger.schemas import FLAG_KEY
 
 PAGE_SIZE = 500
@@ -112,36 +112,27 @@ def answer_explorer(requests: DataFrame, flags: DataFrame, limit: int = PAGE_SIZ
     )
     histories = days.groupBy("list").agg(F.collect_list(F.struct("day", "count")).alias("days"))
 
-    def with_history(lists: DataFrame) -> DataFrame:
-        return lists.join(histories, "list", "left")
-
-    first, last = F.col("first"), F.col("last")
-    asked = _parse_requests(requests)
-    stretches = salted_lookup(asked, "request_id", ["list"], with_history).select(
-        "request_id",
-        "list",
-        F.when(F.isnotnull("list"), _flags_on(lambda day: day.between(first, last))).alias("total"),
-        _flags_on(lambda day: day > last).alias("skipped"),
-    )
-    shown = F.least(F.coalesce("total", F.lit(0)), F.lit(limit)).cast("int")
-    return (
-        stretches.withColumn("row_no", F.explode(F.sequence(F.least(shown, F.lit(1)), shown)))
-        .withColumn("position", _position())
-        .join(positioned, ["list", "position"], "left")
-        .select(
-            "request_id",
-            "row_no",
-            F.when(F.isnull("total"), "rejected").otherwise("ok").alias("status"),
-            "total",
-            *FLAG_KEY,
-            "z_score",
+    def answer(questions: DataFrame) -> DataFrame:
+        first, last = F.col("first"), F.col("last")
+        total = F.when(F.isnotnull("list"), _flags_on(lambda day: day.between(first, last)))
+        stretches = questions.join(histories, "list", "left").select(
+            TICKET, "list", total.alias("total"), _flags_on(lambda day: day > last).alias("skipped")
         )
-    )
+        shown = F.least(F.coalesce("total", F.lit(0)), F.lit(limit)).cast("int")
+        status = F.when(F.isnull("total"), "rejected").otherwise("ok")
+        return (
+            stretches.withColumn("row_no", F.explode(F.sequence(F.least(shown, F.lit(1)), shown)))
+            .withColumn("position", _position())
+            .join(positioned, ["list", "position"], "left")
+            .select(TICKET, "row_no", status.alias("status"), "total", *FLAG_KEY, "z_score")
+        )
+
+    return salted_lookup(_parse_requests(requests), "request_id", ["list", "first", "last"], answer)
 
 
 def _position() -> Column:
     """Where a page's row is in its list. Empty pages get scattered positions that no flag has."""
-    nowhere = -F.pmod(F.xxhash64("request_id"), F.lit(2**31))
+    nowhere = -F.pmod(F.xxhash64(TICKET), F.lit(2**31))
     return F.when(F.col("row_no") > 0, F.col("skipped") + F.col("row_no")).otherwise(nowhere)
 
 

@@ -14,7 +14,7 @@ from skyledger.sources.dataset import Dataset
 def report_overview(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Each location's newest day with temperatures, weather label and flag count."""
     models = Models.read(spark, data_dir, today)
-    return overview.overview(models.summary(overview.OVERVIEW_FIGURES), models.locations)
+    return overview.overview(models.latest_summary(overview.OVERVIEW_FIGURES), models.locations)
 
 
 def weather_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
