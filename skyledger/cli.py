@@ -15,15 +15,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import named_queries
 from skyledger.days import RECONCILIATION_DAYS
-from skyledger.plans import backfill, bootstrap, build, fact, ingestion, raw, reconcile, recovery
+from skyledger.measures import SCORED_VARIABLES
+from skyledger.plans import (
+    backfill,
+    bootstrap,
+    build,
+    fact,
+    health,
+    ingestion,
+    raw,
+    reconcile,
+    recovery,
+    refetch,
+)
+from skyledger.reports import pages
+from skyledger.reports.explorer import SIGNS, FlagFilter
 from skyledger.session import apply_default_settings
 from skyledger.sources.city_list import read_city_list
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.landing import LandingZone
-from skyledger.sources.sql_access import register_tables
+from skyledger.sources.sql_access import describe_columns, open_catalog
 from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.feeds import BYTES_PER_BATCH
 from skyledger.streaming.refresh import follow_landing_zone
 
+# How many rows of a result are printed. That is a whole page of any report but the overview.
+_SHOWN_ROWS = 500
+
+
+def _month(text: str) -> date:
+    return datetime.strptime(text, "%Y-%m").date()
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 # How each parameter of a job is read from the command line. One without a default is required.
 _OPTIONS = {
     "warehouse": {"help": "the warehouse's folder"},
@@ -38,6 +66,16 @@ _OPTIONS = {
     "resume": {"action": "store_true", "help": "keep the days that the last launch completed"},
     "incremental": {"action": "store_true", "help": "update only the mart days that can change"},
     "severity": {"choices": build.SEVERITIES, "help": "whether failed checks block or warn"},
+    "checked": {"action": "store_true", "help": "take only snapshots that pass both day checks"},
+    "as_of": {"type": _moment, "help": "a time, in UTC unless it names an offset; by default now"},
+    "first_call": {"type": _moment, "help": "when the first request may go out; by default now"},
+    "batch_bytes": {"type": int, "help": "how many bytes of waiting files one batch takes"},
+    "page": {"choices": pages.PAGES, "help": "the report to show"},
+    "location": {"help": "a location's id"},
+    "day": {"type": date.fromisoformat, "help": "by default the location's latest"},
+    "month": {"type": _month, "help": "YYYY-MM; by default that of the location's latest day"},
+    "variable": {"choices": SCORED_VARIABLES, "help": "show only this variable's flags"},
+    "sign": {"choices": SIGNS, "help": "show only flags in this direction"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "statement": {"help": "a SELECT over tables such as marts.daily_weather_summary"},
     "output": {"help": "a new folder for the result as Parquet; by default its head is shown"},
@@ -67,6 +105,21 @@ class Jobs:
         bootstrap.apply_city_files(warehouse, data.city_files.read())
         return _report(warehouse.refused_city_files.read().groupBy("reason").count().collect())
 
+    def locations(self, warehouse: Warehouse, output: str | None = None) -> bool:
+        """List the locations by id, with their places in the city list."""
+        return _deliver(bootstrap.list_locations(warehouse), output)
+
+    def plan(
+        self,
+        warehouse: Warehouse,
+        today: date,
+        first_call: datetime | None = None,
+        output: str | None = None,
+    ) -> bool:
+        """Plan and pace the requests for all days on which a listed city is missing."""
+        requests = refetch.plan_refetch(warehouse, today, first_call or datetime.now(UTC))
+        return _deliver(requests, output)
+
     def ingest(
         self,
         warehouse: Warehouse,
@@ -88,12 +141,12 @@ class Jobs:
         count: int = RECONCILIATION_DAYS,
         incremental: bool = False,
     ) -> bool:
-        """Restate the last days and bring the fact and marts up to date."""
+        """Restate the last days, bring the fact and marts up to date, and check them."""
         result = reconcile.reconcile(
             landing, warehouse, data.responses.read(), data.runs.read(), today, count, incremental
         )
         lines = [("restated", *result.restated_days), ("failed", *result.failed_days)]
-        return _report(lines, ok=not result.failed_days)
+        return _report([*lines, *result.failed_checks], result.ok)
 
     def backfill(
         self,
@@ -106,17 +159,24 @@ class Jobs:
         count: int | None = None,
         resume: bool = False,
     ) -> bool:
-        """Load a range of days, then build the models once."""
+        """Load a range of days, then build and check the models once."""
         days = backfill.choose_days(today, first, last, count)
         result = backfill.backfill(
             landing, warehouse, data.responses.read(), data.runs.read(), days, today, resume
         )
-        return _report(result.statuses.items(), ok="failed" not in result.statuses.values())
+        return _report([*result.statuses.items(), *result.failed_checks], result.ok)
 
     def derive_raw(
-        self, warehouse: Warehouse, landing: LandingZone, days: list[date] | None = None
+        self,
+        warehouse: Warehouse,
+        landing: LandingZone,
+        days: list[date] | None = None,
+        checked: bool = False,
     ) -> bool:
         """Replace some raw days, or all landed ones, by their latest snapshots."""
+        if checked:
+            outcomes = raw.derive_checked_days(landing, warehouse, days or landing.days())
+            return _report(outcomes, ok=all(day.outcome != "rolled_back" for day in outcomes))
         if days:
             return _report(raw.derive_days(landing, warehouse, days).items())
         sizes, unusable = raw.rebuild_raw(landing, warehouse)
@@ -139,15 +199,27 @@ class Jobs:
         results = build.build_and_check(warehouse, today, severity)
         return _report(results, ok=not any(result.blocks for result in results))
 
-    def check(self, warehouse: Warehouse) -> bool:
-        """Run all checks on the stored models."""
-        failed = build.check_warehouse(warehouse).where("NOT passed").drop("passed").collect()
-        return _report(sorted(failed), ok=not failed)
+    def check(self, warehouse: Warehouse, as_of: datetime | None = None) -> bool:
+        """Inspect freshness, every raw day and all models, changing nothing."""
+        findings = health.inspect(warehouse, as_of or datetime.now(UTC)).where("status != 'pass'")
+        found = sorted(findings.select("check_name", "subject", "observed", "status").collect())
+        return _report(found, ok=all(finding.status != "fail" for finding in found))
 
-    def refresh(self, warehouse: Warehouse, landing: LandingZone, today: date) -> bool:
+    def check_models(self, warehouse: Warehouse) -> bool:
+        """Run all checks on the stored models, and record the results."""
+        failed = build.check_warehouse(warehouse)
+        return _report(failed, ok=not failed)
+
+    def refresh(
+        self,
+        warehouse: Warehouse,
+        landing: LandingZone,
+        today: date,
+        batch_bytes: int = BYTES_PER_BATCH,
+    ) -> bool:
         """Carry the snapshots that have landed since the last refresh through the warehouse."""
         build.build_dimensions(warehouse, today)
-        follow_landing_zone(landing, warehouse)
+        follow_landing_zone(landing, warehouse, batch_bytes)
         return True
 
     def recover(self, warehouse: Warehouse, landing: LandingZone, cities: str, today: date) -> bool:
@@ -160,29 +232,66 @@ class Jobs:
         tables = recovery.verify_rerun(landing, warehouse).collect()
         return _report(sorted(tables), ok=all(table.equivalent for table in tables))
 
+    def report(
+        self,
+        warehouse: Warehouse,
+        page: str,
+        today: date,
+        location: str | None = None,
+        day: date | None = None,
+        month: date | None = None,
+        variable: str | None = None,
+        first: date | None = None,
+        last: date | None = None,
+        sign: str = "any",
+        output: str | None = None,
+    ) -> bool:
+        """Show one page of a report, from the stored fact and marts."""
+        match page:
+            case "daily":
+                lines = pages.daily_page(warehouse, today, location, day)
+            case "explorer":
+                wanted = FlagFilter(location, variable, first, last, sign)
+                lines = pages.explorer_page(warehouse, wanted)
+            case "calendar":
+                lines = pages.calendar_page(warehouse, today, location, month)
+            case _:
+                lines = pages.overview_page(warehouse)
+        return _deliver(lines, output)
+
     def sql(self, warehouse: Warehouse, statement: str, output: str | None = None) -> bool:
-        """Run SQL over the warehouse's tables."""
-        register_tables(warehouse)
-        return _deliver(self.spark.sql(statement), output)
+        """Run SQL over the warehouse's tables and its staging view."""
+        with open_catalog(warehouse):
+            return _deliver(self.spark.sql(statement), output)
+
+    def catalog(self, warehouse: Warehouse, output: str | None = None) -> bool:
+        """List the columns that SQL sees, with their types and counts."""
+        return _deliver(describe_columns(warehouse).orderBy("relation", "column_name"), output)
 
-    def query(self, name: str, data: Dataset, output: str | None = None) -> bool:
-        """Run one of the named queries over a folder of input tables."""
-        return _deliver(named_queries()[name](self.spark, data.folder), output)
+    def query(
+        self, name: str, data: Dataset, today: date | None = None, output: str | None = None
+    ) -> bool:
+        """Run a named query over a folder of input tables, by default for its own day."""
+        query = named_queries()[name]
+        dated = {"today": today} if today and "today" in inspect.signature(query).parameters else {}
+        return _deliver(query(self.spark, data.folder, **dated), output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> bool:
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=False)
+        result.show(_SHOWN_ROWS, truncate=False)
     return True
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        default = datetime.now(UTC).date() if name == "today" else parameter.default
+        default = parameter.default
+        if name == "today" and default is parameter.empty:
+            default = datetime.now(UTC).date()
         presence = {"required": True} if default is parameter.empty else {"default": default}
-        parser.add_argument(f"--{name}", **_OPTIONS[name], **presence)
+        parser.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name], **presence)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.days import HISTORY_START
 from skyledger.functions.clock import known_zone
-from skyledger.operators.ranking import first_per_key
+from skyledger.operators.ranking import first_per_key, with_row_numbers
 from skyledger.operators.reshape import date_spine
 
 # The calendar runs this far past today, so that a new day never waits for it.
@@ -30,11 +30,24 @@ def latest_city_updates(updates: DataFrame) -> DataFrame:
     return first_per_key(updates, ["city_id"], [F.desc("submitted_at"), F.desc("file_id")])
 
 
-def apply_city_updates(cities: DataFrame, updates: DataFrame) -> DataFrame:
-    """The city list after submitted records have added cities or replaced them whole."""
+def apply_city_updates(seed: DataFrame, updates: DataFrame) -> DataFrame:
+    """The city list after submitted records have added cities or replaced them whole.
+
+    ``list_position`` counts from 0: first the seed's cities in their order, replaced or not, and
+    then the added ones in the order of their first records.
+    """
     latest = latest_city_updates(updates).select(schemas.CITY.names)
-    unchanged = cities.select(schemas.CITY.names).join(latest, "city_id", "left_anti")
-    return unchanged.unionByName(latest)
+    unchanged = seed.select(schemas.CITY.names).join(latest, "city_id", "left_anti")
+    seeded = F.min("list_position").alias("seeded")
+    first_record = F.min(F.struct("submitted_at", "file_id", "record_no")).alias("first_record")
+    cities = (
+        unchanged.unionByName(latest)
+        .join(seed.groupBy("city_id").agg(seeded), "city_id", "left")
+        .join(updates.groupBy("city_id").agg(first_record), "city_id", "left")
+        .withColumn("added", F.when(F.isnull("seeded"), F.col("first_record")))
+    )
+    listed = with_row_numbers(cities, ["added", "seeded", "city_id"], "list_position", start=0)
+    return listed.select(schemas.LISTED_CITY.names)
 
 
 def date_dimension(spark: SparkSession, today: date, start: date = HISTORY_START) -> DataFrame:

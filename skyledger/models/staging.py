@@ -7,12 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import is_one_of, midnight
-from skyledger.functions.geo import is_daylight
-from skyledger.functions.numbers import finite
+from skyledger.functions.geo import daylight_sql
+from skyledger.functions.numbers import finite_sql
 from skyledger.measures import MEASURES
 from skyledger.operators.ranking import first_per_key
 from skyledger.schemas import FACT, RAW_KEY
 
+# The raw columns by which, descending, the version of an hour is chosen.
+_RECENCY = ("ingested_at_utc", "partition_date")
+
+# Daylight uses the requested point. A row's own coordinates only say which grid cell answered.
+_CITY_COLUMNS = ("city_id", "latitude AS city_latitude", "longitude AS city_longitude")
+_DERIVED = {
+    "location_id": "city_id",
+    "date_utc": "to_date(hour_ts_utc)",
+    "is_day": daylight_sql("city_latitude", "city_longitude", "hour_ts_utc"),
+    **{measure.name: finite_sql(measure.raw_name) for measure in MEASURES},
+}
+_STAGED_COLUMNS = [f"{_DERIVED.get(name, name)} AS {name}" for name in FACT.names]
+
 
 def stage_observations(raw: DataFrame, cities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The newest raw row of each listed city and hour, with analytical names and ``is_day``.
@@ -24,18 +37,20 @@ def stage_observations(raw: DataFrame, cities: DataFrame, keep: Sequence[str] =
     Versions are dropped before the join, so a city that was polled over and over weighs no more in
     it, or in anything downstream, than any other.
     """
-    newest = first_per_key(raw, RAW_KEY, [F.desc("ingested_at_utc"), F.desc("partition_date")])
-    # Daylight uses the requested point. A row's own coordinates only say which grid cell answered.
-    located = newest.drop("latitude", "longitude").join(
-        cities.select("city_id", "latitude", "longitude"), "city_id"
-    )
-    derived = {
-        "date_utc": F.to_date("hour_ts_utc"),
-        "is_day": is_daylight("latitude", "longitude", "hour_ts_utc"),
-        **{measure.name: finite(measure.raw_name) for measure in MEASURES},
-    }
-    named = located.withColumnRenamed("city_id", "location_id").withColumns(derived)
-    return named.selectExpr(*FACT.names, *keep)
+    newest = first_per_key(raw, RAW_KEY, [F.desc(name) for name in _RECENCY])
+    located = newest.join(cities.selectExpr(*_CITY_COLUMNS), "city_id")
+    return located.selectExpr(*_STAGED_COLUMNS, *keep)
+
+
+def staging_statement(raw: str, cities: str) -> str:
+    """``stage_observations`` as a query over two named tables, for a view in Spark's catalog."""
+    order = ", ".join(f"{name} DESC" for name in _RECENCY)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(RAW_KEY)} ORDER BY {order})"
+    return f"""
+        SELECT {", ".join(_STAGED_COLUMNS)}
+        FROM (SELECT *, {rank} AS recency FROM {raw}) AS versions
+        JOIN (SELECT {", ".join(_CITY_COLUMNS)} FROM {cities}) AS places USING (city_id)
+        WHERE recency = 1"""
 
 
 def hours_between_dates(raw: DataFrame, first: date, last: date) -> DataFrame:

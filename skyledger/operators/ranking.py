@@ -61,3 +61,10 @@ def with_running_total(
         .withColumn("running_total", F.col("_carried") + F.sum(weight).over(so_far))
         .drop("_slice", "_carried")
     )
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Number all rows in ``order`` without gaps, slice by slice rather than in one task."""
+    numbered = with_running_total(rows, [], order, F.lit(1))
+    number = F.col("running_total") + (start - 1)
+    return numbered.withColumn(name, number).drop("running_total", "group_total")

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 
 from skyledger import schemas
 from skyledger.days import HISTORY_START, day_range, trailing_days
-from skyledger.plans.build import build_models
+from skyledger.plans.build import (
+    FailedCheck,
+    build_models,
+    check_warehouse,
+    record_checks_as_not_run,
+)
 from skyledger.plans.ingestion import assess, land, publish, published_days
 from skyledger.session import local_table
 from skyledger.sources.landing import LandingZone
@@ -24,6 +29,11 @@ class Backfill(NamedTuple):
 
     statuses: dict[date, str]
     models_built: bool
+    failed_checks: Sequence[FailedCheck] = ()
+
+    @property
+    def ok(self) -> bool:
+        return "failed" not in self.statuses.values() and not self.failed_checks
 
 
 def choose_days(
@@ -47,12 +57,16 @@ def backfill(
     days: Sequence[date],
     today: date,
     resume: bool = False,
+    checked: bool = True,
 ) -> Backfill:
     """Ingest days in date order up to the first that fails; if none does, build the models.
 
     All days are assessed in one Spark job. Their order only decides how many are then stored.
     Progress is logged per range, and with ``resume`` the days that the last launch over this range
     completed are not done again.
+
+    If ``checked``, the build is followed by all model checks, whose failure undoes no load. They
+    are recorded, without results if a failed day prevented the build.
     """
     days = sorted(days)
     if not days:
@@ -76,9 +90,12 @@ def backfill(
         statuses |= dict.fromkeys(its_days, status)
     entries = [(previous + 1, day, status) for day, status in statuses.items()]
     progress.append(local_table(warehouse.spark, entries, _PROGRESS).coalesce(1))
-    if not failed:
-        build_models(warehouse, today)
-    return Backfill(statuses, models_built=not failed)
+    if failed:
+        if checked:
+            record_checks_as_not_run(warehouse)
+        return Backfill(statuses, models_built=False)
+    build_models(warehouse, today)
+    return Backfill(statuses, True, check_warehouse(warehouse) if checked else [])
 
 
 def _leading(days: list[date], good: set[date]) -> list[date]:

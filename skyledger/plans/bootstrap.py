@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.ingest.city_files import screen_city_files
 from skyledger.models import Model
-from skyledger.models.dimensions import latest_city_updates
+from skyledger.models.dimensions import apply_city_updates, latest_city_updates
+from skyledger.operators.ranking import with_row_numbers
 from skyledger.plans.build import build_dim_location, build_dimensions
 from skyledger.session import concurrently, materialize
 from skyledger.sources.city_list import read_city_list
@@ -18,17 +19,31 @@ from skyledger.sources.warehouse import Warehouse
 def bootstrap(spark: SparkSession, city_csv: str, folder: str, today: date) -> Warehouse:
     """Create the city list, an empty raw table, the staging view and both dimensions.
 
-    Running it again reloads the list and keeps whatever raw holds.
+    Running it again reloads the list and keeps whatever raw holds. A list that is malformed or has
+    no city is refused before anything is written.
     """
     warehouse = Warehouse(spark, folder)
-    # The list is parsed in full before the stored one is touched, in case it is malformed.
-    warehouse.seed.overwrite(materialize(read_city_list(spark, city_csv), "cities"))
+    store_seed(warehouse, read_city_list(spark, city_csv))
     warehouse.raw.create()
     build_dimensions(warehouse, today)
     warehouse.publish_view("staging", Model.STAGING)
     return warehouse
 
 
+def store_seed(warehouse: Warehouse, cities: DataFrame) -> None:
+    """Make ``cities`` the seed, ordered by ``list_position``. Accepted files still count."""
+    if cities.isEmpty():
+        raise ValueError("the city list has no records")
+    warehouse.seed.overwrite(cities.select(schemas.LISTED_CITY.names))
+    if warehouse.city_updates.exists():
+        _store_city_list(warehouse)
+
+
+def _store_city_list(warehouse: Warehouse) -> None:
+    updated = apply_city_updates(warehouse.seed.read(), warehouse.city_updates.read())
+    warehouse.city_list.overwrite(updated)
+
+
 def apply_city_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Merge submitted city files into the city list and ``dim_location``.
 
@@ -36,8 +51,10 @@ def apply_city_files(warehouse: Warehouse, files: DataFrame) -> None:
     last file submitted counts, so neither the order of calls nor repeating one matters.
     """
     screened = materialize(screen_city_files(files), "city-files")
-    accepted = screened.where(F.isnull("reason")).select(
-        F.inline("records"), "file_id", "submitted_at"
+    accepted = (
+        screened.where(F.isnull("reason"))
+        .select("file_id", "submitted_at", F.posexplode("records").alias("record_no", "city"))
+        .select("city.*", "file_id", "submitted_at", "record_no")
     )
     refused = screened.where(F.isnotnull("reason")).drop("records")
     concurrently(
@@ -45,9 +62,18 @@ def apply_city_files(warehouse: Warehouse, files: DataFrame) -> None:
         lambda: warehouse.city_updates.append_new(accepted, ["file_id", "city_id"]),
         lambda: warehouse.refused_city_files.append_new(refused, ["file_id"]),
     )
+    _store_city_list(warehouse)
     build_dim_location(warehouse)
 
 
+def list_locations(warehouse: Warehouse) -> DataFrame:
+    """The stored list in the order of its ids, which ``row_no`` counts from 1."""
+    listed = warehouse.current_list().read().withColumnRenamed("city_id", "location_id")
+    key, *attributes = schemas.DIM_LOCATION.names
+    numbered = with_row_numbers(listed, [key], "row_no")
+    return numbered.select(key, "row_no", "list_position", *attributes).orderBy("row_no")
+
+
 def location_status(warehouse: Warehouse) -> DataFrame:
     """Each location with the file that last set it, and whether it still needs a backfill."""
 

@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
+from functools import cache, partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -14,8 +15,8 @@ from skyledger.models import Model
 from skyledger.models.dimensions import date_dimension, location_dimension
 from skyledger.plans.fact import merge_changes
 from skyledger.plans.marts import build_anomalies, build_marts, build_summary
-from skyledger.quality.suites import check_models
-from skyledger.session import concurrently, local_table, materialize
+from skyledger.quality.suites import check_models, checks_of
+from skyledger.session import concurrently, local_table, materialize, materialized
 from skyledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,6 +45,12 @@ class ModelResult(NamedTuple):
         return self.status in ("failed", "skipped")
 
 
+class FailedCheck(NamedTuple):
+    model: str
+    check_name: str
+    violations: int
+
+
 def build_dim_location(warehouse: Warehouse) -> None:
     warehouse.dim_location.overwrite(location_dimension(warehouse.cities()))
 
@@ -70,10 +77,34 @@ def build_models(warehouse: Warehouse, today: date) -> None:
     build_marts(warehouse)
 
 
-def check_warehouse(warehouse: Warehouse, models: Iterable[Model] = Model) -> DataFrame:
-    """Run the checks of some stored models without rebuilding them, and record the results."""
-    warehouse.check_results.overwrite(check_models(warehouse.model, models))
-    return warehouse.check_results.read()
+def evaluate_checks(warehouse: Warehouse, models: Iterable[Model] = Model) -> DataFrame:
+    """The result of every check of some models as now stored. Staging is evaluated once."""
+    with materialized(warehouse.staging()) as staged:
+
+        @cache
+        def read(model: Model) -> DataFrame:
+            return staged if model == Model.STAGING else warehouse.model(model)
+
+        def check(model: Model) -> list[Row]:
+            return check_models(read, [model]).collect()
+
+        results = concurrently(warehouse.spark, *(partial(check, model) for model in models))
+    return local_table(warehouse.spark, chain.from_iterable(results), schemas.CHECK_RESULT)
+
+
+def check_warehouse(warehouse: Warehouse, models: Iterable[Model] = Model) -> list[FailedCheck]:
+    """Check the stored models, record all results in ``ops/check_results``, and list failures."""
+    results = evaluate_checks(warehouse, models)
+    warehouse.check_results.overwrite(results.coalesce(1))
+    failed = results.where("NOT passed").select(*FailedCheck._fields)
+    return sorted(FailedCheck(*row) for row in failed.collect())
+
+
+def record_checks_as_not_run(warehouse: Warehouse) -> None:
+    """List every check without a result, so that earlier results don't pass for current ones."""
+    names = ((model, check.name) for model in Model for check in checks_of(model, warehouse.model))
+    blank = ((model.value, name, None, None, None) for model, name in names)
+    warehouse.check_results.overwrite(local_table(warehouse.spark, blank, schemas.CHECK_RESULT))
 
 
 def build_and_check(

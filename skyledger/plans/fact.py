@@ -37,15 +37,15 @@ def merge_window(
     stored one whole; stored hours that aren't staged survive.
     """
     if raw is None:
-        raw = warehouse.raw.read_hours(F.col("date_utc").between(start, end))
-    else:
-        raw = hours_between_dates(raw, start, end)
+        merge_dates(warehouse, [day for day in warehouse.raw.hour_dates() if start <= day <= end])
+        return
+    raw = hours_between_dates(raw, start, end)
     warehouse.fact.upsert(stage_observations(raw, warehouse.cities()), HOUR_KEY, hour_dates(raw))
 
 
 def merge_dates(warehouse: Warehouse, dates: Collection[date]) -> None:
     """Like ``merge_window`` for any set of dates."""
-    raw = warehouse.raw.read_hours(is_one_of("date_utc", dates))
+    raw = warehouse.raw.read_hours(dates)
     warehouse.fact.upsert(stage_observations(raw, warehouse.cities()), HOUR_KEY, dates)
 
 

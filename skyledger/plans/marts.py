@@ -11,6 +11,7 @@ from skyledger.functions.clock import is_one_of
 from skyledger.models.anomalies import BASELINE_DAYS, find_anomalies
 from skyledger.models.staging import hour_dates, stage_observations
 from skyledger.models.summary import summarize_days
+from skyledger.plans.raw import latest_admissible
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.tables import DayTable
 from skyledger.sources.warehouse import Warehouse
@@ -54,18 +55,18 @@ def refresh_marts(warehouse: Warehouse, changed: Collection[date]) -> None:
 def restate_days(landing: LandingZone, warehouse: Warehouse, days: Collection[date]) -> None:
     """Carry the latest snapshots of some days through raw, the fact and both marts.
 
-    The fact follows staging exactly, so an hour that the new snapshot lacks leaves it. Days
-    without a snapshot are skipped.
+    The fact follows staging exactly, so an hour that the new snapshot lacks leaves it. Snapshots
+    that a check has already kept out of raw stay out, and days without another are skipped.
 
     Raw is replaced last. Its old rows tell which dates are affected, since an hour may be filed
     under another day, and a run after a stop must still be able to see them.
     """
-    latest = landing.latest(days)
+    latest = latest_admissible(landing, warehouse, days)
     if not latest:
         return
     incoming = landing.read(latest.values())
     changed = hour_dates(warehouse.raw.read_days(latest).unionByName(incoming))
-    stored = warehouse.raw.read_hours(is_one_of("date_utc", changed))
+    stored = warehouse.raw.read_hours(changed)
     kept = stored.where(~is_one_of("partition_date", latest))
     hours = stage_observations(kept.unionByName(incoming), warehouse.cities())
     warehouse.fact.replace_days(hours, changed)

@@ -1,6 +1,6 @@
 """Each job run in a sandbox over a folder of input tables, returning what it stored."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +9,39 @@ from pyspark.sql import functions as F
 from skyledger.days import DEFAULT_TODAY
 from skyledger.history.snapshots import latest_rows
 from skyledger.operators.ranking import first_per_key
-from skyledger.plans import ingestion
+from skyledger.plans import health, ingestion
 from skyledger.plans.backfill import backfill, choose_days
 from skyledger.plans.bootstrap import apply_city_files, bootstrap, location_status
-from skyledger.plans.build import SEVERITIES, build_and_check
+from skyledger.plans.build import SEVERITIES, build_and_check, build_dimensions
 from skyledger.plans.fact import load_through_gate, merge_window
-from skyledger.plans.marts import restate_days
-from skyledger.plans.raw import city_day_extents, derive_days, rebuild_raw
+from skyledger.plans.marts import build_marts, restate_days
+from skyledger.plans.raw import (
+    city_day_extents,
+    derive_checked_days,
+    derive_days,
+    describe_outcomes,
+    rebuild_raw,
+)
 from skyledger.plans.reconcile import reconcile
 from skyledger.plans.recovery import recover, verify_rerun
-from skyledger.plans.sandbox import Sandbox
+from skyledger.plans.refetch import plan_refetch
+from skyledger.plans.sandbox import Sandbox, extended_warehouse
+from skyledger.reports.serving import serve
 from skyledger.schemas import BOOLEAN, DATE, INT, LONG, STRING, schema
 from skyledger.session import concurrently, local_table, scratch_folder
 from skyledger.sources.city_list import write_city_list
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.sql_access import describe_columns
 from skyledger.sources.warehouse import Warehouse
 
 # The range that the backfills repair unless they are given another.
 REPAIR_FIRST = date(2026, 8, 8)
 REPAIR_LAST = date(2026, 8, 12)
 
+# The window of landed hours that is merged into the fact unless another is given.
+MERGE_FIRST = date(2026, 8, 20)
+MERGE_LAST = date(2026, 9, 10)
+
 _LAUNCH_DAY = schema(
     launch=INT, partition_date=DATE, status=STRING, raw_rows=LONG, models_built=BOOLEAN
 )
@@ -56,6 +69,15 @@ def add_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_status(warehouse)
 
 
+def plan_new_city_backfill(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """The requests that complete the history of the extended city list, paced from midnight on."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, extended_warehouse(data, today).folder, raw=data.raw)
+    return plan_refetch(warehouse, today, datetime.combine(today + timedelta(1), time(), UTC))
+
+
 def ingest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after ingesting every run into an empty warehouse."""
     data = Dataset(spark, data_dir)
@@ -89,18 +111,36 @@ def raw_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_day_extents(box.warehouse.raw.read(), replaced)
 
 
+def raw_replace_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each raw day when only snapshots that pass both day checks were taken in."""
+    box = Sandbox(Dataset(spark, data_dir))
+    concurrently(spark, box.load_raw, box.load_landing)
+    days = {*box.warehouse.raw.days(), *box.landing.days()}
+    outcomes = derive_checked_days(box.landing, box.warehouse, days)
+    return describe_outcomes(box.warehouse.raw.read(), outcomes)
+
+
+def _with_merged_fact(data: Dataset, start: date, end: date) -> Warehouse:
+    box = Sandbox(data)
+    box.load_fact()
+    merge_window(box.warehouse, start, end, latest_rows(data.landed.read()))
+    return box.warehouse
+
+
 def fact_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    start: date = date(2026, 8, 20),
-    end: date = date(2026, 9, 10),
+    spark: SparkSession, data_dir: str, start: date = MERGE_FIRST, end: date = MERGE_LAST
 ) -> DataFrame:
     """The fact after merging a window of the latest snapshots' hours into it."""
+    return _with_merged_fact(Dataset(spark, data_dir), start, end).fact.read()
+
+
+def serve_reports(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """The lines of every distinct requested page, served from the merged fact and its marts."""
     data = Dataset(spark, data_dir)
-    box = Sandbox(data)
-    box.load_fact()
-    merge_window(box.warehouse, start, end, latest_rows(data.landed.read()))
-    return box.warehouse.fact.read()
+    warehouse = _with_merged_fact(data, MERGE_FIRST, MERGE_LAST)
+    build_dimensions(warehouse, today)
+    build_marts(warehouse)
+    return serve(warehouse, data.requests.read(), today)
 
 
 def gated_fact_load(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -127,7 +167,7 @@ def daily_reconciliation(
     data = Dataset(spark, data_dir)
     box = Sandbox(data)
     concurrently(spark, box.load_raw, box.load_fact)
-    reconcile(box.landing, box.warehouse, data.responses.read(), data.runs.read(), today)
+    reconcile(*box.job_inputs(), today, checked=False)
     return box.warehouse.summary.read()
 
 
@@ -142,7 +182,7 @@ def backfill_range(
     data, days = Dataset(spark, data_dir), choose_days(today, first, last)
     box = Sandbox(data)
     concurrently(spark, box.load_raw, box.load_fact)
-    backfill(box.landing, box.warehouse, data.responses.read(), data.runs.read(), days, today)
+    backfill(*box.job_inputs(), days, today, checked=False)
     return box.warehouse.fact.read()
 
 
@@ -162,9 +202,8 @@ def backfill_resume(
         runs = first_per_key(
             data.runs.read(), ["partition_date"], [order("run_started_at"), order("run_id")]
         )
-        result = backfill(
-            box.landing, box.warehouse, data.responses.read(), runs, days, today, resume=launch > 1
-        )
+        inputs = (box.landing, box.warehouse, data.responses.read(), runs)
+        result = backfill(*inputs, days, today, resume=launch > 1, checked=False)
         sizes = box.warehouse.raw.row_counts(days)
         rows += [
             (launch, day, status, sizes[day], result.models_built)
@@ -173,6 +212,41 @@ def backfill_resume(
     return local_table(spark, rows, _LAUNCH_DAY)
 
 
+def checked_loads(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """The check results that the morning job and a backfill record, and whether each job was ok."""
+    data = Dataset(spark, data_dir)
+    jobs = {
+        "daily_reconciliation": reconcile,
+        "backfill_range": partial(backfill, days=choose_days(today, REPAIR_FIRST, REPAIR_LAST)),
+    }
+
+    def run(name: str) -> DataFrame:
+        box = Sandbox(data)
+        concurrently(spark, box.load_raw, box.load_fact)
+        ok = jobs[name](*box.job_inputs(), today=today).ok
+        recorded = box.warehouse.check_results.read().drop("rows_checked")
+        return recorded.select(F.lit(name).alias("job"), "*", F.lit(ok).alias("job_ok"))
+
+    return DataFrame.unionByName(*concurrently(spark, *(partial(run, name) for name in jobs)))
+
+
+def warehouse_health(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Inspections of a built warehouse at 05:00 UTC, and at 12:00 after the morning job."""
+    box = Sandbox(Dataset(spark, data_dir))
+    concurrently(spark, box.load_raw, partial(box.load_models, today))
+    before = health.inspect(box.warehouse, datetime.combine(today, time(5), UTC))
+    reconcile(*box.job_inputs(), today, checked=False)
+    return before.unionByName(health.inspect(box.warehouse, datetime.combine(today, time(12), UTC)))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Every column that SQL sees in a built warehouse whose raw table has since been refreshed."""
+    box = Sandbox(Dataset(spark, data_dir))
+    box.load_everything(today)
+    rebuild_raw(box.landing, box.warehouse)
+    return describe_columns(box.warehouse)
+
+
 def incremental_mart_refresh(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 ) -> DataFrame:

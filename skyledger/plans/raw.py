@@ -1,27 +1,49 @@
-"""Deriving the raw table from the landing zone, without fetching and without checks."""
+"""Deriving the raw table from the landing zone, without fetching."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import schemas
 from skyledger.functions.clock import is_one_of
-from skyledger.quality.raw import hour_span
-from skyledger.sources.landing import LandingZone
+from skyledger.functions.numbers import finite
+from skyledger.ingest.runs import RunStatus
+from skyledger.quality.layers import SUM_TOLERANCE
+from skyledger.quality.raw import day_verdicts, hour_span, rows_per_day
+from skyledger.schemas import DATE, LONG, SNAPSHOT_KEY, STRING
+from skyledger.session import local_table
+from skyledger.sources.landing import LandingZone, Snapshot
 from skyledger.sources.warehouse import Warehouse
 
+_DAY_CHECKS = ("row_count", "day_bounds")
+_OUTCOME = schemas.schema(partition_date=DATE, outcome=STRING, snapshot_path=STRING, refused=LONG)
+
 
 class RawRebuild(NamedTuple):
     rows_per_day: dict[date, int]
     days_without_snapshot: list[date]
 
 
+class DayOutcome(NamedTuple):
+    """What a checked replacement did to a day, and how many of its snapshots it refused.
+
+    The day was ``replaced`` by its latest snapshot, ``fell_back`` on an older one, was
+    ``rolled_back`` because none passed, or stayed ``untouched`` for lack of any.
+    """
+
+    day: date
+    outcome: str
+    snapshot_path: str | None
+    refused: int
+
+
 def derive_days(
     landing: LandingZone, warehouse: Warehouse, days: Collection[date]
 ) -> dict[date, int]:
-    """Replace raw days by their latest whole snapshot, and return each one's new row count.
+    """Replace raw days by their latest snapshot, unchecked, and return their new row counts.
 
     If any of the days has no snapshot, nothing is replaced.
     """
@@ -40,6 +62,69 @@ def rebuild_raw(landing: LandingZone, warehouse: Warehouse) -> RawRebuild:
     return RawRebuild(derive_days(landing, warehouse, usable), unusable)
 
 
+def derive_checked_days(
+    landing: LandingZone, warehouse: Warehouse, days: Collection[date]
+) -> list[DayOutcome]:
+    """Replace each day by its latest snapshot that has all rows due, and only that day's hours.
+
+    Snapshots are judged where they lie, so a day without a passing one isn't even rewritten. The
+    others stay in the landing zone, and go into ``ops/refused_snapshots`` with the checks failed.
+    """
+    failures = _failed_checks(landing, warehouse, landing.snapshots(days))
+    refusals = [(*snapshot, check) for snapshot, failed in failures.items() for check in failed]
+    refusals = local_table(warehouse.spark, refusals, schemas.REFUSED_SNAPSHOT)
+    warehouse.refused_snapshots.replace_days(refusals, {snapshot.day for snapshot in failures})
+    chosen = {snapshot.day: snapshot for snapshot, failed in failures.items() if not failed}
+    warehouse.raw.create()
+    warehouse.raw.replace_days(landing.read(chosen.values()), chosen, by_day=True)
+
+    def outcome(day: date) -> DayOutcome:
+        refused = [bool(failed) for snapshot, failed in failures.items() if snapshot.day == day]
+        if day not in chosen:
+            return DayOutcome(day, "rolled_back" if refused else "untouched", None, len(refused))
+        name = "fell_back" if refused[-1] else "replaced"
+        return DayOutcome(day, name, chosen[day].path, sum(refused))
+
+    return [outcome(day) for day in sorted(set(days))]
+
+
+def _failed_checks(
+    landing: LandingZone, warehouse: Warehouse, snapshots: Sequence[Snapshot]
+) -> dict[Snapshot, list[str]]:
+    """The day checks that each snapshot fails. One without rows fails both."""
+    spans = landing.read_with_paths(snapshots).groupBy(SNAPSHOT_KEY).agg(*hour_span())
+    verdicts = spans.select(*SNAPSHOT_KEY, *day_verdicts(rows_per_day(warehouse.cities())).values())
+    failures = dict.fromkeys(snapshots, list(_DAY_CHECKS))
+    for day, path, *passed in verdicts.collect():
+        results = zip(_DAY_CHECKS, passed, strict=True)
+        failures[Snapshot(day, path)] = [check for check, ok in results if not ok]
+    return {snapshot: failures[snapshot] for snapshot in snapshots}
+
+
+def latest_admissible(
+    landing: LandingZone, warehouse: Warehouse, days: Collection[date]
+) -> dict[date, Snapshot]:
+    """Each day's latest snapshot, of those that no recorded check has kept out of raw."""
+    runs = warehouse.run_reports.read_days(days)
+    published = runs.where(F.col("status") == RunStatus.PUBLISHED.value)
+    blocked = runs.select(SNAPSHOT_KEY).subtract(published.select(SNAPSHOT_KEY))
+    refused = warehouse.refused_snapshots.read_days(days).select(SNAPSHOT_KEY)
+    barred = {Snapshot(*row) for row in blocked.union(refused).collect()}
+    return {one.day: one for one in landing.snapshots(days) if one not in barred}
+
+
+def describe_outcomes(raw: DataFrame, outcomes: Sequence[DayOutcome]) -> DataFrame:
+    """Each day's outcome beside what raw holds for it: its size, last load and temperature sum."""
+    total = F.sum(finite("temperature_2m"))
+    held = raw.groupBy("partition_date").agg(
+        F.count("*").alias("row_count"),
+        F.max("ingested_at_utc").alias("last_ingested_at"),
+        F.when(F.abs(total) > SUM_TOLERANCE, total).alias("temperature_sum"),
+    )
+    days = local_table(raw.sparkSession, outcomes, _OUTCOME)
+    return days.join(held, "partition_date", "left").fillna(0, ["row_count", "temperature_sum"])
+
+
 def city_day_extents(raw: DataFrame, replaced: Collection[date]) -> DataFrame:
     """What raw holds per day and city, marking the days that were just replaced."""
     return raw.groupBy("partition_date", "city_id").agg(

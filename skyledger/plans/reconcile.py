@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from skyledger.days import RECONCILIATION_DAYS, trailing_days
-from skyledger.plans.build import build_dimensions
+from skyledger.plans.build import FailedCheck, build_dimensions, check_warehouse
 from skyledger.plans.fact import merge_dates
 from skyledger.plans.ingestion import ingest, published_days
 from skyledger.plans.marts import build_marts, refresh_marts
@@ -18,6 +18,11 @@ from skyledger.sources.warehouse import Warehouse
 class Reconciliation(NamedTuple):
     restated_days: list[date]
     failed_days: list[date]
+    failed_checks: list[FailedCheck]
+
+    @property
+    def ok(self) -> bool:
+        return not self.failed_days and not self.failed_checks
 
 
 def reconcile(
@@ -28,11 +33,14 @@ def reconcile(
     today: date,
     window_days: int = RECONCILIATION_DAYS,
     incremental: bool = False,
+    checked: bool = True,
 ) -> Reconciliation:
     """Restate the days ending yesterday, merge them into the fact and rebuild both marts.
 
     A day without a published run keeps its state and doesn't stop the others. If the marts were
     up to date before, ``incremental`` gets the same result from the last weeks of the fact alone.
+
+    If ``checked``, the job ends with all model checks and records them. A failure undoes no load.
     """
     window = trailing_days(today, window_days)
     restated = published_days(ingest(landing, warehouse, responses, runs, window))
@@ -45,4 +53,5 @@ def reconcile(
         refresh_marts(warehouse, restated)
     else:
         build_marts(warehouse)
-    return Reconciliation(sorted(restated), sorted(set(window) - restated))
+    failed_checks = check_warehouse(warehouse) if checked else []
+    return Reconciliation(sorted(restated), sorted(set(window) - restated), failed_checks)

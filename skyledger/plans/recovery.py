@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from skyledger import schemas
+from skyledger.plans.bootstrap import store_seed
 from skyledger.plans.build import ModelResult, build_and_check
 from skyledger.plans.fact import merge_window
 from skyledger.plans.marts import build_marts
 from skyledger.plans.raw import rebuild_raw
 from skyledger.quality.layers import compare_fingerprints, fingerprints
-from skyledger.session import concurrently, materialize
+from skyledger.session import materialize
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.warehouse import Warehouse
 
@@ -19,11 +19,8 @@ def recover(
     landing: LandingZone, warehouse: Warehouse, cities: DataFrame, today: date
 ) -> list[ModelResult]:
     """Restore every layer from the snapshots and the city list. Failed checks only warn."""
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.seed.overwrite(cities.select(schemas.CITY.names)),
-        lambda: rebuild_raw(landing, warehouse),
-    )
+    store_seed(warehouse, cities)
+    rebuild_raw(landing, warehouse)
     return build_and_check(warehouse, today, "warn")
 
 

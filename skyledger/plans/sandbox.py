@@ -2,10 +2,14 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from skyledger.models.staging import stage_observations
+from skyledger.plans.bootstrap import apply_city_files, bootstrap
 from skyledger.plans.build import build_dimensions
 from skyledger.plans.marts import build_marts
 from skyledger.session import concurrently, scratch_folder
+from skyledger.sources.city_list import write_city_list
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.warehouse import Warehouse
@@ -22,6 +26,10 @@ class Sandbox:
         self.landing = LandingZone(data.spark, scratch_folder(data.spark, "landing"))
         self.warehouse = Warehouse.scratch(data.spark, seed=None if blank else data.cities)
 
+    def job_inputs(self) -> tuple[LandingZone, Warehouse, DataFrame, DataFrame]:
+        """What every ingesting job takes first: where to write, the responses and the runs."""
+        return self.landing, self.warehouse, self.data.responses.read(), self.data.runs.read()
+
     def load_landing(self) -> None:
         self.landing.land(self.data.landed.read())
 
@@ -32,13 +40,23 @@ class Sandbox:
         hours = stage_observations(self.data.raw.read(), self.data.cities.read())
         self.warehouse.fact.overwrite(hours)
 
-    def load_everything(self, today: date) -> None:
-        """Fill the landing zone, and build every table of the warehouse from the raw rows."""
+    def load_models(self, today: date) -> None:
+        """Build the fact, both dimensions and both marts from the raw rows."""
+        concurrently(
+            self.data.spark, self.load_fact, lambda: build_dimensions(self.warehouse, today)
+        )
+        build_marts(self.warehouse)
 
-        def load_models() -> None:
-            concurrently(
-                self.data.spark, self.load_fact, lambda: build_dimensions(self.warehouse, today)
-            )
-            build_marts(self.warehouse)
-
-        concurrently(self.data.spark, load_models, self.load_raw, self.load_landing)
+    def load_everything(self, today: date) -> None:
+        """Fill the landing zone and every table of the warehouse."""
+        loads = (lambda: self.load_models(today), self.load_raw, self.load_landing)
+        concurrently(self.data.spark, *loads)
+
+
+def extended_warehouse(data: Dataset, today: date) -> Warehouse:
+    """A scratch warehouse bootstrapped from a dataset's cities, with its city files applied."""
+    folder = scratch_folder(data.spark, "bootstrap")
+    write_city_list(data.cities.read(), f"{folder}/cities.csv")
+    warehouse = bootstrap(data.spark, f"{folder}/cities.csv", f"{folder}/warehouse", today)
+    apply_city_files(warehouse, data.city_files.read())
+    return warehouse

@@ -15,14 +15,18 @@ _MONTH = r"\A\d{4}-(0?[1-9]|1[0-2])\z"
 
 
 def month_grids(
-    summary: DataFrame, locations: DataFrame, today: date, start: date = HISTORY_START
+    summary: DataFrame,
+    locations: DataFrame,
+    today: date,
+    start: date = HISTORY_START,
+    end: date | None = None,
 ) -> DataFrame:
-    """Every location's months from ``start`` to today's, as whole weeks from Monday to Sunday.
+    """Every location's months from ``start`` to ``end`` or today, as whole weeks from Monday on.
 
     Padding days, future days and days without a summary have no count, which differs from 0.
     """
     month, cell = F.col("month"), F.col("cell_date")
-    first, last = (F.lit(day.replace(day=1)) for day in (min(start, today), today))
+    first, last = (F.lit(day.replace(day=1)) for day in (min(start, today), end or today))
     weeks = F.sequence(week_start(month), F.date_add(week_start(F.last_day(month)), 6))
     cells = (
         locations.select("location_id")

@@ -35,7 +35,7 @@ _PLACE = schema(
 CITY = schema(schema(city_id=STRING), _PLACE)
 LISTED_CITY = schema(CITY, list_position=LONG)
 CITY_FILE = schema(file_id=LONG, submitted_at=INSTANT, content=STRING)
-CITY_UPDATE = schema(CITY, file_id=LONG, submitted_at=INSTANT)
+CITY_UPDATE = schema(CITY, file_id=LONG, submitted_at=INSTANT, record_no=INT)
 
 INGEST_RUN = schema(run_id=STRING, partition_date=DATE, run_started_at=INSTANT, launched_by=STRING)
 RESPONSE = schema(
@@ -142,6 +142,7 @@ RUN_REPORT = schema(
 REJECTED_RESPONSE = schema(
     response_id=LONG, run_id=STRING, partition_date=DATE, reason=STRING, body=STRING
 )
+REFUSED_SNAPSHOT = schema(partition_date=DATE, snapshot_path=STRING, check_name=STRING)
 CHECK_RESULT = schema(
     model=STRING, check_name=STRING, rows_checked=LONG, violations=LONG, passed=BOOLEAN
 )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.operators.ranking import with_row_numbers
 
 # Standard CSV quoting, with white space and line breaks inside values kept as they are.
 _DIALECT = {
@@ -16,13 +17,20 @@ _DIALECT = {
 
 
 def read_city_list(spark: SparkSession, path: str) -> DataFrame:
-    """The cities of a CSV file or folder. Empty text is null; a malformed line is an error."""
+    """The cities of a CSV file, or of a folder's files by name, with a ``list_position`` from 0.
+
+    Empty text is null. The list is parsed in full at once, so a malformed line is an error here.
+    """
     reader = spark.read.schema(schemas.CITY).options(**_DIALECT)
     cities = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # A file with line breaks in values is never split, so these ids ascend within it.
+    place = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
+    listed = with_row_numbers(cities.withColumns(place), list(place), "list_position", start=0)
     texts = [field.name for field in schemas.CITY if field.dataType == schemas.STRING]
-    return cities.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+    return listed.drop(*place).withColumns({name: F.nullif(name, F.lit("")) for name in texts})
 
 
 def write_city_list(cities: DataFrame, path: str) -> None:
-    """Export cities to a new folder of CSV files that ``read_city_list`` reads back exactly."""
-    cities.select(schemas.CITY.names).write.options(**_DIALECT).csv(path, quoteAll=True)
+    """Export cities in list order, to a new folder that ``read_city_list`` reads back exactly."""
+    in_order = cities.orderBy("list_position", "city_id").select(schemas.CITY.names)
+    in_order.write.options(**_DIALECT).csv(path, quoteAll=True)

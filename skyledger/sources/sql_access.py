@@ -1,38 +1,102 @@
 """Opening a warehouse to SQL under its own names, such as ``marts.weather_anomalies``."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from skyledger import schemas
+from skyledger.models import Model
+from skyledger.models.staging import staging_statement
+from skyledger.operators.reshape import stack
+from skyledger.session import materialize
 from skyledger.sources.files import FileStore
 from skyledger.sources.tables import DayTable, Source
 from skyledger.sources.warehouse import Warehouse
 
+CITIES, RAW, STAGING = "cities", "raw.weather_observations", f"staging.{Model.STAGING}"
+
 
-def register_tables(warehouse: Warehouse) -> None:
-    """Enter the stored tables in the session's catalog as external tables, where they lie.
+@contextmanager
+def open_catalog(warehouse: Warehouse) -> Iterator[list[str]]:
+    """Within the block, SQL sees the stored tables and the staging view. Gives their names.
 
-    Call it again after a job has written to them. A name that already stands for another folder is
-    an error, and is left as it is.
+    They are external entries in the session's catalog and are dropped afterwards, which touches no
+    file; so run statements to their end inside the block. A name that is taken is an error.
     """
-    spark, root = warehouse.spark, f"{warehouse.folder}/"
-    core = (warehouse.dim_location, warehouse.dim_date, warehouse.fact)
-    for table in (warehouse.raw, *core, warehouse.anomalies, warehouse.summary):
-        if table.path.startswith(root) and table.exists():
-            layer, name = table.path.removeprefix(root).split("/")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            _register(spark, table, f"{layer}.{name}")
+    spark = warehouse.spark
+    stored = {
+        CITIES: Source(spark, warehouse.current_list().path, schemas.CITY),
+        RAW: warehouse.raw,
+        f"core.{Model.DIM_LOCATION}": warehouse.dim_location,
+        f"core.{Model.DIM_DATE}": warehouse.dim_date,
+        f"core.{Model.FACT}": warehouse.fact,
+        f"marts.{Model.ANOMALIES}": warehouse.anomalies,
+        f"marts.{Model.SUMMARY}": warehouse.summary,
+    }
+    names = [name for name, table in stored.items() if table.exists()]
+    with ExitStack() as entries:
+        for name in names:
+            _make_room(spark, name)
+            _create_table(spark, stored[name], name)
+            entries.callback(spark.sql, f"DROP TABLE {name}")
+            if isinstance(stored[name], DayTable):
+                spark.sql(f"REPAIR TABLE {name}")
+        if CITIES in names and RAW in names:
+            _make_room(spark, STAGING)
+            spark.sql(f"CREATE VIEW {STAGING} AS {staging_statement(RAW, CITIES)}")
+            entries.callback(spark.sql, f"DROP VIEW {STAGING}")
+            names.append(STAGING)
+        yield names
+
+
+def describe_columns(warehouse: Warehouse) -> DataFrame:
+    """Every column as SQL sees it: its type, and how many of its values are null or empty text."""
+    spark = warehouse.spark
+
+    def missing(field: StructField) -> Column:
+        value = F.col(field.name)
+        return F.count_if(value.isNull() | (field.dataType == schemas.STRING and value == ""))
+
+    def describe(name: str) -> DataFrame:
+        rows = spark.table(name)
+        # The anomaly mart's date only names its folders.
+        rows = rows.drop("date_utc") if name.endswith(Model.ANOMALIES) else rows
+        kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
+        columns = {
+            field.name: {
+                "kind": F.lit(kind),
+                "data_type": F.lit(field.dataType.simpleString()),
+                "row_count": F.col("rows"),
+                "missing_count": F.col("missing")[index],
+            }
+            for index, field in enumerate(rows.schema)
+        }
+        missing_counts = F.array(*map(missing, rows.schema)).alias("missing")
+        counts = rows.select(F.count("*").alias("rows"), missing_counts)
+        return counts.select(F.lit(name).alias("relation"), stack("column_name", columns))
+
+    with open_catalog(warehouse) as names:
+        return materialize(reduce(DataFrame.unionByName, map(describe, names)), "catalog")
+
+
+def _make_room(spark: SparkSession, name: str) -> None:
+    if layer := name.rpartition(".")[0]:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"{name} already stands for something else in this session's catalog")
 
 
-def _register(spark: SparkSession, table: Source, name: str) -> None:
-    location = FileStore(spark, table.path).qualified(table.path)
+def _create_table(spark: SparkSession, table: Source, name: str) -> None:
+    if table.is_mid_swap():
+        raise ValueError(f"a job was stopped while it replaced {name}; run it again first")
     day = table.day if isinstance(table, DayTable) else None
     columns = StructType([field for field in table.schema if field.name != day]).toDDL()
     layout = f"PARTITIONED BY ({day} date)" if day else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION :location",
-        {"location": location},
+        f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :location",
+        {"location": FileStore(spark, table.path).qualified(table.path)},
     )
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
-    if (registered := details.first().data_type) != location:
-        raise ValueError(f"{name} already stands for {registered}")
-    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if day else f"REFRESH TABLE {name}")

@@ -2,20 +2,23 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.clock import is_one_of
+from skyledger.models.staging import hour_dates, hours_on_dates
 from skyledger.operators.ranking import first_per_key
-from skyledger.session import local_table
+from skyledger.session import local_table, shuffle_partitions
 from skyledger.sources.files import FileStore
+from skyledger.sources.swaps import Swaps
 
-_ROW_GROUP_BYTES = 128 * 2**20
+# In a day's folder: one empty file for each date on which its hours fall.
+_HOUR_DATES = "_hour_dates"
 
 
 class Difference(NamedTuple):
@@ -63,23 +66,22 @@ class Source:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def read_spread(self) -> DataFrame:
-        """Like ``read``, for heavy work per row: a few row groups are dealt out to all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        few = self._files.size(self.path) < cores * _ROW_GROUP_BYTES
-        return self.read().repartition(cores) if few else self.read()
+    def is_mid_swap(self) -> bool:
+        """Whether a stopped job has left some of the rows outside ``path``."""
+        return False
 
-    def read_hours(self, on_dates: Column) -> DataFrame:
-        """The rows whose hour's ``date_utc`` meets a condition, wherever they are filed."""
-        return self._keep_hours(self.read(), on_dates)
+    def hour_dates(self) -> set[date]:
+        """The dates on which the table's hours fall."""
+        return hour_dates(self.read())
+
+    def read_hours(self, dates: Collection[date]) -> DataFrame:
+        """The rows whose hour falls on one of some dates, wherever they are filed."""
+        return hours_on_dates(self.read(), dates)
 
     def read_if_present(self) -> DataFrame:
         """The table's rows; none if it was never written."""
         return self.read() if self.exists() else self._no_rows()
 
-    def _keep_hours(self, rows: DataFrame, on_dates: Column) -> DataFrame:
-        return self._project(rows.withColumn("date_utc", F.to_date("hour_ts_utc")).where(on_dates))
-
     def _project(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
 
@@ -92,26 +94,58 @@ class Source:
         return local_table(self.spark, [], self.schema)
 
 
-class Table(Source):
+class _Replaceable(Source):
+    """A table whose folders are replaced through ``Swaps``, which work in ``_swaps`` beside it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema)
+        self._parent, _, self._name = path.rpartition("/")
+
+    def _swaps_of(self, target: str) -> Swaps:
+        return Swaps(self._files, target, f"{self._parent}/_swaps/{self._name}")
+
+
+class Table(_Replaceable):
     """An unpartitioned table."""
 
+    @cached_property
+    def _swaps(self) -> Swaps:
+        return self._swaps_of(self._parent)
+
+    def is_mid_swap(self) -> bool:
+        return bool(self._swaps.stranded())
+
+    def exists(self) -> bool:
+        return super().exists() or self.is_mid_swap()
+
+    def read(self) -> DataFrame:
+        folder = f"{self._swaps.pending}/{self._name}" if self.is_mid_swap() else self.path
+        return self.spark.read.schema(self.schema).parquet(folder)
+
     def overwrite(self, rows: DataFrame) -> None:
-        self._conform(rows).write.mode("overwrite").parquet(self.path)
+        """Replace all rows. If that fails or is stopped, all old or all new ones are there."""
+        rows = self._conform(rows)
+        with self._swaps.replacing() as aside:
+            rows.write.parquet(f"{aside}/{self._name}")
 
     def append(self, rows: DataFrame) -> None:
+        self._swaps.finish()
         self._conform(rows).write.mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: list[str]) -> None:
         """Append the rows whose key isn't stored yet, so that a retry adds nothing twice."""
+        self._swaps.finish()
         self.append(rows.join(self.read_if_present(), keys, "left_anti"))
 
 
-class DayTable(Source):
+class DayTable(_Replaceable):
     """A table with one folder per day, in which days are replaced or merged one by one.
 
+    Whatever fails and wherever a job stops, each day holds all its old or all its new rows.
+
     The folders go by the column ``day``. A table of hours that has no ``date_utc`` gets one in its
-    files, unseen by ``read``: Spark can skip folders and row groups by a date, but not by a
-    timestamp without time zone.
+    files, unseen by ``read``: Spark can skip row groups by a date, but not by a timestamp without
+    time zone. If its folders go by another date, each also records the dates of its hours.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
@@ -119,68 +153,73 @@ class DayTable(Source):
         self.day = day
         self._adds_date = "hour_ts_utc" in schema.names and "date_utc" not in schema.names
         self._layout = schemas.schema(schema, date_utc=schemas.DATE) if self._adds_date else schema
-        self._merges = f"{path}/_merges"
+
+    @cached_property
+    def _swaps(self) -> Swaps:
+        return self._swaps_of(self.path)
+
+    def is_mid_swap(self) -> bool:
+        return bool(self._swaps.stranded())
 
     def create(self) -> None:
-        """Make the table exist, keeping any rows that it has."""
+        """Make the table exist, keeping any rows that it has, and finish a stopped replacement."""
         self._files.make_folder(self.path)
+        self._swaps.finish()
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
-        names = (name.partition("=") for name in self._files.names(self.path))
-        return [date.fromisoformat(value) for column, _, value in names if column == self.day]
+        return sorted(self._parents())
 
     def read(self) -> DataFrame:
+        if self.is_mid_swap():
+            return self.read_days(self.days())
         return self._project(self.spark.read.schema(self._layout).parquet(self.path))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days. Other days' folders aren't even listed."""
-        folders = [self._folder(day) for day in self._stored(days)]
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self._layout).option("basePath", self.path)
-        return self._project(reader.parquet(*folders))
+        return self._project(self._scan(days))
 
-    def read_hours(self, on_dates: Column) -> DataFrame:
-        rows = self.spark.read.schema(self._layout).parquet(self.path)
-        # Files from another writer may lack the date, so those go by their hours alone.
-        return self._keep_hours(rows.where(on_dates | F.isnull("date_utc")), on_dates)
+    def hour_dates(self) -> set[date]:
+        recorded = self._recorded_dates()
+        unrecorded = [day for day, dates in recorded.items() if not dates]
+        found = hour_dates(self.read_days(unrecorded)) if unrecorded else set()
+        return found.union(*recorded.values())
+
+    def read_hours(self, dates: Collection[date]) -> DataFrame:
+        """Only folders with such hours are opened, and those of a writer that recorded nothing."""
+        recorded = self._recorded_dates()
+        rows = self._scan([day for day, own in recorded.items() if not own or own & set(dates)])
+        skimmed = rows.where(is_one_of("date_utc", dates) | F.isnull("date_utc"))
+        return hours_on_dates(self._project(skimmed), dates)
 
     def row_counts(self, days: Collection[date]) -> dict[date, int]:
         """How many rows each of some days has, 0 if it isn't stored."""
-        dated = self._dated(self.read_days(days), self.schema)
-        return dict.fromkeys(sorted(days), 0) | dict(dated.groupBy(self.day).count().collect())
+        counts = self._scan(days).groupBy(self.day).count()
+        return dict.fromkeys(sorted(days), 0) | dict(counts.collect())
 
     def stored_schema(self) -> StructType:
         """The columns of the newest stored file; the declared ones while there is none."""
-        newest = next((day for day in reversed(self.days()) if self._file_of(day)), None)
-        if newest is None:
-            return self.schema
-        found = self.spark.read.parquet(self._file_of(newest)).schema
-        fields = schemas.schema(found, **{self.day: schemas.DATE})
-        return StructType([f for f in fields if not (self._adds_date and f.name == "date_utc")])
+        for day, parent in sorted(self._parents().items(), reverse=True):
+            if name := self._files.any_name(self._folder(parent, day)):
+                found = self.spark.read.parquet(f"{self._folder(parent, day)}/{name}").schema
+                fields = schemas.schema(found, **{self.day: schemas.DATE})
+                hidden = "date_utc" if self._adds_date else None
+                return StructType([field for field in fields if field.name != hidden])
+        return self.schema
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(self._dated(rows, self.schema), "static")
+        self._swap_in(_rebalanced(self._dated(rows, self.schema), self.day), self.days())
 
     def replace_days(self, rows: DataFrame, days: Collection[date], by_day: bool = False) -> None:
         """Make ``days`` hold exactly their share of ``rows``, which may be none.
 
-        Other days aren't touched. Spark swaps the new files in only after all tasks have
-        succeeded, so a failed job leaves every day as it was. Rows that are read from files already
-        laid out ``by_day`` are copied without a shuffle.
+        Other days aren't touched. Rows that are read from files already laid out ``by_day`` are
+        copied without a shuffle.
         """
-        self._finish_merges()
-        if not days:
-            return
-        old_files = {day: self._file_of(day) for day in self._stored(days)}
-        rows = self._dated(rows, self.schema).where(is_one_of(self.day, days))
-        self._write(rows, "dynamic", by_day)
-        # A dynamic overwrite skips a day that gets no rows, which shows in its files being left.
-        for day, old_file in old_files.items():
-            if old_file and self._files.exists(old_file):
-                self._no_rows().drop(self.day).write.mode("overwrite").parquet(self._folder(day))
+        if days:
+            rows = self._dated(rows, self.schema).where(is_one_of(self.day, days))
+            self._swap_in(rows if by_day else _rebalanced(rows, self.day), days)
 
     def upsert(
         self,
@@ -189,15 +228,11 @@ class DayTable(Source):
         days: Collection[date] | None = None,
         version: str | None = None,
     ) -> None:
-        """Merge a batch by key: its rows replace or add whole rows, and other rows survive.
+        """Merge a batch with one row per key: they replace or add whole rows, and others survive.
 
         A key must always fall on the same day. Only the batch's rows on ``days`` are merged, by
         default all. With a ``version`` column, a stored row gives way only to a later version.
-
-        The surviving rows exist nowhere else, so the merged days are saved aside before any day
-        is swapped. If the swap is cut short, the next write completes it from that copy.
         """
-        self._finish_merges()
         batch = self._dated(batch, self.stored_schema())
         self.create()
         if days is None:
@@ -205,44 +240,72 @@ class DayTable(Source):
         if not days:
             return
         batch = batch.where(is_one_of(self.day, days))
-        if not self._stored(days):
-            self._write(batch, "dynamic")
+        if self._parents().keys().isdisjoint(days):
+            self._swap_in(_rebalanced(batch, self.day), [])
             return
 
+        # One shuffle serves both the merge and the layout: a task gets whole shares of days.
+        shares = -(-shuffle_partitions(self.spark) // len(days))
         stored = self._dated(self.read_days(days), self.schema).withColumn("_new", F.lit(False))
-        both = stored.unionByName(batch.withColumn("_new", F.lit(True)))
+        both = (
+            stored.unionByName(batch.withColumn("_new", F.lit(True)))
+            .withColumn("_share", F.pmod(F.xxhash64(*keys), F.lit(shares)))
+            .repartition(self.day, "_share")
+        )
         precedence = [F.desc(version), F.asc("_new")] if version else [F.desc("_new")]
-        with self._files.work_folder(self._merges) as folder:
-            first_per_key(both, keys, precedence).drop("_new").write.parquet(f"{folder}/rows")
-            self._files.touch(f"{folder}/_PENDING")
-            self._swap_in(folder)
+        merged = first_per_key(both, [self.day, "_share", *keys], precedence)
+        self._swap_in(merged.drop("_new", "_share"), [])
 
-    def _finish_merges(self) -> None:
-        for name in self._files.names(self._merges):
-            folder = f"{self._merges}/{name}"
-            if self._files.exists(f"{folder}/_PENDING"):
-                self._swap_in(folder)
-
-    def _swap_in(self, folder: str) -> None:
-        self._write(self.spark.read.schema(self._layout).parquet(f"{folder}/rows"), "dynamic")
-        self._files.move(f"{folder}/_PENDING", f"{folder}/_DONE")
-
-    def _write(self, rows: DataFrame, mode: str, by_day: bool = False) -> None:
-        _write_folders(rows if by_day else _rebalanced(rows, self.day), self.path, [self.day], mode)
+    def _swap_in(self, rows: DataFrame, cleared: Collection[date]) -> None:
+        """Write ``rows`` once and let them replace their days. Other ``cleared`` days end empty."""
+        self.create()
+        with self._swaps.replacing() as aside:
+            rows.write.partitionBy(self.day).parquet(aside)
+            if self._adds_date and self.day != "date_utc":
+                self._record_dates(aside)
+            for day in self._parents().keys() & cleared:
+                self._files.make_folder(self._folder(aside, day))
+
+    def _record_dates(self, parent: str) -> None:
+        written = self.spark.read.schema(self._layout).parquet(parent)
+        for day, hour_date in written.select(self.day, "date_utc").dropna().distinct().collect():
+            self._files.touch(f"{self._folder(parent, day)}/{_HOUR_DATES}/{hour_date}")
+
+    def _recorded_dates(self) -> dict[date, set[date]]:
+        def of(folder: str) -> set[date]:
+            return set(map(date.fromisoformat, self._files.names(f"{folder}/{_HOUR_DATES}")))
+
+        return {day: of(self._folder(parent, day)) for day, parent in self._parents().items()}
+
+    def _parents(self) -> dict[date, str]:
+        """Where each day's folder is: in the table, or pending if a job stopped in mid-swap."""
+        names = {
+            self.path: self._files.names(self.path), self._swaps.pending: self._swaps.stranded()
+        }
+        return {
+            date.fromisoformat(name.partition("=")[2]): parent
+            for parent, own in names.items()
+            for name in own
+            if name.startswith(f"{self.day}=")
+        }
+
+    def _scan(self, days: Collection[date]) -> DataFrame:
+        folders: dict[str, list[str]] = {}
+        parents = self._parents()
+        for day in sorted(parents.keys() & days):
+            folders.setdefault(parents[day], []).append(self._folder(parents[day], day))
+        scans = [
+            self.spark.read.schema(self._layout).option("basePath", parent).parquet(*own)
+            for parent, own in folders.items()
+        ]
+        return reduce(DataFrame.unionByName, scans or [local_table(self.spark, [], self._layout)])
 
     def _dated(self, rows: DataFrame, schema: StructType) -> DataFrame:
         rows = self._conform(rows, schema)
         return rows.withColumn("date_utc", F.to_date("hour_ts_utc")) if self._adds_date else rows
 
-    def _stored(self, days: Collection[date]) -> list[date]:
-        return [day for day in sorted(set(days)) if self._files.exists(self._folder(day))]
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.day}={day.isoformat()}"
-
-    def _file_of(self, day: date) -> str | None:
-        name = self._files.any_name(self._folder(day))
-        return name and f"{self._folder(day)}/{name}"
+    def _folder(self, parent: str, day: date) -> str:
+        return f"{parent}/{self.day}={day.isoformat()}"
 
 
 class BatchLog(Source):
@@ -268,14 +331,10 @@ class BatchLog(Source):
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         numbered = self._conform(rows).withColumn("batch_no", F.lit(batch_no))
-        _write_folders(_rebalanced(numbered, *self._folders), self.path, self._folders, "dynamic")
+        writer = _rebalanced(numbered, *self._folders).write.partitionBy(self._folders)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
 
 
 def _rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows arranged so that a small folder gets one file, and a large one many tasks."""
     return rows.hint("rebalance", *columns)
-
-
-def _write_folders(rows: DataFrame, path: str, columns: list[str], mode: str) -> None:
-    writer = rows.write.partitionBy(columns).mode("overwrite")
-    writer.option("partitionOverwriteMode", mode).parquet(path)

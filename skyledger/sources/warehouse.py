@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.models import Model
-from skyledger.models.dimensions import apply_city_updates
 from skyledger.models.staging import stage_observations
 from skyledger.session import scratch_folder
 from skyledger.sources.dataset import Dataset
@@ -35,8 +34,9 @@ class Warehouse:
     ):
         self.spark = spark
         self.folder = folder
-        self.seed = seed or self.table("seeds/cities", schemas.CITY)
+        self.seed = seed or self.table("seeds/cities", schemas.LISTED_CITY)
         self.city_updates = self.table("seeds/city_updates", schemas.CITY_UPDATE)
+        self.city_list = self.table("seeds/city_list", schemas.LISTED_CITY)
         self.raw = raw or self.day_table("raw/weather_observations", schemas.RAW, "partition_date")
         self.dim_location = self.table("core/dim_location", schemas.DIM_LOCATION)
         self.dim_date = self.table("core/dim_date", schemas.DIM_DATE)
@@ -48,6 +48,9 @@ class Warehouse:
         self.rejected_responses = self.day_table(
             "ops/rejected_responses", schemas.REJECTED_RESPONSE, "partition_date"
         )
+        self.refused_snapshots = self.day_table(
+            "ops/refused_snapshots", schemas.REFUSED_SNAPSHOT, "partition_date"
+        )
         self.check_results = self.table("ops/check_results", schemas.CHECK_RESULT)
         self.gate_violations = self.table("ops/gate_violations", schemas.GATE_VIOLATION)
 
@@ -76,28 +79,29 @@ class Warehouse:
         """Where a stream that writes to this warehouse records its progress."""
         return f"{self.folder}/ops/checkpoints/{stream}"
 
+    def current_list(self) -> Source:
+        """The cities with their ``list_position``: the seed, until city files have been applied."""
+        return self.city_list if self.city_list.exists() else self.seed
+
     def cities(self) -> DataFrame:
         """The city list: the seed, extended and corrected by the accepted city files."""
-        cities = self.seed.read()
-        if self.city_updates.exists():
-            cities = apply_city_updates(cities, self.city_updates.read())
-        return cities.selectExpr(*schemas.CITY.names)
+        return self.current_list().read().selectExpr(*schemas.CITY.names)
 
     def staging(self) -> DataFrame:
         """The staging view over the raw table as it is now."""
-        return stage_observations(self.raw.read(), self.cities())
+        return stage_observations(self.raw.read_if_present(), self.cities())
 
     def relations(self) -> dict[tuple[str, str], Callable[[], DataFrame]]:
-        """The reader of every relation, by layer and name."""
+        """The reader of every relation, by layer and name. One that isn't built yet is empty."""
         return {
             ("seeds", "cities"): self.cities,
-            ("raw", "weather_observations"): self.raw.read,
+            ("raw", "weather_observations"): self.raw.read_if_present,
             ("staging", Model.STAGING): self.staging,
-            ("core", Model.DIM_LOCATION): self.dim_location.read,
-            ("core", Model.DIM_DATE): self.dim_date.read,
-            ("core", Model.FACT): self.fact.read,
-            ("marts", Model.ANOMALIES): self.anomalies.read,
-            ("marts", Model.SUMMARY): self.summary.read,
+            ("core", Model.DIM_LOCATION): self.dim_location.read_if_present,
+            ("core", Model.DIM_DATE): self.dim_date.read_if_present,
+            ("core", Model.FACT): self.fact.read_if_present,
+            ("marts", Model.ANOMALIES): self.anomalies.read_if_present,
+            ("marts", Model.SUMMARY): self.summary.read_if_present,
         }
 
     def read(self, layer: str, name: str) -> DataFrame:

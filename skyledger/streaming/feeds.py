@@ -6,33 +6,45 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from skyledger.session import scratch_folder
+from skyledger.sources.files import FileStore
 from skyledger.sources.tables import Source
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-REPLAY_BATCHES = 3
+# How much of the waiting files one batch takes; a longer backlog makes more batches. A single file
+# that is larger is a batch of its own.
+BYTES_PER_BATCH = 64 * 2**30
 
+# A replayed table is cut into at least this many files, of at most this many rows, and no batch
+# takes more than this share of it.
+_FEED_FILES, _FEED_FILE_ROWS, _FEED_SHARE = 12, 2_000_000, 0.4
 
-def watch(source: Source, files_per_batch: int | None = None) -> DataFrame:
-    """The files of a folder or glob, present and future, as a stream with the declared schema."""
-    reader = source.spark.readStream.schema(source.schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+def watch(
+    source: Source, bytes_per_batch: int = BYTES_PER_BATCH, nested: bool = False
+) -> DataFrame:
+    """The files of a folder or glob, present and future, as a stream with the declared schema.
+
+    Columns that name partition folders are filled from them, unless the files are merely
+    ``nested``.
+    """
+    reader = source.spark.readStream.schema(source.schema)
+    reader = reader.options(maxBytesPerTrigger=bytes_per_batch, recursiveFileLookup=nested)
     return reader.parquet(source.path)
 
 
-def replay(source: Source, arrival: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+def replay(source: Source, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A stored table of any layout as a stream of several batches, to try a job out on it.
 
-    A table of many files is streamed where it lies. One of too few is first copied into more,
-    cut along the column ``arrival``.
+    A file stream can't split a file, so the rows are first copied into a feed, without a shuffle.
+    To follow a folder where it lies, use ``watch``.
     """
     spark, rows = source.spark, source.read()
-    if len(rows.inputFiles()) < batches:
-        source = Source(spark, f"{scratch_folder(spark, 'feed')}/rows", source.schema)
-        files = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
-        rows.repartitionByRange(files, arrival).write.parquet(source.path)
-    return watch(source, math.ceil(len(source.read().inputFiles()) / batches))
+    feed = Source(spark, f"{scratch_folder(spark, 'feed')}/rows", source.schema)
+    rows_per_file = min(_FEED_FILE_ROWS, math.ceil(rows.count() / _FEED_FILES))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(feed.path)
+    share = math.ceil(FileStore(spark, feed.path).size(feed.path) * _FEED_SHARE)
+    return watch(feed, min(bytes_per_batch, share))
 
 
 def catch_up(

@@ -13,6 +13,7 @@ from skyledger.models.summary import figure
 from skyledger.operators.ranking import first_per_key
 from skyledger.plans.marts import influence
 from skyledger.schemas import DAY_KEY, FLAG_KEY, HOUR_KEY
+from skyledger.session import materialized
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feeds import catch_up
 
@@ -31,12 +32,12 @@ class FactStream:
         catch_up(raw_stream, self.handle, self.warehouse.checkpoint(self.name))
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        dates = hour_dates(batch)
-        hours = stage_observations(batch, self.warehouse.cities())
-        self.warehouse.fact.upsert(hours, HOUR_KEY, dates, version="ingested_at_utc")
-        self.follow(batch, dates, batch_no)
+        with materialized(stage_observations(batch, self.warehouse.cities())) as hours:
+            dates = hour_dates(hours)
+            self.warehouse.fact.upsert(hours, HOUR_KEY, dates, version="ingested_at_utc")
+            self.follow(hours, dates, batch_no)
 
-    def follow(self, batch: DataFrame, dates: set[date], batch_no: int) -> None:
+    def follow(self, arrived: DataFrame, dates: set[date], batch_no: int) -> None:
         """Update whatever is derived from the fact's changed dates."""
 
 
@@ -55,7 +56,7 @@ class DailyRollupStream(FactStream):
         layout = schemas.schema(**{name: schemas.SUMMARY[name].dataType for name in columns})
         self.days = warehouse.day_table("marts/daily_rollup", layout, "date_utc")
 
-    def follow(self, batch: DataFrame, dates: set[date], batch_no: int) -> None:
+    def follow(self, arrived: DataFrame, dates: set[date], batch_no: int) -> None:
         hours = self.warehouse.fact.read_days(dates)
         figures = [F.count("*").alias("hours_observed"), *map(figure, _DAILY_FIGURES)]
         self.days.replace_days(hours.groupBy(DAY_KEY).agg(*figures), dates)
@@ -77,8 +78,8 @@ class AnomalyStream(FactStream):
     def standing_flags(self) -> DataFrame:
         return replay_changes(self.log.read_before(None))
 
-    def follow(self, batch: DataFrame, dates: set[date], batch_no: int) -> None:
-        touched = batch.select(F.col("city_id").alias("location_id")).distinct()
+    def follow(self, arrived: DataFrame, dates: set[date], batch_no: int) -> None:
+        touched = arrived.select("location_id").distinct()
         influenced, history = influence(self.warehouse.fact, dates)
         logged = self.log.read_before(batch_no).where(is_one_of("date_utc", influenced))
         changes = flag_differences(

@@ -1,6 +1,5 @@
 """Each streaming job fed with a stored input table in several batches, returning what it stored."""
 
-import math
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.days import DEFAULT_TODAY
 from skyledger.plans.sandbox import Sandbox
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.files import FileStore
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.feeds import REPLAY_BATCHES, replay
+from skyledger.streaming.feeds import BYTES_PER_BATCH, replay
 from skyledger.streaming.hours import AnomalyStream, DailyRollupStream, FactStream
 from skyledger.streaming.monitors import monitor_freshness, monitor_snapshots
 from skyledger.streaming.refresh import follow_landing_zone
@@ -22,8 +22,8 @@ def refresh_on_arrival(
     """The summary mart after each landed snapshot has been carried through the warehouse."""
     box = Sandbox(Dataset(spark, data_dir))
     box.load_everything(today)
-    files = len(box.landing.read(box.landing.snapshots()).inputFiles())
-    follow_landing_zone(box.landing, box.warehouse, math.ceil(files / REPLAY_BATCHES))
+    landed_bytes = FileStore(spark, box.landing.folder).size(box.landing.folder)
+    follow_landing_zone(box.landing, box.warehouse, min(BYTES_PER_BATCH, landed_bytes // 3 + 1))
     return box.warehouse.summary.read()
 
 
@@ -31,7 +31,7 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each response went: decoded, queued for a retry or quarantined."""
     data = Dataset(spark, data_dir)
     router = ResponseRouter(Warehouse.over(data), data.runs.read())
-    router.run(replay(data.responses, "received_at"))
+    router.run(replay(data.responses))
     return router.report()
 
 
@@ -39,14 +39,14 @@ def stream_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls per minute, hour and day against the archive's limits."""
     data = Dataset(spark, data_dir)
     budget = CallBudget(Warehouse.over(data))
-    budget.run(replay(data.responses, "received_at"))
+    budget.run(replay(data.responses))
     return budget.report()
 
 
 def stream_snapshot_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's row count, day bounds and null counts, gathered while its rows stream in."""
     data = Dataset(spark, data_dir)
-    return monitor_snapshots(Warehouse.over(data), replay(data.landed, "ingested_at_utc")).read()
+    return monitor_snapshots(Warehouse.over(data), replay(data.landed)).read()
 
 
 def stream_location_freshness(
@@ -54,7 +54,7 @@ def stream_location_freshness(
 ) -> DataFrame:
     """Each location's last load, and whether it is stale or silent."""
     data = Dataset(spark, data_dir)
-    arrivals = replay(data.raw, "ingested_at_utc")
+    arrivals = replay(data.raw)
     return monitor_freshness(Warehouse.over(data), arrivals, as_of).read()
 
 
@@ -62,7 +62,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact, kept current from the stream of raw rows."""
     data = Dataset(spark, data_dir)
     stream = FactStream(Warehouse.over(data))
-    stream.run(replay(data.raw, "ingested_at_utc"))
+    stream.run(replay(data.raw))
     return stream.warehouse.fact.read_if_present()
 
 
@@ -70,7 +70,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures, kept current and corrected from the stream of raw rows."""
     data = Dataset(spark, data_dir)
     stream = DailyRollupStream(Warehouse.over(data))
-    stream.run(replay(data.raw, "ingested_at_utc"))
+    stream.run(replay(data.raw))
     return stream.days.read_if_present()
 
 
@@ -78,5 +78,5 @@ def stream_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags left standing after the stream of raw rows has raised and withdrawn them."""
     data = Dataset(spark, data_dir)
     stream = AnomalyStream(Warehouse.over(data))
-    stream.run(replay(data.raw, "ingested_at_utc"))
+    stream.run(replay(data.raw))
     return stream.standing_flags()

@@ -4,26 +4,28 @@ from pyspark.sql import DataFrame
 
 from skyledger import schemas
 from skyledger.plans.marts import restate_days
+from skyledger.plans.raw import latest_admissible
 from skyledger.sources.landing import LandingZone, scanned_snapshot_path, snapshot_sizes
 from skyledger.sources.tables import Source
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.feeds import catch_up, watch
+from skyledger.streaming.feeds import BYTES_PER_BATCH, catch_up, watch
 
 
 def follow_landing_zone(
-    landing: LandingZone, warehouse: Warehouse, files_per_batch: int | None = None
+    landing: LandingZone, warehouse: Warehouse, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> None:
     """Restate the day of every snapshot that has landed since the last call.
 
     An arrival only says where to look. If it is its day's latest snapshot, that is read whole, so
-    it doesn't matter if its files are split over batches. An older snapshot changes nothing.
+    it doesn't matter if its files are split over batches. An older snapshot changes nothing, and
+    neither does one that ingestion has blocked.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         arrived = snapshot_sizes(batch).keys()
-        latest = landing.latest(snapshot.day for snapshot in arrived)
+        latest = latest_admissible(landing, warehouse, {snapshot.day for snapshot in arrived})
         restate_days(landing, warehouse, [day for day in latest if latest[day] in arrived])
 
-    rows = watch(Source(landing.spark, landing.pattern, schemas.RAW), files_per_batch)
+    rows = watch(Source(landing.spark, landing.pattern, schemas.RAW), bytes_per_batch, nested=True)
     arrivals = rows.select("partition_date", scanned_snapshot_path())
     catch_up(arrivals, handle, warehouse.checkpoint("refresh"))

@@ -2,19 +2,13 @@
 
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.clock import (
-    SECONDS_PER_DAY,
-    SECONDS_PER_HOUR,
-    floor_instant,
-    is_one_of,
-    utc_date,
-)
+from skyledger.functions.clock import floor_instant, is_one_of, utc_date
+from skyledger.ingest.pacing import CALL_LIMITS
 from skyledger.ingest.payloads import hourly_rows, rejection_reason, with_city_days, with_verdict
 from skyledger.ingest.triage import HTTP_THROTTLED, MAX_ATTEMPTS, distinct_responses, is_transient
 from skyledger.operators.reshape import stack
@@ -23,19 +17,6 @@ from skyledger.session import concurrently, materialized
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feeds import catch_up
 
-
-class CallLimit(NamedTuple):
-    seconds: int
-    calls: int
-
-
-# What the archive allows per UTC clock window.
-CALL_LIMITS = {
-    "minute": CallLimit(60, 600),
-    "hour": CallLimit(SECONDS_PER_HOUR, 5000),
-    "day": CallLimit(SECONDS_PER_DAY, 10000),
-}
-
 _ROUTE = schema(response_id=LONG, received_on=DATE, destination=STRING, reason=STRING)
 _DECODED = schema(schema(response_id=LONG), schemas.RAW)
 _QUARANTINED = schema(schemas.RESPONSE, reason=STRING)

@@ -60,7 +60,7 @@ def cities(*listed: str | dict) -> DataFrame:
 
 
 def list_cities(warehouse: Warehouse, *listed: str | dict) -> None:
-    warehouse.seed.overwrite(cities(*listed).drop("list_position"))
+    warehouse.seed.overwrite(cities(*listed))
 
 
 def reading(city_id: str, hour: datetime, **more) -> dict:

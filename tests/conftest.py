@@ -30,23 +30,37 @@ def spark(tmp_path_factory):
     return apply_default_settings(session)
 
 
+def sample_tables(name: str) -> str:
+    """A folder of tables under ``TEST_DATA_DIR``. A test that needs a missing one is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = Path(os.environ["TEST_DATA_DIR"], name)
+    if not folder.is_dir():
+        pytest.skip(f"there is no {folder}")
+    return str(folder)
+
+
+def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a folder's tables as views."""
+    connection = duckdb.connect()
+    for file in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
+    return connection
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def duck(data_dir):
-    """DuckDB with the sample tables as views."""
-    connection = duckdb.connect()
-    for file in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
-    return connection
+    return duck_over(data_dir)
 
 
 @pytest.fixture

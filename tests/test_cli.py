@@ -1,37 +1,78 @@
+from datetime import date
+
 import pytest
 
 from skyledger import schemas
 from skyledger.cli import main
-from tests.builders import Archive, day, rows_of
+from tests.builders import Archive, day, instant, rows_of
 
 
-def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path, capsys):
+@pytest.fixture
+def run(tmp_path):
+    """Run a job with paths in the test's folder, which holds a city and two days' runs."""
     (tmp_path / "cities").write_text(",".join(schemas.CITY.names) + "\nash,Ash,,50,10,,\n")
     archive = Archive()
-    archive.good_run("run", day(0), ["ash"])
+    archive.good_run("good", day(0), ["ash"], instant(1))
+    archive.good_run("implausible", day(1), ["ash"], instant(2), cloud_cover=[101] * 24)
     archive.runs.write.parquet(f"{tmp_path}/data/ingest_runs.parquet")
     archive.responses.write.parquet(f"{tmp_path}/data/archive_responses.parquet")
 
-    def run(job: str, paths: str, *options: str) -> int:
+    def run_job(job: str, paths: str, *options: str) -> int:
         return main([job, *(f"--{name}={tmp_path / name}" for name in paths.split()), *options])
 
+    return run_job
+
+
+def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path, capsys, run):
     assert run("bootstrap", "warehouse cities", "--today=2026-07-03") == 0
-    assert run("reconcile", "warehouse landing data", "--today=2026-07-03") == 1
-    assert capsys.readouterr().out == "restated\t2026-07-01\nfailed\t2026-07-02\n"
+    assert run("reconcile", "warehouse landing data", "--today=2026-07-02") == 0
+    assert capsys.readouterr().out == "restated\t2026-07-01\nfailed\n"
+
+    assert run("check", "warehouse", "--as-of=2026-07-02T12:00") == 0
+    assert run("check", "warehouse", "--as-of=2026-07-03T18:00") == 1
+    assert capsys.readouterr().out.splitlines() == [
+        "day_bounds\t2026-07-02\t0.0\tfail",
+        "freshness\traw\t36.0\twarn",
+        "row_count\t2026-07-02\t0.0\tfail",
+    ]
 
-    statement = """SELECT hours_observed, (SELECT count(*) FROM raw.weather_observations) AS size
-        FROM marts.daily_weather_summary JOIN core.dim_location USING (location_id)
+    statement = """
+        SELECT hours_observed, (SELECT count(*) FROM staging.stg_hourly_observations) AS size
+        FROM marts.daily_weather_summary JOIN cities ON city_id = location_id
         WHERE date_utc = '2026-07-01'"""
     assert run("sql", "warehouse output", f"--statement={statement}") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [(24, 24)]
 
-    elsewhere = f"--warehouse={tmp_path / 'other'}"
-    assert run("bootstrap", "cities", elsewhere) == 0
-    with pytest.raises(SystemExit, match="2"):
-        run("sql", "", elsewhere, f"--statement={statement}")
-    assert "already stands for" in capsys.readouterr().err
+    shown = {
+        "report --page=overview": "|Ash ",
+        "report --page=daily --location=ash": "2026-07-01 23:00:00",
+        "report --page=calendar --month=2026-07": "|c0 ",
+        "report --page=explorer --sign=low": "|row_no|",
+        "locations": "|ash ",
+        "catalog": "|view ",
+        "plan --today=2026-07-03 --first-call=2026-07-03T08:00": "start_date=2026-07-02",
+    }
+    for command, text in shown.items():
+        job, *options = command.split()
+        assert run(job, "warehouse", *options) == 0
+        assert text in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", ["reconcile", "backfill"])
+def test_a_load_that_breaks_a_check_is_kept_but_fails(warehouse, capsys, run, job):
+    run("bootstrap", "warehouse cities")
+    assert run(job, "warehouse landing data", "--today=2026-07-03", "--count=2") == 1
+    assert capsys.readouterr().out.endswith("stg_hourly_observations\trange:cloud_cover_pct\t24\n")
+    assert rows_of(
+        warehouse.check_results.read().groupBy("passed").count()
+    ) == [(False, 1), (True, 51)]
+    assert warehouse.fact.read().count() == 48
+
 
-    assert run("query", "data", "--name=response_triage") == 0
+def test_a_named_query_can_be_told_what_today_is(spark, tmp_path, capsys, run):
+    assert run("query", "data output", "--name=dim_date", "--today=2027-01-01") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output"), "date_day")[-1] == (date(2027, 1, 7),)
+    assert run("query", "data", "--name=response_triage", "--today=2027-01-01") == 0
     assert "|json " in capsys.readouterr().out
 
 

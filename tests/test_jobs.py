@@ -10,7 +10,7 @@ from skyledger.models import Model
 from skyledger.plans import ingestion
 from skyledger.plans.backfill import backfill, choose_days
 from skyledger.plans.bootstrap import apply_city_files, bootstrap, location_status
-from skyledger.plans.build import build_and_check, build_models, check_warehouse
+from skyledger.plans.build import build_and_check, build_models
 from skyledger.plans.fact import load_through_gate, merge_changes
 from skyledger.plans.marts import build_marts, restate_days
 from skyledger.plans.raw import derive_days, rebuild_raw
@@ -177,6 +177,7 @@ def test_a_backfill_stops_at_a_failed_day_and_resumes_there(landing, warehouse):
     assert launch(resume=False) == (["ok", "failed", "not_run"], False)
     assert landing.days() == warehouse.raw.days() == [day(0)]
     assert not warehouse.fact.exists()
+    assert rows_of(warehouse.check_results.read(), "violations", "passed") == [(None, None)] * 52
 
     finished = files_under(warehouse.raw.path)
     archive.good_run("one", day(1), ["ash"])
@@ -192,15 +193,15 @@ def test_twenty_days_with_one_outlier_that_a_revision_takes_back(landing, wareho
     for no, fetched in enumerate(days):
         temperatures = [55 if (no, hour) == (19, 14) else hour + no % 3 for hour in range(24)]
         archive.good_run(f"run{no}", fetched, names, instant(20), temperature_2m=temperatures)
-    backfill(landing, warehouse, archive.responses, archive.runs, days, today)
+    assert backfill(landing, warehouse, archive.responses, archive.runs, days, today).ok
     flagged = rows_of(warehouse.anomalies.read(), *schemas.HOUR_KEY)
     assert flagged == [(name, at(19, 14)) for name in names]
-    assert rows_of(check_warehouse(warehouse), "passed") == [(True,)] * 52
+    assert rows_of(warehouse.check_results.read(), "passed") == [(True,)] * 52
 
     morning = Archive()
     morning.good_run("revised", day(19), names, instant(21), temperature_2m=list(range(24)))
     result = reconcile(landing, warehouse, morning.responses, morning.runs, today, 2, True)
-    assert result == ([day(19)], [day(18)])
+    assert result == ([day(19)], [day(18)], []) and not result.ok
     assert warehouse.anomalies.read().isEmpty()
     assert rows_of(warehouse.summary.read(), "hours_observed", "anomaly_count") == [(24, 0)] * 40
 

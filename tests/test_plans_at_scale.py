@@ -4,14 +4,16 @@ import re
 
 import pytest
 
-from skyledger.functions.clock import is_one_of
-from skyledger.models.anomalies import with_stored_flag_counts
+from skyledger.models import derived
+from skyledger.models.anomalies import with_flag_counts, with_stored_flag_counts
 from skyledger.models.derived import Models
 from skyledger.plans.build import build_models
+from skyledger.quality.queries import layer_counts
 from skyledger.reports.daily import daily_report, location_day
 from skyledger.reports.explorer import answer_explorer
+from skyledger.reports.overview import latest_summaries
 from skyledger.sources.dataset import Dataset
-from tests.builders import CALM, at, day, list_cities, noon_series, raw, reading, rows_of
+from tests.builders import CALM, at, cities, day, list_cities, noon_series, raw, reading, rows_of
 
 
 @pytest.fixture
@@ -45,7 +47,7 @@ def test_explorer_requests_are_answered_by_equi_joins(spark, data_dir, plan_of):
 
 def test_the_date_of_an_hour_is_pushed_down_to_the_raw_files(warehouse, plan_of):
     warehouse.raw.overwrite(raw([reading("ash", at(0))]))
-    plan = plan_of(warehouse.raw.read_hours(is_one_of("date_utc", [day(0), day(1)])))
+    plan = plan_of(warehouse.raw.read_hours([day(0), day(1)]))
     assert re.search(r"PushedFilters: [^]]*In\(date_utc", plan)
 
 
@@ -58,3 +60,26 @@ def test_one_days_report_reads_one_day_of_the_stored_fact(warehouse, plan_of):
     page = location_day(report, "ash", day(15))
     assert rows_of(page, "local_labels", "flag_hours") == [(["14:00"], [12])]
     assert re.search(r"fct_hourly_weather.*PartitionFilters: [^]]*= 2026-07-16", plan_of(page))
+
+
+def test_layer_counts_stage_and_score_the_hours_once(spark, data_dir, plan_of):
+    plan = plan_of(layer_counts(spark, data_dir))
+    assert (
+        plan.count("weather_observations.parquet"), plan.count("FlatMapGroupsInArrow")
+    ) == (2, 1)
+
+
+def test_the_latest_summary_scores_at_most_31_days_of_each_city(monkeypatch):
+    records = noon_series("ash", [*CALM * 4, 20.0]) + noon_series("elm", [*CALM, 30.0])
+    beyond_calendar = reading("elm", at(200))
+    models, scored = Models(raw([*records, beyond_calendar]), cities("ash", "elm"), day(70)), []
+    expected = rows_of(latest_summaries(models.summary()))
+
+    def count_and_score(hours, keep):
+        scored.extend(rows_of(hours.groupBy("location_id").count()))
+        return with_flag_counts(hours, keep)
+
+    monkeypatch.setattr(derived, "with_flag_counts", count_and_score)
+    assert rows_of(models.latest_summary()) == expected
+    assert [(row[1], row[-1]) for row in expected] == [(day(60), 1), (day(15), 1)]
+    assert scored == [("ash", 31), ("elm", 16)]

@@ -1,15 +1,19 @@
 import math
+from collections.abc import Iterator
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.schemas import HOUR_KEY
 from skyledger.session import scratch_folder
 from skyledger.sources.city_list import read_city_list, write_city_list
+from skyledger.sources.dataset import Dataset
 from skyledger.sources.files import FileStore
 from skyledger.sources.landing import Snapshot
 from skyledger.sources.tables import DayTable, SchemaDriftError
@@ -52,26 +56,75 @@ def test_upsert_replaces_adds_and_keeps(warehouse):
         ("elm", at(1), 12.5),
     ]
     assert untouched <= files_under(fact.path)
-    assert not files_under(f"{fact.path}/_merges")
 
 
-def test_a_merge_that_stops_in_mid_swap_loses_no_row(warehouse, monkeypatch):
-    fact = warehouse.fact
-    fact.upsert(staged([reading("ash", at(0)), reading("elm", at(0))]), HOUR_KEY)
-    batch = staged([reading("ash", at(0), temperature_2m=1.0)])
+def stopping_at_each_rename(monkeypatch, prepare, write) -> Iterator:
+    """Prepare a table and write to it, stopping before the first rename, the second, and so on."""
+    move = FileStore.move
+    for allowed in count():
+        target, done = prepare(f"core/stop{allowed}"), count()
+
+        def move_or_stop(*arguments, allowed=allowed, done=done):
+            if next(done) == allowed:
+                raise InterruptedError
+            move(*arguments)
+
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(FileStore, "move", move_or_stop)
+                write(target)
+        except InterruptedError:
+            yield target
+        else:
+            assert allowed >= 3
+            return
+
+
+def test_a_merge_that_stops_between_any_two_renames_loses_no_row(warehouse, monkeypatch):
+    stored = staged(reading(c, at(no)) for c in ("ash", "elm") for no in (0, 1)).cache()
+    batch = staged(reading("ash", at(no), temperature_2m=1.0) for no in (0, 1)).cache()
+
+    def prepare(name: str) -> DayTable:
+        fact = warehouse.day_table(name, schemas.FACT, "date_utc")
+        fact.overwrite(stored)
+        return fact
+
+    seen = set()
+    for fact in stopping_at_each_rename(monkeypatch, prepare, lambda t: t.upsert(batch, HOUR_KEY)):
+        seen.add(tuple(row[2] for row in temperatures(fact)))
+        assert fact.row_counts(fact.days()) == {day(0): 2, day(1): 2}
+        fact.upsert(batch, HOUR_KEY)
+        assert [row[2] for row in temperatures(fact)] == [1.0, 1.0, 12.5, 12.5]
+        assert not fact.is_mid_swap()
+    assert seen == {(*ash, 12.5, 12.5) for ash in ((12.5, 12.5), (1.0, 12.5), (1.0, 1.0))}
 
-    def empty_the_day_and_stop(folder):
-        batch.drop("date_utc").limit(0).write.parquet(f"{fact.path}/date_utc={day(0)}", "overwrite")
-        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(fact, "_swap_in", empty_the_day_and_stop)
-        fact.upsert(batch, HOUR_KEY)
-    assert temperatures(fact) == []
+def test_an_overwrite_that_stops_or_fails_leaves_all_old_or_all_new_rows(warehouse, monkeypatch):
+    def prepare(name: str):
+        listed = warehouse.table(name, schemas.LISTED_CITY)
+        listed.overwrite(cities("old"))
+        return listed
 
-    fact.upsert(staged([reading("ash", at(0), temperature_2m=2.0)]), HOUR_KEY)
-    fact.upsert(batch.limit(0), HOUR_KEY)
-    assert temperatures(fact) == [("ash", at(0), 2.0), ("elm", at(0), 12.5)]
+    for listed in stopping_at_each_rename(
+        monkeypatch, prepare, lambda t: t.overwrite(cities("new"))
+    ):
+        assert rows_of(listed.read_if_present(), "city_id") in ([("old",)], [("new",)])
+
+    warehouse.raw.overwrite(raw([reading("old", at(0))]))
+    for stored in (prepare("core/failing"), warehouse.raw):
+        with pytest.raises(PySparkException):
+            stored.overwrite(stored.read().withColumn("city_id", F.raise_error("x").cast("string")))
+        assert rows_of(stored.read(), "city_id") == [("old",)]
+
+
+def test_a_merge_writes_once_and_keeps_what_it_replaced(warehouse, monkeypatch):
+    warehouse.fact.overwrite(staged([reading("ash", at(0))]))
+    old_names = {file.name for file in files_under(warehouse.fact.path)}
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: writes.append(write(*given)))
+    warehouse.fact.upsert(staged([reading("elm", at(0))]), HOUR_KEY)
+    assert len(writes) == 1
+    assert {file.name for file in files_under(f"{warehouse.folder}/core/_swaps")} == old_names
 
 
 def test_a_drifted_batch_is_refused_with_its_differences(warehouse):
@@ -114,9 +167,10 @@ def test_hours_are_found_wherever_and_by_whomever_they_were_filed(warehouse):
     warehouse.raw.overwrite(raw([misfiled, reading("oak", at(9))]))
     other_writer = raw([reading("ash", at(0)), reading("yew", at(1))]).write.mode("append")
     other_writer.partitionBy("partition_date").parquet(warehouse.raw.path)
-    found = warehouse.raw.read_hours(F.col("date_utc") == day(0))
+    found = warehouse.raw.read_hours([day(0)])
     assert found.columns == schemas.RAW.names
     assert rows_of(found, "city_id") == [("ash",), ("elm",)]
+    assert warehouse.raw.hour_dates() == {day(0), day(1), day(9)}
 
 
 def test_a_snapshot_is_written_once(landing):
@@ -186,7 +240,14 @@ def test_the_city_list_survives_csv(spark, tmp_path):
     write_city_list(listed.union(cities(city("blank", city_name=""))), str(tmp_path / "list"))
     expected = listed.union(cities(city("blank", city_name=None)))
     found = read_city_list(spark, str(tmp_path / "list"))
-    assert rows_of(found) == rows_of(expected, *schemas.CITY.names)
+    assert rows_of(found, *schemas.CITY.names) == rows_of(expected, *schemas.CITY.names)
+
+
+def test_opening_a_dataset_leaves_the_session_settings_alone(spark):
+    fresh = spark.newSession()
+    before = fresh.conf.getAll
+    Dataset(fresh, "unused")
+    assert fresh.conf.getAll == before
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):

@@ -1,14 +1,18 @@
 """Each stream is stopped between deliveries, and made to replay a batch as after a crash."""
 
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger import schemas
 from skyledger.plans.build import build_models
-from skyledger.sources.tables import Table
-from skyledger.streaming.feeds import watch
+from skyledger.plans.ingestion import ingest
+from skyledger.sources.tables import Source, Table
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.feeds import catch_up, replay, watch
 from skyledger.streaming.hours import AnomalyStream, DailyRollupStream
 from skyledger.streaming.monitors import monitor_freshness, monitor_snapshots
 from skyledger.streaming.refresh import follow_landing_zone
@@ -38,7 +42,7 @@ def deliver(spark, tmp_path: Path):
     def add(rows):
         feed = Table(spark, str(tmp_path / "feed"), rows.schema)
         feed.append(rows.coalesce(1))
-        return watch(feed, files_per_batch=1)
+        return watch(feed, bytes_per_batch=1)
 
     return add
 
@@ -165,3 +169,52 @@ def test_an_older_snapshot_that_lands_late_changes_nothing(landing, warehouse):
         follow_landing_zone(landing, warehouse)
         assert rows_of(warehouse.summary.read(), "temp_c_max", "hours_observed") == [(2.0, 1)]
     assert warehouse.raw.read().columns == schemas.RAW.names
+
+
+def test_a_snapshot_that_ingestion_blocked_is_not_taken_in(landing, warehouse):
+    list_cities(warehouse, "ash", "elm")
+    archive = Archive()
+    archive.good_run("complete", day(0), ["ash", "elm"], instant(1))
+    archive.good_run("partial", day(0), ["ash"], instant(2))
+    warehouse.raw.create()
+    build_models(warehouse, day(5))
+    ingest(landing, warehouse, archive.responses, archive.runs)
+    assert len(landing.snapshots()) == 2
+    follow_landing_zone(landing, warehouse)
+    assert warehouse.raw.read().count() == warehouse.fact.read().count() == 48
+
+
+LAYOUTS = {
+    "one file": lambda rows, path: pq.write_table(rows.toArrow(), path),
+    "many files": lambda rows, path: rows.repartition(7).write.parquet(path),
+    "day folders": lambda rows, path: rows.write.partitionBy("partition_date").parquet(path),
+}
+
+
+@pytest.mark.parametrize(
+    ("layout", "open_stream"),
+    [*((layout, replay) for layout in LAYOUTS), ("day folders", partial(watch, bytes_per_batch=1))],
+)
+def test_a_table_streams_whole_and_in_several_batches_in_any_layout(
+    spark, tmp_path, layout, open_stream
+):
+    files = {
+        snapshot_path(no): [reading("ash", at(no, hour)) for hour in range(24)] for no in range(4)
+    }
+    rows, source = landed(files).coalesce(1), Source(spark, f"{tmp_path}/table", schemas.LANDED)
+    LAYOUTS[layout](rows, source.path)
+
+    batches = []
+    catch_up(
+        open_stream(source),
+        lambda batch,
+        _: batches.append(rows_of(batch, *rows.columns)),
+        f"{tmp_path}/seen",
+    )
+    assert len(batches) >= 3
+    assert sorted(row for batch in batches for row in batch) == rows_of(rows)
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    list_cities(warehouse, "ash")
+    checks = monitor_snapshots(warehouse, open_stream(source)).read()
+    assert rows_of(checks, "partition_date", "bounds_ok") == [(day(no), True) for no in range(4)]
