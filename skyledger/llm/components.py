@@ -1,13 +1,14 @@
 """Connected components of any graph, by large-star and small-star steps (Kiveris et al., 2014).
 
 Neither step adds links, and the number of passes grows only with the logarithm of a component's
-size. A node's smallest neighbour is found by a partial aggregate, never by listing its neighbours.
+size. A node's neighbours are never listed in one task: they are dealt out by a salt, since a root
+ends up linked to its whole component.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize
+from skyledger.session import materialize, shuffle_partitions
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,35 +16,39 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes. Each pass is stored, which cuts its lineage.
     """
-    one, other = links.columns
-    links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(links.where("node > root"), "links")
+    downward = links.select(F.greatest(*links.columns), F.least(*links.columns))
+    links = materialize(downward.toDF("node", "neighbour").where("node > neighbour"), "links")
     while True:
         links = materialize(_small_star(_large_star(links)), "links")
         if _all_stars(links):
-            return links
+            return links.toDF("node", "root")
 
 
-def _smallest(links: DataFrame, of: str) -> DataFrame:
-    """Add ``smallest``: the least of the node in column ``of`` and its neighbours."""
-    least = links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least"))
-    smallest = F.coalesce("least", of).alias("smallest")
-    return links.join(least, of, "left").select("node", "root", smallest)
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Add ``smallest``: the least of each link's node and all that node's neighbours."""
+    salt = F.pmod(F.xxhash64("neighbour"), F.lit(shuffle_partitions(links.sparkSession)))
+    salted = links.withColumn("salt", salt).repartition("node", "salt")
+    shares = salted.groupBy("node", "salt").agg(F.min("neighbour").alias("smallest"))
+    overall = F.least("node", F.min("smallest").over(Window.partitionBy("node")))
+    return salted.join(shares.withColumn("smallest", overall), ["node", "salt"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    return _smallest(links, "root").select("node", F.col("smallest").alias("root"))
+    both_ways = _with_smallest(links.union(links.select("neighbour", "node")))
+    return both_ways.where("neighbour > node").selectExpr(
+        "neighbour AS node", "smallest AS neighbour"
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node, and its smaller neighbours, to its smallest one."""
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return _smallest(links, "node").select(moved, "smallest").toDF("node", "root").distinct()
+    moved = "if(neighbour = smallest, node, neighbour) AS node"
+    return _with_smallest(links).selectExpr(moved, "smallest AS neighbour").distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a root has no other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
+    """Whether every node that points to a smaller one has no other link."""
+    ends = links.select(F.posexplode(F.array("neighbour", "node")).alias("points", "end"))
     degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
     return degrees.where("points = 1 AND degree > 1").count() == 0

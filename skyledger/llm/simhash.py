@@ -148,7 +148,7 @@ def _with_leaders(docs: DataFrame, ring: Pigeonring, shingle_words: int) -> Data
     roots = connected_components(ring.links(nodes)).toDF("simhash", "root")
     members = nodes.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     leaders = members.groupBy("root").agg(F.min("first")["doc_key"].alias("leader"))
-    led = members.join(leaders, "root").select("simhash", "leader")
+    led = salted_lookup(members, "simhash", ["root"], lambda asked: asked.join(leaders, "root"))
     return salted_lookup(prints, "doc_key", ["simhash"], lambda asked: asked.join(led, "simhash"))
 
 
