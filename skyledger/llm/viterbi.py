@@ -26,7 +26,7 @@ class Lattice:
 
     def segment(self, chars: Iterable[str]) -> Iterator[str]:
         """The pieces in order, each once it is final. An unknown character is its own piece."""
-        prefixes, best_step, window = self._prefixes, self._best_step, self.window
+        prefixes, best_step, due = self._prefixes, self._best_step, self.window
         # For each boundary since the last final one: its best path's last piece, and its score.
         steps: list[tuple[str, float]] = [("", 0.0)]
         begun: list[str] = []
@@ -34,9 +34,12 @@ class Lattice:
             begun = [longer for text in begun if (longer := text + char) in prefixes]
             begun.append(char)
             steps.append(best_step(steps, begun))
-            if len(steps) > window and (final := _convergence(steps, begun)):
+            if len(steps) > due:
+                final = _convergence(steps, begun)
                 yield from _trace(steps, final)
                 del steps[:final]
+                # Paths can stay apart along a repeated letter; looking less often keeps it linear.
+                due = max(self.window, 2 * len(steps))
         yield from _trace(steps, len(steps) - 1)
 
     def _best_step(self, steps: list[tuple[str, float]], begun: list[str]) -> tuple[str, float]:

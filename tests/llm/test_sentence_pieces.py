@@ -57,6 +57,11 @@ def test_pieces_are_committed_while_an_endless_text_is_still_being_read():
         assert len(read) - committed <= 4 * lattice.window
 
 
+def test_paths_that_never_meet_are_held_back_until_the_end():
+    pieces = list(Lattice({"a": -4.0, "aa": -1.0}).segment("a" * 200_001))
+    assert pieces == ["a", *["aa"] * 100_000]
+
+
 def test_a_unigram_model_gives_the_librarys_ids():
     draw = random.Random(1)
     model = unigram_model(random_scores(draw, "ab▁é"))
