@@ -27,7 +27,7 @@ _ARROW_ENTITY = pa.struct([(field, pa.string()) for field in Entity._fields])
 _ARROW_MENTIONS = pa.list_(
     pa.struct({"start": pa.int32(), "end": pa.int32(), "entity": _ARROW_ENTITY})
 )
-_DRAWN = f"entity {_ENTITY}, surrogate string"
+_DRAWN = f"entity {_ENTITY}, draws array<string>"
 _SPANS = "array<struct<start int, end int, kind string>>"
 
 
@@ -50,17 +50,25 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``entity`` and ``surrogate``, for a table of distinct entities.
 
     Every entity draws. A draw that is a real value, or was given out before, is void; of those who
-    draw the same, the smallest wins. The losers draw again.
+    draw the same, the smallest wins. The losers draw again, twice as many in each pass.
     """
     ship_package(entities.sparkSession)
     waiting = entities = materialize(entities.select("entity"), "entities")
     kind = F.col("entity.kind").alias("kind")
     real = entities.select(kind, F.col("entity.value").alias("surrogate"))
     taken, assigned = real.where("kind != 'given_name'"), None
-    for attempt in count():
-        drawn = waiting.mapInArrow(partial(_draw, key, attempt), _DRAWN)
-        winners = drawn.groupBy(kind, "surrogate").agg(F.min("entity").alias("entity"))
-        winners = winners.where("surrogate != entity.value").join(taken, taken.columns, "left_anti")
+    for done in count():
+        draw = partial(_draw, key, range(2**done - 1, 2 ** (done + 1) - 1))
+        winners = (
+            waiting.mapInArrow(draw, _DRAWN)
+            .select("entity", kind, F.posexplode("draws").alias("attempt", "surrogate"))
+            .where("surrogate != entity.value")
+            .join(taken, taken.columns, "left_anti")
+            .groupBy("entity")
+            .agg(F.min_by("surrogate", "attempt").alias("surrogate"))
+            .groupBy(kind, "surrogate")
+            .agg(F.min("entity").alias("entity"))
+        )
         winners = materialize(winners, "surrogates")
         assigned = winners if assigned is None else assigned.union(winners)
         taken = taken.union(winners.select(taken.columns))
@@ -106,12 +114,13 @@ def _detect(texts: pa.Array) -> pa.Array:
     return pa.array(found, _ARROW_MENTIONS)
 
 
-def _draw(key: bytes, attempt: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _draw(
+    key: bytes, attempts: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        drawn = [
-            surrogate(key, Entity(**entity), attempt) for entity in batch["entity"].to_pylist()
-        ]
-        yield batch.append_column("surrogate", pa.array(drawn, pa.string()))
+        entities = (Entity(**fields) for fields in batch["entity"].to_pylist())
+        draws = [[surrogate(key, entity, attempt) for attempt in attempts] for entity in entities]
+        yield batch.append_column("draws", pa.array(draws, pa.list_(pa.string())))
 
 
 def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
