@@ -1,9 +1,15 @@
-"""From raw documents to training sequences: filter, deduplicate, pseudonymize and pack."""
+"""From raw documents to training sequences: filter, deduplicate, pseudonymize and pack.
+
+Run it as ``spark-submit corpus_pipeline.py <folder of input tables> <new output folder>``.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import stages
 from skyledger.llm.corpus import read_table
+from skyledger.llm.packing import write_buckets
 from skyledger.session import materialize
 
 STAGES = [
@@ -21,3 +27,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, by length")
+    options = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", False)
+    write_buckets(run(builder.getOrCreate(), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
