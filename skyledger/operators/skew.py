@@ -25,7 +25,14 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
-    """Drop most of the rows that match none of ``keys``, without a shuffle; keep all that do.
+    """Drop most of the rows that match none of ``keys``, without a shuffle; keep all that do."""
+    return split_by_keys(rows, keys, words)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of ``keys``, and those that surely don't, without a shuffle.
 
     This is a Bloom filter of at most ``words`` 64-bit words, so what is broadcast is bounded
     however many keys there are. More keys only let more rows through to the exact step after it.
@@ -36,7 +43,8 @@ def prefilter(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> Da
     one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     masks = keys.groupBy(word.alias("_word")).agg(F.bit_or(one_bit).alias("_mask"))
     may_match = (word == F.col("_word")) & (F.bit_get("_mask", bit) == 1)
-    return rows.join(F.broadcast(masks), may_match, "left_semi")
+    masks = F.broadcast(masks)
+    return rows.join(masks, may_match, "left_semi"), rows.join(masks, may_match, "left_anti")
 
 
 def salted_lookup(

@@ -56,13 +56,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileStore(spark, root).session_folder(root, f"skyledger-{label}-")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and read them back.
 
     Unlike a cache, the result survives the loss of executors and tells the optimizer its true
     size, so later joins broadcast it only while it is small.
     """
-    return _written_to(rows, scratch_folder(rows.sparkSession, label))
+    return _written_to(rows, scratch_folder(rows.sparkSession, label), compression)
 
 
 @contextmanager

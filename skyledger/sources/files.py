@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +46,11 @@ class FileStore:
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))
 
+    def write(self, path: str, data: bytes) -> None:
+        """Store a small new file."""
+        with closing(self._system.create(self._path(path), False)) as file:
+            file.write(data)
+
     def move(self, source: str, target: str) -> None:
         """Rename in one step, never onto something that exists."""
         if self.exists(target):

@@ -13,7 +13,7 @@ from skyledger.operators.baselines import with_baselines
 from skyledger.operators.components import connected_components
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.ranking import with_running_total
-from skyledger.operators.skew import broadcast_if_small, prefilter, salted_lookup
+from skyledger.operators.skew import broadcast_if_small, prefilter, salted_lookup, split_by_keys
 from skyledger.schemas import DOUBLE, INT, LONG, STRING, WALL_CLOCK, schema
 from skyledger.session import local_table
 from tests.brute_force import components_of, distance_km
@@ -104,6 +104,8 @@ def test_a_prefilter_keeps_every_match_however_full_it_is(spark):
     keys, rows = spark.range(0, 10_000, 20), spark.range(10_000)
     assert keys.subtract(prefilter(rows, keys, words=4)).isEmpty()
     assert rows_of(prefilter(rows, keys)) == rows_of(keys)
+    doubtful, sure = split_by_keys(rows, keys, words=16)
+    assert rows_of(doubtful.union(sure)) == rows_of(rows) and sure.count() > 5000
 
 
 def test_each_kind_of_check_counts_its_violations(spark):
