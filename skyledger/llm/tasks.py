@@ -1,5 +1,6 @@
 """What Python tasks need: this package's code, batches of bounded size, and shared files."""
 
+import io
 import os
 import uuid
 import zipfile
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from skyledger.session import scratch_folder
+from skyledger.sources.files import FileStore
 
 # How much of a column is worked on at once. Temporary arrays take some twenty times as much.
 SLICE_BYTES = 2 * 2**20
@@ -27,11 +30,14 @@ def ship_package(spark: SparkSession) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return
-    archive = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
-    with create_file(archive) as file, zipfile.ZipFile(file, "w") as zipped:
+    code = io.BytesIO()
+    with zipfile.ZipFile(code, "w") as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark.sparkContext.addPyFile(archive)
+    archive = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+    files = FileStore(spark, archive)
+    files.write(archive, code.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(archive))
 
 
 def spans_of_size(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
@@ -65,7 +71,7 @@ def unflatten(items: np.ndarray, borders: np.ndarray) -> pa.Array:
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, colon, rest = path.partition(":/")
     if colon and scheme != "file":
-        return fs.FileSystem.from_uri(path)
+        return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:/{quote(rest, safe='/:@')}")
     return fs.LocalFileSystem(), "/" + rest.lstrip("/") if colon else os.path.abspath(path)
 
 
