@@ -40,14 +40,16 @@ def open_catalog(warehouse: Warehouse) -> Iterator[list[str]]:
     names = [name for name, table in stored.items() if table.exists()]
     with ExitStack() as entries:
         for name in names:
-            _make_room(spark, name)
-            _create_table(spark, stored[name], name)
-            entries.callback(spark.sql, f"DROP TABLE {name}")
+            entry = _full_name(spark, name)
+            _make_room(spark, entry)
+            _create_table(spark, stored[name], entry)
+            entries.callback(spark.sql, f"DROP TABLE {entry}")
             if isinstance(stored[name], DayTable):
-                spark.sql(f"REPAIR TABLE {name}")
+                spark.sql(f"REPAIR TABLE {entry}")
         if CITIES in names and RAW in names:
             _make_room(spark, STAGING)
-            spark.sql(f"CREATE VIEW {STAGING} AS {staging_statement(RAW, CITIES)}")
+            statement = staging_statement(RAW, _full_name(spark, CITIES))
+            spark.sql(f"CREATE VIEW {STAGING} AS {statement}")
             entries.callback(spark.sql, f"DROP VIEW {STAGING}")
             names.append(STAGING)
         yield names
@@ -62,10 +64,11 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
         return F.count_if(value.isNull() | (field.dataType == schemas.STRING and value == ""))
 
     def describe(name: str) -> DataFrame:
-        rows = spark.table(name)
+        entry = _full_name(spark, name)
+        rows = spark.table(entry)
         # The anomaly mart's date only names its folders.
         rows = rows.drop("date_utc") if name.endswith(Model.ANOMALIES) else rows
-        kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
+        kind = "view" if spark.catalog.getTable(entry).tableType == "VIEW" else "table"
         columns = {
             field.name: {
                 "kind": F.lit(kind),
@@ -83,9 +86,13 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
         return materialize(reduce(DataFrame.unionByName, map(describe, names)), "catalog")
 
 
+def _full_name(spark: SparkSession, name: str) -> str:
+    """The name with its database, which no session view can shadow."""
+    return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+
 def _make_room(spark: SparkSession, name: str) -> None:
-    if layer := name.rpartition(".")[0]:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
     if spark.catalog.tableExists(name):
         raise ValueError(f"{name} already stands for something else in this session's catalog")
 
