@@ -14,7 +14,7 @@ from skyledger.llm.arrays import let
 from skyledger.llm.corpus import doc_key, text_or_empty, unwrap, wrap
 from skyledger.llm.ordering import id_ranges
 from skyledger.llm.sorted_runs import FAN_IN, SortedRuns
-from skyledger.operators.skew import salted_lookup
+from skyledger.operators.skew import prefilter, salted_lookup, split_by_keys
 from skyledger.session import materialize, scratch_folder
 
 MIN_CHARS = 40
@@ -86,6 +86,7 @@ class LineIndex:
     def surplus(self, lines: DataFrame) -> DataFrame:
         """``doc_key`` and the numbers of the lines ``dropped``, for documents that lose any."""
         keepers = self.runs.merged().where(self._settled).select("line_hash", "keeper")
+        lines = prefilter(lines, keepers.select("line_hash"))
         shared = salted_lookup(
             lines, "doc_key", ["line_hash"], lambda asked: asked.join(keepers, "line_hash")
         )
@@ -138,8 +139,10 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
 
 
 def _with_dropped(docs: DataFrame, surplus: DataFrame) -> DataFrame:
-    joined = wrap(docs, doc_key()).join(surplus, "doc_key", "left")
-    return joined.withColumn("text", F.col("row.text"))
+    """Documents that surely lose nothing bypass the join, and the others needn't be sorted."""
+    touched, whole = split_by_keys(wrap(docs, doc_key()), surplus.select("doc_key"))
+    joined = touched.join(surplus.hint("shuffle_hash"), "doc_key", "left")
+    return joined.unionByName(whole, allowMissingColumns=True).withColumn("text", F.col("row.text"))
 
 
 def _lines() -> Column:
