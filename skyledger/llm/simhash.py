@@ -24,7 +24,7 @@ from xxhash import xxh64_digest
 from skyledger.llm.components import connected_components
 from skyledger.llm.corpus import doc_key, text_or_empty, unwrap, wrap
 from skyledger.llm.tasks import ship_package, sliced
-from skyledger.operators.skew import salted_lookup
+from skyledger.operators.skew import salted_lookup, split_by_keys
 from skyledger.session import materialize
 
 BITS = 64
@@ -132,11 +132,16 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, ring: Pigeonring | None = None, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Exactly one unchanged row of each component: that with the smallest id."""
+    """Exactly one unchanged row of each component: that with the smallest id.
+
+    A document that surely stays, and isn't repeated, is not shuffled.
+    """
     grouped = _with_leaders(docs, ring or Pigeonring(), shingle_words)
-    leaders = grouped.where(F.col("doc_key") == F.col("leader"))
-    kept = wrap(docs, doc_key()).join(leaders, "doc_key", "left_semi")
-    return unwrap(kept.dropDuplicates(["doc_key"]))
+    contested = grouped.groupBy("doc_key", F.expr("doc_key = leader AS leads")).count()
+    contested = materialize(contested.where("count > 1 OR NOT leads"), "copies")
+    doubtful, sure = split_by_keys(wrap(docs, doc_key()), contested.select("doc_key"))
+    leading = doubtful.join(contested.where("NOT leads"), "doc_key", "left_anti")
+    return unwrap(leading.dropDuplicates(["doc_key"]).unionByName(sure))
 
 
 def _with_leaders(docs: DataFrame, ring: Pigeonring, shingle_words: int) -> DataFrame:
