@@ -30,7 +30,7 @@ def pack(tokens: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     cut = let(F.col("ids"), lambda ids: _pieces(ids, max_length))
     pieces = tokens.select("doc_id", F.inline(cut)).withColumn("ids_crc32", F.crc32("ids"))
-    pieces = materialize(pieces, "sequences")
+    pieces = materialize(pieces, "sequences", compression="zstd")
     return number_shuffled(pieces, "length", ["doc_id", "start", "ids_crc32"]).select(
         F.col("number").alias("sequence_id"),
         F.expr(f"place * length div {max_length}").alias("batch"),
