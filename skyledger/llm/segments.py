@@ -1,6 +1,7 @@
 """Encoding texts segment by segment, so that a recurring word is encoded only once."""
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,9 @@ class SegmentEncoder:
     def _ids_of(self, segments: list[str]) -> list[bytes]:
         packed = list(map(self._memo.get, segments))
         unknown = [at for at, ids in enumerate(packed) if ids is None]
+        # Common words come early, so it is the newest entries that make room.
         if len(self._memo) + len(unknown) > MEMO_ENTRIES:
-            self._memo.clear()
+            self._memo = dict(islice(self._memo.items(), MEMO_ENTRIES * 2 // 3))
         for at, ids in zip(unknown, self._encode([segments[at] for at in unknown]), strict=True):
             packed[at] = ids
             if len(segments[at]) <= MEMO_CHARS:

@@ -34,7 +34,7 @@ def test_ids_are_the_librarys_for_the_whole_text(name):
     assert bag(found) == bag((no, plain_ids(text, name)) for no, text in rows)
 
 
-def test_a_segment_is_encoded_once_until_the_memo_is_full(monkeypatch):
+def test_a_segment_is_encoded_once_unless_it_made_room_in_a_full_memo(monkeypatch):
     monkeypatch.setattr(segments, "MEMO_ENTRIES", 3)
     asked = []
 
@@ -43,9 +43,9 @@ def test_a_segment_is_encoded_once_until_the_memo_is_full(monkeypatch):
         return [part.encode("utf-32-le") for part in parts]
 
     encoder = segments.SegmentEncoder(np.ones((256, 256), bool), encode)
-    for text in ("abab", "cab", "dea", "a"):
+    for text in ("abab", "cab", "dea", "abc"):
         assert encoder(pa.array([text]))[0].tolist() == list(map(ord, text))
-    assert "".join(asked) == "abcdea"
+    assert "".join(asked) == "abcdec"
 
 
 def test_spans_cover_all_items_and_stay_small():
