@@ -23,6 +23,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text that Python can read: empty for null, and with U+FFFD for bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias("text")
+
+
 def doc_key() -> Column:
     """What joins a result back to its document, also if ids are null or shared by several texts."""
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("doc_key")

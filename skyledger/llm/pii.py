@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import unwrap, wrap
+from skyledger.llm.corpus import unwrap, valid_text, wrap
 from skyledger.llm.entities import CUE, Entity, find_mentions
 from skyledger.llm.surrogates import spell, surrogate
 from skyledger.llm.tasks import ship_package
@@ -81,7 +81,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def _replaced(docs: DataFrame, key: bytes) -> DataFrame:
     """The wrapped ``row``, its new ``text`` and the spans ``replaced``."""
     ship_package(docs.sparkSession)
-    rows = wrap(docs, _mentions(F.col("text")).alias("mentions"))
+    rows = wrap(docs, _mentions(valid_text()).alias("mentions"))
     affected = rows.where(F.size("mentions") > 0)
     affected = materialize(affected.withColumn("row_no", F.monotonically_increasing_id()), "pii")
 
@@ -95,7 +95,7 @@ def _replaced(docs: DataFrame, key: bytes) -> DataFrame:
     )
     rewritten = affected.join(edits, "row_no").select(
         "row",
-        F.arrow_udf(_rewrite, "string")("row.text", "edits").alias("text"),
+        F.arrow_udf(_rewrite, "string")(valid_text("row.text"), "edits").alias("text"),
         F.transform("edits", lambda edit: edit.dropFields("surrogate")).alias("replaced"),
     )
     clean = rows.where(F.size("mentions") == 0)

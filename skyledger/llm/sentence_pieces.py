@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm import tasks
-from skyledger.llm.corpus import doc_id, text_or_empty
+from skyledger.llm.corpus import doc_id, valid_text
 from skyledger.llm.segments import SegmentEncoder
 from skyledger.llm.viterbi import Lattice, MergeLattice
 
@@ -41,7 +41,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             same = pc.equal(codec.decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": same})
 
-    texts = docs.select(doc_id(), text_or_empty().alias("text"))
+    texts = docs.select(doc_id(), valid_text())
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, round_trip boolean")
 
 
@@ -85,6 +85,7 @@ class PieceCodec:
         self._added_prefix = " " if library.normalize("a").startswith(SPACE_MARK) else ""
 
         scores = {piece: library.get_score(index) for piece, index in self._ids.items()}
+        # A byte-pair model scores its pieces by whole ranks, a unigram model by log-probabilities.
         ranked = all(score.is_integer() for score in scores.values())
         self._lattice = MergeLattice(scores) if ranked else Lattice(scores)
         self._encoder = SegmentEncoder(self._certain_boundaries(), self._encode_segments)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from skyledger.llm.corpus import doc_id, text_or_empty
+from skyledger.llm.corpus import doc_id, valid_text
 from skyledger.llm.segments import ID_BYTES, ID_TYPE, SegmentEncoder
 from skyledger.llm.tasks import open_file, ship_package, sliced, unflatten
 
@@ -60,7 +60,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Data
             ended = unflatten(np.insert(ids, borders[1:], end_id), borders + range(len(borders)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.cast(pa.binary())})
 
-    texts = docs.select(doc_id(), text_or_empty().alias("text"))
+    texts = docs.select(doc_id(), valid_text())
     return texts.mapInArrow(encode, "doc_id long, ids binary")
 
 
