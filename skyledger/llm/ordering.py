@@ -35,7 +35,8 @@ def number_shuffled(rows: DataFrame, group: str, keys: Sequence[str]) -> DataFra
     the slices' sizes, one row per group and shuffle partition, are summed up and broadcast.
     """
     draw = F.shiftrightunsigned(F.xxhash64(*keys), 32)
-    rows = rows.withColumn("slice", F.shiftright(draw * shuffle_partitions(rows.sparkSession), 32))
+    count = shuffle_partitions(rows.sparkSession)
+    rows = rows.withColumn("slice", F.shiftright(draw * count, 32).cast("int"))
 
     def before(window: Window) -> Column:
         return F.sum("count").over(window.orderBy(group, "slice")) - F.col("count")
@@ -50,6 +51,7 @@ def number_shuffled(rows: DataFrame, group: str, keys: Sequence[str]) -> DataFra
     within = F.row_number().over(Window.partitionBy(group, "slice").orderBy(draw, *keys)) - 1
     return (
         rows.join(F.broadcast(slices), [group, "slice"])
+        .repartitionById(count, "slice")
         .withColumns({name: F.col(name) + within for name in ("place", "number")})
         .drop("slice")
     )
