@@ -67,6 +67,7 @@ _OPTIONS = {
     "incremental": {"action": "store_true", "help": "update only the mart days that can change"},
     "severity": {"choices": build.SEVERITIES, "help": "whether failed checks block or warn"},
     "checked": {"action": "store_true", "help": "take only snapshots that pass both day checks"},
+    "unchecked": {"action": "store_true", "help": "skip the model checks, which read all history"},
     "as_of": {"type": _moment, "help": "a time, in UTC unless it names an offset; by default now"},
     "first_call": {"type": _moment, "help": "when the first request may go out; by default now"},
     "batch_bytes": {"type": int, "help": "how many bytes of waiting files one batch takes"},
@@ -140,11 +141,11 @@ class Jobs:
         today: date,
         count: int = RECONCILIATION_DAYS,
         incremental: bool = False,
+        unchecked: bool = False,
     ) -> bool:
         """Restate the last days, bring the fact and marts up to date, and check them."""
-        result = reconcile.reconcile(
-            landing, warehouse, data.responses.read(), data.runs.read(), today, count, incremental
-        )
+        inputs = (landing, warehouse, data.responses.read(), data.runs.read())
+        result = reconcile.reconcile(*inputs, today, count, incremental, checked=not unchecked)
         lines = [("restated", *result.restated_days), ("failed", *result.failed_days)]
         return _report([*lines, *result.failed_checks], result.ok)
 
