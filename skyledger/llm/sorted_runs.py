@@ -99,7 +99,7 @@ class SortedRuns:
         return newest if len(newest) >= self._fan_in else []
 
     def _write(self, rows: DataFrame, run: Run) -> None:
-        aside = self._files.new_folder(self._folder, "_unfinished-")
+        aside = self._files.new_folder(self._folder, "unfinished-")
         writer = rows.repartition(run.buckets, self._key).write.bucketBy(run.buckets, self._key)
         with self._table_name() as table:
             writer.sortBy(self._key).saveAsTable(table, format="parquet", path=aside)
