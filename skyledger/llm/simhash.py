@@ -2,15 +2,17 @@
 
 Cut two fingerprints into ``m`` segments on a ring. If they differ in at most ``d`` bits, then from
 some segment on, every chain of ``n`` consecutive segments differs in at most ``n * d / m`` bits.
-The longest chain whose budget is still 0 is the join key, and the longer chains prune the
-candidates before their full distance is taken.
+So the longest chain whose budget is 0 is equal, and with it one half of what the longest chain with
+a budget of 1 adds. Those bits are the join keys, and the chains' budgets prune the candidates before
+their full distance is taken. The default keys have 38 bits or more: even among a hundred billion
+unrelated texts, most are alone in their bucket.
 
 Equal fingerprints are one node, so copies cost nothing. A bucket too crowded to be paired is linked
 just as exactly by other keys, in buckets of bounded size.
 """
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, repeat
@@ -51,7 +53,7 @@ class Pigeonring:
     """Links all fingerprints within ``max_distance`` bits. The other settings only affect speed."""
 
     max_distance: int = 2
-    segments: int = 8
+    segments: int = 5
     max_bucket: int = 64
 
     def __post_init__(self) -> None:
@@ -60,11 +62,7 @@ class Pigeonring:
 
     def links(self, nodes: DataFrame) -> DataFrame:
         """Each pair ``one < other`` within the distance, for a table of distinct ``simhash``."""
-        starts = [
-            F.struct(F.lit(start).alias("start"), self._key(start).alias("key"))
-            for start in range(self.segments)
-        ]
-        keyed = nodes.select("simhash", F.explode(F.array(*starts)).alias("bucket"))
+        keyed = self.buckets(nodes)
         sizes = keyed.groupBy("bucket").count().where("count > 1")
         shared = materialize(keyed.join(sizes, "bucket"), "buckets")
         crowded = F.col("count") > self.max_bucket
@@ -80,11 +78,24 @@ class Pigeonring:
         dense = _pairs(self._by_midpoint(shared.where(crowded)), from_any_start & close)
         return sparse.union(dense).distinct()
 
+    def buckets(self, nodes: DataFrame) -> DataFrame:
+        """Each ``simhash`` with each ``bucket`` that it is filed under, two for every start."""
+        buckets = [
+            F.struct(
+                F.lit(start).alias("start"),
+                F.lit(half).alias("half"),
+                F.col("simhash").bitwiseAND(_mask(bits)).alias("key"),
+            )
+            for start in range(self.segments)
+            for half, bits in enumerate(self._keys(start))
+        ]
+        return nodes.select("simhash", F.explode(F.array(*buckets)).alias("bucket"))
+
     def viable(self, difference: Column, start: int) -> Column:
         """Whether every chain from segment ``start``, short of the whole ring, keeps its budget."""
         longest = {self._budget(length): length for length in range(1, self.segments)}
         within = (
-            F.bit_count(difference.bitwiseAND(self._chain(start, length))) <= budget
+            F.bit_count(difference.bitwiseAND(_mask(self._chain(start, length)))) <= budget
             for budget, length in longest.items()
         )
         return reduce(operator.and_, within, F.lit(True))
@@ -92,14 +103,22 @@ class Pigeonring:
     def _budget(self, length: int) -> int:
         return length * self.max_distance // self.segments
 
-    def _chain(self, start: int, length: int) -> Column:
-        """The mask of ``length`` segments from segment ``start`` on, around the ring."""
+    def _chain(self, start: int, length: int) -> list[int]:
+        """The bits of ``length`` segments from segment ``start`` on, around the ring."""
         first, end = (border * BITS // self.segments for border in (start, start + length))
-        return F.lit(_signed(sum(1 << bit % BITS for bit in range(first, end)))).cast("long")
+        return [bit % BITS for bit in range(first, end)]
 
-    def _key(self, start: int) -> Column:
-        exact = max(n for n in range(1, self.segments + 1) if self._budget(n) == 0)
-        return F.col("simhash").bitwiseAND(self._chain(start, exact))
+    def _keys(self, start: int) -> tuple[list[int], list[int]]:
+        """Two sets of bits. Fingerprints whose chains from ``start`` are viable agree in one."""
+
+        def longest_within(budget: int) -> list[int]:
+            lengths = range(1, self.segments + 1)
+            return self._chain(start, max(n for n in lengths if self._budget(n) <= budget))
+
+        equal = longest_within(0)
+        further = longest_within(1)[len(equal) :]
+        middle = len(further) // 2
+        return equal + further[:middle], equal + further[middle:]
 
     def _by_midpoint(self, crowded: DataFrame) -> DataFrame:
         """File each fingerprint under all values within half the distance of it.
@@ -177,5 +196,9 @@ def _pairs(members: DataFrame, condition: Column) -> DataFrame:
     return one.join(other, "bucket").where("one < other").where(condition).select("one", "other")
 
 
+def _mask(bits: Iterable[int]) -> Column:
+    return F.lit(_signed(sum(1 << bit for bit in bits))).cast("long")
+
+
 def _signed(bits: int) -> int:
     return bits - (bits >> (BITS - 1) << BITS)

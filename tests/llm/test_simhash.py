@@ -76,10 +76,28 @@ def test_every_close_pair_has_a_viable_chain_and_the_chains_prune(spark, ring):
     assert spark.range(1).select(ring.viable(equal_key_then_far, 0)).first() == (False,)
 
 
+@pytest.mark.parametrize("ring", [Pigeonring(), Pigeonring(0, 2), Pigeonring(3, 8)], ids=str)
+def test_every_close_pair_shares_a_bucket_from_whose_start_its_chains_are_viable(spark, ring):
+    differences = [
+        (signed(sum(1 << bit for bit in bits)),)
+        for count in range(ring.max_distance + 1)
+        for bits in combinations(range(64), count)
+    ]
+    filed = ring.buckets(local_table(spark, differences, schema(simhash=LONG)))
+    viable = F.array(*(ring.viable(F.col("simhash"), start) for start in range(ring.segments)))
+    beside_zero = filed.where("bucket.key = 0").where(viable[F.col("bucket.start")])
+    assert beside_zero.select("simhash").distinct().count() == len(differences)
+
+
+def test_unrelated_fingerprints_hardly_ever_share_a_bucket(spark):
+    unrelated = spark.range(100_000).select(F.xxhash64("id").alias("simhash"))
+    assert Pigeonring().buckets(unrelated).groupBy("bucket").count().where("count > 1").count() < 5
+
+
 @pytest.mark.parametrize(
-    "ring", [
-        Pigeonring(), Pigeonring(max_bucket=4), Pigeonring(3, 6, 60), Pigeonring(1, 4, 9)
-    ], ids=str
+    "ring",
+    [Pigeonring(), Pigeonring(max_bucket=4), Pigeonring(3, 6, 60), Pigeonring(1, 4, 9)],
+    ids=str,
 )
 def test_links_are_exact_in_sparse_and_in_crowded_buckets(spark, ring):
     draw = random.Random(0)
