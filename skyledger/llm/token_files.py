@@ -32,6 +32,8 @@ from skyledger.sources.files import FileStore
 MAGIC = b"TOKHUFF1"
 MAX_CODE_BITS = 20
 BLOCK_TOKENS = 256
+# About 400 MB of codes, and 20 MB of index, which is what a task holds of the shard in its hands.
+SHARD_TOKENS = 2**28
 
 _TRAILER = struct.Struct("<5q8s")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
@@ -45,12 +47,14 @@ def write_token_files(
     shards: int | None = None,
     max_code_bits: int = MAX_CODE_BITS,
     block_tokens: int = BLOCK_TOKENS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> None:
     """Store rows of ``doc_id`` and ``ids``, as ``tokenize`` gives them, in an empty ``folder``.
 
-    There are at most ``shards`` files, by default one per shuffle partition. Documents are coded
-    before they are shuffled into order. Null ``ids`` are stored as none; a null id comes first;
-    rows with equal ids are all stored, in the order of their codes.
+    There are at most ``shards`` files: by default one per shuffle partition, or as many as it takes
+    to hold no more than ``shard_tokens`` on average. Documents are coded before they are shuffled
+    into order. Null ``ids`` are stored as none; a null id comes first; rows with equal ids are all
+    stored, in the order of their codes.
     """
     spark = tokens.sparkSession
     files = FileStore(spark, folder)
@@ -58,11 +62,12 @@ def write_token_files(
         raise FileExistsError(folder)
     files.make_folder(folder)
     tasks.ship_package(spark)
-    shards = shards or shuffle_partitions(spark)
 
     tokens = tokens.select(doc_id(), F.coalesce("ids", F.lit(b"")).alias("ids"))
     with materialized(tokens, compression="zstd") as tokens:
-        lengths = code_lengths(token_counts(tokens), max_code_bits)
+        counts = token_counts(tokens)
+        lengths = code_lengths(counts, max_code_bits)
+        shards = shards or max(shuffle_partitions(spark), -(-int(counts.sum()) // shard_tokens))
         write = partial(_write_shard, files.qualified(folder), lengths, block_tokens)
         (
             tokens.mapInArrow(partial(_encode, lengths, block_tokens), _CODED)

@@ -81,6 +81,14 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, tmp_path):
         Shard(pa.BufferReader(files[0].read_bytes()[:-1]))
 
 
+def test_a_larger_corpus_gets_more_shards_than_there_are_shuffle_partitions(spark, tmp_path):
+    rows = [(no, np.arange(no, no + 10, dtype="<u4").tobytes()) for no in range(70)]
+    found = stored(spark, tmp_path, rows, shard_tokens=100)
+    assert bag(found) == bag((no, 10 * no, ids) for no, ids in rows)
+    manifest = spark.read.parquet(f"{tmp_path}/manifest")
+    assert [shard.n_tokens for shard in manifest.collect()] == [100] * 7
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, b"\2\0\0\0")]])
 def test_corpora_with_one_token_or_none(spark, tmp_path, rows):
     assert bag(stored(spark, tmp_path, rows)) == [(no, 0, ids or b"") for no, ids in rows]
