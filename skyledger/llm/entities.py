@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 # Common given names by gender, in the Latin, Cyrillic and Greek scripts. None is an everyday word.
@@ -30,12 +31,28 @@ TITLES = {
     "": ("Dr", "Prof"),
 }
 
+# Words for a street, by whether they stand after its name, before it, or are joined to its end.
+STREET_WORDS = {
+    "after": ("Street", "Avenue", "Road", "Lane", "Boulevard", "Ave", "Rd", "Blvd"),
+    "before": ("rue", "avenue", "boulevard", "calle", "avenida", "paseo"),
+    "joined": ("straße", "strasse", "gasse", "allee"),
+}
+STREET_PARTICLES = ("de", "del", "des", "du", "la", "las", "los")
+
 _GENDER = {name: gender for gender, names in GIVEN_NAMES.items() for name in names}
 _TITLE_GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 _GIVEN = "|".join(name.capitalize() for name in _GENDER)
 _TITLE = "|".join(_TITLE_GENDER)
 _KEYWORD = "(?i:password|passwd|secret|token|api_?key)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9A-Fa-f]"
+_CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁΆ-Ϋ]"
+_CAPITALIZED = rf"{_CAPITAL}[a-zß-öø-ÿā-žа-яёά-ώ]{{1,30}}"
+_HOUSE = r"[1-9][0-9]{0,3}"
+_AFTER, _BEFORE, _JOINED = ("|".join(words) for words in STREET_WORDS.values())
+_ROMANCE_STREET = (
+    rf"(?i:{_BEFORE})(?: (?:{'|'.join(STREET_PARTICLES)})){{0,2}}(?: {_CAPITALIZED}){{1,3}}"
+)
 
 # Each kind's pattern has a group of its name. Where two match at one place, the first counts.
 _PATTERNS = (
@@ -44,24 +61,30 @@ _PATTERNS = (
     r"(?P<password>[A-Za-z0-9+/_.=-]{7,}[A-Za-z0-9+/_=-])(?![\w.]{0,128}@)",
     r"(?P<access_key>AKIA[A-Z0-9]{12,})",
     r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b",
+    rf"(?<![\w:-])(?P<mac>{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}}))(?![:-]?\w)",
+    rf"(?<![\w:])(?P<ipv6>[23fF]{_HEX}{{3}}(?:::?{_HEX}{{1,4}}){{2,7}})(?![.:]?\w)",
     rf"(?<!\w)(?<!\d\.)(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)",
     r"(?<!\w)(?<!\d\.)(?P<card>\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])",
     r"(?<![\w+])(?P<phone>(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,11})(?!\w)",
+    rf"(?<![\w.,-])(?P<address>{_HOUSE},? (?:(?:{_CAPITALIZED} ){{1,3}}(?:{_AFTER})"
+    rf"|{_ROMANCE_STREET})|(?:{_CAPITALIZED}(?:{_JOINED})|{_ROMANCE_STREET},?) {_HOUSE})"
+    r"(?![.,-]?[\w@])",
 )
 _STRUCTURED = re.compile("|".join(_PATTERNS))
 
-_CAPITALIZED = r"[A-ZÀ-ÖØ-ÞА-ЯЁΆ-Ϋ][a-zß-öø-ÿā-žа-яёά-ώ]{1,30}"
 _FAMILY = rf"(?:O'|Mc|Mac)?{_CAPITALIZED}(?:-{_CAPITALIZED})?"
+_INITIALS = rf"(?:{_CAPITAL}\. ){{0,2}}"
 _PERSON = re.compile(
-    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? ){{0,2}}|(?=(?:{_GIVEN}) {_FAMILY}\b))"
-    rf"(?:(?P<given>{_CAPITALIZED}) (?:(?P<middle>{_GIVEN}) )?)?(?P<family>{_FAMILY})\b"
+    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? ){{0,2}}"
+    rf"|(?=(?:{_GIVEN}) {_INITIALS}{_FAMILY}\b))"
+    rf"(?:(?P<given>{_CAPITALIZED}) (?:(?P<middle>{_GIVEN}) )?)?{_INITIALS}(?P<family>{_FAMILY})\b"
 )
-_NAME = re.compile(rf"\b{_FAMILY}\b")
+_NAME = re.compile(rf"\b(?:{_FAMILY}|(?:O')?{_CAPITAL}{{2,32}}(?:-{_CAPITAL}{{2,32}})?)\b")
 
 # What a line must hold to have a first mention, in the syntax of RE2, which scans whole batches.
-CUE = rf"[\p{{Nd}}@]|AKIA|{_KEYWORD}|(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}"
+CUE = rf"[\p{{Nd}}@]|[:-]{_HEX}+[:-]|AKIA|{_KEYWORD}|(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}"
 
 
 class Entity(NamedTuple):
@@ -83,8 +106,9 @@ class Mention(NamedTuple):
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in text order, none overlapping.
 
-    A person is a title and a name, or a listed given name and a family name. Those names are then
-    also found wherever they stand alone in the text.
+    A person is a title and a name, or a listed given name and a family name; initials are skipped.
+    Those names are then also found wherever they stand alone in the text, or in capitals. An
+    address is a house number with a street.
     """
     found = [*_structured(text), *_names(text)]
     return list(_without_overlaps(sorted(found, key=lambda mention: (mention.start, -mention.end))))
@@ -104,20 +128,36 @@ def iban_remainder(value: str) -> int:
 def _structured(text: str) -> Iterator[Mention]:
     for match in _STRUCTURED.finditer(text):
         kind = match.lastgroup
-        (start, end), value = match.span(kind), match[kind]
-        if kind == "phone" and (country := re.match(r"\+(?:\d{1,3}(?!\d)|[17]|\d\d)", value)):
+        start, end = match.span(kind)
+        if kind == "phone" and (country := re.match(r"\+(?:\d{1,3}(?!\d)|[17]|\d\d)", match[kind])):
             # A country code tells little, and the same number is often written without it.
             start += country.end()
-        if kind == "email":
-            value = value.lower()
-        elif kind == "ip":
-            value = ".".join(str(int(octet)) for octet in value.split("."))
-        elif kind not in ("password", "access_key"):
-            value = significant(text[start:end])
-        if kind != "iban" or iban_remainder(value) == 1:
+        if value := _canonical(kind, text[start:end]):
             yield Mention(start, end, Entity(kind, "", value))
 
 
+def _canonical(kind: str, spelling: str) -> str | None:
+    """What all spellings of an entity have in common; None for one that only looks like it."""
+    match kind:
+        case "password" | "access_key":
+            return spelling
+        case "email":
+            return spelling.lower()
+        case "address":
+            return spelling.lower().replace(",", "")
+        case "ip":
+            return ".".join(str(int(octet)) for octet in spelling.split("."))
+        case "ipv6":
+            try:
+                return IPv6Address(spelling).compressed
+            except AddressValueError:
+                return None
+        case "iban" if iban_remainder(significant(spelling)) != 1:
+            return None
+        case _:
+            return significant(spelling)
+
+
 def _names(text: str) -> Iterator[Mention]:
     known: dict[str, Entity] = {}
     for person in _PERSON.finditer(text):
@@ -126,6 +166,7 @@ def _names(text: str) -> Iterator[Mention]:
             own_gender = _GENDER.get(name.lower(), gender)
             known.setdefault(name, Entity("given_name", own_gender, name.lower()))
         known.setdefault(person["family"], Entity("family_name", "", person["family"].lower()))
+    known |= {name.upper(): entity for name, entity in known.items()}
     for match in _NAME.finditer(text) if known else ():
         if match[0] in known:
             yield Mention(*match.span(), known[match[0]])

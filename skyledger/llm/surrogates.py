@@ -5,9 +5,17 @@ import re
 import string
 import unicodedata
 from collections.abc import Sequence
+from ipaddress import IPv6Address
 from itertools import count, cycle, islice
 
-from skyledger.llm.entities import GIVEN_NAMES, Entity, iban_remainder, significant
+from skyledger.llm.entities import (
+    GIVEN_NAMES,
+    STREET_PARTICLES,
+    STREET_WORDS,
+    Entity,
+    iban_remainder,
+    significant,
+)
 
 # From this attempt on, a stand-in is longer than its original, whose format is running out.
 EXACT_ATTEMPTS = 16
@@ -20,7 +28,8 @@ _SCRIPTS = {
 }
 # Endings of family names that show the bearer's gender.
 _GENDERED_ENDING = re.compile("(?:[ое]ва?|ина?|ский|ская|[οαηά]ς|ου)$")
-_NUMBERS = ("iban", "card", "ssn", "phone")
+_NUMBERS = ("iban", "card", "ssn", "phone", "mac")
+_GENERIC = {*map(str.lower, STREET_WORDS["after"]), *STREET_WORDS["before"], *STREET_PARTICLES}
 
 
 class _Draws:
@@ -33,6 +42,9 @@ class _Draws:
         message = repr((*self._subject, next(self._counter))).encode()
         return options[int.from_bytes(hmac.digest(self._key, message, "sha256")) % len(options)]
 
+    def number(self, digits: int, base: int = 10) -> int:
+        return self.pick(range(base ** (digits - 1), base**digits))
+
     def like(self, pattern: str) -> str:
         """A digit for each digit and a letter of the same script and case for each letter."""
         return "".join(self.pick(_alphabet(char)) for char in pattern)
@@ -50,8 +62,15 @@ def surrogate(key: bytes, entity: Entity, attempt: int = 0) -> str:
         case "email":
             address, _, top_level = entity.value.rpartition(".")
             return f"{draws.like('a' * extra + address)}.{top_level}"
-        case "ip" if extra:
-            return "2001:db8:" + ":".join(f"{draws.pick(range(2**16)):x}" for _ in range(6))
+        case "ip" | "ipv6" if extra:
+            return "2001:db8:" + ":".join(f"{draws.number(4, 16):x}" for _ in range(6))
+        case "ipv6":
+            # The first group only says what sort of address it is.
+            return re.sub(r"(?<=:)[^0:]\w*", lambda x: f"{draws.number(len(x[0]), 16):x}", value)
+        case "mac":
+            return "".join(f"{draws.pick(range(16)):x}" for _ in value)
+        case "address":
+            return " ".join(_address_word(draws, word, extra) for word in entity.value.split())
         case "ip":
             return ".".join(str(draws.pick(range(1, end))) for end in (224, 256, 256, 255))
         case "card":
@@ -69,12 +88,19 @@ def surrogate(key: bytes, entity: Entity, attempt: int = 0) -> str:
 def spell(kind: str, stand_in: str, original: str) -> str:
     """``stand_in`` with the separators, numerals and case of one mention."""
     if kind in _NUMBERS:
-        chars = iter(stand_in.upper())
+        chars = iter(stand_in if original.islower() else stand_in.upper())
         spelled = (_numeral(next(chars), old) if significant(old) else old for old in original)
         return "".join(spelled) + "".join(chars)
-    if kind == "email":
-        return stand_in.upper() if original.isupper() else stand_in
-    return stand_in.title() if kind.endswith("_name") else stand_in
+    if kind in ("password", "access_key"):
+        return stand_in
+    if kind == "address":
+        words = iter(stand_in.split())
+        return re.sub("[^ ,]+", lambda old: _cased_like(old[0], next(words)), original)
+    if kind == "ipv6" and original.lower() == IPv6Address(original).exploded:
+        stand_in = IPv6Address(stand_in).exploded
+    if kind.endswith("_name"):
+        return _cased_like(original, stand_in)
+    return stand_in.upper() if original.isupper() else stand_in
 
 
 def luhn_remainder(number: str) -> int:
@@ -103,6 +129,23 @@ def _numeral(new: str, old: str) -> str:
     return chr(ord(old) - int(old) + int(new)) if new.isdecimal() and old.isdecimal() else new
 
 
+def _cased_like(old: str, new: str) -> str:
+    if old.isupper():
+        return new.upper()
+    return new.title() if old[0].isupper() else new
+
+
+def _address_word(draws: _Draws, word: str, extra: int) -> str:
+    """Another house number or street name. What only means "street" stays."""
+    if word in _GENERIC:
+        return word
+    if word.isdecimal():
+        return str(draws.number(len(word) + min(extra, 9)))
+    ending = next(filter(word.endswith, STREET_WORDS["joined"]), "")
+    name = Entity("street", "", word.removesuffix(ending) or word)
+    return _coined_name(draws, name, extra) + ending
+
+
 def _listed_name(key: bytes, entity: Entity) -> str | None:
     """The next name on a keyed cycle through the listed names of one gender and script."""
     script = _script(entity.value[0])
