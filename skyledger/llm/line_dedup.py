@@ -84,14 +84,15 @@ class LineIndex:
             self.runs.append(self.unsettled(lines, batch))
 
     def surplus(self, lines: DataFrame) -> DataFrame:
-        """``doc_key`` and the numbers of the lines ``dropped``, for documents that lose any."""
+        """A stored table of ``doc_key`` and the numbers of its lines ``dropped``, if any are."""
         keepers = self.runs.merged().where(self._settled).select("line_hash", "keeper")
         lines = prefilter(lines, keepers.select("line_hash"))
         shared = salted_lookup(
             lines, "doc_key", ["line_hash"], lambda asked: asked.join(keepers, "line_hash")
         )
         lost = shared.where(~F.col("keeper").eqNullSafe(F.col("doc_key.doc_id")))
-        return lost.groupBy("doc_key").agg(F.collect_set("line_no").alias("dropped"))
+        dropped = lost.groupBy("doc_key").agg(F.collect_set("line_no").alias("dropped"))
+        return materialize(dropped, "surplus")
 
 
 def find_surplus(
@@ -109,7 +110,7 @@ def find_surplus(
     place = id_ranges(lines, batches, "doc_key.doc_id")
     for batch in range(batches):
         index.add(lines.where(place == batches - 1 - batch), batch)
-    return materialize(index.surplus(lines), "surplus")
+    return index.surplus(lines)
 
 
 def drop_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ documents with the columns that they were given.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,38 @@ from skyledger.llm.pii import pseudonymize
 from skyledger.llm.quality_rules import keep_good, learn_rules
 from skyledger.llm.simhash import drop_near_duplicates
 from skyledger.llm.tokens import tokenize, vocabulary_file
+from skyledger.sources.files import FileStore
 
 log = logging.getLogger(__name__)
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 WORD_VOCABULARY = "word_bpe_49k.json"
 KEY_SETTING = "spark.skyledger.surrogates.secret"
 
 
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], folder: str, results: str
+) -> DataFrame:
+    """Apply named stages to ``documents``, storing each result as Parquet in ``results/<name>``.
+
+    A result appears whole, by one rename, and a stage whose result is there isn't run again. So a
+    stopped run goes on where it was, and other input or settings need a new ``results`` folder.
+    """
+    files = FileStore(spark, results)
+    docs = read_table(spark, folder, "documents")
+    for name, stage in stages:
+        result = f"{results}/{name}"
+        if files.exists(result):
+            log.warning("stage %s is taken from an earlier run, in %s", name, result)
+        else:
+            with files.work_folder(f"{results}/unfinished") as aside:
+                stage(spark, docs, folder).write.parquet(f"{aside}/rows")
+                files.move(f"{aside}/rows", result)
+        docs = spark.read.parquet(result)
+    return docs
+
+
 def surrogate_key(spark: SparkSession) -> bytes:
     """The session's ``KEY_SETTING``. Without it surrogates are reproducible by anybody."""
     key = spark.conf.get(KEY_SETTING, "")
