@@ -8,9 +8,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import stages
-from skyledger.llm.corpus import read_table
 from skyledger.llm.packing import write_buckets
-from skyledger.session import materialize
+from skyledger.session import scratch_folder
 
 STAGES = [
     ("quality_rules", stages.filter_quality),
@@ -21,21 +20,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, results: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    They go to scratch space, or to the folder ``results``, from which a later run resumes.
+    """
+    return stages.run_stages(spark, STAGES, sf_dir, results or scratch_folder(spark, "pipeline"))
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences, by length")
+    parser.add_argument("--results", help="keep each stage's result here, and resume from them")
     options = parser.parse_args()
     builder = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", False)
-    write_buckets(run(builder.getOrCreate(), options.data), options.output)
+    write_buckets(run(builder.getOrCreate(), options.data, options.results), options.output)
 
 
 if __name__ == "__main__":
