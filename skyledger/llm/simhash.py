@@ -3,9 +3,9 @@
 Cut two fingerprints into ``m`` segments on a ring. If they differ in at most ``d`` bits, then from
 some segment on, every chain of ``n`` consecutive segments differs in at most ``n * d / m`` bits.
 So the longest chain whose budget is 0 is equal, and with it one half of what the longest chain with
-a budget of 1 adds. Those bits are the join keys, and the chains' budgets prune the candidates before
-their full distance is taken. The default keys have 38 bits or more: even among a hundred billion
-unrelated texts, most are alone in their bucket.
+a budget of 1 adds. Those bits are the join keys, and the chains' budgets prune the candidates
+before their full distance is taken. The default keys have 38 bits or more: even among a hundred
+billion unrelated texts, most are alone in a bucket.
 
 Equal fingerprints are one node, so copies cost nothing. A bucket too crowded to be paired is linked
 just as exactly by other keys, in buckets of bounded size.
@@ -26,7 +26,7 @@ from xxhash import xxh64_digest
 from skyledger.llm.components import connected_components
 from skyledger.llm.corpus import doc_key, text_or_empty, unwrap, wrap
 from skyledger.llm.tasks import ship_package, sliced
-from skyledger.operators.skew import salted_lookup, split_by_keys
+from skyledger.operators.skew import TICKET, salted_lookup, split_by_keys
 from skyledger.session import materialize
 
 BITS = 64
@@ -170,10 +170,17 @@ def _with_leaders(docs: DataFrame, ring: Pigeonring, shingle_words: int) -> Data
     nodes = materialize(prints.groupBy("simhash").agg(F.min(nulls_last).alias("first")), "nodes")
 
     roots = connected_components(ring.links(nodes)).toDF("simhash", "root")
-    members = nodes.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
-    leaders = members.groupBy("root").agg(F.min("first")["doc_key"].alias("leader"))
-    led = salted_lookup(members, "simhash", ["root"], lambda asked: asked.join(leaders, "root"))
-    return salted_lookup(prints, "doc_key", ["simhash"], lambda asked: asked.join(led, "simhash"))
+    linked = roots.union(roots.select("root", "root").distinct())
+    leaders = linked.join(nodes, "simhash").groupBy("root").agg(F.min("first").alias("leader"))
+    led = salted_lookup(linked, "simhash", ["root"], lambda asked: asked.join(leaders, "root"))
+
+    def answer(asked: DataFrame) -> DataFrame:
+        """Most fingerprints have no link, and are led by their own first row."""
+        known = asked.join(nodes, "simhash").join(led.drop("root"), "simhash", "left")
+        leader = F.coalesce("leader", "first")["doc_key"]
+        return known.select(TICKET, "simhash", leader.alias("leader"))
+
+    return salted_lookup(prints, "doc_key", ["simhash"], answer)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
