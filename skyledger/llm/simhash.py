@@ -172,15 +172,19 @@ def _with_leaders(docs: DataFrame, ring: Pigeonring, shingle_words: int) -> Data
     roots = connected_components(ring.links(nodes)).toDF("simhash", "root")
     linked = roots.union(roots.select("root", "root").distinct())
     leaders = linked.join(nodes, "simhash").groupBy("root").agg(F.min("first").alias("leader"))
-    led = salted_lookup(linked, "simhash", ["root"], lambda asked: asked.join(leaders, "root"))
 
-    def answer(asked: DataFrame) -> DataFrame:
+    def of_root(asked: DataFrame) -> DataFrame:
+        """Broadcasting the members to this answer would gather a component in one task again."""
+        return asked.join(leaders, "root").drop("root").hint("merge")
+
+    def of_fingerprint(asked: DataFrame) -> DataFrame:
         """Most fingerprints have no link, and are led by their own first row."""
-        known = asked.join(nodes, "simhash").join(led.drop("root"), "simhash", "left")
+        led = salted_lookup(linked, "simhash", ["root"], of_root)
+        known = asked.join(nodes, "simhash").join(led, "simhash", "left")
         leader = F.coalesce("leader", "first")["doc_key"]
         return known.select(TICKET, "simhash", leader.alias("leader"))
 
-    return salted_lookup(prints, "doc_key", ["simhash"], answer)
+    return salted_lookup(prints, "doc_key", ["simhash"], of_fingerprint)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
