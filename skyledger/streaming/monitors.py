@@ -1,6 +1,5 @@
 """Checks that follow a stream as running aggregates, with one row of state per thing watched."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,28 +11,19 @@ from skyledger.operators.reshape import null_counts
 from skyledger.quality.freshness import with_freshness
 from skyledger.quality.raw import day_verdicts, hour_span, rows_per_day
 from skyledger.schemas import SNAPSHOT_KEY
-from skyledger.session import local_table
+from skyledger.session import local_table, materialized
 from skyledger.sources.landing import is_committed
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import DayTable, Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feeds import catch_up
 
 
-def _monitor(
-    warehouse: Warehouse, name: str, totals: DataFrame, assess: Callable[[DataFrame], DataFrame]
-) -> Table:
-    """Keep ``ops/<name>`` equal to the assessment of a streaming aggregate's current totals."""
-    before_any_row = assess(local_table(warehouse.spark, [], totals.schema))
-    table = warehouse.table(f"ops/{name}", before_any_row.schema)
-    checkpoint = warehouse.checkpoint(name)
-    catch_up(totals, lambda current, _: table.overwrite(assess(current)), checkpoint, "complete")
-    if not table.exists():
-        table.overwrite(before_any_row)
-    return table
-
+def monitor_snapshots(warehouse: Warehouse, landed_stream: DataFrame) -> DayTable:
+    """Keep each snapshot's row count, hour span, null counts and both day checks current.
 
-def monitor_snapshots(warehouse: Warehouse, landed_stream: DataFrame) -> Table:
-    """Keep each snapshot's row count, hour span, null counts and both day checks current."""
+    A batch rewrites only the days that it has rows for. So a snapshot stays judged against the city
+    list as it was when its last rows came in.
+    """
     totals = (
         landed_stream.where(is_committed())
         .groupBy(SNAPSHOT_KEY)
@@ -43,15 +33,24 @@ def monitor_snapshots(warehouse: Warehouse, landed_stream: DataFrame) -> Table:
     def assess(snapshots: DataFrame) -> DataFrame:
         return snapshots.withColumns(day_verdicts(rows_per_day(warehouse.cities())))
 
-    return _monitor(warehouse, "snapshot_checks", totals, assess)
+    def store(changed: DataFrame, batch_no: int) -> None:
+        with materialized(assess(changed)) as assessed:
+            table.upsert(assessed, ["snapshot_path"])
+
+    layout = assess(local_table(warehouse.spark, [], totals.schema)).schema
+    table = warehouse.day_table("ops/snapshot_checks", layout, "partition_date")
+    table.create()
+    catch_up(totals, store, warehouse.checkpoint("snapshot_checks"), "update")
+    return table
 
 
 def monitor_freshness(warehouse: Warehouse, raw_stream: DataFrame, as_of: datetime) -> Table:
     """Keep every listed city's last load, last hour and freshness at ``as_of`` current.
 
-    Rows ingested later are ignored, so each moment has its own table and checkpoint.
+    Rows ingested later are ignored, so each moment has its own table and checkpoint. A fetch covers
+    all cities, so every batch writes the whole table, which has one row per city.
     """
-    moment = instant_of(as_of)
+    moment, name = instant_of(as_of), f"freshness_at_{int(as_of.timestamp())}"
     totals = (
         raw_stream.where(F.col("ingested_at_utc") <= moment)
         .groupBy("city_id")
@@ -62,4 +61,12 @@ def monitor_freshness(warehouse: Warehouse, raw_stream: DataFrame, as_of: dateti
         listed = warehouse.cities().select("city_id").join(loads, "city_id", "left")
         return with_freshness(listed.withColumnRenamed("city_id", "location_id"), moment)
 
-    return _monitor(warehouse, f"freshness_at_{int(as_of.timestamp())}", totals, assess)
+    def store(loads: DataFrame, batch_no: int) -> None:
+        table.overwrite(assess(loads))
+
+    before_any_row = assess(local_table(warehouse.spark, [], totals.schema))
+    table = warehouse.table(f"ops/{name}", before_any_row.schema)
+    catch_up(totals, store, warehouse.checkpoint(name), "complete")
+    if not table.exists():
+        table.overwrite(before_any_row)
+    return table

@@ -143,6 +143,19 @@ def test_a_snapshot_is_checked_across_batches(warehouse, deliver):
         assert (result.null_counts[0], result.row_count_ok) == expected
 
 
+def test_a_batch_rewrites_only_the_checks_of_its_own_days(warehouse, deliver):
+    def check(number: int, version: int):
+        rows = landed({snapshot_path(number, version): [reading("ash", at(number))]})
+        return monitor_snapshots(warehouse, deliver(rows))
+
+    list_cities(warehouse, "ash")
+    first_files = check(0, 1).read().inputFiles()
+    check(1, 1)
+    checks = check(1, 2)
+    assert checks.read_days([day(0)]).inputFiles() == first_files
+    assert checks.row_counts(checks.days()) == {day(0): 1, day(1): 2}
+
+
 def test_freshness_remembers_loads_and_lists_silent_cities(warehouse, deliver):
     ages = {"fresh": 35.5, "late": 36, "stale": 48, "future": -1}
     list_cities(warehouse, "silent", *ages)
