@@ -85,7 +85,9 @@ def open_file(path: str) -> pa.NativeFile:
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename at the end, so that a lost task leaves no half file."""
     system, name = _locate(path)
-    unfinished = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+    folder = name.rpartition("/")[0]
+    system.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
         yield file
     system.move(unfinished, name)

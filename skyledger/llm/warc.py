@@ -8,21 +8,23 @@ their offsets. After that any record can be fetched alone, and one file can be r
 import gzip
 import io
 import json
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, takewhile
 from operator import itemgetter
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm import tasks
-from skyledger.llm.warc_records import RECORD_END, page_record, parse_fields, split_records
+from skyledger.llm.warc_records import page_record, split_http, split_records
 from skyledger.operators.skew import salted_lookup
 from skyledger.session import materialize, shuffle_partitions
 from skyledger.sources.files import FileStore
@@ -75,19 +77,22 @@ def write_archives(
 def normalise(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
     """Rewrite each ``.warc.gz`` in ``source`` into the empty ``target``, with a member per record.
 
+    ``source`` is a file, a folder or a glob pattern. Subfolders are searched and keep their names,
+    so archives of one name stay apart.
+
     Headers and blocks stay byte for byte, however the input was cut into members. Beside each file
     goes ``<file>.idx``, with a line of JSON per record. A task holds a megabyte at a time, and
     fails on a damaged archive rather than lose records. Returns the files.
     """
-    rewrite = partial(_normalise_files, _prepare(spark, target), level)
-    listed = spark.read.format("binaryFile").load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
+    rewrite = partial(_normalise_files, _fixed_depth(spark, source), _prepare(spark, target), level)
+    listed = _files_ending(spark, ARCHIVE_SUFFIX).format("binaryFile").load(source)
     paths = listed.select(F.col("_metadata.file_path").alias("path"))
     return materialize(paths.mapInArrow(rewrite, _FILES), "archives")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecars of a normalised folder: where each record is, and its type, id and url."""
-    return spark.read.json(folder, _INDEX, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
+    return _files_ending(spark, INDEX_SUFFIX).json(folder, _INDEX, mode="FAILFAST")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -141,6 +146,16 @@ def _prepare(spark: SparkSession, folder: str) -> str:
     return files.qualified(folder)
 
 
+def _files_ending(spark: SparkSession, suffix: str) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+
+
+def _fixed_depth(spark: SparkSession, pattern: str) -> int:
+    """How many parts of the absolute path come before the first with a wildcard."""
+    parts = PurePosixPath(FileStore(spark, pattern).qualified(pattern)).parts
+    return len(list(takewhile(lambda part: not re.search(r"[*?\[{]", part), parts)))
+
+
 def _revisits(digests: DataFrame) -> DataFrame:
     """``page`` and ``refers_to``. It is stored, so that Spark sees if it is small to broadcast."""
     originals = digests.groupBy("digest").agg(F.max("page.page_id").alias("refers_to"))
@@ -173,10 +188,11 @@ def _write_stream(
 
 
 def _normalise_files(
-    target: str, level: int, batches: Iterator[pa.RecordBatch]
+    depth: int, target: str, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for path in (unquote(row["path"]) for row in _rows(batches)):
-        name, written, offset = path.rpartition("/")[2], 0, 0
+        parts = PurePosixPath(path).parts
+        name, written, offset = "/".join(parts[depth:]) or parts[-1], 0, 0
         # The index is closed last, so that it never points into a file that isn't there.
         with (
             tasks.open_file(path) as source,
@@ -217,7 +233,7 @@ def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _parse(record: bytes) -> dict:
     fields, (_, *chunks, _) = next(split_records(io.BytesIO(record)))
-    http_header, payload = b"", b"".join(chunks)
+    http_fields, payload = {}, b"".join(chunks)
     if fields.get("content-type", "").startswith("application/http"):
-        http_header, _, payload = payload.partition(RECORD_END)
-    return {"fields": fields, "http_fields": parse_fields(http_header), "payload": payload}
+        http_fields, payload = split_http(payload)
+    return {"fields": fields, "http_fields": http_fields, "payload": payload}

@@ -1,6 +1,7 @@
 """The WARC 1.1 records (ISO 28500) that hold a fetched page, or point to an equal one."""
 
 import hashlib
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
@@ -63,11 +64,18 @@ def split_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], Iterator[b
 
 
 def parse_fields(header: bytes) -> dict[str, str]:
-    """The fields of a WARC or HTTP header, by lower-case name."""
-    lines = (line.decode(errors="replace").partition(":") for line in header.splitlines()[1:])
+    """The fields of a WARC or HTTP header, by lower-case name. An indented line continues one."""
+    unfolded = re.sub(rb"\r?\n[ \t]+", b" ", header)
+    lines = (line.decode(errors="replace").partition(":") for line in unfolded.splitlines()[1:])
     return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
 
 
+def split_http(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields and the body of an HTTP message. Some servers end their lines with a bare LF."""
+    header, *body = re.split(rb"\n\r?\n", message, maxsplit=1)
+    return parse_fields(header), b"".join(body)
+
+
 def _chunks(header: bytes, stream: BinaryIO, remaining: int) -> Iterator[bytes]:
     yield header
     while remaining:

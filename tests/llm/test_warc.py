@@ -85,6 +85,34 @@ def test_every_record_becomes_a_member_that_its_index_line_points_to(spark, tmp_
         warc.normalise(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
 
+@pytest.mark.parametrize(
+    ("source", "expected"),
+    [
+        ("", {"a.warc.gz": 0, "day=1/a.warc.gz": 1, "day=2/b c%/a.warc.gz": 2}),
+        ("day=*", {"day=1/a.warc.gz": 1, "day=2/b c%/a.warc.gz": 2}),
+        ("day=1/a.warc.gz", {"a.warc.gz": 1}),
+    ],
+)
+def test_archives_of_one_name_in_several_folders_stay_apart(spark, tmp_path, source, expected):
+    for no, folder in enumerate(("in", "in/day=1", "in/day=2/b c%")):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "a.warc.gz").write_bytes(gzip.compress(record(no, b"x")))
+    warc.normalise(spark, f"{tmp_path}/in/{source}", out := f"{tmp_path}/out")
+    assert sorted(row.file for row in warc.read_index(spark, out).collect()) == [*expected]
+    assert sorted(row.page_id for row in warc.read_pages(spark, out).collect()) == [
+        *expected.values()
+    ]
+
+
+def test_folded_fields_and_bare_line_feeds_are_understood(spark, tmp_path):
+    message = b"HTTP/1.0 200 OK\nLink: a,\n\tserver: b\n\none\r\n\r\ntwo"
+    header = b"WARC/1.0\r\nContent-Type:\r\n application/http\r\nContent-Length: %d" % len(message)
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"\r\n\r\n".join([header, message, b""])))
+    warc.normalise(spark, f"{tmp_path}/a.warc.gz", out := f"{tmp_path}/out")
+    (found,) = warc.read_records(warc.read_index(spark, out), out).collect()
+    assert (found.http_fields, found.payload) == ({"link": "a, server: b"}, b"one\r\n\r\ntwo")
+
+
 # These are damaged on purpose.
 @pytest.mark.parametrize("stream", [INFO[:20], INFO[:-6], INFO + b"junk", b"WARC/1.1\r\n\r\n"])
 def test_damaged_records_are_an_error(stream):
