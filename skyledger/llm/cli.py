@@ -11,7 +11,7 @@ from skyledger.llm.line_dedup import LineIndex, drop_lines, find_surplus
 from skyledger.llm.order_minhash import OrderMinHash
 from skyledger.llm.packing import MAX_LENGTH, pack, write_buckets
 from skyledger.llm.pii import pseudonymize
-from skyledger.llm.quality_rules import keep_good, learn_rules
+from skyledger.llm.quality_rules import keep_good, learn_rules, read_rules, write_rules
 from skyledger.llm.secret_scan import scan_secrets
 from skyledger.llm.sentence_pieces import decode_pieces, encode_pieces
 from skyledger.llm.simhash import drop_near_duplicates
@@ -28,6 +28,17 @@ def _filter_quality(docs: DataFrame, options: Namespace) -> None:
     keep_good(docs, learned).write.parquet(options.output)
 
 
+def _learn_rules(docs: DataFrame, options: Namespace) -> None:
+    """Learn rules from labels, and store them."""
+    spark = docs.sparkSession
+    write_rules(spark, learn_rules(docs, spark.read.parquet(options.labels)), options.output)
+
+
+def _apply_rules(docs: DataFrame, options: Namespace) -> None:
+    """Keep the documents that pass stored rules; they needn't have labels."""
+    keep_good(docs, read_rules(docs.sparkSession, options.rules)).write.parquet(options.output)
+
+
 def _dedup_lines(docs: DataFrame, options: Namespace) -> None:
     """Leave each widely shared long line in one document only."""
     drop_lines(docs, find_surplus(docs)).write.parquet(options.output)
@@ -84,6 +95,7 @@ def _pack(docs: DataFrame, options: Namespace) -> None:
 
 _OPTIONS = {
     "labels": {"required": True, "help": "a Parquet table of doc_id and quality, 0 or 1"},
+    "rules": {"required": True, "help": "the folder that learn-rules wrote"},
     "index": {"required": True, "help": "the folder of the line index"},
     "batch": {"required": True, "type": int, "help": "this batch's number, from 0"},
     "owner": {"default": "source", "help": "the column that names a document's owner"},
@@ -97,6 +109,8 @@ _OPTIONS = {
 # The jobs that read a Parquet table, each with its options.
 _TABLE_JOBS = {
     "filter-quality": (_filter_quality, "labels"),
+    "learn-rules": (_learn_rules, "labels"),
+    "apply-rules": (_apply_rules, "rules"),
     "dedup-lines": (_dedup_lines,),
     "add-lines": (_add_lines, "index", "batch"),
     "dedup-documents": (_dedup_documents,),

@@ -1,12 +1,16 @@
 """Rejecting poor documents by two fixed limits and by a decision list learned from labels."""
 
+from dataclasses import astuple
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.corpus import doc_id, unwrap, wrap
-from skyledger.llm.decision_lists import DecisionList, learn
+from skyledger.llm.decision_lists import DecisionList, Rule, Threshold, learn
 from skyledger.llm.text_statistics import RATIOS, with_statistics
+from skyledger.session import local_table
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -14,6 +18,11 @@ MAX_EXAMPLES = 20_000
 
 FEATURES = (*RATIOS, "n_words")
 
+_STORED_RULE = (
+    "place int, tests array<struct<feature string, above boolean, value double>>, "
+    "covered long, correct long"
+)
+
 
 def learn_rules(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
@@ -49,6 +58,22 @@ def learn_rules(
     return learn(dict(zip(FEATURES, columns, strict=True)), poor.astype(bool))
 
 
+def write_rules(spark: SparkSession, rules: DecisionList, folder: str) -> None:
+    """Store rules in a new folder as lines of JSON, to review them and to judge later batches."""
+    rows = ((place, *astuple(rule)) for place, rule in enumerate(rules.rules))
+    local_table(spark, rows, StructType.fromDDL(_STORED_RULE)).coalesce(1).write.json(folder)
+
+
+def read_rules(spark: SparkSession, folder: str) -> DecisionList:
+    """The rules that ``write_rules`` stored, in the order of their ``place``."""
+    rows = spark.read.json(folder, _STORED_RULE, mode="FAILFAST").orderBy("place").collect()
+    rules = (
+        Rule(tuple(Threshold(*test) for test in row.tests), row.covered, row.correct)
+        for row in rows
+    )
+    return DecisionList(tuple(rules))
+
+
 def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """``doc_id``, the statistics, ``base_failed``, the first ``rule`` met and ``kept``, per row.
 

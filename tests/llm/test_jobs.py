@@ -12,6 +12,7 @@ from skyledger.llm.queries import PIECE_MODEL
 from skyledger.llm.stages import WORD_VOCABULARY, run_stages
 from skyledger.llm.token_files import read_token_files
 from skyledger.llm.tokens import vocabulary_file
+from tests.llm.test_quality_rules import spoiled
 from tests.llm.test_tokens import plain_ids
 from tests.llm.test_warc import record
 from tests.llm.texts import bag, documents, prose
@@ -59,6 +60,16 @@ def test_shards_and_sequences_hold_every_id(spark, table, job):
     assert b"".join(piece.ids for piece in pieces) == b"".join(ids)
 
 
+def test_stored_rules_judge_a_batch_without_labels(spark, paths, table, job):
+    spark.range(60).selectExpr("id AS doc_id", "int(id < 30) AS quality").write.parquet(
+        labels := next(paths)
+    )
+    labelled = table([(no, prose(no, 60 + no) if no < 30 else spoiled(no)) for no in range(60)])
+    rules = job("learn-rules", labelled, "--labels", labels)
+    kept = job("apply-rules", table([(60, prose(60)), (62, spoiled(62))]), "--rules", rules)
+    assert [row.doc_id for row in spark.read.parquet(kept).collect()] == [60]
+
+
 def test_a_later_batch_loses_the_lines_that_it_makes_common(spark, paths, table, job):
     notice, index = "This notice is repeated at the foot of every page.", next(paths)
     for batch, ending in enumerate((f"\n{notice}", "")):

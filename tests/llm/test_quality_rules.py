@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from skyledger.llm.decision_lists import DecisionList, Rule, Threshold, learn
-from skyledger.llm.quality_rules import judge, keep_good, learn_rules
+from skyledger.llm.quality_rules import judge, keep_good, learn_rules, read_rules, write_rules
 from skyledger.schemas import DOUBLE, INT, LONG, schema
 from skyledger.session import local_table
 from tests.llm.texts import bag, documents, odd_rows, prose
@@ -65,6 +65,14 @@ def test_the_first_rule_that_holds_is_named(spark):
     assert found == ["id <= 0.5 AND id <= 1.0", "id <= 1.0", None]
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_stored_rules_come_back_exactly_and_in_order(spark, tmp_path, count):
+    tests = [Threshold("digit_share", no % 2 == 0, 1 / (no + 3)) for no in range(count)]
+    rules = DecisionList(tuple(Rule(tuple(tests[no:]), 9, no) for no in range(count)))
+    write_rules(spark, rules, f"{tmp_path}/rules")
+    assert read_rules(spark, f"{tmp_path}/rules") == rules
+
+
 def test_learned_rules_reject_unlabelled_junk_and_keep_clean_rows_unchanged(spark):
     clean = [(no, prose(no, 30 + no)) for no in range(100)] + [(None, prose(1)), (1, prose(1, 31))]
     docs = documents([*clean, *((no, spoiled(no)) for no in range(100, 160)), (160, None)])
