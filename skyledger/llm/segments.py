@@ -15,33 +15,40 @@ ID_TYPE, ID_BYTES = "<u4", 4
 MEMO_ENTRIES, MEMO_CHARS = 690_000, 32
 
 
-class SegmentEncoder:
-    """Cuts texts where no token can reach across, and joins the ids of the parts.
+def encode_by_segments(
+    texts: pa.Array, may_cut: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts`` in one array, and the texts' borders in it.
 
-    ``cuts[a, b]`` says whether the UTF-8 bytes ``a`` and ``b`` may be parted, and ``encode`` gives
-    the packed ids of each of a list of segments.
+    Texts are cut where no token can reach across: ``may_cut[a, b]`` says whether the UTF-8 bytes
+    ``a`` and ``b`` may be parted. ``encode`` gives the packed ids of each distinct segment.
     """
+    data, borders = flatten(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+
+    segments = unflatten(data, cuts).dictionary_encode()
+    packed = encode(segments.dictionary.cast(pa.large_string()))
+    ids, segment_borders = flatten(packed.take(segments.indices), ID_TYPE)
+    return ids, segment_borders[np.searchsorted(cuts, borders)]
+
+
+class SegmentEncoder:
+    """``encode_by_segments`` with a memo, for an ``encode`` that is slow on a list of segments."""
 
     def __init__(self, cuts: np.ndarray, encode: Callable[[list[str]], list[bytes]]):
-        self._cuts = cuts.ravel()
+        self._cuts = cuts
         self._encode = encode
         self._memo: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the texts' borders in it."""
-        data, borders = flatten(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[borders] = True
-        cuts = np.flatnonzero(is_cut)
-
-        segments = unflatten(data, cuts).dictionary_encode()
-        distinct = segments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        packed = pa.array(self._ids_of(distinct.tolist()), pa.large_binary())
-        ids, segment_borders = flatten(packed.take(segments.indices), ID_TYPE)
-        return ids, segment_borders[np.searchsorted(cuts, borders)]
-
-    def _ids_of(self, segments: list[str]) -> list[bytes]:
+        return encode_by_segments(texts, self._cuts, self._ids_of)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        segments = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._memo.get, segments))
         unknown = [at for at, ids in enumerate(packed) if ids is None]
         # Common words come early, so it is the newest entries that make room.
@@ -51,4 +58,4 @@ class SegmentEncoder:
             packed[at] = ids
             if len(segments[at]) <= MEMO_CHARS:
                 self._memo[segments[at]] = ids
-        return packed
+        return pa.array(packed, pa.large_binary())

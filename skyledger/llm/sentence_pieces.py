@@ -1,12 +1,14 @@
 """Encoding and decoding with a SentencePiece model, by streaming Viterbi.
 
-The ``sentencepiece`` library reads the model and normalizes text; ``viterbi`` finds the pieces.
+The ``sentencepiece`` library reads the model and normalizes text; ``viterbi`` finds the pieces,
+for many words at once in ``lockstep``.
+
 Unigram and byte-pair models without user-defined symbols give the library's own ids, except that
 two unigram paths with exactly equal scores may be decided the other way.
 """
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,11 +21,18 @@ from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm import tasks
 from skyledger.llm.corpus import doc_id, valid_text
-from skyledger.llm.segments import SegmentEncoder
+from skyledger.llm.lockstep import Lockstep, MergeLockstep
+from skyledger.llm.segments import ID_TYPE, encode_by_segments
 from skyledger.llm.viterbi import Lattice, MergeLattice
 
 SPACE_MARK = "▁"
 
+# Beyond the length of a word, a common step only pays while this many segments take part in it.
+_WORD_CHARS, _FEWEST_ABREAST = 48, 32
+
+# A word is encoded once per slice of text, so slices are as large as a worker's memory allows.
+_SLICE_BYTES = 8 * 2**20
+
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, the whole text's ``ids``, and whether decoding them is a ``round_trip``.
@@ -36,7 +45,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
-        for batch in tasks.sliced(batches, "text"):
+        for batch in tasks.sliced(batches, "text", _SLICE_BYTES):
             ids = codec.encode(batch["text"])
             same = pc.equal(codec.decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": same})
@@ -88,11 +97,14 @@ class PieceCodec:
         # A byte-pair model scores its pieces by whole ranks, a unigram model by log-probabilities.
         ranked = all(score.is_integer() for score in scores.values())
         self._lattice = MergeLattice(scores) if ranked else Lattice(scores)
-        self._encoder = SegmentEncoder(self._certain_boundaries(), self._encode_segments)
+        self._lockstep = MergeLockstep(self._lattice) if ranked else Lockstep(self._lattice)
+        self._symbol_ids = self._pack([symbol] for symbol in self._lockstep.symbols)
+        self._cuts = self._certain_boundaries()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalized = [self._model.normalize(text) for text in texts.to_pylist()]
-        ids, borders = self._encoder(pa.array(normalized, pa.large_string()))
+        texts = pa.array(normalized, pa.large_string())
+        ids, borders = encode_by_segments(texts, self._cuts, self._encode_segments)
         if not self._byte_ids:
             ids, borders = self._fuse_unknown(ids, borders)
         return pa.ListArray.from_arrays(borders.astype(np.int32), ids.astype(np.int32))
@@ -115,17 +127,44 @@ class PieceCodec:
             cuts[data[:-1], data[1:]] = False
         return cuts
 
-    def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        packed = []
-        for segment in segments:
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        """The packed ids of each segment. The few longest are streamed one by one."""
+        sizes = pc.utf8_length(segments).to_numpy()
+        long = np.sort(sizes[sizes > _WORD_CHARS])
+        alone = sizes > (long[-_FEWEST_ABREAST] if len(long) >= _FEWEST_ABREAST else _WORD_CHARS)
+        together = self._encode_abreast(segments.filter(~alone), sizes[~alone])
+        streamed = self._pack(map(self._lattice.segment, segments.filter(alone).to_pylist()))
+        places = np.where(alone, len(together) + np.cumsum(alone), np.cumsum(~alone)) - 1
+        return pa.concat_arrays([together, streamed]).take(places)
+
+    def _encode_abreast(self, segments: pa.Array, sizes: np.ndarray) -> pa.Array:
+        if not len(segments):
+            return self._pack([])
+        text = tasks.flatten(segments)[0].tobytes().decode()
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        path = self._lockstep.segment(points, sizes)
+        ends = np.flatnonzero(path >= 0)
+        symbols = path[ends]
+
+        foreign = np.flatnonzero(symbols == 0)
+        chars, which = np.unique(points[ends[foreign]], return_inverse=True)
+        symbols[foreign] = len(self._symbol_ids) + which
+        known = pa.concat_arrays([self._symbol_ids, self._pack([chr(char)] for char in chars)])
+        ids, borders = tasks.flatten(known.take(symbols), ID_TYPE)
+        return tasks.unflatten(ids, borders[np.searchsorted(ends, np.append(0, np.cumsum(sizes)))])
+
+    def _pack(self, paths: Iterable[Iterable[str]]) -> pa.Array:
+        """The ids of each path of pieces, as one binary."""
+        packed, unknown = [], self._model.unk_id()
+        for path in paths:
             ids = array("I")
-            for piece in self._lattice.segment(segment):
+            for piece in path:
                 if piece in self._ids:
                     ids.append(self._ids[piece])
                 else:
-                    ids.extend(self._byte_ids.get(b, self._model.unk_id()) for b in piece.encode())
+                    ids.extend(self._byte_ids.get(byte, unknown) for byte in piece.encode())
             packed.append(ids.tobytes())
-        return packed
+        return pa.array(packed, pa.large_binary())
 
     def _fuse_unknown(self, ids: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One unknown id stands for a whole stretch of unknown characters."""

@@ -46,10 +46,13 @@ def spans_of_size(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(share, prepend=-1)).tolist(), len(sizes)])
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``SLICE_BYTES`` in ``column``, which has no nulls."""
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str, size: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes in ``column``, which has no nulls."""
+    size = size or SLICE_BYTES
     for batch in batches:
-        for first, end in spans_of_size(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES):
+        for first, end in spans_of_size(pc.binary_length(batch[column]).to_numpy(), size):
             yield batch.slice(first, end - first)
 
 

@@ -22,11 +22,15 @@ class Lattice:
         self.scores = scores
         self.window = max(map(len, scores))
         self._unknown = min(scores.values()) - UNKNOWN_PENALTY
-        self._prefixes = {piece[:end] for piece in scores for end in range(2, len(piece) + 1)}
+        self.prefixes = {piece[:end] for piece in scores for end in range(2, len(piece) + 1)}
+
+    def score(self, text: str) -> float:
+        """What a step over ``text`` adds to a path. Any single character can be stepped over."""
+        return self.scores.get(text, self._unknown if len(text) <= 1 else -inf)
 
     def segment(self, chars: Iterable[str]) -> Iterator[str]:
         """The pieces in order, each once it is final. An unknown character is its own piece."""
-        prefixes, best_step, due = self._prefixes, self._best_step, self.window
+        prefixes, best_step, due = self.prefixes, self._best_step, self.window
         # For each boundary since the last final one: its best path's last piece, and its score.
         steps: list[tuple[str, float]] = [("", 0.0)]
         begun: list[str] = []
@@ -45,8 +49,7 @@ class Lattice:
     def _best_step(self, steps: list[tuple[str, float]], begun: list[str]) -> tuple[str, float]:
         best, highest = "", -inf
         for text in begun:
-            own = self.scores.get(text, self._unknown if len(text) == 1 else -inf)
-            if (score := steps[-len(text)][1] + own) > highest:
+            if (score := steps[-len(text)][1] + self.score(text)) > highest:
                 best, highest = text, score
         return best, highest
 
@@ -68,14 +71,20 @@ class MergeLattice(Lattice):
                 return text, 0.0
         return begun[-1], 0.0
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        parts = list(left + right)
+    def merges(self, text: str) -> Iterator[tuple[list[str], float]]:
+        """The parts of a text before each merge, with its rank; at last the final parts."""
+        parts = list(text)
         while len(parts) > 1:
             ranks = [self.scores.get(one + other, -inf) for one, other in pairwise(parts)]
             if (best := max(ranks)) == -inf:
                 break
+            yield parts, best
             at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
+        yield parts, -inf
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        *_, (parts, _) = self.merges(left + right)
         return parts == ([left, right] if left else [right])
 
 

@@ -4,14 +4,16 @@ import struct
 from itertools import cycle, islice
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from skyledger.llm.lockstep import Lockstep, MergeLockstep
 from skyledger.llm.queries import PIECE_MODEL
 from skyledger.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from skyledger.llm.tokens import vocabulary_file
-from skyledger.llm.viterbi import Lattice
+from skyledger.llm.viterbi import Lattice, MergeLattice
 from tests.llm.texts import bag, documents, odd_rows
 
 
@@ -84,6 +86,32 @@ def test_a_byte_pair_model_gives_the_librarys_ids(model_file):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_new_words_are_not_stepped_through_one_by_one(model_file, monkeypatch):
+    draw, library = random.Random(3), SentencePieceProcessor(model_file=model_file)
+    words = ["".join(draw.choices("etaoinshrdlué漢🜁", k=draw.randint(1, 14))) for _ in range(9000)]
+    texts = [" ".join(words[at::40]) for at in range(40)] + ["a" * 5000]
+    texts += ["".join(draw.choices("eatin", k=200)) for _ in range(50)]
+    streamed, segment = [], Lattice.segment
+    monkeypatch.setattr(
+        Lattice, "segment", lambda self, chars: streamed.append(chars) or segment(self, chars)
+    )
+    codec = PieceCodec(Path(model_file).read_bytes())
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert streamed == ["▁" + "a" * 5000]
+
+
+@pytest.mark.parametrize("seed", range(6))
+@pytest.mark.parametrize(("one", "many"), [(Lattice, Lockstep), (MergeLattice, MergeLockstep)])
+def test_segments_in_lockstep_take_the_paths_that_they_take_alone(seed, one, many):
+    draw = random.Random(seed)
+    lattice = one({piece: score // 1 for piece, score in random_scores(draw, "abc").items()})
+    texts = ["".join(draw.choices("aaabbc?", k=draw.randint(0, 30))) for _ in range(300)]
+    lockstep, points = many(lattice), np.array(list(map(ord, "".join(texts))))
+    path = lockstep.segment(points, np.array(list(map(len, texts))))
+    pieces = [lockstep.symbols[symbol] or "?" for symbol in path if symbol >= 0]
+    assert pieces == [piece for text in texts for piece in lattice.segment(text)]
+
+
 def test_odd_documents_are_encoded_whole_and_come_back(model_file):
     rows, library = odd_rows(), SentencePieceProcessor(model_file=model_file)
     encoded = encode_pieces(documents(rows), model_file)
