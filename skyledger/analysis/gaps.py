@@ -18,6 +18,7 @@ from skyledger.measures import VALID_RANGES
 from skyledger.models.staging import hours_between_dates
 from skyledger.operators.reshape import names_where, stack
 from skyledger.operators.series import gaps_between, interpolated, with_run_ids
+from skyledger.operators.skew import spread
 from skyledger.quality.rules import plausible
 from skyledger.schemas import HOUR_KEY
 from skyledger.session import materialize
@@ -88,9 +89,10 @@ def stuck_runs(hours: DataFrame, min_hours: int = STUCK_AFTER_HOURS) -> DataFram
     """Stretches of consecutive hours in which a restless measure repeats one value exactly.
 
     Such values pass every range check, yet they distort the baselines of the next thirty days.
+    ``hours`` is counted first, so it should be stored rather than costly to compute.
     """
     readings = (
-        hours.repartition("location_id")
+        spread(hours, ["location_id"], hours.count() * len(RESTLESS_MEASURES))
         .select(*HOUR_KEY, stack("variable", {m: {"value": F.col(m)} for m in RESTLESS_MEASURES}))
         .dropna()
     )

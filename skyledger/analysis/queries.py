@@ -8,6 +8,7 @@ from skyledger.analysis import climate, detectors, flags, gaps, spatial
 from skyledger.days import DEFAULT_TODAY
 from skyledger.measures import SCORED_VARIABLES
 from skyledger.models.derived import Models
+from skyledger.schemas import HOUR_KEY
 from skyledger.session import materialize
 
 
@@ -19,7 +20,8 @@ def observation_gaps(spark: SparkSession, data_dir: str, today: date = DEFAULT_T
 
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of twelve hours or more in which a sensor repeats one value."""
-    return gaps.stuck_runs(Models.read(spark, data_dir).hours)
+    hours = Models.read(spark, data_dir).hours.select(*HOUR_KEY, *gaps.RESTLESS_MEASURES)
+    return gaps.stuck_runs(materialize(hours, "hours"))
 
 
 def gap_filled_series(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:

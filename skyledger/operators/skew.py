@@ -1,4 +1,4 @@
-"""Joins for rows of which a large share may have the same key."""
+"""Joins for rows of which a large share may have the same key, and tasks of bounded size."""
 
 from collections.abc import Callable, Sequence
 
@@ -15,6 +15,19 @@ BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
 FILTER_WORDS = 2**20
 
+# How many rows one task sorts or aggregates.
+TASK_ROWS = 250_000
+
+
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys``, into tasks of about ``TASK_ROWS`` at most.
+
+    Spark sizes tasks by compressed bytes, and never makes more than the session's number of them.
+    That is too few for rows that compress well, or that are multiplied after the shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, -(-row_count // TASK_ROWS)), *keys)
+
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """A narrow join side, computed once and broadcast if it proves small, and shuffled if not."""
