@@ -11,6 +11,8 @@ from skyledger.functions.geo import daylight_sql
 from skyledger.functions.numbers import finite_sql
 from skyledger.measures import MEASURES
 from skyledger.operators.ranking import first_per_key
+from skyledger.operators.repeats import first_per_hour
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schemas import FACT, RAW_KEY
 
 # The raw columns by which, descending, the version of an hour is chosen.
@@ -27,7 +29,9 @@ _DERIVED = {
 _STAGED_COLUMNS = [f"{_DERIVED.get(name, name)} AS {name}" for name in FACT.names]
 
 
-def stage_observations(raw: DataFrame, cities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def stage_observations(
+    raw: DataFrame, cities: DataFrame, keep: Sequence[str] = (), in_place: bool = False
+) -> DataFrame:
     """The newest raw row of each listed city and hour, with analytical names and ``is_day``.
 
     A row wins whole, so its nulls are never filled from older versions. NaN and infinite values
@@ -36,10 +40,16 @@ def stage_observations(raw: DataFrame, cities: DataFrame, keep: Sequence[str] =
 
     Versions are dropped before the join, so a city that was polled over and over weighs no more in
     it, or in anything downstream, than any other.
+
+    ``in_place`` gives the same rows, but shuffles only the hours that have several versions, and
+    reads ``raw`` three times for it. The others keep their order, which suits storing them by day.
     """
-    newest = first_per_key(raw, RAW_KEY, [F.desc(name) for name in _RECENCY])
-    located = newest.join(cities.selectExpr(*_CITY_COLUMNS), "city_id")
-    return located.selectExpr(*_STAGED_COLUMNS, *keep)
+    order, places = [F.desc(name) for name in _RECENCY], cities.selectExpr(*_CITY_COLUMNS)
+    if in_place:
+        newest, places = first_per_hour(raw, RAW_KEY, order), broadcast_if_small(places)
+    else:
+        newest = first_per_key(raw, RAW_KEY, order)
+    return newest.join(places, "city_id").selectExpr(*_STAGED_COLUMNS, *keep)
 
 
 def staging_statement(raw: str, cities: str) -> str:

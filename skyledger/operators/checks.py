@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.repeats import split_repeated_hours
 from skyledger.operators.reshape import stack
+from skyledger.operators.skew import prefilter
 
 
 @dataclass(frozen=True)
@@ -62,15 +64,25 @@ def unique(keys: Sequence[str]) -> TableCheck:
     return TableCheck("unique", lambda rows: rows.groupBy(*keys).count().where("count > 1"))
 
 
-def exists_in(keys: Sequence[str], parent: DataFrame, name: str | None = None) -> TableCheck:
+def unique_hours(keys: Sequence[str]) -> TableCheck:
+    """``unique`` for hourly series, of which only the hours that may be repeated are shuffled."""
+    exact = unique(keys).violations
+    return TableCheck("unique", lambda rows: exact(split_repeated_hours(rows, keys)[0]))
+
+
+def exists_in(
+    keys: Sequence[str], parent: DataFrame, name: str | None = None, sparse: bool = False
+) -> TableCheck:
     """Every non-null key is a row of ``parent``, whose columns match ``keys`` by position.
 
-    Rows are counted per key before the join, so a frequent key can't overload a task.
+    Rows are counted per key before the join, so a frequent key can't overload a task. If they are
+    ``sparse`` in a large parent with the same types, most of its other rows aren't shuffled.
     """
 
     def orphans(rows: DataFrame) -> DataFrame:
         counts = rows.dropna(subset=list(keys)).groupBy(*keys).count()
-        return counts.join(parent.toDF(*keys), list(keys), "left_anti")
+        known = prefilter(parent.toDF(*keys), rows.select(*keys)) if sparse else parent.toDF(*keys)
+        return counts.join(known, list(keys), "left_anti")
 
     return TableCheck(name or f"relationship:{','.join(keys)}", orphans, weight="count")
 

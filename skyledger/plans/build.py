@@ -17,6 +17,7 @@ from skyledger.plans.fact import merge_changes
 from skyledger.plans.marts import build_anomalies, build_marts, build_summary
 from skyledger.quality.suites import check_models, checks_of
 from skyledger.session import concurrently, local_table, materialize, materialized
+from skyledger.sources.folders import small_tasks
 from skyledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def build_models(warehouse: Warehouse, today: date) -> None:
 
 def evaluate_checks(warehouse: Warehouse, models: Iterable[Model] = Model) -> DataFrame:
     """The result of every check of some models as now stored. Staging is evaluated once."""
-    with materialized(warehouse.staging()) as staged:
+    with small_tasks(warehouse.spark), materialized(warehouse.staging(), "zstd") as staged:
 
         @cache
         def read(model: Model) -> DataFrame:
@@ -118,12 +119,13 @@ def build_and_check(
     if severity not in SEVERITIES:
         raise ValueError(f"the severity must be one of {SEVERITIES}: {severity!r}")
     # The view is evaluated once, so the fact gets exactly the rows that were checked.
-    staged = materialize(warehouse.staging(), "hours")
+    with small_tasks(warehouse.spark):
+        staged = materialize(warehouse.staging(), "hours", "zstd")
     builders = {
         Model.STAGING: lambda: warehouse.publish_view("staging", Model.STAGING),
         Model.DIM_LOCATION: lambda: build_dim_location(warehouse),
         Model.DIM_DATE: lambda: build_dim_date(warehouse, today),
-        Model.FACT: lambda: warehouse.fact.upsert(staged, schemas.HOUR_KEY),
+        Model.FACT: lambda: warehouse.fact.upsert(staged, schemas.HOUR_KEY, by_day=True),
         Model.ANOMALIES: lambda: build_anomalies(warehouse),
         Model.SUMMARY: lambda: build_summary(warehouse),
     }

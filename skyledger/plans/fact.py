@@ -40,13 +40,17 @@ def merge_window(
         merge_dates(warehouse, [day for day in warehouse.raw.hour_dates() if start <= day <= end])
         return
     raw = hours_between_dates(raw, start, end)
-    warehouse.fact.upsert(stage_observations(raw, warehouse.cities()), HOUR_KEY, hour_dates(raw))
+    _merge(warehouse, raw, hour_dates(raw))
 
 
 def merge_dates(warehouse: Warehouse, dates: Collection[date]) -> None:
     """Like ``merge_window`` for any set of dates."""
-    raw = warehouse.raw.read_hours(dates)
-    warehouse.fact.upsert(stage_observations(raw, warehouse.cities()), HOUR_KEY, dates)
+    _merge(warehouse, warehouse.raw.read_hours(dates), dates)
+
+
+def _merge(warehouse: Warehouse, raw: DataFrame, dates: Collection[date]) -> None:
+    hours = stage_observations(raw, warehouse.cities(), in_place=True)
+    warehouse.fact.upsert(hours, HOUR_KEY, dates)
 
 
 def merge_changes(warehouse: Warehouse) -> None:

@@ -11,6 +11,7 @@ from skyledger.functions.clock import is_one_of
 from skyledger.models.anomalies import BASELINE_DAYS, find_anomalies
 from skyledger.models.staging import hour_dates, stage_observations
 from skyledger.models.summary import summarize_days
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.plans.raw import latest_admissible
 from skyledger.sources.landing import LandingZone
 from skyledger.sources.tables import DayTable
@@ -76,4 +77,5 @@ def restate_days(landing: LandingZone, warehouse: Warehouse, days: Collection[da
 
 
 def _summarize(warehouse: Warehouse, hours: DataFrame, flags: DataFrame) -> DataFrame:
-    return summarize_days(hours, flags, warehouse.dim_location.read(), warehouse.dim_date.read())
+    locations = broadcast_if_small(warehouse.dim_location.read().select("location_id"))
+    return summarize_days(hours, flags, locations, warehouse.dim_date.read())

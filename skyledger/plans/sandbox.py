@@ -34,11 +34,11 @@ class Sandbox:
         self.landing.land(self.data.landed.read())
 
     def load_raw(self) -> None:
-        self.warehouse.raw.overwrite(self.data.raw.read())
+        self.warehouse.raw.overwrite(self.data.raw.read(), by_day=True)
 
     def load_fact(self) -> None:
-        hours = stage_observations(self.data.raw.read(), self.data.cities.read())
-        self.warehouse.fact.overwrite(hours)
+        hours = stage_observations(self.data.raw.read(), self.data.cities.read(), in_place=True)
+        self.warehouse.fact.overwrite(hours, by_day=True)
 
     def load_models(self, today: date) -> None:
         """Build the fact, both dimensions and both marts from the raw rows."""

@@ -23,6 +23,7 @@ from skyledger.operators.checks import (
     not_null,
     run_checks,
     unique,
+    unique_hours,
 )
 from skyledger.quality.rules import ORDERINGS, exceeds, sparse_days
 from skyledger.schemas import DAY_KEY, FLAG_KEY, HOUR_KEY
@@ -34,7 +35,8 @@ _STAGING_ONLY_RANGES = ("cloud_cover_pct", "surface_pressure_hpa")
 
 
 def _key(columns: list[str]) -> list[Check]:
-    return [unique(columns), *map(not_null, columns)]
+    once = unique_hours(columns) if columns == HOUR_KEY else unique(columns)
+    return [once, *map(not_null, columns)]
 
 
 def _ranges(skip: Iterable[str] = ()) -> list[Check]:
@@ -75,13 +77,14 @@ def checks_of(model: Model, read: Reader) -> list[Check]:
                 *_in_dimensions(read),
             ]
         case Model.ANOMALIES:
+            hours = read(Model.FACT).select(HOUR_KEY)
             return [
                 unique(FLAG_KEY),
                 *map(not_null, schemas.ANOMALY.names),
                 accepted("variable", SCORED_VARIABLES),
                 in_range("comparable_obs_count", MIN_COMPARABLES),
                 holds("z_score", F.abs("z_score") >= MIN_SCORE),
-                exists_in(HOUR_KEY, read(Model.FACT).select(HOUR_KEY), "hours_in_fact"),
+                exists_in(HOUR_KEY, hours, "hours_in_fact", sparse=True),
             ]
         case Model.SUMMARY:
             return [

@@ -22,6 +22,7 @@ from skyledger.operators.skew import broadcast_if_small
 from skyledger.schemas import SNAPSHOT_KEY
 from skyledger.session import local_table
 from skyledger.sources.files import FileStore
+from skyledger.sources.folders import arranged, write_folders
 
 # Anything else in a day's folder is an unfinished file.
 COMMITTED_SUFFIX = ".parquet"
@@ -164,8 +165,9 @@ class LandingZone:
         slots = local_table(self.spark, [(*one, slot) for slot, one in enumerate(snapshots)], _SLOT)
         slotted = rows.join(broadcast_if_small(slots), SNAPSHOT_KEY)
         slotted = slotted.selectExpr("slot", *schemas.RAW.names)
+        slotted = arranged(slotted, "slot", grouped=True, folders=len(snapshots))
         with self._files.work_folder(f"{self.folder}/_incoming") as folder:
-            slotted.hint("rebalance", "slot").write.partitionBy("slot").parquet(f"{folder}/rows")
+            write_folders(slotted, "slot", f"{folder}/rows")
             for slot, snapshot in enumerate(snapshots):
                 written = f"{folder}/rows/slot={slot}"
                 if not self._files.exists(written):

@@ -15,6 +15,7 @@ from skyledger.models.staging import hour_dates, hours_on_dates
 from skyledger.operators.ranking import first_per_key
 from skyledger.session import local_table, shuffle_partitions
 from skyledger.sources.files import FileStore
+from skyledger.sources.folders import arranged, write_folders
 from skyledger.sources.swaps import Swaps
 
 # In a day's folder: one empty file for each date on which its hours fall.
@@ -207,9 +208,9 @@ class DayTable(_Replaceable):
                 return StructType([field for field in fields if field.name != hidden])
         return self.schema
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._swap_in(_rebalanced(self._dated(rows, self.schema), self.day), self.days())
+    def overwrite(self, rows: DataFrame, by_day: bool = False) -> None:
+        """Replace the whole table. ``by_day`` is as in ``replace_days``."""
+        self._swap_in(arranged(self._dated(rows, self.schema), self.day, by_day), self.days())
 
     def replace_days(self, rows: DataFrame, days: Collection[date], by_day: bool = False) -> None:
         """Make ``days`` hold exactly their share of ``rows``, which may be none.
@@ -219,7 +220,7 @@ class DayTable(_Replaceable):
         """
         if days:
             rows = self._dated(rows, self.schema).where(is_one_of(self.day, days))
-            self._swap_in(rows if by_day else _rebalanced(rows, self.day), days)
+            self._swap_in(arranged(rows, self.day, by_day, len(days)), days)
 
     def upsert(
         self,
@@ -227,11 +228,13 @@ class DayTable(_Replaceable):
         keys: Sequence[str],
         days: Collection[date] | None = None,
         version: str | None = None,
+        by_day: bool = False,
     ) -> None:
         """Merge a batch with one row per key: they replace or add whole rows, and others survive.
 
         A key must always fall on the same day. Only the batch's rows on ``days`` are merged, by
         default all. With a ``version`` column, a stored row gives way only to a later version.
+        ``by_day`` is as in ``replace_days``.
         """
         batch = self._dated(batch, self.stored_schema())
         self.create()
@@ -241,7 +244,7 @@ class DayTable(_Replaceable):
             return
         batch = batch.where(is_one_of(self.day, days))
         if self._parents().keys().isdisjoint(days):
-            self._swap_in(_rebalanced(batch, self.day), [])
+            self._swap_in(arranged(batch, self.day, by_day, len(days)), [])
             return
 
         # One shuffle serves both the merge and the layout: a task gets whole shares of days.
@@ -260,7 +263,7 @@ class DayTable(_Replaceable):
         """Write ``rows`` once and let them replace their days. Other ``cleared`` days end empty."""
         self.create()
         with self._swaps.replacing() as aside:
-            rows.write.partitionBy(self.day).parquet(aside)
+            write_folders(rows, self.day, aside)
             if self._adds_date and self.day != "date_utc":
                 self._record_dates(aside)
             for day in self._parents().keys() & cleared:
@@ -331,10 +334,5 @@ class BatchLog(Source):
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         numbered = self._conform(rows).withColumn("batch_no", F.lit(batch_no))
-        writer = _rebalanced(numbered, *self._folders).write.partitionBy(self._folders)
+        writer = numbered.hint("rebalance", *self._folders).write.partitionBy(self._folders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-
-
-def _rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows arranged so that a small folder gets one file, and a large one many tasks."""
-    return rows.hint("rebalance", *columns)

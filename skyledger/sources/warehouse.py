@@ -89,7 +89,7 @@ class Warehouse:
 
     def staging(self) -> DataFrame:
         """The staging view over the raw table as it is now."""
-        return stage_observations(self.raw.read_if_present(), self.cities())
+        return stage_observations(self.raw.read_if_present(), self.cities(), in_place=True)
 
     def relations(self) -> dict[tuple[str, str], Callable[[], DataFrame]]:
         """The reader of every relation, by layer and name. One that isn't built yet is empty."""
