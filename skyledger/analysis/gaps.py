@@ -1,6 +1,7 @@
 """Finding the hours that are missing or come from a stuck sensor, and filling the short gaps."""
 
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,11 +127,10 @@ def filled_series(
     hours = materialize(hours.select(*HOUR_KEY, *SMOOTH_MEASURES), "hours")
     key = ["location_id", "step"]
     stuck_steps = F.sequence(epoch_hours("first_hour"), epoch_hours("last_hour"))
-    stuck = (
-        stuck_runs(hours)
-        .withColumn("step", F.explode(stuck_steps))
-        .groupBy(key)
-        .agg(F.collect_set("variable").alias("stuck"))
+    stuck = stuck_runs(hours).select(
+        "location_id",
+        F.explode(stuck_steps).alias("step"),
+        *((F.col("variable") == name).alias(f"{name}_stuck") for name in RESTLESS_MEASURES),
     )
     whole = hours.where(epoch_seconds("hour_ts_utc") % SECONDS_PER_HOUR == 0)
     first, end = (HOURS_PER_DAY * (day - EPOCH).days for day in (start, today))
@@ -138,17 +138,31 @@ def filled_series(
 
     def usable(name: str) -> Column:
         value = plausible(name) if name in VALID_RANGES else F.col(name)
-        return F.when(F.array_contains("stuck", name), None).otherwise(value)
+        is_stuck = F.col(f"{name}_stuck") if name in RESTLESS_MEASURES else F.lit(False)
+        return F.when(is_stuck, None).otherwise(value)
 
     fills = {
         f"{name}_fill": interpolated(name, ["location_id"], "step", max_gap)
         for name in SMOOTH_MEASURES
     }
     filled = names_where({name: F.isnotnull(f"{name}_fill") for name in sorted(SMOOTH_MEASURES)})
+    places = locations.select("location_id")
+    row_count = places.count() * max(end - first, 0)
+    parts = [
+        spread(places, ["location_id"], row_count).select(
+            "location_id", F.explode(steps).alias("step"), F.lit(True).alias("due")
+        ),
+        whole.withColumn("step", epoch_hours("hour_ts_utc")),
+        stuck,
+    ]
+    # One shuffle by location serves both to match the parts and to look along each series.
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    carried = (name for name in merged.columns if name not in key)
     return (
-        locations.select("location_id", F.explode(steps).alias("step"))
-        .join(whole.withColumn("step", epoch_hours("hour_ts_utc")), key, "left")
-        .join(stuck, key, "left")
+        spread(merged, ["location_id"], row_count + hours.count())
+        .groupBy(key)
+        .agg(*(F.max(name).alias(name) for name in carried))
+        .where("due")
         .withColumns({name: usable(name) for name in SMOOTH_MEASURES})
         .withColumns(fills)
         .select(

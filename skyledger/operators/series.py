@@ -32,9 +32,11 @@ def gaps_between(spans: DataFrame, keys: Sequence[str], start: int) -> DataFrame
 def interpolated(value: str, keys: Sequence[str], step: str, max_gap: int) -> Column:
     """The linear estimate of a null value in a gap of up to ``max_gap`` steps; else null."""
     in_order = Window.partitionBy(*keys).orderBy(step)
-    known = F.when(F.isnotnull(value), F.struct(F.col(step).alias("at"), F.col(value).alias("is")))
-    before = F.last(known, ignorenulls=True).over(in_order.rowsBetween(-max_gap, -1))
-    after = F.first(known, ignorenulls=True).over(in_order.rowsBetween(1, max_gap))
-    width = after["at"] - before["at"]
-    estimate = before["is"] + (after["is"] - before["is"]) * (F.col(step) - before["at"]) / width
+    before, after, first, last = (
+        F.expr(f"{look}({known}) IGNORE NULLS").over(in_order)
+        for known in (f"`{value}`", f"if(`{value}` IS NULL, NULL, `{step}`)")
+        for look in ("lag", "lead")
+    )
+    width = last - first
+    estimate = before + (after - before) * (F.col(step) - first) / width
     return F.when(F.isnull(value) & (width <= max_gap + 1), estimate)

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.analysis.gaps import stuck_runs
+from skyledger.analysis.gaps import filled_series, stuck_runs
 from skyledger.operators import skew
-from tests.builders import at, reading, rows_of, staged
+from tests.builders import at, day, reading, rows_of, staged
 
 
 @pytest.fixture
@@ -22,3 +22,9 @@ def test_stuck_runs_are_sought_in_as_many_tasks_as_the_readings_need(hours):
     runs = stuck_runs(hours)
     assert rows_of(runs, "stuck_hours") == [(24,)] * 120
     assert tasks_of(runs) > 16
+
+
+def test_series_are_filled_in_as_many_tasks_as_their_hours_need(hours):
+    series = filled_series(hours, hours.select("location_id").distinct(), day(1))
+    assert rows_of(series, "temperature_c", "cloud_cover_pct") == [(None, 40.0)] * 960
+    assert tasks_of(series) > 16
