@@ -11,7 +11,7 @@ from skyledger.functions.numbers import finite
 from skyledger.history.snapshots import with_versions
 from skyledger.measures import RAW_NAMES, WEATHER_CODE
 from skyledger.operators.reshape import names_where
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import broadcast_if_small, spread
 from skyledger.schemas import RAW_KEY, SNAPSHOT_KEY
 
 _VERSION = ["partition_date", "version_no"]
@@ -29,13 +29,14 @@ def _pair_rows(landed: DataFrame, files: DataFrame) -> DataFrame:
     """One row per later version and city-hour, with every measure ``_before`` and ``_after``.
 
     A row takes part in its own version's comparison and in the next one's. Grouping the two sides
-    is a full outer join in a single shuffle, before which copied rows have already collapsed.
+    is a full outer join in a single shuffle, which moves each row once.
     """
     version = F.col("version_no")
     comparisons = F.array(F.when(version > 1, version), F.when(~F.col("is_latest"), version + 1))
     newer = F.col("compared") == version
+    compared = landed.join(files, SNAPSHOT_KEY).where((version > 1) | ~F.col("is_latest"))
     return (
-        landed.join(files, SNAPSHOT_KEY)
+        spread(compared, ["partition_date", *RAW_KEY], landed.count())
         .withColumn("compared", F.explode(comparisons))
         .where(F.isnotnull("compared"))
         .groupBy("partition_date", "compared", *RAW_KEY)
