@@ -36,3 +36,9 @@ def test_convergence_gets_tasks_by_the_number_of_rows(landed, tasks_of):
     moved = revisions.convergence(landed)
     assert tasks_of(moved) >= 24
     assert rows_of(moved.where("changed > 0"), "measure", "changed") == [("temperature_2m", 12)]
+
+
+def test_the_retention_plan_gets_tasks_by_the_number_of_rows(landed, tasks_of):
+    plan = revisions.retention_plan(landed, builders.day(30))
+    assert tasks_of(plan) >= 24
+    assert rows_of(plan, "same_as_previous") == [(None,), (False,)]
