@@ -42,3 +42,9 @@ def test_the_retention_plan_gets_tasks_by_the_number_of_rows(landed, tasks_of):
     plan = revisions.retention_plan(landed, builders.day(30))
     assert tasks_of(plan) >= 24
     assert rows_of(plan, "same_as_previous") == [(None,), (False,)]
+
+
+def test_revised_hours_get_tasks_by_the_number_of_rows(landed, tasks_of):
+    revised = revisions.revised_hours(landed)
+    assert tasks_of(revised) >= 24
+    assert rows_of(revised, "changed_columns") == [(["temperature_2m"],)] * 12
