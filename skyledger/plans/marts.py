@@ -69,8 +69,8 @@ def restate_days(landing: LandingZone, warehouse: Warehouse, days: Collection[da
     changed = hour_dates(warehouse.raw.read_days(latest).unionByName(incoming))
     stored = warehouse.raw.read_hours(changed)
     kept = stored.where(~is_one_of("partition_date", latest))
-    hours = stage_observations(kept.unionByName(incoming), warehouse.cities())
-    warehouse.fact.replace_days(hours, changed)
+    hours = stage_observations(kept.unionByName(incoming), warehouse.cities(), in_place=True)
+    warehouse.fact.replace_days(hours, changed, by_day=True)
     refresh_marts(warehouse, changed)
     warehouse.raw.replace_days(incoming, latest, by_day=True)
     logger.info("restated %s", ", ".join(map(str, latest)))

@@ -107,3 +107,14 @@ def test_small_tasks_respect_the_sessions_settings_and_leave_none_behind(spark):
             assert session.conf.get(theirs) == "1g"
         assert session.conf.get(ours) == folders.TASK_SETTINGS[ours]
     assert (session.conf.get(ours, None), session.conf.get(theirs)) == (None, "1g")
+
+
+def test_restated_hours_are_not_shuffled_again_to_be_stored(warehouse, landing, written):
+    builders.list_cities(warehouse, "ash")
+    warehouse.raw.overwrite(raw([reading("ash", at(0))]))
+    build_and_check(warehouse, builders.day(1), "warn")
+    revised = reading("ash", at(0), snapshot_path="one.parquet", temperature_2m=3.0)
+    landing.land(builders.table(schemas.LANDED, [revised]))
+    restate_days(landing, warehouse, landing.days())
+    assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
+    assert rows_of(warehouse.summary.read(), "temp_c_max") == [(3.0,)]
