@@ -52,12 +52,13 @@ def stage_observations(
     return newest.join(places, "city_id").selectExpr(*_STAGED_COLUMNS, *keep)
 
 
-def staging_statement(raw: str, cities: str) -> str:
+def staging_statement(raw: str, cities: str, few_cities: bool = False) -> str:
     """``stage_observations`` as a query over two named tables, for a view in Spark's catalog."""
+    hint = "/*+ BROADCAST(places) */" if few_cities else ""
     order = ", ".join(f"{name} DESC" for name in _RECENCY)
     rank = f"row_number() OVER (PARTITION BY {', '.join(RAW_KEY)} ORDER BY {order})"
     return f"""
-        SELECT {", ".join(_STAGED_COLUMNS)}
+        SELECT {hint} {", ".join(_STAGED_COLUMNS)}
         FROM (SELECT *, {rank} AS recency FROM {raw}) AS versions
         JOIN (SELECT {", ".join(_CITY_COLUMNS)} FROM {cities}) AS places USING (city_id)
         WHERE recency = 1"""

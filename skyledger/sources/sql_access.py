@@ -12,8 +12,10 @@ from skyledger import schemas
 from skyledger.models import Model
 from skyledger.models.staging import staging_statement
 from skyledger.operators.reshape import stack
+from skyledger.operators.skew import BROADCAST_ROWS
 from skyledger.session import materialize
 from skyledger.sources.files import FileStore
+from skyledger.sources.folders import small_tasks
 from skyledger.sources.tables import DayTable, Source
 from skyledger.sources.warehouse import Warehouse
 
@@ -48,7 +50,8 @@ def open_catalog(warehouse: Warehouse) -> Iterator[list[str]]:
                 spark.sql(f"REPAIR TABLE {entry}")
         if CITIES in names and RAW in names:
             _make_room(spark, STAGING)
-            statement = staging_statement(RAW, _full_name(spark, CITIES))
+            few_cities = warehouse.cities().count() <= BROADCAST_ROWS
+            statement = staging_statement(RAW, _full_name(spark, CITIES), few_cities)
             spark.sql(f"CREATE VIEW {STAGING} AS {statement}")
             entries.callback(spark.sql, f"DROP VIEW {STAGING}")
             names.append(STAGING)
@@ -82,7 +85,7 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
         counts = rows.select(F.count("*").alias("rows"), missing_counts)
         return counts.select(F.lit(name).alias("relation"), stack("column_name", columns))
 
-    with open_catalog(warehouse) as names:
+    with open_catalog(warehouse) as names, small_tasks(spark):
         return materialize(reduce(DataFrame.unionByName, map(describe, names)), "catalog")
 
 

@@ -118,3 +118,10 @@ def test_restated_hours_are_not_shuffled_again_to_be_stored(warehouse, landing,
     restate_days(landing, warehouse, landing.days())
     assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
     assert rows_of(warehouse.summary.read(), "temp_c_max") == [(3.0,)]
+
+
+def test_the_staging_view_broadcasts_a_short_city_list(spark, warehouse, plan_of):
+    builders.list_cities(warehouse, "ash")
+    warehouse.raw.overwrite(raw([reading("ash", at(0))]))
+    with open_catalog(warehouse):
+        assert plan_of(spark.table(STAGING)).count("hashpartitioning") == 1
