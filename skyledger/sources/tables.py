@@ -13,6 +13,7 @@ from skyledger import schemas
 from skyledger.functions.clock import is_one_of
 from skyledger.models.staging import hour_dates, hours_on_dates
 from skyledger.operators.ranking import first_per_key
+from skyledger.operators.repeats import first_per_hour
 from skyledger.session import local_table, shuffle_partitions
 from skyledger.sources.files import FileStore
 from skyledger.sources.folders import arranged, write_folders
@@ -21,6 +22,9 @@ from skyledger.sources.swaps import Swaps
 # In a day's folder: one empty file for each date on which its hours fall.
 _HOUR_DATES = "_hour_dates"
 
+# A merge in place adds files. Days that average more than this many are shuffled, which joins them.
+FILES_PER_DAY = 64
+
 
 class Difference(NamedTuple):
     """A column that a batch has ``added``, ``removed`` or ``retyped``."""
@@ -234,7 +238,7 @@ class DayTable(_Replaceable):
 
         A key must always fall on the same day. Only the batch's rows on ``days`` are merged, by
         default all. With a ``version`` column, a stored row gives way only to a later version.
-        ``by_day`` is as in ``replace_days``.
+        Of a batch of hours from files laid out ``by_day``, only those stored already are shuffled.
         """
         batch = self._dated(batch, self.stored_schema())
         self.create()
@@ -247,15 +251,19 @@ class DayTable(_Replaceable):
             self._swap_in(arranged(batch, self.day, by_day, len(days)), [])
             return
 
-        # One shuffle serves both the merge and the layout: a task gets whole shares of days.
-        shares = -(-shuffle_partitions(self.spark) // len(days))
         stored = self._dated(self.read_days(days), self.schema).withColumn("_new", F.lit(False))
-        both = (
-            stored.unionByName(batch.withColumn("_new", F.lit(True)))
-            .withColumn("_share", F.pmod(F.xxhash64(*keys), F.lit(shares)))
-            .repartition(self.day, "_share")
-        )
+        both = stored.unionByName(batch.withColumn("_new", F.lit(True)))
         precedence = [F.desc(version), F.asc("_new")] if version else [F.desc("_new")]
+        in_place = by_day and "hour_ts_utc" in keys
+        if in_place and len(stored.inputFiles()) <= FILES_PER_DAY * len(days):
+            merged = first_per_hour(both, keys, precedence).drop("_new")
+            self._swap_in(arranged(merged, self.day, by_day, len(days)), [])
+            return
+
+        # One shuffle serves both the merge and the layout: a task gets whole shares of days.
+        shares = -(-shuffle_partitions(self.spark) // len(days))
+        both = both.withColumn("_share", F.pmod(F.xxhash64(*keys), F.lit(shares)))
+        both = both.repartition(self.day, "_share")
         merged = first_per_key(both, [self.day, "_share", *keys], precedence)
         self._swap_in(merged.drop("_new", "_share"), [])
 

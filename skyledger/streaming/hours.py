@@ -11,6 +11,7 @@ from skyledger.models.anomalies import find_anomalies
 from skyledger.models.staging import hour_dates, hours_on_dates, stage_observations
 from skyledger.models.summary import figure
 from skyledger.operators.ranking import first_per_key
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.plans.marts import influence
 from skyledger.schemas import DAY_KEY, FLAG_KEY, HOUR_KEY
 from skyledger.session import materialized
@@ -32,9 +33,10 @@ class FactStream:
         catch_up(raw_stream, self.handle, self.warehouse.checkpoint(self.name))
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        with materialized(stage_observations(batch, self.warehouse.cities())) as hours:
+        staged = stage_observations(batch, self.warehouse.cities(), in_place=True)
+        with materialized(staged, "zstd") as hours:
             dates = hour_dates(hours)
-            self.warehouse.fact.upsert(hours, HOUR_KEY, dates, version="ingested_at_utc")
+            self.warehouse.fact.upsert(hours, HOUR_KEY, dates, "ingested_at_utc", by_day=True)
             self.follow(hours, dates, batch_no)
 
     def follow(self, arrived: DataFrame, dates: set[date], batch_no: int) -> None:
@@ -79,7 +81,7 @@ class AnomalyStream(FactStream):
         return replay_changes(self.log.read_before(None))
 
     def follow(self, arrived: DataFrame, dates: set[date], batch_no: int) -> None:
-        touched = arrived.select("location_id").distinct()
+        touched = broadcast_if_small(arrived.select("location_id").distinct())
         influenced, history = influence(self.warehouse.fact, dates)
         logged = self.log.read_before(batch_no).where(is_one_of("date_utc", influenced))
         changes = flag_differences(

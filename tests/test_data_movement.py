@@ -125,3 +125,19 @@ def test_the_staging_view_broadcasts_a_short_city_list(spark, warehouse, plan_of
     warehouse.raw.overwrite(raw([reading("ash", at(0))]))
     with open_catalog(warehouse):
         assert plan_of(spark.table(STAGING)).count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(("files", "in_place"), [(64, True), (0, False)])
+def test_a_merge_moves_only_rival_hours_until_files_pile_up(
+    warehouse, written, monkeypatch, files, in_place
+):
+    def hours(age: int, *numbers: int):
+        version = {"ingested_at_utc": instant(age), "temperature_2m": float(age)}
+        return staged(reading("ash", at(0, hour), **version) for hour in numbers)
+
+    monkeypatch.setattr("skyledger.sources.tables.FILES_PER_DAY", files)
+    for batch in (hours(5, 0, 1, 2), hours(4, 1, 3).union(hours(6, 2))):
+        warehouse.fact.upsert(batch, HOUR_KEY, version="ingested_at_utc", by_day=True)
+    assert ("Exchange" not in written("fct_hourly_weather").partition("Union")[0]) == in_place
+    stored = rows_of(warehouse.fact.read(), "hour_ts_utc", "temperature_c")
+    assert [value for _, value in stored] == [5.0, 5.0, 6.0, 4.0]
