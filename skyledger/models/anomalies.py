@@ -23,15 +23,20 @@ MIN_SCORE = Z_THRESHOLD - TOLERANCE
 
 
 def score_hours(
-    hours: DataFrame, keep: Sequence[str] = (), variables: Sequence[str] = SCORED_VARIABLES
+    hours: DataFrame,
+    keep: Sequence[str] = (),
+    variables: Sequence[str] = SCORED_VARIABLES,
+    packed: bool = False,
 ) -> DataFrame:
     """Each hour's variables with their baselines' ``_count``, ``_mean`` and ``_std``, and ``_z``.
 
     ``hours`` has one row per location and hour. The columns in ``keep`` are carried along. All
-    variables share one shuffle, and are only unpivoted afterwards, if at all.
+    variables share one shuffle, ``packed`` or not, and are only unpivoted afterwards, if at all.
     """
     needed = hours.selectExpr(*dict.fromkeys([*HOUR_KEY, *variables, *keep]))
-    baselines = with_baselines(needed, ["location_id"], "hour_ts_utc", variables, BASELINE_DAYS)
+    baselines = with_baselines(
+        needed, ["location_id"], "hour_ts_utc", variables, BASELINE_DAYS, packed=packed
+    )
     return baselines.withColumns(
         {f"{name}_z": z_score(name, f"{name}_mean", f"{name}_std") for name in variables}
     )
@@ -89,9 +94,9 @@ def flagged_readings(scored: DataFrame, **extras: Callable[[str], Column]) -> Da
     return readings.where(_flag_rule("comparable_obs_count", "z_score"))
 
 
-def find_anomalies(hours: DataFrame) -> DataFrame:
-    """The anomaly mart of some hourly facts."""
-    return flagged_readings(score_hours(hours))
+def find_anomalies(hours: DataFrame, by_day: bool = False) -> DataFrame:
+    """The anomaly mart of some hourly facts. Those from files laid out ``by_day`` travel packed."""
+    return flagged_readings(score_hours(hours, packed=by_day))
 
 
 def with_flag_counts(hours: DataFrame, keep: Sequence[str] = STAGED_NAMES) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from skyledger import schemas
-from skyledger.operators.kernels import trailing_statistics
+from skyledger.operators.kernels import pack_rows, trailing_statistics, unpack_rows
 
 # A series is scored in stretches of this many days, so its length never limits a task.
 STRETCH_DAYS = 360
@@ -22,6 +23,7 @@ def with_baselines(
     values: Sequence[str],
     days: int,
     stretch_days: int = STRETCH_DAYS,
+    packed: bool = False,
 ) -> DataFrame:
     """Add each value column's ``_count``, ``_mean`` and sample ``_std`` of comparables.
 
@@ -32,6 +34,9 @@ def with_baselines(
     A range window gives the same result, but Spark aggregates every sliding frame afresh, row by
     row, which takes more than twice as long as handing each stretch of a series to NumPy. All
     columns make that trip, so select those that are needed first.
+
+    ``packed`` gives the same rows, but each task sends its share of a series as lists. Where a task
+    holds whole days, as when they are read from day folders, that makes the shuffle much smaller.
     """
     own, last = (f"floor((unix_date(date({time})) + {n}) / {stretch_days})" for n in (0, days))
     # A row near the end of its own stretch is also a comparable in the next one.
@@ -39,12 +44,23 @@ def with_baselines(
     added = {f"{name}_{suffix}": kind for name in values for suffix, kind in _STATISTICS.items()}
     result = schemas.schema(rows.schema, **added)
     arrow_schema = to_arrow_schema(result)
-    carried = rows.columns
+    carried, pack_key = rows.columns, [*keys, "_stretch", "_own"]
 
     def score(stretch: pa.Table) -> pa.Table:
+        if packed:
+            stretch = unpack_rows(stretch, pack_key)
         found = trailing_statistics(stretch[time], [stretch[name] for name in values], days)
         scored = pa.table([*stretch.select(carried).columns, *found], schema=arrow_schema)
         return scored.filter(stretch["_own"])
 
-    groups = spread.selectExpr("*", f"_stretch = {own} AS _own").groupBy(*keys, "_stretch")
-    return groups.applyInArrow(score, result)
+    marked = spread.selectExpr("*", f"_stretch = {own} AS _own")
+    sent = _pack(marked, pack_key) if packed else marked
+    return sent.groupBy(*keys, "_stretch").applyInArrow(score, result)
+
+
+def _pack(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Gather the rows of a task that share their ``keys`` into lists, without a shuffle."""
+    lists = {field.name: ArrayType(field.dataType) for field in rows.drop(*keys).schema}
+    layout = schemas.schema(rows.select(keys).schema, **lists)
+    ordered = rows.sortWithinPartitions(*keys)
+    return ordered.mapInArrow(lambda batches: pack_rows(batches, keys), layout)

@@ -1,6 +1,7 @@
 """The inner loops that run as NumPy, over Arrow data that Spark has partitioned and grouped."""
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Moments = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def pack_rows(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """One row per batch and ``keys``, which come first, with a list for each other column."""
+    for batch in batches:
+        others = [name for name in batch.schema.names if name not in keys]
+        groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+        packs = groups.aggregate([(name, "list") for name in others])
+        yield from packs.rename_columns([*keys, *others]).to_batches()
+
+
+def unpack_rows(packs: pa.Table, keys: list[str]) -> pa.Table:
+    """The rows that ``pack_rows`` was given."""
+    lists = {name: packs[name].combine_chunks() for name in packs.column_names if name not in keys}
+    owner = next(iter(lists.values())).value_parent_indices()
+    repeated = {key: packs[key].take(owner) for key in keys}
+    return pa.table(repeated | {name: values.flatten() for name, values in lists.items()})
+
+
 def trailing_statistics(
     times: pa.ChunkedArray, columns: list[pa.ChunkedArray], days: int
 ) -> list[pa.Array]:

@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 
 def build_anomalies(warehouse: Warehouse) -> None:
-    warehouse.anomalies.overwrite(find_anomalies(warehouse.fact.read()))
+    warehouse.anomalies.overwrite(find_anomalies(warehouse.fact.read(), by_day=True))
 
 
 def build_summary(warehouse: Warehouse) -> None:

@@ -1,6 +1,7 @@
 """Jobs leave rows where they are, unless the work needs them somewhere else."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,12 +12,12 @@ from skyledger.models.staging import stage_observations
 from skyledger.operators.checks import exists_in, unique_hours
 from skyledger.operators.repeats import split_repeated_hours
 from skyledger.plans.build import build_and_check
-from skyledger.plans.marts import restate_days
+from skyledger.plans.marts import build_anomalies, restate_days
 from skyledger.schemas import HOUR_KEY, RAW_KEY
 from skyledger.sources import folders
 from skyledger.sources.sql_access import STAGING, open_catalog
 from tests import builders
-from tests.builders import at, cities, instant, raw, reading, rows_of, staged
+from tests.builders import CALM, at, cities, instant, noon_series, raw, reading, rows_of, staged
 
 
 @pytest.fixture
@@ -141,3 +142,10 @@ def test_a_merge_moves_only_rival_hours_until_files_pile_up(
     assert ("Exchange" not in written("fct_hourly_weather").partition("Union")[0]) == in_place
     stored = rows_of(warehouse.fact.read(), "hour_ts_utc", "temperature_c")
     assert [value for _, value in stored] == [5.0, 5.0, 6.0, 4.0]
+
+
+def test_stored_hours_are_packed_before_they_are_shuffled_for_scoring(warehouse, written):
+    warehouse.fact.overwrite(staged(noon_series("ash", [*CALM, 20.0])))
+    build_anomalies(warehouse)
+    assert re.search(r"Exchange hash.*\n.*Project.*\n.*MapInArrow", written("weather_anomalies"))
+    assert rows_of(warehouse.anomalies.read(), "z_score") == [(pytest.approx(10.0),)]

@@ -58,6 +58,13 @@ def test_baselines_equal_a_range_window(ragged_series, stretch_days):
     assert found.where("value_std = 0").count() == expected.where("value_std = 0").count() > 0
 
 
+@pytest.mark.parametrize("stretch_days", [7, 360])
+def test_packing_changes_no_baseline(ragged_series, settings, stretch_days):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    arguments = ragged_series, ["name"], "time", ["value"], 30, stretch_days
+    assert rows_of(with_baselines(*arguments, packed=True)) == rows_of(with_baselines(*arguments))
+
+
 def test_a_baseline_depends_on_its_own_frame_to_the_last_bit(ragged_series):
     def from_day_70(rows):
         scored = with_baselines(rows, ["name"], "time", ["value"], 30)
