@@ -48,7 +48,7 @@ def influence(fact: DayTable, changed: Collection[date]) -> tuple[set[date], Dat
 def refresh_marts(warehouse: Warehouse, changed: Collection[date]) -> None:
     """Update the marts after some fact dates changed, with the same result as ``build_marts``."""
     days, history = influence(warehouse.fact, changed)
-    warehouse.anomalies.replace_days(find_anomalies(history), days)
+    warehouse.anomalies.replace_days(find_anomalies(history, by_day=True), days)
     hours, flags = warehouse.fact.read_days(days), warehouse.anomalies.read_days(days)
     warehouse.summary.replace_days(_summarize(warehouse, hours, flags), days)
 

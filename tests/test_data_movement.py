@@ -11,8 +11,8 @@ from skyledger import schemas
 from skyledger.models.staging import stage_observations
 from skyledger.operators.checks import exists_in, unique_hours
 from skyledger.operators.repeats import split_repeated_hours
-from skyledger.plans.build import build_and_check
-from skyledger.plans.marts import build_anomalies, restate_days
+from skyledger.plans.build import build_and_check, build_dimensions
+from skyledger.plans.marts import build_anomalies, refresh_marts, restate_days
 from skyledger.schemas import HOUR_KEY, RAW_KEY
 from skyledger.sources import folders
 from skyledger.sources.sql_access import STAGING, open_catalog
@@ -149,3 +149,12 @@ def test_stored_hours_are_packed_before_they_are_shuffled_for_scoring(warehouse,
     build_anomalies(warehouse)
     assert re.search(r"Exchange hash.*\n.*Project.*\n.*MapInArrow", written("weather_anomalies"))
     assert rows_of(warehouse.anomalies.read(), "z_score") == [(pytest.approx(10.0),)]
+
+
+def test_a_refresh_packs_the_history_that_it_scores(warehouse, written):
+    builders.list_cities(warehouse, "ash")
+    build_dimensions(warehouse, builders.day(20))
+    warehouse.fact.overwrite(staged(noon_series("ash", [*CALM, 20.0])))
+    refresh_marts(warehouse, [builders.day(15)])
+    assert re.search(r"Exchange hash.*\n.*Project.*\n.*MapInArrow", written("weather_anomalies"))
+    assert rows_of(warehouse.summary.read(), "date_utc", "anomaly_count") == [(builders.day(15), 1)]
