@@ -8,6 +8,7 @@ from skyledger.days import DEFAULT_TODAY
 from skyledger.history import lineage, revisions, snapshots
 from skyledger.history.restatement import Restatement, flag_changes
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.folders import small_tasks
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -48,7 +49,8 @@ def snapshot_retention(
     """The stored plan of which snapshots to keep."""
     plan = revisions.retention_plan(Dataset(spark, data_dir).landed.read(), today)
     table = Warehouse.scratch(spark).table("ops/retention_plan", plan.schema)
-    table.overwrite(plan)
+    with small_tasks(spark):
+        table.overwrite(plan)
     return table.read()
 
 

@@ -30,6 +30,8 @@ def _pair_rows(landed: DataFrame, files: DataFrame) -> DataFrame:
 
     A row takes part in its own version's comparison and in the next one's. Grouping the two sides
     is a full outer join in a single shuffle, which moves each row once.
+
+    A task that feeds over 200 others buffers all that it reads, so run this in ``small_tasks``.
     """
     version = F.col("version_no")
     comparisons = F.array(F.when(version > 1, version), F.when(~F.col("is_latest"), version + 1))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skyledger import schemas
+from skyledger.history import queries as history
 from skyledger.models.staging import stage_observations
 from skyledger.operators.checks import exists_in, unique_hours
 from skyledger.operators.repeats import split_repeated_hours
@@ -45,6 +46,32 @@ def written(monkeypatch, plan_of):
     return lambda name: plan_of([frames[path] for path in frames if name in path][-1])
 
 
+@pytest.fixture
+def splits_at(monkeypatch):
+    """Record how much input a task is given whenever some action of a class is run."""
+
+    def watch(owner: type, name: str) -> list[str]:
+        sizes, action = [], getattr(owner, name)
+
+        def record(target, *more, **options):
+            session = (target._df if owner is DataFrameWriter else target).sparkSession
+            sizes.append(session.conf.get("spark.sql.files.maxPartitionBytes"))
+            return action(target, *more, **options)
+
+        monkeypatch.setattr(owner, name, record)
+        return sizes
+
+    return watch
+
+
+@pytest.fixture
+def refetched(tmp_path) -> str:
+    """A folder of input tables with two snapshots of one hour, whose temperature was revised."""
+    files = {f"{no}.parquet": [reading("ash", at(0), temperature_2m=float(no))] for no in (1, 2)}
+    builders.landed(files).write.parquet(f"{tmp_path}/landed_rows.parquet")
+    return str(tmp_path)
+
+
 def versions() -> list[dict]:
     """Hours with none to four versions, a copy, a half hour and an hour filed under another day."""
     draw = random.Random(0)
@@ -158,3 +185,10 @@ def test_a_refresh_packs_the_history_that_it_scores(warehouse, written):
     refresh_marts(warehouse, [builders.day(15)])
     assert re.search(r"Exchange hash.*\n.*Project.*\n.*MapInArrow", written("weather_anomalies"))
     assert rows_of(warehouse.summary.read(), "date_utc", "anomaly_count") == [(builders.day(15), 1)]
+
+
+def test_the_retention_plan_reads_snapshots_in_small_tasks(spark, refetched, splits_at):
+    splits = splits_at(DataFrameWriter, "parquet")
+    plan = history.snapshot_retention(spark, refetched)
+    assert splits == ["16m"]
+    assert rows_of(plan, "same_as_previous") == [(None,), (False,)]
