@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.days import DEFAULT_TODAY
 from skyledger.history import lineage, revisions, snapshots
 from skyledger.history.restatement import Restatement, flag_changes
+from skyledger.session import materialize
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.folders import small_tasks
 from skyledger.sources.warehouse import Warehouse
@@ -35,12 +36,16 @@ def fact_as_of(
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each re-fetch added, removed or revised."""
-    return revisions.revised_hours(Dataset(spark, data_dir).landed.read())
+    changes = revisions.revised_hours(Dataset(spark, data_dir).landed.read())
+    with small_tasks(spark):
+        return materialize(changes, "revisions", "zstd")
 
 
 def convergence_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each measure is still revised as a day ages."""
-    return revisions.convergence(Dataset(spark, data_dir).landed.read())
+    movements = revisions.convergence(Dataset(spark, data_dir).landed.read())
+    with small_tasks(spark):
+        return materialize(movements, "convergence")
 
 
 def snapshot_retention(

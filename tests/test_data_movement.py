@@ -192,3 +192,12 @@ def test_the_retention_plan_reads_snapshots_in_small_tasks(spark, refetched, spl
     plan = history.snapshot_retention(spark, refetched)
     assert splits == ["16m"]
     assert rows_of(plan, "same_as_previous") == [(None,), (False,)]
+
+
+def test_revisions_are_found_in_small_tasks(spark, refetched, splits_at):
+    splits = splits_at(DataFrameWriter, "parquet")
+    changes = history.snapshot_revisions(spark, refetched)
+    movements = history.convergence_by_age(spark, refetched)
+    assert splits == ["16m", "16m"]
+    assert rows_of(changes, "change_type", "changed_columns") == [("revised", ["temperature_2m"])]
+    assert rows_of(movements.where("changed > 0"), "measure") == [("temperature_2m",)]
