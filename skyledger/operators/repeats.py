@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from skyledger.days import HOURS_PER_DAY
 from skyledger.functions import ColumnLike
 from skyledger.operators.ranking import first_per_key
-from skyledger.operators.skew import FILTER_WORDS
+from skyledger.operators.skew import FILTER_WORDS, split_by_keys
+
+
+def _hour_and_bit() -> tuple[Column, Column]:
+    """A row's hour of the day, which is 24 if it has none, and the bit that stands for it."""
+    hour = F.coalesce(F.hour("hour_ts_utc"), F.lit(HOURS_PER_DAY))
+    return hour, F.call_function("shiftleft", F.lit(1).cast("long"), hour)
 
 
 def split_repeated_hours(
@@ -22,8 +28,7 @@ def split_repeated_hours(
     for the tally and for each part, so it should be stored rather than costly to compute.
     """
     day = F.xxhash64(*(F.to_date(key) if key == "hour_ts_utc" else key for key in keys))
-    hour = F.coalesce(F.hour("hour_ts_utc"), F.lit(HOURS_PER_DAY))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hour)
+    hour, bit = _hour_and_bit()
     present = F.bit_or(bit)
     surplus = F.sum(bit) - present
     # The surplus has the bits of the doubled hours, unless a third row has made one carry over.
@@ -48,6 +53,26 @@ def split_repeated_hours(
     return rows.join(masks, may_repeat, "left_semi"), rows.join(masks, may_repeat, "left_anti")
 
 
+def split_replaced_days(
+    rows: DataFrame, keys: Sequence[str], is_new: Column, words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Of old and new rows, those that may have to be merged by ``keys``, and new ones that needn't.
+
+    Where the new rows of a series and day have every old hour and none twice, they replace the old
+    ones outright, which are then in neither part. As in ``split_repeated_hours``, only a tally is
+    shuffled, the filter is bounded, and ``rows`` is read three times.
+    """
+    series = [key for key in keys if key != "hour_ts_utc"]
+    # Minutes and seconds stay in the day's start, so that a bit stands for exactly one key.
+    days = rows.withColumn("_start", F.expr("hour_ts_utc - make_dt_interval(0, hour(hour_ts_utc))"))
+    _, bit = _hour_and_bit()
+    new_hours = F.bit_or(F.when(is_new, bit).otherwise(0))
+    replaced = (new_hours == F.bit_or(bit)) & (F.bit_count(new_hours) == F.count_if(is_new))
+    tallies = days.groupBy(*series, "_start").agg(replaced.alias("_replaced"))
+    mixed, whole = split_by_keys(days, tallies.where("NOT _replaced").drop("_replaced"), words)
+    return mixed.drop("_start"), whole.where(is_new).drop("_start")
+
+
 def first_per_hour(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """``first_per_key`` for stored hours. Only rows with a rival move, and they end up by date."""
     repeated, single = split_repeated_hours(rows, keys)

@@ -19,6 +19,7 @@ from skyledger.quality.raw import partition_checks
 from skyledger.quality.rules import implausible_values, sparse_days
 from skyledger.schemas import HOUR_KEY
 from skyledger.session import concurrently, local_table, materialize
+from skyledger.sources.folders import small_tasks
 from skyledger.sources.warehouse import Warehouse
 
 EARLIEST_DATE = date(1970, 1, 1)
@@ -50,7 +51,7 @@ def merge_dates(warehouse: Warehouse, dates: Collection[date]) -> None:
 
 def _merge(warehouse: Warehouse, raw: DataFrame, dates: Collection[date]) -> None:
     hours = stage_observations(raw, warehouse.cities(), in_place=True)
-    warehouse.fact.upsert(hours, HOUR_KEY, dates)
+    warehouse.fact.upsert(hours, HOUR_KEY, dates, by_day=True)
 
 
 def merge_changes(warehouse: Warehouse) -> None:
@@ -58,11 +59,12 @@ def merge_changes(warehouse: Warehouse) -> None:
     if not warehouse.fact.days():
         merge_window(warehouse)
         return
-    staged, stored = concurrently(
-        warehouse.spark,
-        lambda: _checksums(warehouse.staging()),
-        lambda: _checksums(warehouse.fact.read()),
-    )
+    with small_tasks(warehouse.spark):
+        staged, stored = concurrently(
+            warehouse.spark,
+            lambda: _checksums(warehouse.staging()),
+            lambda: _checksums(warehouse.fact.read()),
+        )
     merge_dates(warehouse, [day for day in staged if staged[day] != stored.get(day)])
 
 

@@ -13,7 +13,7 @@ from skyledger import schemas
 from skyledger.functions.clock import is_one_of
 from skyledger.models.staging import hour_dates, hours_on_dates
 from skyledger.operators.ranking import first_per_key
-from skyledger.operators.repeats import first_per_hour
+from skyledger.operators.repeats import first_per_hour, split_replaced_days
 from skyledger.session import local_table, shuffle_partitions
 from skyledger.sources.files import FileStore
 from skyledger.sources.folders import arranged, write_folders
@@ -238,7 +238,8 @@ class DayTable(_Replaceable):
 
         A key must always fall on the same day. Only the batch's rows on ``days`` are merged, by
         default all. With a ``version`` column, a stored row gives way only to a later version.
-        Of a batch of hours from files laid out ``by_day``, only those stored already are shuffled.
+        Of a batch of hours from files laid out ``by_day``, only those stored already are shuffled;
+        without a ``version``, only those that leave some stored hours of their series and day.
         """
         batch = self._dated(batch, self.stored_schema())
         self.create()
@@ -255,17 +256,22 @@ class DayTable(_Replaceable):
         both = stored.unionByName(batch.withColumn("_new", F.lit(True)))
         precedence = [F.desc(version), F.asc("_new")] if version else [F.desc("_new")]
         in_place = by_day and "hour_ts_utc" in keys
-        if in_place and len(stored.inputFiles()) <= FILES_PER_DAY * len(days):
-            merged = first_per_hour(both, keys, precedence).drop("_new")
-            self._swap_in(arranged(merged, self.day, by_day, len(days)), [])
-            return
 
-        # One shuffle serves both the merge and the layout: a task gets whole shares of days.
-        shares = -(-shuffle_partitions(self.spark) // len(days))
-        both = both.withColumn("_share", F.pmod(F.xxhash64(*keys), F.lit(shares)))
-        both = both.repartition(self.day, "_share")
-        merged = first_per_key(both, [self.day, "_share", *keys], precedence)
-        self._swap_in(merged.drop("_new", "_share"), [])
+        def shuffled(rows: DataFrame) -> DataFrame:
+            # One shuffle serves both the merge and the layout: a task gets whole shares of days.
+            shares = -(-shuffle_partitions(self.spark) // len(days))
+            rows = rows.withColumn("_share", F.pmod(F.xxhash64(*keys), F.lit(shares)))
+            rows = rows.repartition(self.day, "_share")
+            return first_per_key(rows, [self.day, "_share", *keys], precedence).drop("_share")
+
+        if in_place and not version:
+            mixed, whole = split_replaced_days(both, keys, F.col("_new"))
+            merged = arranged(whole.unionByName(shuffled(mixed)), self.day, by_day, len(days))
+        elif in_place and len(stored.inputFiles()) <= FILES_PER_DAY * len(days):
+            merged = arranged(first_per_hour(both, keys, precedence), self.day, by_day, len(days))
+        else:
+            merged = shuffled(both)
+        self._swap_in(merged.drop("_new"), [])
 
     def _swap_in(self, rows: DataFrame, cleared: Collection[date]) -> None:
         """Write ``rows`` once and let them replace their days. Other ``cleared`` days end empty."""

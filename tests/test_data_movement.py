@@ -11,8 +11,9 @@ from skyledger import schemas
 from skyledger.history import queries as history
 from skyledger.models.staging import stage_observations
 from skyledger.operators.checks import exists_in, unique_hours
-from skyledger.operators.repeats import split_repeated_hours
+from skyledger.operators.repeats import split_repeated_hours, split_replaced_days
 from skyledger.plans.build import build_and_check, build_dimensions
+from skyledger.plans.fact import merge_changes
 from skyledger.plans.marts import build_anomalies, refresh_marts, restate_days
 from skyledger.schemas import HOUR_KEY, RAW_KEY
 from skyledger.sources import folders
@@ -201,3 +202,41 @@ def test_revisions_are_found_in_small_tasks(spark, refetched, splits_at):
     assert splits == ["16m", "16m"]
     assert rows_of(changes, "change_type", "changed_columns") == [("revised", ["temperature_2m"])]
     assert rows_of(movements.where("changed > 0"), "measure") == [("temperature_2m",)]
+
+
+def test_only_days_that_are_not_replaced_outright_are_left_to_merge():
+    old_and_new = {
+        "same": ([0, 23], [0, 23]),
+        "longer": ([1], [1, 2]),
+        "added": ([], [5]),
+        "shorter": ([1, 2], [1]),
+        "untouched": ([3], []),
+        "doubled": ([1], [1, 1]),
+        "shifted": ([1.5], [1]),
+        None: ([1, None], [1]),
+    }
+
+    def side(new: bool):
+        records = (
+            reading(name, at(0), hour_ts_utc=None if hour is None else at(0, hour))
+            for name, hours in old_and_new.items()
+            for hour in hours[new]
+        )
+        return raw(records).selectExpr("*", f"{new} AS new")
+
+    both = side(False).union(side(True))
+    parts = split_replaced_days(both, RAW_KEY, both.new)
+    mixed, whole = (Counter(name for (name,) in rows_of(part, "city_id")) for part in parts)
+    assert mixed == {"shorter": 3, "untouched": 1, "doubled": 3, "shifted": 1, None: 1}
+    assert whole == {"same": 2, "longer": 2, "added": 1, "shifted": 1, None: 1}
+
+
+def test_changed_days_are_merged_in_place_and_other_hours_survive(warehouse, written):
+    builders.list_cities(warehouse, "ash", "elm")
+    stored = [("ash", at(0, 0)), ("elm", at(0, 0)), ("elm", at(0, 1))]
+    warehouse.fact.overwrite(staged(reading(*key, temperature_2m=1.0) for key in stored))
+    warehouse.raw.overwrite(raw(reading(*key, temperature_2m=2.0) for key in stored[:2]))
+    merge_changes(warehouse)
+    assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
+    merged = rows_of(warehouse.fact.read(), "location_id", "temperature_c")
+    assert merged == [("ash", 2.0), ("elm", 1.0), ("elm", 2.0)]
