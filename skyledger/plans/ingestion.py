@@ -15,6 +15,7 @@ from skyledger.ingest.payloads import hourly_rows
 from skyledger.ingest.runs import RunStatus, answer_requests, assess_runs
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.session import concurrently, local_table, materialize
+from skyledger.sources.folders import small_tasks
 from skyledger.sources.landing import LandingZone, Snapshot
 from skyledger.sources.warehouse import Warehouse
 
@@ -83,7 +84,8 @@ def assess(
         raise ValueError("the city list is empty, so no run could be complete")
     if days is not None:
         runs = runs.where(is_one_of("partition_date", days))
-    requests = materialize(answer_requests(responses, runs), "requests")
+    with small_tasks(warehouse.spark):
+        requests = materialize(answer_requests(responses, runs), "requests", "zstd")
     reports = [RunReport(*row) for row in assess_runs(requests, runs, city_count).collect()]
     return AssessedRuns(sorted(reports, key=lambda run: (run.partition_date, run.run_id)), requests)
 

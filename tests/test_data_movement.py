@@ -15,6 +15,7 @@ from skyledger.operators.repeats import split_repeated_hours, split_replaced_day
 from skyledger.plans.build import build_and_check, build_dimensions
 from skyledger.plans.fact import merge_changes
 from skyledger.plans.marts import build_anomalies, refresh_marts, restate_days
+from skyledger.plans.reconcile import reconcile
 from skyledger.schemas import HOUR_KEY, RAW_KEY
 from skyledger.sources import folders
 from skyledger.sources.sql_access import STAGING, open_catalog
@@ -240,3 +241,17 @@ def test_changed_days_are_merged_in_place_and_other_hours_survive(warehouse, wri
     assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
     merged = rows_of(warehouse.fact.read(), "location_id", "temperature_c")
     assert merged == [("ash", 2.0), ("elm", 1.0), ("elm", 2.0)]
+
+
+def test_the_morning_job_decodes_in_small_tasks_and_merges_in_place(
+    warehouse, landing, written, splits_at
+):
+    builders.list_cities(warehouse, "ash")
+    warehouse.fact.overwrite(staged([reading("ash", at(0))]))
+    archive = builders.Archive()
+    archive.good_run("morning", builders.day(0), ["ash"], temperature_2m=[3.0] * 24)
+    splits = splits_at(DataFrameWriter, "parquet")
+    reconcile(landing, warehouse, archive.responses, archive.runs, builders.day(1), checked=False)
+    assert splits[0] == "16m"
+    assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
+    assert rows_of(warehouse.fact.read(), "temperature_c") == [(3.0,)] * 24
