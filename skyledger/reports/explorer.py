@@ -13,7 +13,7 @@ from skyledger.functions.labels import direction, is_weak_detector, variable_lab
 from skyledger.measures import SCORED_VARIABLES
 from skyledger.models.dimensions import with_zone
 from skyledger.operators.ranking import top_per_group
-from skyledger.operators.skew import TICKET, salted_lookup
+from skyledger.operators.skew import TICKET, prefilter, salted_lookup
 from skyledger.schemas import FLAG_KEY
 
 PAGE_SIZE = 500
@@ -87,7 +87,9 @@ def explore(
     )
 
 
-def answer_explorer(requests: DataFrame, flags: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
+def answer_explorer(
+    requests: DataFrame, flags: DataFrame, limit: int = PAGE_SIZE, skim: bool = False
+) -> DataFrame:
     """Answer explorer requests, each with its newest ``limit`` matching flags and their total.
 
     A request that is rejected or matches nothing gets one row, with ``row_no`` 0.
@@ -96,8 +98,13 @@ def answer_explorer(requests: DataFrame, flags: DataFrame, limit: int = PAGE_SIZ
     location, variable and sign is a *list* of flags, newest first, and a range of dates is a
     stretch of positions in it. Daily counts give that stretch, and only the positions that are
     shown are looked up. So the work grows with the flags plus the rows returned.
+
+    ``skim`` gives the same rows, but drops most lists that nobody asks for before any shuffle, and
+    reads ``requests`` once more for it.
     """
-    listed = _list_members(flags)
+    asked, listed = _parse_requests(requests), _list_members(flags)
+    if skim:
+        listed = prefilter(listed, asked.select("list"))
     newer_days = Window.partitionBy("list").orderBy(F.desc("day"))
     days = (
         listed.groupBy("list", "day")
@@ -127,7 +134,7 @@ def answer_explorer(requests: DataFrame, flags: DataFrame, limit: int = PAGE_SIZ
             .select(TICKET, "row_no", status.alias("status"), "total", *FLAG_KEY, "z_score")
         )
 
-    return salted_lookup(_parse_requests(requests), "request_id", ["list", "first", "last"], answer)
+    return salted_lookup(asked, "request_id", ["list", "first", "last"], answer)
 
 
 def _position() -> Column:

@@ -80,7 +80,8 @@ def _daily(warehouse: Warehouse, asked: DataFrame) -> DataFrame:
 
 
 def _explorer(warehouse: Warehouse, asked: DataFrame) -> DataFrame:
-    lines = answer_explorer(asked, warehouse.anomalies.read()).withColumnRenamed("total", "flags")
+    answers = answer_explorer(asked, warehouse.anomalies.read(), skim=True)
+    lines = answers.withColumnRenamed("total", "flags")
     return lines.withColumn("date_utc", F.to_date("hour_ts_utc"))
 
 

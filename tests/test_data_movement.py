@@ -16,6 +16,7 @@ from skyledger.plans.build import build_and_check, build_dimensions
 from skyledger.plans.fact import merge_changes
 from skyledger.plans.marts import build_anomalies, refresh_marts, restate_days
 from skyledger.plans.reconcile import reconcile
+from skyledger.reports.explorer import answer_explorer
 from skyledger.schemas import HOUR_KEY, RAW_KEY
 from skyledger.sources import folders
 from skyledger.sources.sql_access import STAGING, open_catalog
@@ -255,3 +256,17 @@ def test_the_morning_job_decodes_in_small_tasks_and_merges_in_place(
     assert splits[0] == "16m"
     assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
     assert rows_of(warehouse.fact.read(), "temperature_c") == [(3.0,)] * 24
+
+
+def test_the_explorer_drops_unasked_lists_and_answers_alike(plan_of):
+    flags = builders.flags(
+        builders.flag(name, at(no), z) for name in ("ash", "elm") for no, z in ((0, 4.0), (1, -4.0))
+    )
+    filters = [{}, {"location_id": "elm", "variable": "temperature_c"}, {"z_sign": "sideways"}]
+    asked = ({"request_id": no, "page": "explorer", **own} for no, own in enumerate(filters))
+    requests = builders.table(schemas.REPORT_REQUEST, asked)
+    skimmed = answer_explorer(requests, flags, skim=True)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(skimmed))
+    lines = rows_of(skimmed)
+    assert len(lines) == 7
+    assert lines == rows_of(answer_explorer(requests, flags))
