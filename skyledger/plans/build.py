@@ -138,8 +138,9 @@ def build_and_check(
     def build(model: Model, inputs: tuple[Model, ...]) -> tuple[ModelResult, list[Row]]:
         if any(results[source].blocks for source in inputs):
             return ModelResult(model.value, "skipped"), []
-        builders[model]()
-        outcomes = check_models(read, [model]).collect()
+        with small_tasks(warehouse.spark):
+            builders[model]()
+            outcomes = check_models(read, [model]).collect()
         failed = [check for check in outcomes if not check.passed]
         for check in failed:
             logger.warning("%s fails %s: %d violations", model, check.check_name, check.violations)

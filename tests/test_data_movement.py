@@ -270,3 +270,14 @@ def test_the_explorer_drops_unasked_lists_and_answers_alike(plan_of):
     lines = rows_of(skimmed)
     assert len(lines) == 7
     assert lines == rows_of(answer_explorer(requests, flags))
+
+
+def test_a_build_checks_its_models_in_small_tasks(warehouse, written, splits_at):
+    builders.list_cities(warehouse, "ash")
+    rows = raw(reading("ash", at(0, hour)) for hour in range(24))
+    warehouse.raw.overwrite(rows)
+    splits = splits_at(type(rows), "collect")
+    results = build_and_check(warehouse, builders.day(1))
+    assert set(splits) == {"16m"}
+    assert "MapInArrow" in written("weather_anomalies")
+    assert [result.status for result in results] == ["passed"] * 6
