@@ -13,7 +13,7 @@ from skyledger.models.staging import stage_observations
 from skyledger.operators.checks import exists_in, unique_hours
 from skyledger.operators.repeats import split_repeated_hours, split_replaced_days
 from skyledger.plans.build import build_and_check, build_dimensions
-from skyledger.plans.fact import merge_changes
+from skyledger.plans.fact import merge_changes, merge_window
 from skyledger.plans.marts import build_anomalies, refresh_marts, restate_days
 from skyledger.plans.reconcile import reconcile
 from skyledger.reports.explorer import answer_explorer
@@ -281,3 +281,13 @@ def test_a_build_checks_its_models_in_small_tasks(warehouse, written, splits_at)
     assert set(splits) == {"16m"}
     assert "MapInArrow" in written("weather_anomalies")
     assert [result.status for result in results] == ["passed"] * 6
+
+
+def test_loading_the_fact_again_leaves_its_hours_in_place(warehouse, written):
+    builders.list_cities(warehouse, "ash", "elm", "oak")
+    warehouse.raw.overwrite(raw(versions()))
+    warehouse.fact.overwrite(staged(versions()))
+    before = rows_of(warehouse.fact.read())
+    merge_window(warehouse)
+    assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
+    assert rows_of(warehouse.fact.read()) == before
