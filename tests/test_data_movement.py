@@ -291,3 +291,11 @@ def test_loading_the_fact_again_leaves_its_hours_in_place(warehouse, written):
     merge_window(warehouse)
     assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
     assert rows_of(warehouse.fact.read()) == before
+
+
+def test_an_empty_fact_is_filled_without_shuffling_its_hours(warehouse, written):
+    builders.list_cities(warehouse, "ash", "elm", "oak")
+    warehouse.raw.overwrite(raw(versions()))
+    merge_changes(warehouse)
+    assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
+    assert rows_of(warehouse.fact.read()) == rows_of(staged(versions()))
