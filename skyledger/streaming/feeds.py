@@ -42,7 +42,7 @@ def replay(source: Source, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     spark, rows = source.spark, source.read()
     feed = Source(spark, f"{scratch_folder(spark, 'feed')}/rows", source.schema)
     rows_per_file = min(_FEED_FILE_ROWS, math.ceil(rows.count() / _FEED_FILES))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(feed.path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(feed.path, compression="zstd")
     share = math.ceil(FileStore(spark, feed.path).size(feed.path) * _FEED_SHARE)
     return watch(feed, min(bytes_per_batch, share))
 

@@ -20,6 +20,8 @@ from skyledger.reports.explorer import answer_explorer
 from skyledger.schemas import HOUR_KEY, RAW_KEY
 from skyledger.sources import folders
 from skyledger.sources.sql_access import STAGING, open_catalog
+from skyledger.sources.tables import Source
+from skyledger.streaming.feeds import catch_up, replay
 from tests import builders
 from tests.builders import CALM, at, cities, instant, noon_series, raw, reading, rows_of, staged
 
@@ -75,6 +77,13 @@ def refetched(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def exported(spark, tmp_path) -> Source:
+    """A stored raw table of one row."""
+    raw([reading("ash", at(0), temperature_2m=3.0)]).write.parquet(f"{tmp_path}/raw")
+    return Source(spark, f"{tmp_path}/raw", schemas.RAW)
+
+
 def versions() -> list[dict]:
     """Hours with none to four versions, a copy, a half hour and an hour filed under another day."""
     draw = random.Random(0)
@@ -299,3 +308,10 @@ def test_an_empty_fact_is_filled_without_shuffling_its_hours(warehouse, written)
     merge_changes(warehouse)
     assert "Exchange" not in written("fct_hourly_weather").partition("Union")[0]
     assert rows_of(warehouse.fact.read()) == rows_of(staged(versions()))
+
+
+def test_a_replayed_table_is_copied_with_strong_compression(exported, tmp_path):
+    names = []
+    stream = replay(exported).select("_metadata.file_name")
+    catch_up(stream, lambda batch, _: names.extend(rows_of(batch)), f"{tmp_path}/progress")
+    assert [name.endswith(".zstd.parquet") for (name,) in names] == [True]
