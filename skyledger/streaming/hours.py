@@ -15,6 +15,7 @@ from skyledger.operators.skew import broadcast_if_small
 from skyledger.plans.marts import influence
 from skyledger.schemas import DAY_KEY, FLAG_KEY, HOUR_KEY
 from skyledger.session import materialized
+from skyledger.sources.folders import small_tasks
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feeds import catch_up
 
@@ -30,7 +31,9 @@ class FactStream:
         self.warehouse = warehouse
 
     def run(self, raw_stream: DataFrame) -> None:
-        catch_up(raw_stream, self.handle, self.warehouse.checkpoint(self.name))
+        # A stream splits its files by the settings that it starts with.
+        with small_tasks(raw_stream.sparkSession):
+            catch_up(raw_stream, self.handle, self.warehouse.checkpoint(self.name))
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         staged = stage_observations(batch, self.warehouse.cities(), in_place=True)

@@ -21,7 +21,8 @@ from skyledger.schemas import HOUR_KEY, RAW_KEY
 from skyledger.sources import folders
 from skyledger.sources.sql_access import STAGING, open_catalog
 from skyledger.sources.tables import Source
-from skyledger.streaming.feeds import catch_up, replay
+from skyledger.streaming.feeds import catch_up, replay, watch
+from skyledger.streaming.hours import DailyRollupStream
 from tests import builders
 from tests.builders import CALM, at, cities, instant, noon_series, raw, reading, rows_of, staged
 
@@ -315,3 +316,11 @@ def test_a_replayed_table_is_copied_with_strong_compression(exported, tmp_path):
     stream = replay(exported).select("_metadata.file_name")
     catch_up(stream, lambda batch, _: names.extend(rows_of(batch)), f"{tmp_path}/progress")
     assert [name.endswith(".zstd.parquet") for (name,) in names] == [True]
+
+
+def test_a_streams_batches_are_staged_in_small_tasks(warehouse, exported, splits_at):
+    builders.list_cities(warehouse, "ash")
+    stream, splits = DailyRollupStream(warehouse), splits_at(DataFrameWriter, "parquet")
+    stream.run(watch(exported))
+    assert set(splits) == {"16m"}
+    assert rows_of(stream.days.read(), "hours_observed", "temp_c_max") == [(1, 3.0)]
