@@ -16,7 +16,7 @@ from skyledger.operators.ranking import first_per_key
 from skyledger.operators.repeats import first_per_hour, split_replaced_days
 from skyledger.session import local_table, shuffle_partitions
 from skyledger.sources.files import FileStore
-from skyledger.sources.folders import arranged, write_folders
+from skyledger.sources.folders import arranged, small_tasks, write_folders
 from skyledger.sources.swaps import Swaps
 
 # In a day's folder: one empty file for each date on which its hours fall.
@@ -244,7 +244,8 @@ class DayTable(_Replaceable):
         batch = self._dated(batch, self.stored_schema())
         self.create()
         if days is None:
-            days = [day for (day,) in batch.select(self.day).distinct().collect()]
+            with small_tasks(batch.sparkSession):
+                days = [day for (day,) in batch.select(self.day).distinct().collect()]
         if not days:
             return
         batch = batch.where(is_one_of(self.day, days))

@@ -324,3 +324,12 @@ def test_a_streams_batches_are_staged_in_small_tasks(warehouse, exported, splits
     stream.run(watch(exported))
     assert set(splits) == {"16m"}
     assert rows_of(stream.days.read(), "hours_observed", "temp_c_max") == [(1, 3.0)]
+
+
+def test_the_days_of_a_batch_are_listed_in_small_tasks(warehouse, splits_at):
+    first, second = (staged([reading("ash", at(no))]) for no in range(2))
+    splits = splits_at(type(first), "collect")
+    warehouse.fact.overwrite(first, by_day=True)
+    warehouse.fact.upsert(second, HOUR_KEY)
+    assert splits == ["16m", "16m"]
+    assert rows_of(warehouse.fact.read(), "hour_ts_utc") == [(at(0),), (at(1),)]
