@@ -1,6 +1,8 @@
 """Finding the hours that occur more than once, while all other rows stay where they are."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +13,14 @@ from skyledger.operators.ranking import first_per_key
 from skyledger.operators.skew import FILTER_WORDS, split_by_keys
 
 
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
 def _hour_and_bit() -> tuple[Column, Column]:
     """A row's hour of the day, which is 24 if it has none, and the bit that stands for it."""
     hour = F.coalesce(F.hour("hour_ts_utc"), F.lit(HOURS_PER_DAY))
-    return hour, F.call_function("shiftleft", F.lit(1).cast("long"), hour)
+    return hour, _bit(hour)
 
 
 def split_repeated_hours(
@@ -28,7 +34,7 @@ def split_repeated_hours(
     for the tally and for each part, so it should be stored rather than costly to compute.
     """
     day = F.xxhash64(*(F.to_date(key) if key == "hour_ts_utc" else key for key in keys))
-    hour, bit = _hour_and_bit()
+    _, bit = _hour_and_bit()
     present = F.bit_or(bit)
     surplus = F.sum(bit) - present
     # The surplus has the bits of the doubled hours, unless a third row has made one carry over.
@@ -38,18 +44,21 @@ def split_repeated_hours(
     )
 
     def place(fingerprint: ColumnLike) -> tuple[Column, list[Column]]:
-        """The word that holds a day's hours twice, and the bits at which they begin."""
-        room = F.lit(63 - HOURS_PER_DAY)
-        shifts = [F.pmod(F.shiftright(fingerprint, bits), room).cast("int") for bits in (28, 46)]
-        return F.pmod(fingerprint, F.lit(words)), shifts
+        """The word that holds a day's hours, and the bits above them that tell it from other days.
+
+        Hours alone can't do that: a day that was loaded twice has them all.
+        """
+        first = HOURS_PER_DAY + 1
+        draws = (F.pmod(F.shiftright(fingerprint, n), F.lit(64 - first)) for n in (24, 34, 44, 54))
+        return F.pmod(fingerprint, F.lit(words)), [_bit(first + draw) for draw in draws]
 
-    word, shifts = place("_day")
-    one, other = (F.call_function("shiftleft", F.col("_hours"), shift) for shift in shifts)
+    word, marks = place("_day")
+    entry = reduce(Column.bitwiseOR, marks, F.col("_hours"))
     masks = tallies.where("_hours != 0").groupBy(word.alias("_word"))
-    masks = F.broadcast(masks.agg(F.bit_or(one.bitwiseOR(other)).alias("_mask")))
-    word, shifts = place(day)
-    one, other = (F.bit_get("_mask", shift + hour) == 1 for shift in shifts)
-    may_repeat = (word == F.col("_word")) & one & other
+    masks = F.broadcast(masks.agg(F.bit_or(entry).alias("_mask")))
+    word, marks = place(day)
+    are_set = (F.col("_mask").bitwiseAND(wanted) != 0 for wanted in (*marks, bit))
+    may_repeat = reduce(and_, are_set, word == F.col("_word"))
     return rows.join(masks, may_repeat, "left_semi"), rows.join(masks, may_repeat, "left_anti")
 
 

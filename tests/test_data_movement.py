@@ -110,6 +110,17 @@ def test_no_repeated_hour_passes_for_a_single_one(words):
     assert words == 1 or sum(name == "ash" for name, _ in repeated) == 6
 
 
+def test_days_loaded_twice_do_not_drag_other_days_into_the_shuffle():
+    def days(name: str, count: int) -> list[dict]:
+        return [reading(name, at(no, hour)) for no in range(count) for hour in range(24)]
+
+    twice, once = days("ash", 32) * 2, days("elm", 200)
+    repeated, _ = split_repeated_hours(raw(twice + once), RAW_KEY, words=64)
+    moved = Counter(name for (name,) in rows_of(repeated, "city_id"))
+    assert moved["ash"] == len(twice)
+    assert moved["elm"] <= len(once) // 100
+
+
 def test_staging_in_place_gives_the_same_rows():
     inputs = raw(versions()), cities("ash", "elm", "oak")
     in_place = stage_observations(*inputs, in_place=True)
