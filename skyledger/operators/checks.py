@@ -1,4 +1,4 @@
-"""Declarative data checks. Each can list its violations, and a suite is counted in one query."""
+"""Declarative data checks. Each can list its violations, and those of a suite share their scans."""
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from skyledger.operators.repeats import split_repeated_hours
 from skyledger.operators.reshape import stack
 from skyledger.operators.skew import prefilter
+from skyledger.session import local_table
+
+# In a tally: how many rows it stands for.
+ROWS = "_rows"
 
 
 @dataclass(frozen=True)
@@ -27,15 +31,22 @@ class TableCheck:
     """A rule that needs grouping or another table.
 
     If ``weight`` names a column of the violations, each of them stands for that many rows.
+
+    A ``tally`` can spare it a scan in either of two ways. If it says which aggregates it ``needs``,
+    ``violations`` is given the ``tallies`` to work from. If it has an aggregate that counts its
+    ``suspects``, the rows are only searched when there are some.
     """
 
     name: str
-    violations: Callable[[DataFrame], DataFrame]
+    violations: Callable[..., DataFrame]
     weight: str | None = None
+    needs: Sequence[Column] | None = None
+    suspects: Column | None = None
 
-    def count(self, rows: DataFrame) -> Column:
+    def count(self, rows: DataFrame, tallies: DataFrame | None = None) -> Column:
         total = F.coalesce(F.sum(self.weight or F.lit(1)), F.lit(0))
-        return self.violations(rows).select(total).scalar()
+        given = {} if self.needs is None else {"tallies": tallies}
+        return self.violations(rows, **given).select(total).scalar()
 
 
 Check = RowCheck | TableCheck
@@ -65,9 +76,17 @@ def unique(keys: Sequence[str]) -> TableCheck:
 
 
 def unique_hours(keys: Sequence[str]) -> TableCheck:
-    """``unique`` for hourly series, of which only the hours that may be repeated are shuffled."""
+    """``unique`` for hourly series, of which only the hours that may be repeated are shuffled.
+
+    A tally by series and ``date_utc`` has no suspects if each row has its own hour of that date.
+    """
     exact = unique(keys).violations
-    return TableCheck("unique", lambda rows: exact(split_repeated_hours(rows, keys)[0]))
+    bit = F.expr("if(date(hour_ts_utc) = date_utc, shiftleft(1, hour(hour_ts_utc)), 0)")
+    return TableCheck(
+        "unique",
+        lambda rows: exact(split_repeated_hours(rows, keys)[0]),
+        suspects=F.count("*") - F.bit_count(F.bit_or(bit)),
+    )
 
 
 def exists_in(
@@ -77,32 +96,56 @@ def exists_in(
 
     Rows are counted per key before the join, so a frequent key can't overload a task. If they are
     ``sparse`` in a large parent with the same types, most of its other rows aren't shuffled.
+    A tally must have these ``keys`` among its own.
     """
 
-    def orphans(rows: DataFrame) -> DataFrame:
-        counts = rows.dropna(subset=list(keys)).groupBy(*keys).count()
+    def orphans(rows: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+        rows, size = (rows, F.count("*")) if tallies is None else (tallies, F.sum(ROWS))
+        counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(size.alias("count"))
         known = prefilter(parent.toDF(*keys), rows.select(*keys)) if sparse else parent.toDF(*keys)
         return counts.join(known, list(keys), "left_anti")
 
-    return TableCheck(name or f"relationship:{','.join(keys)}", orphans, weight="count")
+    return TableCheck(name or f"relationship:{','.join(keys)}", orphans, weight="count", needs=())
+
 
+def tally(rows: DataFrame, keys: Sequence[str], checks: Sequence[Check]) -> DataFrame:
+    """One row per ``keys`` with its ``ROWS`` and what ``checks`` need to know of them, in one scan.
 
-def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    The rows that break a row check, and the suspects of a table check, are counted under its name.
+    """
+    aggregates = [F.count("*").alias(ROWS)]
+    for check in checks:
+        if isinstance(check, RowCheck):
+            aggregates.append(F.count_if(check.broken).alias(check.name))
+        elif check.suspects is not None:
+            aggregates.append(check.suspects.alias(check.name))
+        elif check.needs:
+            aggregates += check.needs
+    return rows.groupBy(*keys).agg(*aggregates)
+
+
+def run_checks(
+    rows: DataFrame, checks: Sequence[Check], tallies: DataFrame | None = None
+) -> DataFrame:
     """One row per check: ``check_name``, ``rows_checked``, ``violations`` and ``passed``.
 
     All row checks share one scan. Each table check scans just the columns that it needs, so
-    ``rows`` should be stored rather than costly to compute.
+    ``rows`` should be stored rather than costly to compute. Given their stored ``tallies``, only
+    the checks that those leave open read ``rows`` at all.
     """
-    row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    totals = rows.select(
-        F.count("*").alias("rows"),
-        F.array(*(F.count_if(check.broken) for check in row_checks)).alias("broken"),
-    )
-    counts = {check.name: F.col("broken")[index] for index, check in enumerate(row_checks)}
-    counts |= {check.name: check.count(rows) for check in checks if isinstance(check, TableCheck)}
+    searches = [check for check in checks if isinstance(check, TableCheck)]
+    if tallies is None:
+        totals = tally(rows, [], [check for check in checks if isinstance(check, RowCheck)])
+    else:
+        counted = [ROWS, *(check.name for check in checks if check.name in tallies.columns)]
+        sums = tallies.select(*(F.zeroifnull(F.sum(name)).alias(name) for name in counted))
+        (found,) = sums.collect()
+        totals = local_table(rows.sparkSession, [found], sums.schema)
+        searches = [check for check in searches if check.suspects is None or found[check.name]]
+    counts = {check.name: F.col(check.name) for check in checks}
+    counts |= {check.name: check.count(rows, tallies) for check in searches}
     results = {
-        check.name: {"rows_checked": F.col("rows"), "violations": counts[check.name]}
-        for check in checks
+        name: {"rows_checked": F.col(ROWS), "violations": count} for name, count in counts.items()
     }
     passed = F.col("violations") == 0
     return totals.select(stack("check_name", results)).withColumn("passed", passed)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 from datetime import date
-from functools import cache, partial
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from skyledger.models import Model
 from skyledger.models.dimensions import date_dimension, location_dimension
 from skyledger.plans.fact import merge_changes
 from skyledger.plans.marts import build_anomalies, build_marts, build_summary
-from skyledger.quality.suites import check_models, checks_of
+from skyledger.quality.suites import HOURLY_MODELS, check_models, checks_of, tally_days
 from skyledger.session import concurrently, local_table, materialize, materialized
 from skyledger.sources.folders import small_tasks
 from skyledger.sources.warehouse import Warehouse
@@ -79,16 +79,19 @@ def build_models(warehouse: Warehouse, today: date) -> None:
 
 
 def evaluate_checks(warehouse: Warehouse, models: Iterable[Model] = Model) -> DataFrame:
-    """The result of every check of some models as now stored. Staging is evaluated once."""
-    with small_tasks(warehouse.spark), materialized(warehouse.staging(), "zstd") as staged:
+    """The result of every check of some models as now stored.
 
-        @cache
-        def read(model: Model) -> DataFrame:
-            return staged if model == Model.STAGING else warehouse.model(model)
+    The checks of an hourly model share one pass over it, which tallies each location and day.
+    """
+    read = {model: warehouse.model(model) for model in Model}.get
 
-        def check(model: Model) -> list[Row]:
+    def check(model: Model) -> list[Row]:
+        if model not in HOURLY_MODELS:
             return check_models(read, [model]).collect()
+        with materialized(tally_days(model, read), "zstd") as days:
+            return check_models(read, [model], {model: days}).collect()
 
+    with small_tasks(warehouse.spark):
         results = concurrently(warehouse.spark, *(partial(check, model) for model in models))
     return local_table(warehouse.spark, chain.from_iterable(results), schemas.CHECK_RESULT)
 

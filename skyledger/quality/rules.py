@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import TOLERANCE
 from skyledger.measures import STAGED_NAMES, VALID_RANGES, VALID_WEATHER_CODES, WEATHER_CODE
-from skyledger.operators.checks import accepted, in_range
+from skyledger.operators.checks import ROWS, accepted, in_range
 from skyledger.operators.reshape import names_where, stack
 from skyledger.schemas import DAY_KEY, HOUR_KEY
 
 # One null in a day of 24 hours passes; two don't.
 MAX_NULL_RATE = 0.05
+_RATED_MEASURES = sorted(set(STAGED_NAMES) - {WEATHER_CODE})
 
 # Pairs of summary columns of which the first can't exceed the second.
 ORDERINGS = {
@@ -45,21 +46,29 @@ def implausible_values(hours: DataFrame) -> DataFrame:
     )
 
 
-def sparse_days(hours: DataFrame, max_rate: float = MAX_NULL_RATE) -> DataFrame:
-    """Location-days on which a measure other than the weather code is null too often."""
-    measures = sorted(set(STAGED_NAMES) - {WEATHER_CODE})
-    observed = F.count("*")
-    rates = {name: (observed - F.count(name)) / observed for name in measures}
+def value_counts() -> list[Column]:
+    """The aggregates behind ``sparse_days``: each measure's number of values, under its name."""
+    return [F.count(name).alias(name) for name in _RATED_MEASURES]
+
+
+def sparse_days(
+    hours: DataFrame, max_rate: float = MAX_NULL_RATE, tallies: DataFrame | None = None
+) -> DataFrame:
+    """Location-days on which a measure other than the weather code is null too often.
+
+    The hours aren't read if there are ``tallies`` with each location-day's ``value_counts``.
+    """
+    if tallies is None:
+        tallies = hours.groupBy(DAY_KEY).agg(F.count("*").alias(ROWS), *value_counts())
+    observed = F.col(ROWS)
+    rates = {name: (observed - F.col(name)) / observed for name in _RATED_MEASURES}
     failing = names_where({name: rate > max_rate for name, rate in rates.items()})
-    return (
-        hours.groupBy(DAY_KEY)
-        .agg(
-            observed.alias("hours_observed"),
-            failing.alias("failing_columns"),
-            F.greatest(*rates.values()).alias("worst_null_rate"),
-        )
-        .where(F.col("worst_null_rate") > max_rate)
-    )
+    return tallies.select(
+        *DAY_KEY,
+        observed.alias("hours_observed"),
+        failing.alias("failing_columns"),
+        F.greatest(*rates.values()).alias("worst_null_rate"),
+    ).where(F.col("worst_null_rate") > max_rate)
 
 
 def exceeds(first: str, second: str) -> Column:

@@ -1,6 +1,6 @@
 """The checks that guard each of the six models."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -22,14 +22,17 @@ from skyledger.operators.checks import (
     in_range,
     not_null,
     run_checks,
+    tally,
     unique,
     unique_hours,
 )
-from skyledger.quality.rules import ORDERINGS, exceeds, sparse_days
+from skyledger.quality.rules import ORDERINGS, exceeds, sparse_days, value_counts
 from skyledger.schemas import DAY_KEY, FLAG_KEY, HOUR_KEY
 
 Reader = Callable[[Model], DataFrame]
 
+HOURLY_MODELS = (Model.STAGING, Model.FACT)
+
 # Staging checks every range; the fact repeats all but these.
 _STAGING_ONLY_RANGES = ("cloud_cover_pct", "surface_pressure_hpa")
 
@@ -59,7 +62,7 @@ def checks_of(model: Model, read: Reader) -> list[Check]:
                 not_null("date_utc"),
                 *_ranges(),
                 accepted(WEATHER_CODE, VALID_WEATHER_CODES),
-                TableCheck("null_rate", sparse_days),
+                TableCheck("null_rate", sparse_days, needs=value_counts()),
             ]
         case Model.DIM_LOCATION:
             return [
@@ -96,10 +99,21 @@ def checks_of(model: Model, read: Reader) -> list[Check]:
             ]
 
 
-def check_models(read: Reader, models: Iterable[Model] = Model) -> DataFrame:
-    """Run every check of some models, whatever fails: one row per ``model`` and ``check_name``."""
+def tally_days(model: Model, read: Reader) -> DataFrame:
+    """What the checks of an hourly model need to know, in one row per location and day."""
+    return tally(read(model), DAY_KEY, checks_of(model, read))
+
+
+def check_models(
+    read: Reader, models: Iterable[Model] = Model, tallies: Mapping[Model, DataFrame] | None = None
+) -> DataFrame:
+    """Run every check of some models, whatever fails: one row per ``model`` and ``check_name``.
+
+    ``tallies`` has the stored ``tally_days`` of any of the hourly models.
+    """
+    tallies = tallies or {}
     results = (
-        run_checks(read(model), checks_of(model, read)).select(
+        run_checks(read(model), checks_of(model, read), tallies.get(model)).select(
             F.lit(model.value).alias("model"), "*"
         )
         for model in models
