checked_loads: stage raw once for a backfill's merge and its checks

Symptom: A checked backfill staged the whole raw table twice, once to find the dates that differ from the fact and again for the checks, although raw doesn't change in between.
Evidence: Over 0.56 million raw rows the query read 20.8 million rows in 127 scans and 297 stages, and shuffled 51.3 MB. Each staging scans raw three times.
Fix: Take the checksums in the pass that tallies staging for its checks, and hand those tallies to both the merge and the checks. The fact and the marts are still checked as stored after the build.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3773 -> 3450 s, shuffle 5.47 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 12.82 -> 9.78 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 205 -> 205 MB; at 6 GB of input CPU 18951 -> 14759 s, shuffle 34.98 -> 33.70 GB, spill 0.00 -> 0.00 GB, read 76.28 -> 58.02 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 320 -> 320 MB; with hot keys, at 1 GB of input CPU 2816 -> 1959 s, shuffle 2.96 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 6.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 205 -> 205 MB.

@@ -108,10 +108,13 @@ def exists_in(
     return TableCheck(name or f"relationship:{','.join(keys)}", orphans, weight="count", needs=())
 
 
-def tally(rows: DataFrame, keys: Sequence[str], checks: Sequence[Check]) -> DataFrame:
+def tally(
+    rows: DataFrame, keys: Sequence[str], checks: Sequence[Check], *extras: Column
+) -> DataFrame:
     """One row per ``keys`` with its ``ROWS`` and what ``checks`` need to know of them, in one scan.
 
     The rows that break a row check, and the suspects of a table check, are counted under its name.
+    ``extras`` are further aggregates to take in the same scan.
     """
     aggregates = [F.count("*").alias(ROWS)]
     for check in checks:
@@ -121,7 +124,7 @@ def tally(rows: DataFrame, keys: Sequence[str], checks: Sequence[Check]) -> Data
             aggregates.append(check.suspects.alias(check.name))
         elif check.needs:
             aggregates += check.needs
-    return rows.groupBy(*keys).agg(*aggregates)
+    return rows.groupBy(*keys).agg(*aggregates, *extras)
 
 
 def run_checks(

@@ -14,6 +14,7 @@ from skyledger.plans.build import (
     build_models,
     check_warehouse,
     record_checks_as_not_run,
+    tally_staging,
 )
 from skyledger.plans.ingestion import assess, land, publish, published_days
 from skyledger.session import local_table
@@ -94,8 +95,10 @@ def backfill(
         if checked:
             record_checks_as_not_run(warehouse)
         return Backfill(statuses, models_built=False)
-    build_models(warehouse, today)
-    return Backfill(statuses, True, check_warehouse(warehouse) if checked else [])
+    staged_days = tally_staging(warehouse) if checked else None
+    build_models(warehouse, today, staged_days)
+    failed_checks = check_warehouse(warehouse, staged_days=staged_days) if checked else []
+    return Backfill(statuses, True, failed_checks)
 
 
 def _leading(days: list[date], good: set[date]) -> list[date]:

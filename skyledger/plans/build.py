@@ -13,7 +13,7 @@ from skyledger import schemas
 from skyledger.days import HISTORY_START
 from skyledger.models import Model
 from skyledger.models.dimensions import date_dimension, location_dimension
-from skyledger.plans.fact import merge_changes
+from skyledger.plans.fact import checksum, merge_changes
 from skyledger.plans.marts import build_anomalies, build_marts, build_summary
 from skyledger.quality.suites import HOURLY_MODELS, check_models, checks_of, tally_days
 from skyledger.session import concurrently, local_table, materialize, materialized
@@ -68,26 +68,40 @@ def build_dimensions(warehouse: Warehouse, today: date) -> None:
     )
 
 
-def build_models(warehouse: Warehouse, today: date) -> None:
+def tally_staging(warehouse: Warehouse) -> DataFrame:
+    """The ``staged_days`` by which a build and its checks share one evaluation of staging.
+
+    They hold until raw or the city list changes.
+    """
+    with small_tasks(warehouse.spark):
+        return materialize(tally_days(Model.STAGING, warehouse.model, checksum()), "days", "zstd")
+
+
+def build_models(warehouse: Warehouse, today: date, staged_days: DataFrame | None = None) -> None:
     """Merge all of staging into the fact and rewrite the dimensions and marts, unchecked."""
     concurrently(
         warehouse.spark,
-        lambda: merge_changes(warehouse),
+        lambda: merge_changes(warehouse, staged_days),
         lambda: build_dimensions(warehouse, today),
     )
     build_marts(warehouse)
 
 
-def evaluate_checks(warehouse: Warehouse, models: Iterable[Model] = Model) -> DataFrame:
+def evaluate_checks(
+    warehouse: Warehouse, models: Iterable[Model] = Model, staged_days: DataFrame | None = None
+) -> DataFrame:
     """The result of every check of some models as now stored.
 
     The checks of an hourly model share one pass over it, which tallies each location and day.
+    Staging needs none if its ``staged_days`` are given.
     """
     read = {model: warehouse.model(model) for model in Model}.get
 
     def check(model: Model) -> list[Row]:
         if model not in HOURLY_MODELS:
             return check_models(read, [model]).collect()
+        if model == Model.STAGING and staged_days is not None:
+            return check_models(read, [model], {model: staged_days}).collect()
         with materialized(tally_days(model, read), "zstd") as days:
             return check_models(read, [model], {model: days}).collect()
 
@@ -96,9 +110,11 @@ def evaluate_checks(warehouse: Warehouse, models: Iterable[Model] = Model) -> Da
     return local_table(warehouse.spark, chain.from_iterable(results), schemas.CHECK_RESULT)
 
 
-def check_warehouse(warehouse: Warehouse, models: Iterable[Model] = Model) -> list[FailedCheck]:
+def check_warehouse(
+    warehouse: Warehouse, models: Iterable[Model] = Model, staged_days: DataFrame | None = None
+) -> list[FailedCheck]:
     """Check the stored models, record all results in ``ops/check_results``, and list failures."""
-    results = evaluate_checks(warehouse, models)
+    results = evaluate_checks(warehouse, models, staged_days)
     warehouse.check_results.overwrite(results.coalesce(1))
     failed = results.where("NOT passed").select(*FailedCheck._fields)
     return sorted(FailedCheck(*row) for row in failed.collect())

@@ -4,7 +4,7 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.days import history_days
@@ -17,7 +17,7 @@ from skyledger.models.staging import (
 )
 from skyledger.quality.raw import partition_checks
 from skyledger.quality.rules import implausible_values, sparse_days
-from skyledger.schemas import HOUR_KEY
+from skyledger.schemas import FACT, HOUR_KEY
 from skyledger.session import concurrently, local_table, materialize
 from skyledger.sources.folders import small_tasks
 from skyledger.sources.warehouse import Warehouse
@@ -54,25 +54,34 @@ def _merge(warehouse: Warehouse, raw: DataFrame, dates: Collection[date]) -> Non
     warehouse.fact.upsert(hours, HOUR_KEY, dates, by_day=True)
 
 
-def merge_changes(warehouse: Warehouse) -> None:
-    """Merge all of staging into the fact, but rewrite only the dates on which the two differ."""
+def merge_changes(warehouse: Warehouse, staged_days: DataFrame | None = None) -> None:
+    """Merge all of staging into the fact, but rewrite only the dates on which the two differ.
+
+    If ``staged_days`` has tallies of staging with their ``checksum``, only those dates are staged.
+    """
     if not warehouse.fact.days():
         merge_window(warehouse)
         return
     with small_tasks(warehouse.spark):
         staged, stored = concurrently(
             warehouse.spark,
-            lambda: _checksums(warehouse.staging()),
+            lambda: _checksums(warehouse.staging() if staged_days is None else staged_days),
             lambda: _checksums(warehouse.fact.read()),
         )
     merge_dates(warehouse, [day for day in staged if staged[day] != stored.get(day)])
 
 
-def _checksums(hours: DataFrame) -> dict[date, int]:
-    """A hash of each date's rows that doesn't depend on their order."""
+def checksum() -> Column:
+    """An aggregate: a hash of some hours that doesn't depend on their order."""
     # The hash skips nulls, so it is also told where they are.
-    row = F.xxhash64(*hours.columns, *map(F.isnull, hours.columns))
-    return dict(hours.groupBy("date_utc").agg(F.bit_xor(row)).collect())
+    row = F.xxhash64(*FACT.names, *map(F.isnull, FACT.names))
+    return F.bit_xor(row).alias("checksum")
+
+
+def _checksums(rows: DataFrame) -> dict[date, int]:
+    """Each date's ``checksum``, from its hours or from tallies that have one each."""
+    total = F.bit_xor("checksum") if "checksum" in rows.columns else checksum()
+    return dict(rows.groupBy("date_utc").agg(total).collect())
 
 
 def load_through_gate(warehouse: Warehouse, today: date) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -99,9 +99,9 @@ def checks_of(model: Model, read: Reader) -> list[Check]:
             ]
 
 
-def tally_days(model: Model, read: Reader) -> DataFrame:
-    """What the checks of an hourly model need to know, in one row per location and day."""
-    return tally(read(model), DAY_KEY, checks_of(model, read))
+def tally_days(model: Model, read: Reader, *extras: Column) -> DataFrame:
+    """What the checks of an hourly model need to know, and ``extras``, per location and day."""
+    return tally(read(model), DAY_KEY, checks_of(model, read), *extras)
 
 
 def check_models(

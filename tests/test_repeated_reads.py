@@ -5,8 +5,10 @@ from pyspark.sql import DataFrameWriter
 
 from skyledger import schemas
 from skyledger.models import Model
+from skyledger.plans.backfill import backfill
 from skyledger.plans.build import build_dimensions, evaluate_checks
 from skyledger.quality.suites import HOURLY_MODELS, check_models
+from tests import builders
 from tests.builders import at, day, list_cities, raw, reading, rows_of, staged, table
 
 
@@ -102,3 +104,27 @@ def test_an_empty_warehouse_passes_every_check(warehouse):
     list_cities(warehouse, "ash")
     results = rows_of(evaluate_checks(warehouse), "rows_checked", "violations", "passed")
     assert results == [(0, 0, True)] * 52
+
+
+def test_a_backfill_stages_history_once_for_its_merge_and_its_checks(landing, warehouse, scans_of):
+    list_cities(warehouse, "ash")
+    settled = [reading("ash", at(0), precipitation=None)] * 2
+    revised = [reading("ash", at(1), temperature_2m=None), reading(None, at(1))]
+    warehouse.fact.overwrite(staged([*settled, reading("ash", at(1)), reading("gone", at(1))]))
+    warehouse.raw.overwrite(raw(settled + revised))
+    untouched = builders.files_under(f"{warehouse.fact.path}/date_utc={day(0)}")
+    archive = builders.Archive()
+    archive.good_run("run", day(2), ["ash"])
+    inputs = (landing, warehouse, archive.responses, archive.runs, [day(2)], day(3))
+
+    all_of_raw = f"{warehouse.raw.path}]"
+    scans = reading_from(all_of_raw, scans_of(lambda: backfill(*inputs)))
+    one_pass = reading_from(all_of_raw, scans_of(lambda: warehouse.staging().collect()))
+    assert len(scans) == len(one_pass) > 0
+
+    assert untouched < builders.files_under(warehouse.fact.path)
+    merged = rows_of(warehouse.fact.read_days([day(1)]), "location_id", "temperature_c")
+    assert merged == [("ash", None), ("gone", 12.5)]
+    recorded = rows_of(warehouse.check_results.read().where(f"model = '{Model.STAGING}'"))
+    assert recorded == rows_of(evaluate_checks(warehouse, [Model.STAGING]))
+    assert (Model.STAGING, "null_rate", 26, 2, False) in recorded
