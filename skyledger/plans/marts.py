@@ -66,7 +66,7 @@ def restate_days(landing: LandingZone, warehouse: Warehouse, days: Collection[da
     if not latest:
         return
     incoming = landing.read(latest.values())
-    changed = hour_dates(warehouse.raw.read_days(latest).unionByName(incoming))
+    changed = warehouse.raw.hour_dates(latest) | hour_dates(incoming)
     stored = warehouse.raw.read_hours(changed)
     kept = stored.where(~is_one_of("partition_date", latest))
     hours = stage_observations(kept.unionByName(incoming), warehouse.cities(), in_place=True)

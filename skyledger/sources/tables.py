@@ -184,8 +184,11 @@ class DayTable(_Replaceable):
         """The rows of some days. Other days' folders aren't even listed."""
         return self._project(self._scan(days))
 
-    def hour_dates(self) -> set[date]:
+    def hour_dates(self, days: Collection[date] | None = None) -> set[date]:
+        """Those of some days or of all. Only folders that have recorded none are opened."""
         recorded = self._recorded_dates()
+        if days is not None:
+            recorded = {day: dates for day, dates in recorded.items() if day in days}
         unrecorded = [day for day, dates in recorded.items() if not dates]
         found = hour_dates(self.read_days(unrecorded)) if unrecorded else set()
         return found.union(*recorded.values())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from skyledger import schemas
 from skyledger.plans.marts import restate_days
 from skyledger.plans.raw import latest_admissible
-from skyledger.sources.landing import LandingZone, scanned_snapshot_path, snapshot_sizes
+from skyledger.sources.landing import LandingZone, Snapshot, scanned_snapshot_path, snapshot_sizes
 from skyledger.sources.tables import Source
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.feeds import BYTES_PER_BATCH, catch_up, watch
@@ -17,14 +17,17 @@ def follow_landing_zone(
     """Restate the day of every snapshot that has landed since the last call.
 
     An arrival only says where to look. If it is its day's latest snapshot, that is read whole, so
-    it doesn't matter if its files are split over batches. An older snapshot changes nothing, and
-    neither does one that ingestion has blocked.
+    those of its files that come in later batches change nothing. Neither does an older snapshot,
+    nor one that ingestion has blocked.
     """
+    restated: set[Snapshot] = set()
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        arrived = snapshot_sizes(batch).keys()
+        arrived = snapshot_sizes(batch).keys() - restated
         latest = latest_admissible(landing, warehouse, {snapshot.day for snapshot in arrived})
-        restate_days(landing, warehouse, [day for day in latest if latest[day] in arrived])
+        due = arrived.intersection(latest.values())
+        restate_days(landing, warehouse, [snapshot.day for snapshot in due])
+        restated.update(due)
 
     rows = watch(Source(landing.spark, landing.pattern, schemas.RAW), bytes_per_batch, nested=True)
     arrivals = rows.select("partition_date", scanned_snapshot_path())

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrameWriter
 from skyledger import schemas
 from skyledger.models import Model
 from skyledger.plans.backfill import backfill
-from skyledger.plans.build import build_dimensions, evaluate_checks
+from skyledger.plans.build import build_dimensions, build_models, evaluate_checks
 from skyledger.quality.suites import HOURLY_MODELS, check_models
+from skyledger.streaming.refresh import follow_landing_zone
 from tests import builders
 from tests.builders import at, day, list_cities, raw, reading, rows_of, staged, table
 
@@ -128,3 +129,31 @@ def test_a_backfill_stages_history_once_for_its_merge_and_its_checks(landing, wa
     recorded = rows_of(warehouse.check_results.read().where(f"model = '{Model.STAGING}'"))
     assert recorded == rows_of(evaluate_checks(warehouse, [Model.STAGING]))
     assert (Model.STAGING, "null_rate", 26, 2, False) in recorded
+
+
+def test_a_split_snapshot_is_restated_once_without_reading_the_rows_it_replaces(
+    landing, warehouse, settings, monkeypatch
+):
+    list_cities(warehouse, "ash")
+    warehouse.raw.overwrite(raw(reading("ash", at(no), partition_date=day(0)) for no in (0, 3)))
+    build_models(warehouse, day(5))
+    # This damage is made up for the test: a job that opened the old rows would fail.
+    for file in builders.files_under(warehouse.raw.path):
+        file.write_bytes(b"not Parquet")
+    revised = [reading("ash", at(0), temperature_2m=None)] * 2 + [reading(None, at(0))]
+    settings("spark.sql.files.maxRecordsPerFile", "1")
+    landing.land(builders.landed({builders.snapshot_path(0): revised}))
+    assert len(builders.files_under(landing.folder)) == len(revised)
+
+    replaced, replace_days = [], warehouse.raw.replace_days
+
+    def record(rows, days, **options):
+        replaced.extend(days)
+        replace_days(rows, days, **options)
+
+    monkeypatch.setattr(warehouse.raw, "replace_days", record)
+    follow_landing_zone(landing, warehouse, bytes_per_batch=1)
+    assert replaced == [day(0)]
+    assert rows_of(warehouse.raw.read()) == rows_of(raw(revised))
+    summary = rows_of(warehouse.summary.read(), "date_utc", "temp_c_max", "hours_observed")
+    assert summary == [(day(0), None, 1)]
